@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runlake.plans.audit import queries as audit
 from runlake.plans.ingest import queries as ingest
 from runlake.plans.lineage import queries as lineage
+from runlake.plans.models import queries as models
 from runlake.plans.reports import queries as reports
 from runlake.plans.tables import queries as tables
 from runlake.streaming import queries as streaming
@@ -21,7 +22,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the ``queries`` modules. Each takes a session and a folder of exports."""
     return {
         name: member
-        for module in (ingest, tables, audit, reports, lineage, streaming)
+        for module in (ingest, tables, audit, reports, lineage, models, streaming)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

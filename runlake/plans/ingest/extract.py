@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlake.entities import Field
+from runlake.entities import Entity, Field
 from runlake.functions.text import load_message
-from runlake.operators.records import drop_copies, explode_numbered, explode_records, open_pages, type_pages
+from runlake.functions.times import moment, utc_now
+from runlake.operators.records import (
+    drop_copies,
+    explode_numbered,
+    explode_records,
+    open_pages,
+    pages_of,
+    type_pages,
+)
 from runlake.sources.service import REQUEST_COLUMNS
 
 
@@ -18,6 +27,12 @@ def extract_fields(pages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return explode_records(drop_copies(type_pages(pages, fields), "records"), "response_id")
 
 
+def project(pages: DataFrame, entity: Entity, loaded_at: datetime | None = None) -> DataFrame:
+    """Every record of an entity as a stamped row of its table, by response_id and pos, before any merge."""
+    rows = extract_fields(pages_of(pages, entity), entity.fields)
+    return rows.withColumn("loaded_at", moment(loaded_at or utc_now()))
+
+
 def raw_records(pages: DataFrame) -> DataFrame:
     """Every record as JSON text, before any typing, with its id and its number of top-level keys."""
     page_columns = ("entity", "page", "fetched_at")

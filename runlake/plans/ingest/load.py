@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -32,9 +33,9 @@ from runlake.operators.records import (
     open_pages,
     pages_of,
 )
-from runlake.session import cached, checkpointed
+from runlake.session import cached, checkpointed, side_by_side
 from runlake.sources.landing import PAGE_SCHEMA
-from runlake.storage.versioned import VersionedTable
+from runlake.storage.versioned import StagedWrite, VersionedTable
 from runlake.storage.warehouse import BAD_VALUES, FETCH_POSITION, EntityTable, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -92,7 +93,10 @@ def load_pages(
     order: Sequence[str] = FETCH_ORDER,
     keep_later_fetches: bool = False,
 ) -> list[LoadResult]:
-    """Load the pages of each entity in turn. Each table is published by itself, after all checks.
+    """Load the pages of ``entities``, parsing each page once.
+
+    The tables are published after all checks, one by one in the order given. If one cannot be written, those
+    before it stay loaded and those after it stay as they were.
 
     By default this load wins over earlier ones. With ``keep_later_fetches`` a row stays as it is if it came
     from the same record or from one fetched later, so pages may arrive late or twice.
@@ -107,19 +111,28 @@ def load_pages(
         if any(count.rejected_pages for count in counts.values()):
             _quarantine_pages(warehouse, checked)
         if on_fault is OnFault.FAIL and any(c.rejected_pages or c.error_pages for c in counts.values()):
-            raise UnsoundPages(f"Nothing was loaded: {counts}")
-
-        results = []
-        for entity in entities:
-            table, tally = warehouse.table(entity), counts.get(entity.name, PageCounts())
-            ids_before = table.read().select("id")
-            ids_written = ids_before.limit(0)
-            if tally.processed:
-                rows = _winning_rows(usable, entity, order).withColumn("loaded_at", moment(loaded_at))
-                ids_written = table.upsert(_fetched_later(rows, table) if keep_later_fetches else rows)
-            results.append(LoadResult(entity, tally, ids_before, ids_written))
-            logger.info("%s; %s", results[-1].message, tally)
-        return results
+            raise UnsoundPages(f"Nothing was loaded: {dict(counts)}")
+
+        def stage(entity: Entity) -> StagedWrite | None:
+            if not counts[entity.name].processed:
+                return None
+            table = warehouse.table(entity)
+            rows = _winning_rows(usable, entity, order).withColumn("loaded_at", moment(loaded_at))
+            return table.stage_upsert(_fetched_later(rows, table) if keep_later_fetches else rows)
+
+        staged_writes = side_by_side(warehouse.spark, stage, entities)
+
+    results, changed = [], []
+    for entity, staged in zip(entities, staged_writes):
+        ids_before = warehouse.read(entity).select("id")
+        if staged:
+            staged.publish()
+            changed.append(warehouse.table(entity).versions)
+        ids_written = staged.rows.select("id") if staged else ids_before.limit(0)
+        results.append(LoadResult(entity, counts[entity.name], ids_before, ids_written))
+        logger.info("%s; %s", results[-1].message, results[-1].counts)
+    list(side_by_side(warehouse.spark, VersionedTable.compact_if_due, changed))
+    return results
 
 
 def load_report(results: Sequence[LoadResult]) -> DataFrame:
@@ -149,7 +162,7 @@ def _count_pages(checked: DataFrame) -> dict[str, PageCounts]:
             F.sum(F.when(F.col("rejected"), 0).otherwise(F.col("record_count"))),
         )
     )
-    return {entity: PageCounts(*numbers) for entity, *numbers in totals.collect()}
+    return defaultdict(PageCounts, {entity: PageCounts(*numbers) for entity, *numbers in totals.collect()})
 
 
 def _quarantine_pages(warehouse: Warehouse, checked: DataFrame) -> None:

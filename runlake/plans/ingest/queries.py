@@ -16,9 +16,11 @@ from runlake.plans.defaults import LOAD_TIME
 from runlake.plans.ingest import extract
 from runlake.plans.ingest.load import OnFault, load_pages, load_report
 from runlake.plans.ingest.refresh import backfill, refresh
+from runlake.plans.ingest.sweep import Sweep, listing_extents
 from runlake.plans.tables.browse import overview
 from runlake.session import scratch_folder
 from runlake.sources.exports import Exports
+from runlake.sources.landing import read_landed
 from runlake.sources.service import DEFAULT_PER_PAGE, fetch, page_requests, register_sql_fetchers
 from runlake.storage.versioned import publish
 from runlake.storage.warehouse import BAD_VALUES
@@ -77,6 +79,13 @@ def backfill_from_service(spark: SparkSession, data_dir: str, *, loaded_at: date
     return overview(warehouse.read_all())
 
 
+def crawl_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page through every account's listings without knowing their length, and report how far each goes."""
+    service, landing = Exports(spark, data_dir).service(), scratch_folder(spark, "landing")
+    Sweep(service, landing).land_listings(service.recorded_requests())
+    return listing_extents(read_landed(spark, landing))
+
+
 def fetch_pages(spark: SparkSession, data_dir: str, *, per_page: int = DEFAULT_PER_PAGE) -> DataFrame:
     """Fetch every page that the service offers at one size, and return each body unchanged."""
     service = Exports(spark, data_dir).service()
@@ -122,6 +131,21 @@ def extract_run_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extract_fields(pages_of(Exports(spark, data_dir).pages(), PIPELINE_RUNS), RUN_FIELDS)
 
 
+def project_runs(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOAD_TIME) -> DataFrame:
+    """Every landed record of a run as a typed row, to see what a load has to choose from."""
+    return extract.project(Exports(spark, data_dir).pages(), PIPELINE_RUNS, loaded_at)
+
+
+def project_task_runs(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOAD_TIME) -> DataFrame:
+    """Every landed record of a task run as a typed row."""
+    return extract.project(Exports(spark, data_dir).pages(), TASK_RUNS, loaded_at)
+
+
+def project_operations(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOAD_TIME) -> DataFrame:
+    """Every landed record of an operation as a typed row."""
+    return extract.project(Exports(spark, data_dir).pages(), OPERATIONS, loaded_at)
+
+
 def flatten_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all landed pages into an archive of raw records, and return the archive."""
     return publish(extract.raw_records(Exports(spark, data_dir).pages()), scratch_folder(spark, "archive"))

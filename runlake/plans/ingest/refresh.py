@@ -6,7 +6,6 @@ report see the same reply.
 
 from __future__ import annotations
 
-import math
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,19 +15,16 @@ from pyspark.sql import functions as F
 
 from runlake.entities import ENTITIES
 from runlake.functions.text import load_message
-from runlake.functions.times import moment, utc_now
+from runlake.functions.times import utc_now
 from runlake.operators.keys import union_all
 from runlake.operators.records import check_pages
 from runlake.plans.ingest.load import REQUEST_ORDER, LoadResult, load_pages
-from runlake.session import checkpointed
-from runlake.sources.landing import land_pages, read_landed
-from runlake.sources.service import REQUEST_COLUMNS, Service, fetch, page_requests
-from runlake.storage import files
+from runlake.plans.ingest.sweep import Sweep, failed_requests
+from runlake.sources.landing import read_landed
+from runlake.sources.service import Service, page_requests
 from runlake.storage.versioned import publish
 from runlake.storage.warehouse import Warehouse
 
-_PAGES_PER_WAVE = 1_000_000
-
 
 @dataclass(frozen=True)
 class BackfillResult:
@@ -45,7 +41,7 @@ def refresh(
     processed, how many of their ids were new, and the load's message.
     """
     landing = f"{warehouse.folder}/landing/refresh-{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    fetch_and_land(service, page_requests(accounts), landing, new_refresh_id())
+    Sweep(service, landing).land(page_requests(accounts))
     pages = read_landed(warehouse.spark, landing)
     return _refresh_report(pages, load_pages(warehouse, pages, loaded_at=loaded_at, order=REQUEST_ORDER))
 
@@ -58,65 +54,23 @@ def backfill(
     *,
     loaded_at: datetime | None = None,
     retry_failed: bool = False,
-    pages_per_wave: int = _PAGES_PER_WAVE,
 ) -> BackfillResult:
     """Fetch the requests that are not yet in the ``landing`` folder, then load all that is in it.
 
-    Call it again with the same folder to resume after a stop. Requests that never succeeded are listed in
-    the warehouse's ``failed_requests`` table, and ``retry_failed`` makes them again.
+    Call it again with the same folder to resume after a stop, and with ``retry_failed`` to repeat the
+    requests that have only ever failed.
     """
-    land_missing(service, requests, landing, retry_failed=retry_failed, pages_per_wave=pages_per_wave)
+    Sweep(service, landing, retry_failed=retry_failed).land_missing(requests)
+    return load_sweep(warehouse, landing, loaded_at=loaded_at)
+
+
+def load_sweep(warehouse: Warehouse, landing: str, *, loaded_at: datetime | None = None) -> BackfillResult:
+    """Load what a sweep landed, and list its failures in the warehouse's ``failed_requests`` table."""
     pages = read_landed(warehouse.spark, landing)
     failed = publish(failed_requests(pages), f"{warehouse.folder}/failed_requests")
     return BackfillResult(load_pages(warehouse, pages, loaded_at=loaded_at, order=REQUEST_ORDER), failed)
 
 
-def land_missing(
-    service: Service,
-    requests: DataFrame,
-    landing: str,
-    *,
-    retry_failed: bool = False,
-    pages_per_wave: int = _PAGES_PER_WAVE,
-) -> None:
-    """Fetch and land what the folder lacks, in waves, so that a stop loses one wave at most."""
-    pending, refresh_id = requests.select(*REQUEST_COLUMNS).distinct(), new_refresh_id()
-    if files.list_names(requests.sparkSession, landing):
-        landed = read_landed(requests.sparkSession, landing)
-        refresh_id = next((row.refresh_id for row in landed.select("refresh_id").take(1)), refresh_id)
-        done = landed.where(F.col("cause").isNull()) if retry_failed else landed
-        pending = pending.join(done, list(REQUEST_COLUMNS), "left_anti")
-    pending = checkpointed(pending)
-    waves = max(1, math.ceil(pending.count() / pages_per_wave))
-    wave_of_request = F.pmod(F.xxhash64(*REQUEST_COLUMNS), F.lit(waves))
-    for wave in range(waves):
-        fetch_and_land(service, pending.where(wave_of_request == wave), landing, refresh_id)
-
-
-def fetch_and_land(service: Service, requests: DataFrame, landing: str, refresh_id: int) -> None:
-    """Make each request and add its reply or failure body to the landing folder."""
-    pages = fetch(service, requests).withColumns(
-        {"refresh_id": F.lit(refresh_id).cast("long"), "fetched_at": moment(utc_now())}
-    )
-    land_pages(pages.withColumn("response_id", F.xxhash64("fetched_at", *REQUEST_COLUMNS)), landing)
-
-
-def new_refresh_id() -> int:
-    """The current UTC time as digits, down to milliseconds."""
-    return int(f"{utc_now():%Y%m%d%H%M%S%f}"[:-3])
-
-
-def failed_requests(landed: DataFrame) -> DataFrame:
-    """The requests of which no attempt succeeded, with the last attempt's cause and status code."""
-    last_attempt = F.max_by(F.struct("cause", "status_code"), "fetched_at")
-    return (
-        landed.groupBy(*REQUEST_COLUMNS)
-        .agg(F.count("*").alias("attempts"), F.count("cause").alias("failures"), last_attempt.alias("last"))
-        .where(F.col("failures") == F.col("attempts"))
-        .select(*REQUEST_COLUMNS, "last.*", "attempts")
-    )
-
-
 def _refresh_report(pages: DataFrame, loads: list[LoadResult]) -> DataFrame:
     outcome = (
         F.when(F.col("cause").isNotNull(), "failed").when(F.col("rejected"), "rejected").otherwise("loaded")

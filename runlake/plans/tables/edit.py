@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from runlake.entities import CANCELLED, OPERATIONS, PIPELINE_RUNS, TASK_RUNS, UNFINISHED, Entity
 from runlake.functions.times import moment, utc_now
 from runlake.operators.joins import look_up, narrow_to
-from runlake.operators.keys import require_unique_ids
-from runlake.session import checkpointed
-from runlake.storage.versioned import VersionedTable
+from runlake.operators.keys import last_per_key, require_unique_ids
+from runlake.session import checkpointed, side_by_side
+from runlake.storage.versioned import StagedWrite, VersionedTable
 from runlake.storage.warehouse import Warehouse
 
 
@@ -24,11 +24,11 @@ def insert_all(
 
     A column that ``rows`` lacks is null, except that ``loaded_at`` defaults to the current time.
     """
-    table, rows = warehouse.table(entity), _conform(rows, entity, loaded_at or utc_now())
+    table, rows = warehouse.table(entity), _conform(rows, entity, loaded_at=moment(loaded_at or utc_now()))
     stored_ids = table.read().select("id")
     require_unique_ids(stored_ids.union(rows.select("id")))
     if stored_ids.isEmpty():
-        table.replace(rows)
+        table.stage_replace(rows).publish()
     else:
         table.upsert(rows)
 
@@ -41,8 +41,7 @@ def insert_rows(
     Rows equal in every column count once. If differing rows share an id, nobody can tell which is right, so
     all of them are refused. A null ``loaded_at`` becomes the load time.
     """
-    loaded_at = loaded_at or utc_now()
-    table, rows = warehouse.table(entity), _conform(rows, entity, loaded_at)
+    table, rows = warehouse.table(entity), _conform(rows, entity)
     distinct = rows.distinct()
     stored = narrow_to(table.read(), rows, "id").select("id", F.lit(True).alias("is_stored"))
     reason = (
@@ -57,7 +56,7 @@ def insert_rows(
     )
     refused_rows(warehouse, entity).upsert(judged.where(F.col("reason").isNotNull()))
     accepted = judged.where(F.col("reason").isNull())
-    table.upsert(accepted.withColumn("loaded_at", F.coalesce("loaded_at", moment(loaded_at))))
+    table.upsert(accepted.withColumn("loaded_at", F.coalesce("loaded_at", moment(loaded_at or utc_now()))))
 
 
 def refused_rows(warehouse: Warehouse, entity: Entity) -> VersionedTable:
@@ -66,6 +65,22 @@ def refused_rows(warehouse: Warehouse, entity: Entity) -> VersionedTable:
     return warehouse.side_table(f"refused_{entity.name}", schema, ["fingerprint"])
 
 
+def merge_rows(
+    warehouse: Warehouse, entity: Entity, rows: DataFrame, prefer: Sequence[str] = (), *, loaded_at: datetime | None = None
+) -> None:
+    """Upsert typed rows as a load would: replace the stored ids whole, insert the others, and stamp them.
+
+    Of rows that share an id, the greatest by the ``prefer`` columns wins, and then by the other columns.
+    Raises ``KeyViolation`` if an id is null.
+    """
+    rows = _conform(rows.drop("loaded_at"), entity, loaded_at=moment(loaded_at or utc_now()))
+    table = warehouse.table(entity)
+    staged = table.stage_upsert(last_per_key(rows, ["id"], list(dict.fromkeys([*prefer, *entity.columns]))))
+    require_unique_ids(staged.rows)
+    staged.publish()
+    table.versions.compact_if_due()
+
+
 def update_rows(
     warehouse: Warehouse, entity: Entity, condition: Column, assignments: Mapping[str, Column]
 ) -> None:
@@ -105,25 +120,30 @@ def close_abandoned_task_runs(warehouse: Warehouse, untouched_since: datetime, n
 def apply_retention(warehouse: Warehouse, retain_from: datetime) -> None:
     """Remove the runs that completed before a time, together with their task runs and operations.
 
-    Children go first. If the job stops, the expired runs are still there to tell a rerun what is left.
+    Children are published first. If the job stops, the expired runs are still there to tell a rerun what is left.
     """
     is_expired = F.coalesce(F.col("completed_at") < moment(retain_from), F.lit(False))
-    runs = warehouse.table(PIPELINE_RUNS)
-    expired = runs.read().where(is_expired).select(F.col("id").alias("pipeline_run_id"))
-    for child in map(warehouse.table, (OPERATIONS, TASK_RUNS)):
-        rows = child.read(provenance=True)
-        child.replace(look_up(rows, expired, ["pipeline_run_id"], spread_by="id", how="left_anti"))
-    runs.replace(runs.read(provenance=True).where(~is_expired))
+    expired = warehouse.read(PIPELINE_RUNS).where(is_expired).select(F.col("id").alias("pipeline_run_id"))
+
+    def stage(entity: Entity) -> StagedWrite:
+        table = warehouse.table(entity)
+        rows = table.read(provenance=True)
+        if entity is PIPELINE_RUNS:
+            return table.stage_replace(rows.where(~is_expired))
+        return table.stage_replace(look_up(rows, expired, ["pipeline_run_id"], spread_by="id", how="left_anti"))
+
+    for staged in side_by_side(warehouse.spark, stage, [OPERATIONS, TASK_RUNS, PIPELINE_RUNS]):
+        staged.publish()
 
 
-def _conform(rows: DataFrame, entity: Entity, loaded_at: datetime) -> DataFrame:
-    """Give ``rows`` the table's columns, types and defaults."""
+def _conform(rows: DataFrame, entity: Entity, **defaults: Column) -> DataFrame:
+    """Give ``rows`` the table's columns and types. A column that they lack takes its default, or null."""
     _require_known(rows.columns, entity)
-    values = {"loaded_at": moment(loaded_at)} | {column: F.col(column) for column in rows.columns}
+    values = defaults | {column: F.col(column) for column in rows.columns}
     return rows.select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in entity.schema))
 
 
-def _require_known(columns: Mapping[str, Column] | list[str], entity: Entity) -> None:
+def _require_known(columns: Iterable[str], entity: Entity) -> None:
     if unknown := sorted(set(columns) - set(entity.columns)):
         raise ValueError(f"{entity.name} has no columns {unknown}")
 

@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlake.entities import OPERATIONS, PIPELINE_RUNS, SUCCESS, TASK_RUNS
+from runlake.entities import ENTITIES, OPERATIONS, PIPELINE_RUNS, SUCCESS, TASK_RUNS
 from runlake.operators.keys import union_all
 from runlake.plans.defaults import ABANDONED_BEFORE, LOAD_TIME, RETAIN_FROM, RUN_ID
 from runlake.plans.tables import browse, edit
-from runlake.session import scratch_folder
+from runlake.session import scratch_folder, side_by_side
 from runlake.sources.exports import Exports
 from runlake.storage.warehouse import Warehouse
 
@@ -21,8 +21,8 @@ def create_and_scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the three named tables, move the exported rows in, and read the task runs back by name."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), database=f"runlake_{uuid.uuid4().hex}")
     warehouse.create_tables()
-    for entity, rows in Exports(spark, data_dir).tables(spread=True).items():
-        edit.insert_all(warehouse, entity, rows)
+    tables = Exports(spark, data_dir).tables(spread=True)
+    list(side_by_side(spark, lambda entity: edit.insert_all(warehouse, entity, tables[entity]), ENTITIES))
     warehouse.create_tables()
     return spark.table(f"{warehouse.database}.task_runs_text")
 
@@ -50,6 +50,14 @@ def insert_rows(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOA
     return warehouse.read(PIPELINE_RUNS)
 
 
+def merge_upsert(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOAD_TIME) -> DataFrame:
+    """Let the hand-supplied runs that have an id replace or join the stored ones, and return the table."""
+    exports = Exports(spark, data_dir)
+    warehouse, rows = exports.working_copy(PIPELINE_RUNS), exports.run_imports().dropna(subset="id")
+    edit.merge_rows(warehouse, PIPELINE_RUNS, rows, prefer=["updated_at"], loaded_at=loaded_at)
+    return warehouse.read(PIPELINE_RUNS)
+
+
 def update_rows(
     spark: SparkSession, data_dir: str, *, untouched_since: datetime = ABANDONED_BEFORE, now: datetime = LOAD_TIME
 ) -> DataFrame:

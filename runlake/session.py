@@ -5,11 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # None of these changes a result; the library also runs in a session that lacks them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,9 +41,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor.
+
+    A plain checkpoint inherits the optimizer's guess of its size. In a loop of joins that guess compounds
+    until the arithmetic alone exhausts memory, and a guess that is too low invites a broadcast. So the guess
+    is dropped, and adaptive execution goes by the sizes that it measures.
+    """
+    spark = rows.sparkSession
+    _shared_folder(spark)
+    saved = rows.checkpoint()._jdf
+    unsized = spark._jsparkSession.internalCreateDataFrame(saved.queryExecution().toRdd(), saved.schema(), False)
+    return DataFrame(unsized, spark)
 
 
 @contextmanager
@@ -49,6 +63,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> Iterator[Result]:
+    """Run the Spark actions of ``work`` for all items at once, so that no core idles while one job winds down.
+
+    Returns when all have ended. The results come in order, and a failure is raised in its result's place.
+    """
+    with ThreadPoolExecutor(max(len(items), 1)) as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return (future.result() for future in futures)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

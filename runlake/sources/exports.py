@@ -9,21 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from runlake.entities import ENTITIES, PIPELINE_RUNS, Entity
 from runlake.session import scratch_folder
 from runlake.sources.landing import PARQUET, read_landed, stream_landed
-from runlake.sources.recorded import RECORDING_SCHEMA, RecordedService
+from runlake.sources.recorded import RecordedService
 from runlake.sources.scans import read_files, stream_files
 from runlake.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Exports:
-    """Holds any of ``pipeline_runs``, ``task_runs``, ``operations``, ``api_pages`` (landed pages),
-    ``service_replies`` (a recording of the service) and ``run_imports`` (runs to add by hand)."""
+    """The exports in ``folder``.
+
+    They are ``pipeline_runs``, ``task_runs``, ``operations``, ``api_pages`` (landed pages), ``service_replies``
+    (a recording of the service) and ``run_imports`` (runs to add by hand); a query needs only those it reads.
+    The folder of a warehouse serves too, for the first three.
+    """
 
     spark: SparkSession
     folder: str
 
     def table(self, entity: Entity, *, spread: bool = False) -> DataFrame:
         """An entity's stored rows. ``spread`` makes even a small export occupy all cores."""
+        live = Warehouse(self.spark, str(self.folder)).table(entity)
+        if live.versions.exists():
+            return live.read()
         spread_by = "id" if spread else None
         return read_files(self.spark, self.location(entity.name), PARQUET, entity.schema, spread_by=spread_by)
 
@@ -40,7 +47,7 @@ class Exports:
         return stream_landed(self.spark, self.location("api_pages"), PARQUET)
 
     def service(self) -> RecordedService:
-        return RecordedService(read_files(self.spark, self.location("service_replies"), PARQUET, RECORDING_SCHEMA))
+        return RecordedService.from_parquet(self.spark, self.location("service_replies"))
 
     def run_imports(self) -> DataFrame:
         return read_files(self.spark, self.location("run_imports"), PARQUET, PIPELINE_RUNS.schema)
@@ -48,7 +55,7 @@ class Exports:
     def working_copy(self, *entities: Entity) -> Warehouse:
         """A new warehouse that starts with the exported rows of ``entities`` (all by default)."""
         tables = {entity: self.table(entity, spread=True) for entity in entities or ENTITIES}
-        return Warehouse.starting_from(self.spark, scratch_folder(self.spark, "warehouse"), tables)
+        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), origins=tables)
 
     def location(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"

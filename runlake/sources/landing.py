@@ -16,24 +16,23 @@ LANDED_SCHEMA = f"{PAGE_SCHEMA}, status_code int, cause string"
 
 JSON_LINES, PARQUET = "json", "parquet"
 # Spark would cut times to milliseconds, and read a damaged line as a row of nulls.
-_OPTIONS = {
-    JSON_LINES: {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"},
-    PARQUET: {},
-}
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+_READ_OPTIONS = _MICROSECONDS | {"mode": "FAILFAST", "recursiveFileLookup": "true"}
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
     """Add pages to a landing folder as JSON Lines. A file shows only when it is complete."""
-    pages.to(StructType.fromDDL(LANDED_SCHEMA)).write.options(**_OPTIONS[JSON_LINES]).json(folder, "append")
+    pages.to(StructType.fromDDL(LANDED_SCHEMA)).write.options(**_MICROSECONDS).json(folder, "append")
 
 
 def read_landed(spark: SparkSession, location: str, file_format: str = JSON_LINES) -> DataFrame:
-    options = _OPTIONS[file_format]
-    return read_files(spark, location, file_format, LANDED_SCHEMA, spread_by="response_id", **options)
+    """The pages in a file, or anywhere below a folder."""
+    return read_files(spark, location, file_format, LANDED_SCHEMA, spread_by="response_id", **_READ_OPTIONS)
 
 
 def stream_landed(
     spark: SparkSession, location: str, file_format: str = JSON_LINES, **limits: int | str
 ) -> DataFrame:
     """Landed pages as a stream. ``limits`` are Spark's options for the size of a micro-batch."""
-    return stream_files(spark, location, file_format, LANDED_SCHEMA, **_OPTIONS[file_format], **limits)
+    options = _READ_OPTIONS | limits
+    return stream_files(spark, location, file_format, LANDED_SCHEMA, spread_by="response_id", **options)

@@ -73,7 +73,8 @@ class LiveService:
                 self.connection.close()
 
         name = f"send_request_{uuid.uuid4().hex}"
-        spark.udtf.register(name, F.udtf(Send, returnType=_OUTCOME_SCHEMA))
+        # Spark allows only deterministic functions in a LATERAL call. Repeating a GET does no harm.
+        spark.udtf.register(name, F.udtf(Send, returnType=_OUTCOME_SCHEMA).asDeterministic())
         arguments = ", ".join(f"request.{column}" for column in REQUEST_COLUMNS)
         return f"SELECT * FROM ({requests}) AS request, LATERAL {name}({arguments})"
 

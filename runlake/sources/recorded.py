@@ -24,6 +24,10 @@ class RecordedService:
         self.recording = recording
         self._view = f"recorded_replies_{uuid.uuid4().hex}"
 
+    @classmethod
+    def from_parquet(cls, spark: SparkSession, location: str) -> RecordedService:
+        return cls(spark.read.schema(RECORDING_SCHEMA).parquet(location))
+
     def recorded_requests(self, per_page: int | None = None) -> DataFrame:
         """The distinct requests in the recording, or those of one page size."""
         rows = self.recording if per_page is None else self.recording.where(F.col("per_page") == per_page)

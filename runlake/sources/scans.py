@@ -27,21 +27,31 @@ def read_files(
     Give ``spread_by`` when each row will take much computing. Input that is too small to occupy the cores
     is then shuffled by that column; larger input never is.
     """
-    rows = spark.read.load(location, file_format, schema, **options)
-    cores = spark.sparkContext.defaultParallelism
-    if spread_by and files.size_in_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES // 2:
-        return rows.repartition(cores, spread_by)
-    return rows
+    return _spread_if_small(spark.read.load(location, file_format, schema, **options), location, spread_by)
 
 
 def stream_files(
-    spark: SparkSession, location: str, file_format: str, schema: StructType | str, **options: int | str
+    spark: SparkSession,
+    location: str,
+    file_format: str,
+    schema: StructType | str,
+    *,
+    spread_by: str | None = None,
+    **options: int | str,
 ) -> DataFrame:
     """Follow a folder as files are added to it, or take a single file as a stream of one batch."""
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
-    if files.is_file(spark, location):
-        # The file source refuses a plain file, but takes a pattern that matches only that file.
-        folder, separator, name = location.rpartition("/")
-        location = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.load(location, file_format, schema, **options)
+    folder, separator, name = location.rpartition("/")
+    # The file source refuses a plain file, but takes a pattern that matches only that file.
+    source = f"{folder}{separator}{{{name}}}" if files.is_file(spark, location) else location
+    # By default it would also skip a file that is a week older than the newest one it has seen.
+    rows = spark.readStream.load(source, file_format, schema, maxFileAge="36500d", **options)
+    return _spread_if_small(rows, location, spread_by)
+
+
+def _spread_if_small(rows: DataFrame, location: str, column: str | None) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if column and files.size_in_bytes(rows.sparkSession, location) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores, column)
+    return rows

@@ -14,7 +14,8 @@ so a DataFrame keeps showing the version it was read from. A table takes one wri
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,19 @@ _MOST_CHANGE_SETS = 64
 _MOST_CHANGE_SHARE = 0.25
 
 
+@dataclass(frozen=True)
+class StagedWrite:
+    """Rows that are written, and that readers of the table will see once ``publish`` is called."""
+
+    rows: DataFrame
+    publish: Callable[[], None]
+
+
 class VersionedTable:
     """The table in ``folder``. ``key`` is needed to upsert; null is a key value like any other.
 
-    Until its first write the table holds the rows of ``origin``, or none.
+    Until its first write the table holds the rows of ``origin``, or none. ``on_publish`` is called whenever a
+    new version has become current.
     """
 
     def __init__(
@@ -44,6 +54,7 @@ class VersionedTable:
         *,
         partition_by: Sequence[str] = (),
         origin: DataFrame | None = None,
+        on_publish: Callable[[], None] = lambda: None,
     ) -> None:
         if key and partition_by:
             raise ValueError("A partitioned table can only be replaced, so it takes no key.")
@@ -53,6 +64,7 @@ class VersionedTable:
         self.key = list(key)
         self._partition_by = list(partition_by)
         self._origin = origin
+        self._on_publish = on_publish
 
     def exists(self) -> bool:
         return self._origin is not None or bool(self._current())
@@ -60,12 +72,12 @@ class VersionedTable:
     def read(self) -> DataFrame:
         snapshot, changes = self._parts()
         if snapshot:
-            base = self._scan(self.schema, [snapshot])
+            base = self._scan([snapshot])
         else:
             base = self._empty() if self._origin is None else self._origin
         if not changes:
             return base
-        changed = self._scan(StructType([*self.schema, *_CHANGE_FIELDS]), changes)
+        changed = self._scan(changes)
         return self.spark.sql(self._overlay("{base}", "{changed}", len(changes)), base=base, changed=changed)
 
     def as_sql(self) -> str:
@@ -78,34 +90,48 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._publish(rows.select(*self.schema.fieldNames()), self._next_version(), _SNAPSHOT)
+        self.stage_replace(rows).publish()
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows`` and drop the keys in ``remove``, at once. Each key may come once.
 
         Returns the upserted rows, read from where they were written.
         """
+        staged = self.stage_upsert(rows, remove)
+        staged.publish()
+        self.compact_if_due()
+        return staged.rows
+
+    def stage_replace(self, rows: DataFrame) -> StagedWrite:
+        return self._stage(rows.select(*self.schema.fieldNames()), self._next_version(), _SNAPSHOT)
+
+    def stage_upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> StagedWrite:
         if not self.key:
             raise ValueError(f"The table in {self.folder} has no key to upsert by.")
         if not self.exists():
-            self.replace(rows)
-            return self.read()
+            return self.stage_replace(rows)
         changes = rows.select(*self.schema.fieldNames(), F.lit(False).alias("_removed"))
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         version = self._next_version()
-        name = self._publish(changes.withColumn("_version", F.lit(version).cast("long")), version, _CHANGES)
-        if self._compaction_is_due():
-            self.compact()
-        written = self._scan(StructType([*self.schema, *_CHANGE_FIELDS]), [name])
-        return written.where(~F.col("_removed")).select(*self.schema.fieldNames())
+        return self._stage(changes.withColumn("_version", F.lit(version).cast("long")), version, _CHANGES)
 
     def compact(self) -> None:
         """Fold pending changes into a new snapshot, so that reading is a plain scan again."""
         if self._parts()[1]:
             self.replace(self.read())
 
+    def compact_if_due(self) -> None:
+        """Compact if the changes are many, or large beside the snapshot, or still lie on top of ``origin``."""
+        snapshot, changes = self._parts()
+        if (
+            snapshot is None
+            or len(changes) > _MOST_CHANGE_SETS
+            or self._size(changes) > _MOST_CHANGE_SHARE * self._size([snapshot])
+        ):
+            self.compact()
+
     def superseded_folders(self) -> list[str]:
         """Folders older than the current snapshot. Their owner may remove them once no reader needs them."""
         snapshot, _ = self._parts()
@@ -122,20 +148,23 @@ class VersionedTable:
             SELECT {columns} FROM (SELECT *, {age} AS _age FROM {changed}) WHERE _age = 1 AND NOT _removed
         """
 
-    def _publish(self, rows: DataFrame, version: int, kind: str) -> str:
+    def _stage(self, rows: DataFrame, version: int, kind: str) -> StagedWrite:
         name = f"{version:09d}-{kind}"
         # Nested values have no fixed shape, so splitting them into typed columns costs more than it saves.
         writer = rows.write.option("spark.sql.variant.inferShreddingSchema", "false")
         writer.partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
-        files.create_marker(self.spark, f"{self.folder}/_published/{name}")
-        return name
 
-    def _compaction_is_due(self) -> bool:
-        snapshot, changes = self._parts()
-        if snapshot is None or len(changes) > _MOST_CHANGE_SETS:
-            return True
-        base, *pending = (files.size_in_bytes(self.spark, f"{self.folder}/{n}") for n in (snapshot, *changes))
-        return sum(pending) > _MOST_CHANGE_SHARE * base
+        def make_current() -> None:
+            files.create_marker(self.spark, f"{self.folder}/_published/{name}")
+            self._on_publish()
+
+        written = self._scan([name])
+        if kind == _CHANGES:
+            written = written.where(~F.col("_removed")).drop("_version", "_removed")
+        return StagedWrite(written, make_current)
+
+    def _size(self, names: Sequence[str]) -> int:
+        return sum(files.size_in_bytes(self.spark, f"{self.folder}/{name}") for name in names)
 
     def _current(self) -> list[str]:
         """The published names from the last snapshot on."""
@@ -154,7 +183,9 @@ class VersionedTable:
         """Counts the folders of stopped writes too, so that none is ever reused."""
         return 1 + max((int(name.split("-")[0]) for name in self._written()), default=0)
 
-    def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        """Read folders of one kind."""
+        schema = StructType([*self.schema, *_CHANGE_FIELDS]) if names[0].endswith(_CHANGES) else self.schema
         rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in names))
         return rows.select(*schema.fieldNames()) if self._partition_by else rows
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from runlake.entities import ENTITIES, Entity
-from runlake.storage.versioned import VersionedTable
+from runlake.storage.versioned import StagedWrite, VersionedTable
 
 # Kept with each loaded row: the place of its record in fetch order, and how many bad values were nulled.
 FETCH_POSITION, BAD_VALUES = "fetch_position", "bad_values"
@@ -35,20 +35,29 @@ _PROVENANCE = [
 
 
 class Warehouse:
-    """The tables below ``folder``. With a ``database``, they are also kept readable by name from SQL."""
+    """The tables below ``folder``. With a ``database``, they are also kept readable by name from SQL.
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
+    With ``origins`` instead, it is a working copy of those tables, whose ids must be unique. Nothing is
+    copied until a table is first written.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: str | None = None,
+        *,
+        origins: Mapping[Entity, DataFrame] | None = None,
+    ) -> None:
+        if database and origins:
+            raise ValueError("A working copy has no SQL names. Insert the rows into a named warehouse instead.")
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.database = database
-        self._origins: Mapping[Entity, DataFrame] = {}
-
-    @classmethod
-    def starting_from(cls, spark: SparkSession, folder: str, tables: Mapping[Entity, DataFrame]) -> Warehouse:
-        """A working copy of ``tables``, whose ids must be unique. Each is copied by its first write."""
-        warehouse = cls(spark, folder)
-        warehouse._origins = tables
-        return warehouse
+        self._tables = {
+            entity: EntityTable(spark, f"{self.folder}/{entity.name}", entity, database, (origins or {}).get(entity))
+            for entity in ENTITIES
+        }
 
     def create_tables(self, entities: Iterable[Entity] = ENTITIES) -> None:
         """Create the tables that are absent, and give all of them their SQL names. No stored row changes."""
@@ -56,8 +65,7 @@ class Warehouse:
             self.table(entity).create()
 
     def table(self, entity: Entity) -> EntityTable:
-        folder = f"{self.folder}/{entity.name}"
-        return EntityTable(self.spark, folder, entity, self.database, self._origins.get(entity))
+        return self._tables[entity]
 
     def read(self, entity: Entity) -> DataFrame:
         return self.table(entity).read()
@@ -83,30 +91,29 @@ class EntityTable:
         self._spark = spark
         self._database = database
         stored_origin = None if origin is None else self._to_stored(origin)
-        self.versions = VersionedTable(spark, folder, self._stored_schema(), ["id"], origin=stored_origin)
+        self.versions = VersionedTable(
+            spark, folder, self._stored_schema(), ["id"], origin=stored_origin, on_publish=self._bind_names
+        )
 
     def create(self) -> None:
-        if not self.versions.exists():
+        if self.versions.exists():
+            self._bind_names()
+        else:
             self.versions.replace(self.versions.read())
-        self._bind_names()
 
     def read(self, *, provenance: bool = False) -> DataFrame:
         extra = [FETCH_POSITION, BAD_VALUES] if provenance else []
         return self.versions.read().selectExpr(*self._columns_as_text(), *extra)
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
-        """Insert or replace whole rows by id and drop the ids in ``remove``. Returns the upserted ids."""
-        written = self.versions.upsert(self._to_stored(rows), remove)
-        self._bind_names()
-        return written.select("id")
+    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
+        """Insert or replace whole rows by id, and drop the ids in ``remove``."""
+        self.versions.upsert(self._to_stored(rows), remove)
 
-    def replace(self, rows: DataFrame) -> None:
-        self.versions.replace(self._to_stored(rows))
-        self._bind_names()
+    def stage_upsert(self, rows: DataFrame) -> StagedWrite:
+        return self.versions.stage_upsert(self._to_stored(rows))
 
-    def compact(self) -> None:
-        self.versions.compact()
-        self._bind_names()
+    def stage_replace(self, rows: DataFrame) -> StagedWrite:
+        return self.versions.stage_replace(self._to_stored(rows))
 
     def _bind_names(self) -> None:
         """Point ``<table>`` (nested values as VARIANT) and ``<table>_text`` at the current version.

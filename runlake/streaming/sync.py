@@ -12,7 +12,7 @@ from runlake.streaming.job import StreamJob
 
 
 class IncrementalSync(StreamJob):
-    """Runs the load on each batch of landed pages.
+    """Creates the tables if they are absent, and runs the load on each batch of landed pages.
 
     It needs no state store. Every loaded row remembers where in fetch order its record stood, and only a
     later record replaces it, so a page that lands late or twice cannot turn a row back.
@@ -22,6 +22,7 @@ class IncrementalSync(StreamJob):
         super().__init__(warehouse.spark, f"{warehouse.folder}/sync")
         self.warehouse = warehouse
         self.loaded_at = loaded_at
+        warehouse.create_tables()
 
     def apply(self, batch: DataFrame) -> None:
         load_pages(self.warehouse, batch, loaded_at=self.loaded_at, keep_later_fetches=True)
