@@ -20,7 +20,7 @@ from runlake.session import build_session
 from runlake.sources.exports import Exports
 from runlake.sources.landing import JSON_LINES, PARQUET, read_landed, stream_landed
 from runlake.sources.live import LiveService
-from runlake.sources.recorded import RecordedService
+from runlake.sources.pages import open_service
 from runlake.sources.service import DEFAULT_PER_PAGE, Service, page_requests, register_sql_fetchers
 from runlake.storage.warehouse import Warehouse
 from runlake.streaming.sync import IncrementalSync
@@ -102,7 +102,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run SQL on the tables by name. With a service, the get_<entity> functions can be called too."""
     warehouse = _warehouse(spark, options)
     warehouse.create_tables()
-    if options.service or options.recording:
+    if options.service:
         register_sql_fetchers(spark, _service(spark, options))
     return spark.sql(options.statement)
 
@@ -117,9 +117,7 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _service(spark: SparkSession, options: Namespace) -> Service:
-    if options.recording:
-        return RecordedService.from_parquet(spark, options.recording)
-    return LiveService(options.service, timeout_seconds=options.timeout, connections=options.connections)
+    return open_service(spark, options.service, timeout_seconds=options.timeout, connections=options.connections)
 
 
 def _accounts(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -176,9 +174,7 @@ def _target_options(parser: ArgumentParser) -> None:
 
 
 def _service_options(parser: ArgumentParser, required: bool = False) -> None:
-    source = parser.add_mutually_exclusive_group(required=required)
-    source.add_argument("--service", metavar="URL", help="the service's https:// base address")
-    source.add_argument("--recording", help="Parquet recording that stands in for the service")
+    parser.add_argument("--service", required=required, help="https:// base address, or path of a Parquet recording")
     parser.add_argument("--timeout", type=float, default=LiveService.timeout_seconds, help="seconds per request")
     parser.add_argument("--connections", type=int, default=LiveService.connections, help="requests at once")
 

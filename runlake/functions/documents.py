@@ -10,11 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The type in which to read values that are only counted. Scalars and objects become null at no cost, whereas
+# a failing cast to a scalar type raises and catches an exception each time.
+UNREAD = "array<variant>"
+
 _MARKER = "end of document 5f0c9e1b7a3d4c68"
 _OPENING, _CLOSING = "[", f',"{_MARKER}"]'
 
 # JSON's name for each type that schema_of_variant reports, by its first two letters. The rest are numbers.
 _JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "AR": "array", "OB": "object"}
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_STRINGS = rf"\A\[{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+\]\z"
 _NODES = "array<struct<path: string, value: variant, children: array<struct<step: string, value: variant>>>>"
 
 
@@ -53,6 +59,21 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 2)), F.lit("number"))
 
 
+def string_elements(text: Column) -> Column:
+    """The strings among the elements of a JSON array; null for any other text.
+
+    Nearly always that is a compact list of strings without escapes, which is split without parsing.
+    """
+    elements = value_at(parse_document(text), "$", "array<variant>")
+    strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
+    between_outer_quotes = F.substring(text, 3, F.length(text) - 4)
+    return (
+        F.when(text == "[]", F.array())
+        .when(text.rlike(_PLAIN_STRINGS), F.split(between_outer_quotes, '","'))
+        .otherwise(strings.cast("array<string>"))
+    )
+
+
 def json_leaves(text: Column | str) -> Column:
     """An array of (path, json_type) for each scalar, null or empty container in JSON text, at any depth.
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import heapq
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -17,10 +16,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-SPREAD_SCHEMA = pa.schema(
-    {"source": pa.string(), "exit": pa.string(), "block": pa.int32(), "label": pa.string()}
-    | {"nodes": pa.int64(), "hops": pa.int32()}
-)
 _ROWS_PER_BATCH = 50_000
 
 
@@ -46,24 +41,21 @@ def settle_paths(links: pa.Table) -> pa.Table:
     length = np.full(len(ids), -np.inf)
     np.maximum.at(length, node, links["floor"].to_numpy())
 
-    local = np.flatnonzero(target >= 0)
-    offsets = links["offset"].to_numpy()[local]
-    dependents = _grouped(target[local].tolist(), zip(node[local].tolist(), offsets.tolist()))
-    settled, length, waiting = np.flatnonzero(waiting == 0).tolist(), length.tolist(), waiting.tolist()
-    for done in settled:
-        for dependent, offset in dependents.get(done, ()):
-            length[dependent] = max(length[dependent], offset + length[done])
-            waiting[dependent] -= 1
-            if not waiting[dependent]:
-                settled.append(dependent)
-
-    waiting = np.array(waiting)
-    is_open[local] = waiting[target[local]] > 0
+    by_target, starts = _index_by(target, len(ids))
+    offset, settled = links["offset"].to_numpy(), np.flatnonzero(waiting == 0)
+    while len(settled):
+        sizes = starts[settled + 1] - starts[settled]
+        closing = by_target[np.repeat(starts[settled + 1] - sizes.cumsum(), sizes) + np.arange(sizes.sum())]
+        is_open[closing], dependents = False, node[closing]
+        np.maximum.at(length, dependents, offset[closing] + length[target[closing]])
+        np.subtract.at(waiting, dependents, 1)
+        settled = np.unique(dependents[waiting[dependents] == 0])
+
     keep = is_open.copy()
-    keep[np.unique(node, return_index=True)[1][settled]] = True
+    keep[np.unique(node, return_index=True)[1][waiting == 0]] = True
     changed = {
         "target": pc.if_else(is_open, links["target"], None),
-        "floor": np.array(length)[node],
+        "floor": length[node],
         "is_only_row": waiting[node] <= 1,
     }
     return pa.table(dict(zip(links.column_names, links.columns)) | changed).filter(keep)
@@ -109,32 +101,65 @@ def group_cycles(links: pa.Table) -> pa.Table:
 
 
 def spread_from_entries(links: pa.Table, entries: pa.Table) -> pa.Table:
-    """Search against the links from each source's entries, nearest nodes first.
+    """Search against the links from each source's entries. A link without a node marks its target as an exit.
 
-    Returns tallies per source, block and label instead of the nodes themselves, and a row for each exit
-    reached. A link without a node marks its target as an exit.
+    Returns tallies per source, block and label instead of the nodes themselves, and a row per exit reached.
     """
-    nodes, targets, blocks, labels = (links[name].to_pylist() for name in ("node", "target", "block", "label"))
-    dependents, tally_of = _grouped(targets, nodes), dict(zip(nodes, zip(blocks, labels)))
-    sources, entry_hops, entry_nodes = (entries[name].to_pylist() for name in ("source", "hops", "node"))
-    found = []
-    for source, frontier in _grouped(sources, zip(entry_hops, entry_nodes)).items():
-        heapq.heapify(frontier)
-        reached, tallies = set(), {}
-        while frontier:
-            hops, node = heapq.heappop(frontier)
-            if node in reached:
-                continue
-            reached.add(node)
-            if node != source and (tally := tally_of.get(node)):
-                tallies[tally] = (tallies.get(tally, (0, 0))[0] + 1, hops)
-            for dependent in dependents.get(node, ()):
-                if dependent is not None:
-                    heapq.heappush(frontier, (hops + 1, dependent))
-                elif node != source:
-                    found.append((source, node, None, None, None, hops))
-        found += [(source, None, *tally, *figures) for tally, figures in tallies.items()]
-    return pa.table(list(map(list, zip(*found))), schema=SPREAD_SCHEMA) if found else SPREAD_SCHEMA.empty_table()
+    ids = pc.unique(pa.chunked_array([*links["node"].chunks, *links["target"].chunks])).drop_null()
+    node, target = _positions(links["node"], ids), _positions(links["target"], ids)
+    is_link = node >= 0
+    by_target, starts = _index_by(target[is_link], len(ids))
+    dependents, starts = node[is_link][by_target].tolist(), starts.tolist()
+    exits = set(target[~is_link].tolist())
+    # A tally is known by the first row with its block and label. Nodes from other blocks have none.
+    labels = _positions(links["label"], pc.unique(links["label"]))
+    kinds = links["block"].to_numpy().astype(np.int64) * len(links) + labels
+    _, first_rows, kind_of_row = np.unique(kinds, return_index=True, return_inverse=True)
+    tally_of = dict(zip(node[is_link].tolist(), first_rows[kind_of_row[is_link]].tolist()))
+
+    found = {name: [] for name in ("source", "exit", "tally", "nodes", "hops")}
+    entry_points = zip(entries["hops"].to_pylist(), _positions(entries["node"], ids).tolist())
+    sources = zip(entries["source"].to_pylist(), _positions(entries["source"], ids).tolist())
+    for (source, own_position), points in _grouped(sources, entry_points).items():
+        counts, farthest, rows = Counter(), {}, []
+        for hops, level in _levels(points, lambda reached: dependents[starts[reached] : starts[reached + 1]]):
+            others = level - {own_position}
+            tallies = [tally_of[reached] for reached in others if reached in tally_of]
+            counts.update(tallies)
+            farthest.update(dict.fromkeys(tallies, hops))
+            rows += [(source, reached, None, None, hops) for reached in others & exits]
+        rows += [(source, None, tally, count, farthest[tally]) for tally, count in counts.items()]
+        for column, values in zip(found.values(), zip(*rows)):
+            column += values
+
+    tally_rows = pa.array(found["tally"], pa.int64())
+    return pa.table(
+        {
+            "source": pa.array(found["source"], pa.string()),
+            "exit": ids.take(pa.array(found["exit"], pa.int64())),
+            "block": links["block"].take(tally_rows),
+            "label": links["label"].take(tally_rows),
+            "nodes": pa.array(found["nodes"], pa.int64()),
+            "hops": pa.array(found["hops"], pa.int32()),
+        }
+    )
+
+
+def _levels(points: list[tuple[int, int]], onward: Callable[[int], list[int]]) -> Iterator[tuple[int, set[int]]]:
+    """Breadth-first search from (distance, node) starting points: each distance with the nodes first met there."""
+    joining = _grouped(*zip(*points))
+    seen, level, hops = set(), set(), 0
+    while level or joining:
+        hops = hops + 1 if level else min(joining)
+        level = set(joining.pop(hops, ())).union(*map(onward, level)) - seen
+        seen |= level
+        yield hops, level
+
+
+def _index_by(keys: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers sorted by key, and where each key's rows start among them. Negative keys are passed over."""
+    rows = np.argsort(keys)
+    return rows, np.searchsorted(keys[rows], np.arange(key_count + 1))
 
 
 def _positions(values: pa.ChunkedArray, ids: pa.Array) -> np.ndarray:

@@ -7,15 +7,16 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from runlake.operators.graph.blocks import block_count, block_links, into_blocks, resolve_links
-from runlake.operators.graph.in_block import SPREAD_SCHEMA, spread_from_entries
+from runlake.operators.graph.in_block import spread_from_entries
 from runlake.operators.keys import last_per_key, union_all
 from runlake.session import checkpointed
 
 # Most searches end within this many steps. Only after that are neighbouring blocks searched as one.
 _STEPS_BEFORE_MERGING = 3
+_MOST_BROADCAST_AREAS = 2_000_000
+_FOUND_SCHEMA = "source string, exit string, block int, label string, nodes bigint, hops int"
 
 
 def downstream_totals(nodes: DataFrame) -> DataFrame:
@@ -34,12 +35,15 @@ def downstream_totals(nodes: DataFrame) -> DataFrame:
     entries = links.where("target_is_source").select(
         F.col("target").alias("source"), F.col("target").alias("node"), "block", F.lit(0).alias("hops")
     )
-    entries, tallies = entries.distinct().withColumn("is_news", F.lit(True)), []
+    entries, tallies = checkpointed(entries.distinct()).withColumn("is_news", F.lit(True)), []
+    between_blocks = links.where(F.col("block") != F.col("target_block"))
+    doors = checkpointed(between_blocks.select("target", "target_block", "block").distinct())
 
     for step in itertools.count():
-        span = math.ceil(blocks / block_count(spark, size or 0, step // _STEPS_BEFORE_MERGING))
-        crossings = links.where(_area("block", span) != _area("target_block", span))
-        found = checkpointed(_search(links, crossings, entries, span))
+        areas = block_count(spark, size or 0, step // _STEPS_BEFORE_MERGING)
+        span = math.ceil(blocks / areas)
+        crossings = doors.where(_area("block", span) != _area("target_block", span))
+        found = checkpointed(_search(links, crossings, entries, areas, span))
         tallies.append(found.where(F.col("exit").isNull()).withColumn("step", F.lit(step)))
         exits = found.where(F.col("exit").isNotNull())
         if exits.isEmpty():
@@ -56,7 +60,7 @@ def downstream_totals(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _search(links: DataFrame, crossings: DataFrame, entries: DataFrame, span: int) -> DataFrame:
+def _search(links: DataFrame, crossings: DataFrame, entries: DataFrame, areas: int, span: int) -> DataFrame:
     """Search each area of ``span`` blocks for the sources with news there.
 
     An area that very many entries lead into is copied, and each copy takes a share of the sources.
@@ -65,10 +69,12 @@ def _search(links: DataFrame, crossings: DataFrame, entries: DataFrame, span: in
     due = entries.join(entries.where("is_news").select("source", "area").distinct(), ["source", "area"])
     copies_needed = F.ceil(F.count("*") / block_links(links.sparkSession)).cast("int")
     copies = due.groupBy("area").agg(copies_needed.alias("copies"))
-    exit_marks = crossings.select("target", _area("target_block", span).alias("area")).distinct()
-    area_links = links.select("node", "target", "block", "label", _area("block", span).alias("area"))
+    if areas <= _MOST_BROADCAST_AREAS:
+        copies = F.broadcast(copies)
+    exit_marks = crossings.select("target", F.col("target_block").alias("block")).distinct()
     structure = (
-        union_all([area_links, exit_marks])
+        union_all([links.select("node", "target", "block", "label"), exit_marks])
+        .withColumn("area", _area("block", span))
         .join(copies, "area")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     )
@@ -78,13 +84,13 @@ def _search(links: DataFrame, crossings: DataFrame, entries: DataFrame, span: in
     return (
         structure.groupBy("area", "copy")
         .cogroup(shares.groupBy("entry_area", "share"))
-        .applyInArrow(spread_from_entries, from_arrow_schema(SPREAD_SCHEMA))
+        .applyInArrow(spread_from_entries, _FOUND_SCHEMA)
     )
 
 
 def _with_arrivals(entries: DataFrame, exits: DataFrame, crossings: DataFrame) -> DataFrame:
     """Add the entries that ``exits`` open. One is news if it was unknown, or known only at a greater distance."""
-    doors = crossings.select(F.col("target").alias("node"), "block").distinct()
+    doors = crossings.select(F.col("target").alias("node"), "block")
     arrivals = exits.select("source", F.col("exit").alias("node"), "hops").join(doors, "node")
     return (
         union_all([entries.withColumn("is_news", F.lit(False)), arrivals.withColumn("is_news", F.lit(True))])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,14 @@ def frequent_keys(rows: DataFrame, key: Sequence[str], share: float) -> Column:
 
     One pass keeps a Misra-Gries summary of at most ``1 / share`` key hashes, whatever the input's size.
     """
-    key_hash = f"xxhash64({', '.join(f'`{column}`' for column in key)})"
-    (hashes,) = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], share).first()
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, sorted(hashes)))})") if hashes else F.lit(False)
+    (hashes,) = rows.select(F.xxhash64(*key).alias("key_hash")).freqItems(["key_hash"], share).first()
+    return key_hash_in(key, hashes)
+
+
+def key_hash_in(key: Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether ``xxhash64`` of the key is listed. Unlike ``isin``, this takes one call however long the list."""
+    columns = ", ".join(f"`{column}`" for column in key)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, sorted(hashes)))})") if hashes else F.lit(False)
 
 
 def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

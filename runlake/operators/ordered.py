@@ -10,16 +10,15 @@ A sample of the keys chooses the cuts, as for any range partitioning. It affects
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from runlake.operators.joins import join_groups
+from runlake.operators.joins import join_groups, key_hash_in
 
 BLOCK_ROWS_SETTING = "spark.runlake.window.blockRows"
 _DEFAULT_BLOCK_ROWS = 100_000
@@ -72,7 +71,7 @@ class OrderedGroups:
     blocked: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column
+    is_cut: Column
     blocks: int
 
     @property
@@ -120,7 +119,8 @@ class OrderedGroups:
             .agg(in_sequence["_value"].alias("_tail"))
         )
         outside = last_few(F.flatten(F.collect_list("_tail").over(self._earlier().rowsBetween(-count, -1))))
-        values = last_few(F.concat(F.coalesce(_carried(name), F.array()), inside))
+        topped_up = last_few(F.concat(F.coalesce(_carried(name), F.array()), inside))
+        values = F.when(F.size(inside) == count, inside).otherwise(topped_up)
         return self._with_carried(tails, {name: outside}, {name: values})
 
     def one_block_per_partition(self) -> OrderedGroups:
@@ -162,12 +162,7 @@ class OrderedGroups:
         return Window.partitionBy(*self.group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
     def _block_ends(self) -> DataFrame:
-        """The rows whose group is that of the cut below or above their block."""
-        if not self.group:
-            return self.blocked
-        cut_groups = F.concat(F.slice(self.cuts, 1, 1), self.cuts)["group"]
-        nearest = F.slice(cut_groups, F.col(_BLOCK) + 1, F.lit(2))
-        return self.blocked.where(F.array_contains(nearest, F.struct(*self.group)))
+        return self.blocked.where(self.is_cut)
 
 
 def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -176,39 +171,45 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Ord
     ``order`` must tell a group's rows apart. ``rows`` is read more than once, so checkpoint it first if it
     is costly to compute.
     """
+    key = [*group, *order]
+    cuts = _choose_cuts(rows, key, group)
+    blocked = _with_block(rows, key, [cut.key for cut in cuts])
+    is_cut = key_hash_in(group, {cut.group_hash for cut in cuts}) if group else F.lit(True)
+    return OrderedGroups(blocked, tuple(group), tuple(order), is_cut, len(cuts) + 1)
+
+
+def _choose_cuts(rows: DataFrame, key: Sequence[str], group: Sequence[str]) -> list[Row]:
+    """Fewer than ``_MOST_BLOCKS`` evenly spaced keys, in order, each as JSON text with its group's hash."""
     block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
-    key = F.struct(*([F.struct(*group).alias("group")] if group else []), F.struct(*order).alias("place"))
     row_count = rows.count()
     blocks = min(math.ceil(row_count / block_rows), _MOST_BLOCKS)
-    cuts, cut_count = _choose_cuts(rows.select(key.alias("key")), row_count, blocks)
-    blocked = rows.withColumn(_BLOCK, _cuts_below(key, cuts, cut_count))
-    return OrderedGroups(blocked, tuple(group), tuple(order), cuts, cut_count + 1)
-
+    if blocks <= 1:
+        return []
 
-def _choose_cuts(keys: DataFrame, row_count: int, blocks: int) -> tuple[Column, int]:
-    """Fewer than ``blocks`` evenly spaced keys, as a sorted constant array, and their number.
-
-    Being a constant, the array puts a row in the same block in every stage and in every retried task.
-    """
-    text = "[]"
-    if blocks > 1:
-        fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / row_count)
-        sample = keys.sample(fraction=fraction, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        stride = F.floor(F.size("keys") / blocks) + 1
-        spaced = F.filter("keys", lambda _, index: (index + 1) % stride == 0)
-        (text,) = sample.select(F.to_json(spaced, _MICROSECONDS)).first()
-    cuts = F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _MICROSECONDS)
-    return F.sort_array(cuts), len(json.loads(text))
+    def described(cut: Column) -> Column:
+        group_hash = F.xxhash64(*(cut[column] for column in group)) if group else F.lit(0)
+        return F.struct(F.to_json(cut, _MICROSECONDS).alias("key"), group_hash.alias("group_hash"))
 
+    sample = rows.select(*key).sample(fraction=min(1.0, blocks * _SAMPLES_PER_BLOCK / row_count), seed=0)
+    in_sequence = sample.agg(F.sort_array(F.collect_list(F.struct(*key))).alias("keys"))
+    stride = F.floor(F.size("keys") / blocks) + 1
+    spaced = F.filter("keys", lambda _, index: (index + 1) % stride == 0)
+    return in_sequence.select(F.transform(spaced, described)).first()[0]
 
-def _cuts_below(key: Column, cuts: Column, cut_count: int) -> Column:
-    """Count the cuts that are less than ``key``, by binary search."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(cut_count.bit_length(), 1)))))
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, found + stride - 1) < key, found + stride).otherwise(found)
+def _with_block(rows: DataFrame, key: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """Add the number of cuts below each row's key, by a binary search with one projection per level.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    The cuts are constants, so a row falls into the same block in every stage and in every retried task.
+    """
+    cut_type = ArrayType(rows.select(*key).schema)
+    rows = rows.withColumn(_BLOCK, F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        stride = 1 << level
+        probes = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_type, _MICROSECONDS)
+        is_above = F.when(F.get(probes, _BLOCK) < F.struct(*key), 1).otherwise(0)
+        rows = rows.withColumn(_BLOCK, F.col(_BLOCK) * 2 + is_above)
+    return rows
 
 
 def _carried(name: str) -> Column:

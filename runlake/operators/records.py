@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from runlake.entities import Entity, Field, fields_of
 from runlake.functions.casts import raw_type, typed_value
-from runlake.functions.documents import is_valid, parse_document, value_at
+from runlake.functions.documents import UNREAD, is_valid, parse_document, value_at
 
 # What identifies a response. Rows that agree in these are copies.
 PAGE_COLUMNS = ("response_id", "refresh_id", "account_id", "entity", "page", "per_page", "fetched_at")
@@ -27,7 +27,7 @@ NULL_ID = "null_id"
 BAD_VALUE = "bad_value"
 
 
-def open_pages(pages: DataFrame, record_type: str = "boolean") -> DataFrame:
+def open_pages(pages: DataFrame, record_type: str = UNREAD) -> DataFrame:
     """Parse ``body`` and add what it says.
 
     - ``valid_json``

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlake.entities import Entity, Field
+from runlake.functions.documents import UNREAD
 from runlake.functions.text import load_message
 from runlake.functions.times import moment, utc_now
 from runlake.operators.records import (
@@ -37,12 +38,13 @@ def raw_records(pages: DataFrame) -> DataFrame:
     """Every record as JSON text, before any typing, with its id and its number of top-level keys."""
     page_columns = ("entity", "page", "fetched_at")
     opened = open_pages(drop_copies(pages, "body"), "variant")
+    keys = F.map_keys(F.try_variant_get("record", "$", f"map<string, {UNREAD}>"))
     return explode_numbered(opened, "results", "response_id", *page_columns).select(
         "response_id",
         "pos",
         *page_columns,
         F.try_variant_get("record", "$.id", "string").alias("id"),
-        F.array_size(F.map_keys(F.try_variant_get("record", "$", "map<string,boolean>"))).alias("key_count"),
+        F.array_size(keys).alias("key_count"),
         F.to_json("record").alias("record"),
     )
 

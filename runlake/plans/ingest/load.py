@@ -40,8 +40,8 @@ from runlake.storage.warehouse import BAD_VALUES, FETCH_POSITION, EntityTable, W
 
 logger = logging.getLogger(__name__)
 
-# Pages that are fetched side by side have no order in time. This one is the same for every attempt.
-REQUEST_ORDER = ("page", "requested_by", "pos")
+# Pages that are fetched side by side have no order in time. In this order, time only tells retries apart.
+REQUEST_ORDER = ("page", "requested_by", "fetched_at", "pos")
 
 
 class OnFault(Enum):

@@ -21,7 +21,8 @@ from runlake.plans.tables.browse import overview
 from runlake.session import scratch_folder
 from runlake.sources.exports import Exports
 from runlake.sources.landing import read_landed
-from runlake.sources.service import DEFAULT_PER_PAGE, fetch, page_requests, register_sql_fetchers
+from runlake.sources.pages import read_pages
+from runlake.sources.service import DEFAULT_PER_PAGE, fetch, register_sql_fetchers
 from runlake.storage.versioned import publish
 from runlake.storage.warehouse import BAD_VALUES
 
@@ -94,9 +95,9 @@ def fetch_pages(spark: SparkSession, data_dir: str, *, per_page: int = DEFAULT_P
 
 def fetch_custom_page(spark: SparkSession, data_dir: str, *, page: int = 2, per_page: int = 50) -> DataFrame:
     """The task runs on one chosen page, for each account that lists task runs at that page size."""
-    service = Exports(spark, data_dir).service()
-    accounts = pages_of(service.recorded_requests(per_page), TASK_RUNS)
-    pages = fetch(service, page_requests(accounts, [TASK_RUNS], first_page=page, per_page=per_page))
+    exports = Exports(spark, data_dir)
+    accounts = pages_of(exports.service().recorded_requests(per_page), TASK_RUNS)
+    pages = read_pages(exports.location("service_replies"), accounts, [TASK_RUNS], first_page=page, per_page=per_page)
     fields = TASK_RUNS.pick("id", "task_name", "status", "started_at")
     return explode_records(type_pages(pages, fields), "account_id")
 

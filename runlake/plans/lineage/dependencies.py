@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlake.entities import FAILED
-from runlake.functions.documents import parse_document, value_at
+from runlake.functions.documents import string_elements
 from runlake.functions.measures import all_present, usable_duration
 from runlake.functions.times import seconds_between
 from runlake.operators.graph.blocks import resolve_links
@@ -133,9 +133,7 @@ def asset_rank(operations: DataFrame) -> DataFrame:
 
 
 def _listed_ids() -> Column:
-    elements = value_at(parse_document("dependencies"), "$", "array<variant>")
-    strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
-    return F.array_distinct(strings.cast("array<string>"))
+    return F.array_distinct(string_elements(F.col("dependencies")))
 
 
 def _nodes(operations: DataFrame, *columns: Column | str) -> DataFrame:

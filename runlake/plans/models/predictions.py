@@ -64,7 +64,8 @@ def run_durations(runs: DataFrame) -> DataFrame:
 
 def fit_duration_model(durations: DataFrame, folder: str) -> None:
     """Fit on logarithms: an environment or a version makes a run slower by a factor, not by some seconds."""
-    fit_effects(durations.withColumn("log_seconds", F.log("actual_seconds")), "log_seconds", _DURATION_GROUPINGS, folder)
+    rows = durations.withColumn("log_seconds", F.log("actual_seconds"))
+    fit_effects(rows, "log_seconds", _DURATION_GROUPINGS, folder)
 
 
 def with_expected_duration(runs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ from runlake.session import checkpointed
 _FEATURES = ("log_seconds", "failure_rate", "retry_rate")
 # A spread below this is the noise of summing doubles, and the feature counts as constant.
 _LEAST_SPREAD = 1e-12
+# An unlucky start can leave a cluster empty.
+_MOST_STARTS = 5
 
 
 def cluster_task_profiles(task_runs: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -37,5 +39,10 @@ def cluster_task_profiles(task_runs: DataFrame, clusters: int = 5, seed: int = 0
     if not scaled:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
+    # Only the row solver copes with fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster")
+    for attempt in range(_MOST_STARTS):
+        model = kmeans.setSeed(seed + attempt).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters or not model.summary.trainingCost:
+            break
     return model.transform(points).drop("features")

@@ -21,7 +21,8 @@ def predict_task_failure(spark: SparkSession, data_dir: str, *, train_before: da
     outcomes = checkpointed(predictions.task_outcomes(exports.table(TASK_RUNS), exports.table(PIPELINE_RUNS)))
     is_earlier = F.col("created_at") < moment(train_before)
     predictions.fit_failure_model(outcomes.where(is_earlier), folder)
-    return predictions.with_failure_probability(outcomes.where(~is_earlier), folder).select("id", "failed", "probability")
+    predicted = predictions.with_failure_probability(outcomes.where(~is_earlier), folder)
+    return predicted.select("id", "failed", "probability")
 
 
 def predict_run_duration(spark: SparkSession, data_dir: str, *, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
@@ -34,7 +35,9 @@ def predict_run_duration(spark: SparkSession, data_dir: str, *, train_before: da
     return predicted.select("id", "actual_seconds", "predicted_seconds")
 
 
-def forecast_daily_operations(spark: SparkSession, data_dir: str, *, last_known_day: date = LAST_KNOWN_DAY) -> DataFrame:
+def forecast_daily_operations(
+    spark: SparkSession, data_dir: str, *, last_known_day: date = LAST_KNOWN_DAY
+) -> DataFrame:
     """Each account's daily operations a week ahead, beside what really happened."""
     return forecast.forecast_daily_operations(Exports(spark, data_dir).table(OPERATIONS), last_known_day)
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +19,19 @@ _WORD = r"[\p{L}\p{M}]{2,}"
 # Bounds the model, which holds one weight per topic and word.
 _VOCABULARY_SIZE = 1 << 14
 _TRACE_WEIGHT = 0.3
+_SAME_TOPIC_COSINE = 0.5
 _WORDS_SHOWN = 5
 
 
-def failure_message_topics(task_runs: DataFrame, operations: DataFrame, topics: int = 16, seed: int = 0) -> DataFrame:
+def failure_message_topics(
+    task_runs: DataFrame, operations: DataFrame, most_topics: int = 48, seed: int = 0
+) -> DataFrame:
     """One row per failed task run or operation: its ``topic`` and the words that characterise the topic.
 
     A failure is the set of words in its headline and the set of words in its whole text, trace included.
     Both are weighted by rarity and scaled to length 1, the second then damped, so that a long trace cannot
-    drown the headline. K-means groups the distinct wordings. A failure without words has no topic.
+    drown the headline. K-means cuts the distinct wordings into small clusters and similar clusters are merged,
+    so the number of topics follows from the data. A failure without words has no topic.
     """
     failures = checkpointed(
         _worded(task_runs, TASK_RUNS, "external_message").union(_worded(operations, OPERATIONS, "external_detail"))
@@ -36,7 +41,7 @@ def failure_message_topics(task_runs: DataFrame, operations: DataFrame, topics:
         no_topic = F.lit(None).cast("int").alias("topic"), F.lit(None).cast("string").alias("topic_words")
         assigned = wordings.select("wording", *no_topic)
     else:
-        assigned = _assign_topics(wordings, topics, seed)
+        assigned = _assign_topics(wordings, most_topics, seed)
     shown = failures.select("entity", "id", "integration", "headline", "wording")
     return look_up(shown, assigned, ["wording"], spread_by="id").drop("wording")
 
@@ -44,18 +49,18 @@ def failure_message_topics(task_runs: DataFrame, operations: DataFrame, topics:
 def _worded(rows: DataFrame, entity: Entity, detail: str) -> DataFrame:
     text = F.concat_ws("\n", "message", detail)
     headline = F.regexp_extract(text, r"\S[^\n]*", 0)
-    return (
-        rows.where(F.col(entity.status_column) == FAILED)
-        .select(
-            F.lit(entity.name).alias("entity"),
-            "id",
-            "integration",
-            headline.alias("headline"),
-            _words(headline).alias("headline_words"),
-            _words(text).alias("words"),
-        )
-        .withColumn("wording", F.xxhash64(F.array_join("headline_words", " "), F.array_join("words", " ")))
+    failures = rows.where(F.col(entity.status_column) == FAILED).select(
+        F.lit(entity.name).alias("entity"),
+        "id",
+        "integration",
+        headline.alias("headline"),
+        _words(headline).alias("_headline_words"),
+        _words(text).alias("_words"),
     )
+    # Words such as 'by' and 'too' are rare in messages, so weighting by rarity would let them split a cause.
+    remover = StopWordsRemover(inputCols=["_headline_words", "_words"], outputCols=["headline_words", "words"])
+    wording = F.xxhash64(F.array_join("headline_words", " "), F.array_join("words", " "))
+    return remover.transform(failures).drop(*remover.getInputCols()).withColumn("wording", wording)
 
 
 def _words(text: Column) -> Column:
@@ -63,7 +68,7 @@ def _words(text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(general, F.lit(_WORD), 0)))
 
 
-def _assign_topics(wordings: DataFrame, topics: int, seed: int) -> DataFrame:
+def _assign_topics(wordings: DataFrame, most_topics: int, seed: int) -> DataFrame:
     counter = CountVectorizer(inputCol="words", outputCol="present", vocabSize=_VOCABULARY_SIZE).fit(wordings)
     rarity = IDF(inputCol="present", outputCol="weighted").fit(counter.transform(wordings))
     vocabulary = list(counter.vocabulary)
@@ -77,10 +82,26 @@ def _assign_topics(wordings: DataFrame, topics: int, seed: int) -> DataFrame:
     points = ElementwiseProduct(scalingVec=damping, inputCol="both", outputCol="features").transform(points)
     points = checkpointed(points.select("wording", "count", "features"))
 
-    model = KMeans(k=topics, seed=seed, weightCol="count", initSteps=4, predictionCol="topic").fit(points)
-    labels = []
-    for centre in model.clusterCenters():
-        weights = centre.reshape(2, -1).sum(axis=0)
-        strongest = (-weights).argsort(kind="stable")[:_WORDS_SHOWN]
-        labels.append(" ".join(vocabulary[i] for i in strongest if weights[i] >= weights.max() / 3))
-    return model.transform(points).select("wording", "topic", F.lit(labels)[F.col("topic")].alias("topic_words"))
+    # Only the row solver copes with fewer distinct points than clusters.
+    kmeans = KMeans(k=most_topics, seed=seed, weightCol="count", initSteps=3, solver="row", predictionCol="cluster")
+    model = kmeans.fit(points)
+    centres = np.array(model.clusterCenters())
+    topic_of = _merge_similar(centres)
+    labels = [_label(centres[topic_of == topic].mean(axis=0), vocabulary) for topic in range(topic_of.max() + 1)]
+    topic = F.lit(topic_of.tolist())[F.col("cluster")]
+    return model.transform(points).select("wording", topic.alias("topic"), F.lit(labels)[topic].alias("topic_words"))
+
+
+def _merge_similar(centres: np.ndarray) -> np.ndarray:
+    """Number the topics: clusters whose centres point in similar directions share one."""
+    directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    topic_of = np.arange(len(centres))
+    for one, other in np.argwhere(directions @ directions.T >= _SAME_TOPIC_COSINE):
+        topic_of[topic_of == topic_of[other]] = topic_of[one]
+    return np.unique(topic_of, return_inverse=True)[1]
+
+
+def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
+    weights = centre.reshape(2, -1).sum(axis=0)
+    strongest = (-weights).argsort(kind="stable")[:_WORDS_SHOWN]
+    return " ".join(vocabulary[index] for index in strongest if weights[index] >= weights.max() / 3)

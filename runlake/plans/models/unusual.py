@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runlake.entities import FAILED
 from runlake.functions.measures import all_present, non_negative, usable_rows
 from runlake.functions.times import seconds_between
-from runlake.operators.joins import SaltedRows, join_groups, look_up
+from runlake.operators.joins import join_groups, look_up
 from runlake.session import checkpointed
 
 _PIPELINE = ["pipeline_id"]
@@ -101,7 +101,9 @@ def _task_mix(runs: DataFrame, task_runs: DataFrame) -> DataFrame:
     """
     present = task_runs.where(all_present("task_id")).select(F.col("pipeline_run_id").alias("id"), "task_id")
     members = runs.select("id", *_PIPELINE)
-    tasks = checkpointed(SaltedRows(present.distinct(), ["id"], spread_by="task_id", keys_from=present).join(members, "inner"))
+    tasks = checkpointed(
+        look_up(present.distinct(), members, ["id"], spread_by="task_id", how="inner", keys_from=present)
+    )
     sizes = runs.groupBy(*_PIPELINE).agg(F.count("*").alias("runs"))
     uses = tasks.groupBy(*_PIPELINE, "task_id").agg(F.count("*").cast("double").alias("uses"))
     usual = join_groups(sizes, uses.groupBy(*_PIPELINE).agg(F.sum(F.col("uses") ** 2).alias("squares")), _PIPELINE)

@@ -74,11 +74,12 @@ def row_volume_anomalies(operations: DataFrame, history: int = 7, factor: int =
     kind = F.when(rows > F.try_multiply(baseline, F.lit(factor)), "spike").when(
         baseline > F.try_multiply(rows, F.lit(factor)), "drop"
     )
+    # Exploding the one middle value keeps the filter from sorting the history again for each comparison.
+    median = F.when(F.size("earlier") == history, F.slice(F.sort_array("earlier"), (history + 1) // 2, 1))
     return (
         in_order(series, asset, ["started_at", "id"])
         .recent("earlier", "rows_affected", history)
-        .rows.where(F.size("earlier") == history)
-        .select(*series.columns, F.sort_array("earlier")[(history - 1) // 2].alias("baseline"))
+        .rows.select(*series.columns, F.explode(median).alias("baseline"))
         .withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
     )

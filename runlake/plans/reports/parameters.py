@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlake.entities import TASK_RUNS
-from runlake.functions.documents import json_leaves, parse_document, value_at
+from runlake.functions.documents import is_valid, json_leaves, parse_document, value_at
 from runlake.functions.measures import all_present
 from runlake.operators.ordered import in_order, latest
 from runlake.operators.records import explode_numbered
@@ -41,7 +41,7 @@ def parameter_inventory(task_runs: DataFrame) -> DataFrame:
 def parameter_changes(task_runs: DataFrame) -> DataFrame:
     """The top-level task parameters that were added, removed or changed since the task's previous run."""
     dated = task_runs.where(all_present("task_id", "created_at", "task_parameters"))
-    is_object = value_at(parse_document("task_parameters"), "$", "map<string,boolean>").isNotNull()
+    is_object = F.col("task_parameters").rlike(r"\A\s*\{") & is_valid(parse_document("task_parameters"))
     # Identical text cannot differ in value, so only the other pairs are taken apart.
     pairs = (
         in_order(dated, ["task_id"], ["created_at", "id"])

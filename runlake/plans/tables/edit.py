@@ -66,7 +66,12 @@ def refused_rows(warehouse: Warehouse, entity: Entity) -> VersionedTable:
 
 
 def merge_rows(
-    warehouse: Warehouse, entity: Entity, rows: DataFrame, prefer: Sequence[str] = (), *, loaded_at: datetime | None = None
+    warehouse: Warehouse,
+    entity: Entity,
+    rows: DataFrame,
+    prefer: Sequence[str] = (),
+    *,
+    loaded_at: datetime | None = None,
 ) -> None:
     """Upsert typed rows as a load would: replace the stored ids whole, insert the others, and stamp them.
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from runlake.functions.times import utc_now
 from runlake.sources.scans import read_files, stream_files
 
 PAGE_SCHEMA = (
@@ -21,8 +24,9 @@ _READ_OPTIONS = _MICROSECONDS | {"mode": "FAILFAST", "recursiveFileLookup": "tru
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
-    """Add pages to a landing folder as JSON Lines. A file shows only when it is complete."""
-    pages.to(StructType.fromDDL(LANDED_SCHEMA)).write.options(**_MICROSECONDS).json(folder, "append")
+    """Add pages to a landing folder, as JSON Lines in a new subfolder. A file shows only when it is complete."""
+    subfolder = f"{folder.rstrip('/')}/{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    pages.to(StructType.fromDDL(LANDED_SCHEMA)).write.options(**_MICROSECONDS).json(subfolder)
 
 
 def read_landed(spark: SparkSession, location: str, file_format: str = JSON_LINES) -> DataFrame:

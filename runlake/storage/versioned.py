@@ -30,6 +30,10 @@ _MOST_CHANGE_SETS = 64
 _MOST_CHANGE_SHARE = 0.25
 
 
+class ConcurrentWrite(RuntimeError):
+    """Two jobs wrote one table at the same time, and the slower one was not published."""
+
+
 @dataclass(frozen=True)
 class StagedWrite:
     """Rows that are written, and that readers of the table will see once ``publish`` is called."""
@@ -149,12 +153,14 @@ class VersionedTable:
         """
 
     def _stage(self, rows: DataFrame, version: int, kind: str) -> StagedWrite:
-        name = f"{version:09d}-{kind}"
+        name, based_on = f"{version:09d}-{kind}", self._current()
         # Nested values have no fixed shape, so splitting them into typed columns costs more than it saves.
         writer = rows.write.option("spark.sql.variant.inferShreddingSchema", "false")
         writer.partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
 
         def make_current() -> None:
+            if self._current() != based_on:
+                raise ConcurrentWrite(f"Another job changed {self.folder} meanwhile. Run this one again.")
             files.create_marker(self.spark, f"{self.folder}/_published/{name}")
             self._on_publish()
 

@@ -80,8 +80,9 @@ class Warehouse:
 class EntityTable:
     """One entity's table. Its writes trust the ids they get; the load and edit jobs check them first.
 
-    DataFrames carry nested values as JSON text. The files hold them as VARIANT, which can be queried by
-    path, and also keep the text in the rare case that printing the VARIANT would not give it back.
+    DataFrames carry nested values as JSON text. The files hold each as VARIANT, which can be queried by path
+    without parsing, and keep the text beside it: printing a VARIANT takes several times longer than reading
+    the rest of the row, and would not give back text that was spaced differently or is not JSON.
     """
 
     def __init__(
@@ -134,20 +135,15 @@ class EntityTable:
     def _stored_schema(self) -> StructType:
         nested = self.entity.json_columns
         columns = [StructField(f.name, VariantType()) if f.name in nested else f for f in self.entity.schema]
-        verbatim = [StructField(f"{column}_verbatim", StringType()) for column in nested]
-        return StructType([*columns, *verbatim, *_PROVENANCE])
+        texts = [StructField(f"{column}_text", StringType()) for column in nested]
+        return StructType([*columns, *texts, *_PROVENANCE])
 
     def _to_stored(self, rows: DataFrame) -> DataFrame:
         columns = {f.name: F.lit(None).cast(f.dataType) for f in _PROVENANCE if f.name not in rows.columns}
         for column in self.entity.json_columns:
-            text, value = F.col(column), F.try_parse_json(column)
-            columns[column] = value
-            columns[f"{column}_verbatim"] = F.when(~F.to_json(value).eqNullSafe(text), text)
+            columns |= {column: F.try_parse_json(column), f"{column}_text": F.col(column)}
         return rows.withColumns(columns)
 
     def _columns_as_text(self) -> list[str]:
         nested = self.entity.json_columns
-        return [
-            f"coalesce({column}_verbatim, to_json({column})) AS {column}" if column in nested else f"`{column}`"
-            for column in self.entity.columns
-        ]
+        return [f"{name}_text AS {name}" if name in nested else f"`{name}`" for name in self.entity.columns]

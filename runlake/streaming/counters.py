@@ -1,4 +1,4 @@
-"""Running totals by period. Spark's state store holds the totals, and each batch upserts those that moved."""
+"""Running totals by period."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runlake.entities import FAILED
 from runlake.functions.measures import all_present, ratio, sum_or_zero, usable_rows
 from runlake.functions.times import hour_of
+from runlake.operators.joins import narrow_to
 from runlake.operators.records import open_pages
 from runlake.streaming.job import StreamJob
 
@@ -15,23 +16,28 @@ from runlake.streaming.job import StreamJob
 class FetchHealth(StreamJob):
     """``hours``: pages, error pages and records per entity and hour, from a stream of landed pages.
 
-    A copy of a page may land at any distance from the first, so the state keeps one key per response.
+    A copy of a page may land at any distance from the first, so every response has to be remembered.
+    ``responses`` keeps a short row for each, and a batch recounts only the hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        hour = "entity string, hour_start timestamp_ntz"
+        response = f"response_id bigint, {hour}, is_error boolean, record_count int"
         figures = "pages bigint, error_pages bigint, error_rate double, records bigint"
-        schema = f"entity string, hour_start timestamp_ntz, {figures}"
-        self.hours = self._table("hours", schema, "entity", "hour_start")
+        self.responses = self._table("responses", response, "response_id", "entity", "hour_start")
+        self.hours = self._table("hours", f"{hour}, {figures}", "entity", "hour_start")
 
     def prepare(self, source: DataFrame) -> DataFrame:
+        opened = open_pages(source).withColumn("hour_start", hour_of("fetched_at"))
+        return opened.select(*self.responses.schema.fieldNames())
+
+    def apply(self, batch: DataFrame) -> None:
+        arrived = self.responses.upsert(batch.distinct())
+        touched = narrow_to(self.responses.read(), arrived.select("hour_start").distinct(), "hour_start")
         pages, error_pages = F.count("*"), F.count_if("is_error")
-        return (
-            open_pages(source)
-            .select("response_id", "entity", hour_of("fetched_at").alias("hour_start"), "is_error", "record_count")
-            .dropDuplicates(["response_id"])
-            .groupBy("entity", "hour_start")
-            .agg(
+        self.hours.upsert(
+            touched.groupBy(*self.hours.key).agg(
                 pages.alias("pages"),
                 error_pages.alias("error_pages"),
                 ratio(error_pages, pages).alias("error_rate"),
@@ -39,12 +45,12 @@ class FetchHealth(StreamJob):
             )
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        self.hours.upsert(batch)
-
 
 class OperationThroughput(StreamJob):
-    """``periods``: operations, failures and rows per integration over an hour that slides by quarters."""
+    """``periods``: operations, failures and rows per integration over an hour that slides by quarters.
+
+    Spark's state store holds the totals, and each batch upserts those that moved.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from runlake.storage.versioned import VersionedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in ``folder``. Make it again on the same folder to resume."""
@@ -27,19 +30,28 @@ class StreamJob(ABC):
 
     def catch_up(self, source: DataFrame) -> None:
         """Take in what has landed since the last time, then return. This suits a schedule."""
-        self._writer(source).trigger(availableNow=True).start().awaitTermination()
+        self._start(source, availableNow=True).awaitTermination()
 
     def follow(self, source: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Keep taking in new files until the returned query is stopped."""
-        return self._writer(source).trigger(processingTime=every).start()
+        return self._start(source, processingTime=every)
 
     def _table(self, name: str, schema: str, *key: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return (
+    def _start(self, source: DataFrame, **trigger: bool | str) -> StreamingQuery:
+        writer = (
             self.prepare(source)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, _: self.apply(batch))
+            .trigger(**trigger)
         )
+        if self.spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        # State that no watermark evicts must not live on the heap. A query copies the settings as it starts.
+        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(_STATE_STORE)

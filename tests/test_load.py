@@ -112,7 +112,7 @@ _PAGES = st.lists(st.tuples(st.integers(0, 1), st.integers(1, 2), _RECORDS), min
 def test_any_series_of_loads_agrees_with_a_dict(spark, tmp_path_factory, loads):
     warehouse, expected = Warehouse(spark, str(tmp_path_factory.mktemp("loads"))), {}
     for pages in loads:
-        landed = [(at(minute), number, response_id, records) for response_id, (minute, number, records) in enumerate(pages)]
+        landed = [(at(minute), number, rid, records) for rid, (minute, number, records) in enumerate(pages)]
         load(warehouse, [page(rid, records, fetched_at=time, page=number) for time, number, rid, records in landed])
         for *_, records in sorted(landed):
             if all(record["id"] for record in records):

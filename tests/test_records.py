@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from runlake.entities import ENTITIES, Field, Kind
+from runlake.functions.documents import string_elements
 from runlake.operators.records import check_pages, open_pages
 from runlake.plans.ingest import extract
 from runlake.plans.ingest import queries as ingest
@@ -82,6 +83,17 @@ def test_only_one_whole_json_value_is_valid(spark):
     assert dict(tuples(opened, "body", "valid_json")) == {text: text in valid for text in valid + invalid}
 
 
+def test_string_elements_are_the_same_whether_split_or_parsed(spark):
+    arrays = [[], [""], ["a", ",", "", "😀"], ['a","b'], ["a", 1, None, ["b"], "\n"], list(map(str, range(50_000)))]
+    expected = {
+        json.dumps(array, separators=separators, ensure_ascii=False): [x for x in array if isinstance(x, str)]
+        for array in arrays
+        for separators in [(",", ":"), (", ", ": ")]
+    } | dict.fromkeys(['["a"', '["a"]\n]', '["a\n"]', '"a"', '{"a":"b"}', None])
+    texts = pages_with_bodies(spark, expected)
+    assert dict(texts.select("body", string_elements(texts.body)).collect()) == expected
+
+
 def test_response_status_tells_errors_from_successes(spark):
     expected = {
         '{"error":"x"}': "Error: x",
@@ -105,6 +117,13 @@ def test_a_page_is_judged_by_the_fields_of_its_own_entity(spark):
     ]
 
 
+def test_the_archive_keeps_numbers_of_up_to_38_digits_exact(spark):
+    numbers = ["1234567.12345678", "12345678901234567890123.25", "0.10000000000000000001", "9" * 38]
+    pages = pages_with_bodies(spark, [f'{{"results":[{{"n":{number}}}]}}' for number in numbers])
+    archived = tuples(extract.raw_records(pages), "response_id", "record")
+    assert [json.loads(text, parse_float=Decimal)["n"] for _, text in archived] == list(map(Decimal, numbers))
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_the_archive_holds_every_record_as_it_was_sent(spark, request, folder):
     folder, expected = request.getfixturevalue(folder), {}

@@ -9,7 +9,8 @@ from runlake.entities import PIPELINE_RUNS, TASK_RUNS
 from runlake.plans.ingest import queries, sweep
 from runlake.plans.ingest.refresh import backfill, refresh
 from runlake.sources.landing import land_pages, read_landed
-from runlake.sources.live import LiveService, token_from_environment
+from runlake.sources.live import token_from_environment
+from runlake.sources.pages import open_service
 from runlake.sources.recorded import RecordedService
 from runlake.sources.service import fetch, page_requests, register_sql_fetchers
 from tests.support.build import START, frame, page, read_export, reply
@@ -50,10 +51,10 @@ def test_failures_become_bodies_that_hold_no_token_and_stop_no_other_page(spark,
     assert TOKEN_PREFIX not in repr(rows)
 
 
-@pytest.mark.parametrize("address", ["http://host/v1", "host/v1", "https:///v1", "https://me:secret@host/v1"])
-def test_a_live_address_must_be_plain_https(address):
+@pytest.mark.parametrize("address", ["http://host/v1", "HTTP://host", "https:///v1", "https://user@host/v1"])
+def test_a_live_address_must_be_plain_https(spark, address):
     with pytest.raises(ValueError):
-        LiveService(address)
+        open_service(spark, address)
 
 
 def test_tokens_come_from_the_account_s_own_variable(monkeypatch):
@@ -127,7 +128,7 @@ def test_landed_pages_are_one_line_each_and_come_back_unchanged(spark, tmp_path)
     rows = [page(n, body=text, fetched_at=START.replace(microsecond=n)) for n, text in enumerate(bodies)]
     pages = frame(spark, "api_pages", rows)
     land_pages(pages, str(tmp_path))
-    assert sum(file.read_bytes().count(b"\n") for file in tmp_path.glob("*.json")) == 3
+    assert sum(file.read_bytes().count(b"\n") for file in tmp_path.rglob("*.json")) == 3
     assert tuples(read_landed(spark, str(tmp_path)), *pages.columns) == tuples(pages)
 
 

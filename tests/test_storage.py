@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from runlake.entities import ENTITIES, TASK_RUNS
 from runlake.plans.reports.rollups import export_by_day
 from runlake.plans.tables.edit import insert_all, update_rows
-from runlake.storage.versioned import VersionedTable
+from runlake.storage.versioned import ConcurrentWrite, VersionedTable
 from runlake.storage.warehouse import Warehouse
 from tests.support.build import frame
 from tests.support.compare import tuples
@@ -77,6 +77,14 @@ def test_stopped_writes_stay_invisible_and_do_not_block_the_next(spark, table):
     assert table.read().count() == 30_001
 
 
+def test_the_slower_of_two_writers_is_refused(spark, table):
+    slower = table.stage_replace(table.read().where("key < 10"))
+    table.upsert(spark.createDataFrame([(-1, 1)], SCHEMA))
+    with pytest.raises(ConcurrentWrite):
+        slower.publish()
+    assert table.read().count() == 30_001
+
+
 def test_exporting_again_replaces_all_days_and_keeps_undated_rows(spark, tmp_path):
     first, second = [("a", date(2025, 1, 1)), ("b", None)], [("b", None), ("c", date(2025, 1, 2))]
     for rows in (first, second, second):

@@ -9,6 +9,7 @@ import pytest
 
 from runlake.entities import ENTITIES, PIPELINE_RUNS
 from runlake.plans.defaults import LOAD_TIME
+from runlake.plans.ingest.queries import project_runs
 from runlake.plans.statements import statement_for
 from runlake.plans.tables.browse import overview
 from runlake.sources.exports import Exports
@@ -20,7 +21,6 @@ from runlake.streaming.bursts import FailureBursts
 from runlake.streaming.counters import FetchHealth, OperationThroughput
 from runlake.streaming.runs import FailureAlerts, RunProgress, StuckRuns
 from runlake.streaming.sync import IncrementalSync
-from runlake.plans.ingest.queries import project_runs
 from tests.support.build import at, frame, page, read_export, write_rows
 from tests.support.compare import assert_matches_sql, connect, tuples
 from tests.support.faults import stopped_before_publishing
@@ -62,7 +62,13 @@ CASES = [
     Case(queries.stream_fetch_health, "api_pages", FetchHealth, lambda job: job.hours.read(), "hours"),
     Case(queries.stream_stuck_runs, "api_pages", StuckRuns, lambda job: job.stuck.read(), "stuck"),
     Case(queries.stream_run_progress, "api_pages", RunProgress, lambda job: job.progress.read(), "members"),
-    Case(queries.stream_operation_throughput, "operations", OperationThroughput, lambda job: job.periods.read(), "periods"),
+    Case(
+        queries.stream_operation_throughput,
+        "operations",
+        OperationThroughput,
+        lambda job: job.periods.read(),
+        "periods",
+    ),
     Case(queries.stream_failure_bursts, "task_runs", FailureBursts, lambda job: job.bursts.read(), "bursts"),
 ]
 
@@ -111,7 +117,7 @@ def test_following_picks_up_json_lines_as_they_land(spark, warehouse, tmp_path):
     landing.mkdir()
     query = IncrementalSync(warehouse).follow(stream_landed(spark, str(landing)), every="100 milliseconds")
     try:
-        land_pages(frame(spark, "api_pages", [page(1, [{"id": "a"}])]), f"{landing}/first")
+        land_pages(frame(spark, "api_pages", [page(1, [{"id": "a"}])]), str(landing))
         deadline = time.monotonic() + 60
         while warehouse.read(PIPELINE_RUNS).isEmpty() and time.monotonic() < deadline:
             query.processAllAvailable()
