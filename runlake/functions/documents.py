@@ -21,7 +21,10 @@ _OPENING, _CLOSING = "[", f',"{_MARKER}"]'
 _JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "AR": "array", "OB": "object"}
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_STRINGS = rf"\A\[{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+\]\z"
-_NODES = "array<struct<path: string, value: variant, children: array<struct<step: string, value: variant>>>>"
+_WALK = """struct<
+    leaves: array<struct<path: string, json_type: string>>,
+    level: array<struct<path: string, value: variant, children: array<struct<step: string, value: variant>>>>
+>"""
 
 
 def parse_document(text: Column | str) -> Column:
@@ -90,22 +93,27 @@ def json_leaves(text: Column | str) -> Column:
         )
         return F.struct(path.alias("path"), value.alias("value"), children.alias("children"))
 
-    def opened(parent: Column) -> Column:
-        below = F.transform(parent["children"], lambda c: node(F.concat(parent["path"], c["step"]), c["value"]))
-        return F.when(F.size(parent["children"]) > 0, below).otherwise(F.array(parent))
+    def below(parent: Column) -> Column:
+        return F.transform(parent["children"], lambda c: node(F.concat(parent["path"], c["step"]), c["value"]))
 
-    def descend(nodes: Column, _: Column) -> Column:
-        has_more = F.exists(nodes, lambda parent: F.size(parent["children"]) > 0)
-        return F.when(has_more, F.flatten(F.transform(nodes, opened))).otherwise(nodes)
+    def leaf(end: Column) -> Column:
+        return F.struct(end["path"].alias("path"), json_type(end["value"]).alias("json_type"))
+
+    def descend(walk: Column, _: Column) -> Column:
+        level = walk["level"]
+        found = F.transform(F.filter(level, lambda end: F.size(end["children"]) == 0), leaf)
+        deeper = _walk(F.concat(walk["leaves"], found), F.flatten(F.transform(level, below)))
+        return F.when(F.size(level) > 0, deeper).otherwise(walk)
 
     root = F.array_compact(F.array(value_at(parse_document(text), "$", "variant")))
-    nodes = F.transform(root, lambda value: node(F.lit("$"), value)).cast(_NODES)
+    start = _walk(F.array(), F.transform(root, lambda value: node(F.lit("$"), value)))
     # The text cannot nest deeper than it has opening brackets.
-    levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
-    return F.transform(
-        F.aggregate(levels, nodes, descend),
-        lambda leaf: F.struct(leaf["path"].alias("path"), json_type(leaf["value"]).alias("json_type")),
-    )
+    levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")) + 1)
+    return F.aggregate(levels, start, descend, lambda walk: walk["leaves"])
+
+
+def _walk(leaves: Column, level: Column) -> Column:
+    return F.struct(leaves, level).cast(_WALK)
 
 
 def _step(step: Column, value: Column) -> Column:

@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlake.operators.graph.blocks import block_links
+from runlake.operators.graph.blocks import block_links, into_blocks
 from runlake.operators.graph.components import name_groups
 from runlake.operators.graph.in_block import group_cycles, per_block
 from runlake.operators.graph.paths import longest_paths
@@ -29,8 +29,8 @@ def cyclic_groups(links: DataFrame) -> DataFrame:
             break
         members, links = _split_by_colour(links, seed)
         found.append(members)
-    remainder = links.select("node", "target").repartition(1)
-    found.append(remainder.mapInArrow(per_block(group_cycles), "node string, root string"))
+    last_block = into_blocks(links, 1).select("node", "target")
+    found.append(last_block.mapInArrow(per_block(group_cycles), "node string, root string"))
     return name_groups(checkpointed(union_all(found)))
 
 

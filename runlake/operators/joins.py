@@ -7,58 +7,40 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlake.session import shuffle_partitions
+from runlake.session import hot_key_rows, shuffle_partitions
 
 # At most this many keys are salted, each in at most this many ways. Adaptive execution splits the rest.
 _MOST_SALTS = 1024
+_SAMPLES_PER_HOT_KEY = 100
 # At eight bytes a hash, 32 MB before Spark builds its hash table.
 _MOST_BROADCAST_KEYS = 4_000_000
 
 
-def frequent_keys(rows: DataFrame, key: Sequence[str], share: float) -> Column:
-    """A condition that holds for every key with more than ``share`` of the rows, and for a few others.
-
-    One pass keeps a Misra-Gries summary of at most ``1 / share`` key hashes, whatever the input's size.
-    """
-    (hashes,) = rows.select(F.xxhash64(*key).alias("key_hash")).freqItems(["key_hash"], share).first()
-    return key_hash_in(key, hashes)
-
-
-def key_hash_in(key: Sequence[str], hashes: Collection[int]) -> Column:
-    """Whether ``xxhash64`` of the key is listed. Unlike ``isin``, this takes one call however long the list."""
-    columns = ", ".join(f"`{column}`" for column in key)
-    return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, sorted(hashes)))})") if hashes else F.lit(False)
-
-
-def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on grouping columns, where null is a value like any other."""
-    aliases = {column: f"_right_{column}" for column in key}
-    same_group = [F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
-
-
 class SaltedRows:
     """Rows ready to be joined to lookups that have few rows per key, with hot keys spread over many tasks.
 
     Rows with a hot key, null included, get a salt from the hash of ``spread_by``, and a lookup's rows for
-    those keys are repeated once per salt. Neither side has to be small. Hot keys are found by one pass over
-    the key columns of ``rows``, or of ``keys_from`` where that has the same keys and is cheaper to read.
+    those keys are repeated once per salt. Neither side has to be small. Without a hot key the join is a plain
+    one. Hot keys are found by one pass over the key columns of ``rows``, or of ``keys_from`` where that has
+    the same keys and is cheaper to read. Which keys count as hot affects balance, never results.
     """
 
     def __init__(
         self, rows: DataFrame, key: Sequence[str], *, spread_by: str, keys_from: DataFrame | None = None
     ) -> None:
-        salts = min(max(shuffle_partitions(rows.sparkSession), 2), _MOST_SALTS)
-        is_hot = frequent_keys(rows if keys_from is None else keys_from, key, 1 / salts)
-        self._rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0))
-        self._every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        self._key = [*key, "_salt"]
+        self._rows, self._key, self._spread_by = rows, list(key), spread_by
+        self._hot_hashes = _hot_key_hashes(rows if keys_from is None else keys_from, key)
 
     def join(self, lookup: DataFrame, how: str = "left", *, nulls_match: bool = False) -> DataFrame:
-        repeated = lookup.withColumn("_salt", F.explode(self._every_salt))
-        if nulls_match:
-            return join_groups(self._rows, repeated, self._key, how).drop("_salt")
-        return self._rows.join(repeated, self._key, how).drop("_salt")
+        rows, key = self._rows, self._key
+        if self._hot_hashes:
+            salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+            is_hot = key_hash_in(key, self._hot_hashes)
+            rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(self._spread_by), salts)).otherwise(0))
+            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+            key = [*key, "_salt"]
+        joined = join_groups(rows, lookup, key, how) if nulls_match else rows.join(lookup, key, how)
+        return joined.drop("_salt")
 
 
 def look_up(
@@ -76,6 +58,13 @@ def look_up(
     return salted.join(lookup, how, nulls_match=nulls_match)
 
 
+def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on grouping columns, where null is a value like any other."""
+    aliases = {column: f"_right_{column}" for column in key}
+    same_group = [F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
 def narrow_to(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Cut a large table down to about the rows that match ``keys``, ahead of a join that would shuffle it.
 
@@ -86,3 +75,18 @@ def narrow_to(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
         return table
     hashes = keys.select(F.xxhash64(column).alias("_key_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(column) == F.col("_key_hash"), "left_semi")
+
+
+def key_hash_in(key: Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether ``xxhash64`` of the key is listed. Unlike ``isin``, this takes one call however long the list."""
+    columns = ", ".join(f"`{column}`" for column in key)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, sorted(hashes)))})") if hashes else F.lit(False)
+
+
+def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The hashes of the most frequent keys that, going by a sample, have too many rows for one task."""
+    too_many = hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / too_many)
+    counts = rows.select(*key).sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
+    hottest = counts.where(F.col("count") >= too_many * fraction).orderBy(F.desc("count")).take(_MOST_SALTS)
+    return [row.hash for row in hottest]

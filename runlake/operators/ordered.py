@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from runlake.operators.joins import join_groups, key_hash_in
+from runlake.session import hot_key_rows
 
-BLOCK_ROWS_SETTING = "spark.runlake.window.blockRows"
-_DEFAULT_BLOCK_ROWS = 100_000
 # Bounds the list of cuts and the summaries, which every task receives.
 _MOST_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 16
@@ -180,9 +179,10 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Ord
 
 def _choose_cuts(rows: DataFrame, key: Sequence[str], group: Sequence[str]) -> list[Row]:
     """Fewer than ``_MOST_BLOCKS`` evenly spaced keys, in order, each as JSON text with its group's hash."""
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS)))
-    row_count = rows.count()
-    blocks = min(math.ceil(row_count / block_rows), _MOST_BLOCKS)
+    spark, row_count = rows.sparkSession, rows.count()
+    # Groups spread over the cores by themselves. A single sequence does only if it is cut.
+    fewest = 1 if group else spark.sparkContext.defaultParallelism
+    blocks = min(max(math.ceil(row_count / hot_key_rows(spark)), fewest), row_count, _MOST_BLOCKS)
     if blocks <= 1:
         return []
 

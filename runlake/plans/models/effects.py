@@ -60,10 +60,11 @@ def fit_effects(rows: DataFrame, target: str, groupings: Sequence[Sequence[str]]
     mean = cells.agg(F.sum(n * residual) / F.sum(n)).first()[0] or 0.0
     cells = cells.withColumn("residual", residual - mean)
     for grouping in groupings:
-        effects = _shrunken_means(cells, grouping)
-        effects.write.parquet(_effects_folder(folder, grouping))
+        effects, location = _shrunken_means(cells, grouping), _effects_folder(folder, grouping)
+        effects.write.parquet(location)
         if grouping != groupings[-1]:
-            explained = look_up(cells, effects, grouping, spread_by="cell")
+            saved = rows.sparkSession.read.schema(effects.schema).parquet(location)
+            explained = look_up(cells, saved, grouping, spread_by="cell")
             cells = explained.withColumn("residual", residual - F.coalesce("effect", F.lit(0.0)))
             cells = checkpointed(cells.drop("effect"))
     # The summary comes last, so that a fit which stopped half-way cannot be loaded.

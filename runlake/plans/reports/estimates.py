@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from runlake.entities import FAILED
 from runlake.functions.measures import all_present, usable_duration
 from runlake.functions.times import day_of
-from runlake.operators.joins import frequent_keys
 
 # The rank error is at most one over this.
 _QUANTILE_ACCURACY = 1000
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
+_MESSAGE_BUCKETS = 8192
 
 
 def approx_duration_quantiles(operations: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
@@ -58,7 +58,8 @@ def approx_active_assets(operations: DataFrame) -> DataFrame:
 def frequent_failure_messages(task_runs: DataFrame, operations: DataFrame, one_in: int = 100) -> DataFrame:
     """The messages behind at least one in ``one_in`` failures, with their exact counts.
 
-    A sketch names the candidates, missing none, and only they are counted. The long tail is never shuffled.
+    A first pass counts the messages per hash bucket. A frequent message makes its bucket frequent, so only
+    those few buckets are counted by message, and nearly all of the long tail is never shuffled.
     """
     messages = (
         task_runs.where(F.col("status") == FAILED)
@@ -66,10 +67,13 @@ def frequent_failure_messages(task_runs: DataFrame, operations: DataFrame, one_i
         .union(operations.where(F.col("operation_status") == FAILED).select("message"))
         .dropna()
     )
+    bucket = F.pmod(F.xxhash64("message"), _MESSAGE_BUCKETS)
+    bucket_sizes = dict(messages.groupBy(bucket).count().collect())
+    total = sum(bucket_sizes.values())
     return (
-        messages.where(frequent_keys(messages, ["message"], 1 / (2 * one_in)))
+        messages.where(bucket.isin([number for number, size in bucket_sizes.items() if size * one_in >= total]))
         .groupBy("message")
         .agg(F.count("*").alias("occurrences"))
-        .withColumn("total", messages.agg(F.count("*")).scalar())
-        .where(F.col("occurrences") * one_in >= F.col("total"))
+        .where(F.col("occurrences") * one_in >= total)
+        .withColumn("total", F.lit(total).cast("long"))
     )

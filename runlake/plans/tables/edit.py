@@ -12,6 +12,7 @@ from runlake.entities import CANCELLED, OPERATIONS, PIPELINE_RUNS, TASK_RUNS, UN
 from runlake.functions.times import moment, utc_now
 from runlake.operators.joins import look_up, narrow_to
 from runlake.operators.keys import last_per_key, require_unique_ids
+from runlake.operators.records import NULL_ID
 from runlake.session import checkpointed, side_by_side
 from runlake.storage.versioned import StagedWrite, VersionedTable
 from runlake.storage.warehouse import Warehouse
@@ -45,7 +46,7 @@ def insert_rows(
     distinct = rows.distinct()
     stored = narrow_to(table.read(), rows, "id").select("id", F.lit(True).alias("is_stored"))
     reason = (
-        F.when(F.col("id").isNull(), "null_id")
+        F.when(F.col("id").isNull(), NULL_ID)
         .when(F.col("is_stored"), "already_stored")
         .when(F.col("count") > 1, "conflicting_rows")
     )
@@ -60,7 +61,7 @@ def insert_rows(
 
 
 def refused_rows(warehouse: Warehouse, entity: Entity) -> VersionedTable:
-    """The rows that ``insert_rows`` turned away, each distinct row once."""
+    """The rows that ``insert_rows`` or ``merge_rows`` turned away, each distinct row once."""
     schema = entity.schema.add("reason", "string").add("fingerprint", "string")
     return warehouse.side_table(f"refused_{entity.name}", schema, ["fingerprint"])
 
@@ -76,14 +77,15 @@ def merge_rows(
     """Upsert typed rows as a load would: replace the stored ids whole, insert the others, and stamp them.
 
     Of rows that share an id, the greatest by the ``prefer`` columns wins, and then by the other columns.
-    Raises ``KeyViolation`` if an id is null.
+    Rows without an id go to ``refused_rows``.
     """
-    rows = _conform(rows.drop("loaded_at"), entity, loaded_at=moment(loaded_at or utc_now()))
-    table = warehouse.table(entity)
-    staged = table.stage_upsert(last_per_key(rows, ["id"], list(dict.fromkeys([*prefer, *entity.columns]))))
-    require_unique_ids(staged.rows)
-    staged.publish()
-    table.versions.compact_if_due()
+    rows, has_id = _conform(rows, entity), F.col("id").isNotNull()
+    refused = rows.where(~has_id).distinct()
+    refused_rows(warehouse, entity).upsert(
+        refused.withColumns({"reason": F.lit(NULL_ID), "fingerprint": _fingerprint(entity)})
+    )
+    winners = last_per_key(rows.where(has_id), ["id"], list(dict.fromkeys([*prefer, *entity.columns])))
+    warehouse.table(entity).upsert(winners.withColumn("loaded_at", moment(loaded_at or utc_now())))
 
 
 def update_rows(

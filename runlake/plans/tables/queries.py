@@ -51,10 +51,10 @@ def insert_rows(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOA
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOAD_TIME) -> DataFrame:
-    """Let the hand-supplied runs that have an id replace or join the stored ones, and return the table."""
+    """Let the hand-supplied runs replace or join the stored ones, and return the table."""
     exports = Exports(spark, data_dir)
-    warehouse, rows = exports.working_copy(PIPELINE_RUNS), exports.run_imports().dropna(subset="id")
-    edit.merge_rows(warehouse, PIPELINE_RUNS, rows, prefer=["updated_at"], loaded_at=loaded_at)
+    warehouse = exports.working_copy(PIPELINE_RUNS)
+    edit.merge_rows(warehouse, PIPELINE_RUNS, exports.run_imports(), prefer=["updated_at"], loaded_at=loaded_at)
     return warehouse.read(PIPELINE_RUNS)
 
 

@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+HOT_KEY_ROWS_SETTING = "spark.runlake.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 100_000
+
 # None of these changes a result; the library also runs in a session that lacks them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A page body can exceed 100 KB, and the default batch holds 4,096 rows.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -77,6 +82,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task may get before joins and windows split the key."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a one-machine session may do without it."""
     context = spark.sparkContext

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlake.entities import FAILED
 from runlake.functions.measures import all_present
+from runlake.functions.times import moment
 from runlake.operators.intervals import with_spell_start
 from runlake.operators.joins import look_up
 from runlake.operators.keys import last_per_key
@@ -21,7 +22,7 @@ class FailureBursts(StreamJob):
 
     Spark's session windows would either drop late rows or emit every burst in every batch. So the failures
     are kept in a table, and a batch rebuilds only the bursts near its own failures. A late failure can thus
-    extend a burst backwards or unite two.
+    extend a burst backwards or unite two. A task run may come again, but its end must not have changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)) -> None:
@@ -63,8 +64,11 @@ class FailureBursts(StreamJob):
 def _within(rows: DataFrame, periods: DataFrame, start: str, end: str) -> DataFrame:
     """The rows that touch the span from the first to the last of their connection's ``periods``."""
     spans = periods.groupBy("connection_id").agg(F.min("began_at").alias("_from"), F.max("ended_at").alias("_to"))
+    # A constant bound lets the scan skip the files of earlier times.
+    (earliest,) = periods.agg(F.min("began_at")).first()
+    recent = rows.where(F.col(end) >= moment(earliest or datetime.max))
     return (
-        look_up(rows, spans, ["connection_id"], spread_by=start, how="inner")
+        look_up(recent, spans, ["connection_id"], spread_by=start, how="inner")
         .where((F.col(end) >= F.col("_from")) & (F.col(start) <= F.col("_to")))
         .drop("_from", "_to")
     )

@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from runlake.operators.graph.blocks import BLOCK_LINKS_SETTING
-from runlake.operators.ordered import BLOCK_ROWS_SETTING
-from runlake.session import build_session
+from runlake.session import HOT_KEY_ROWS_SETTING, build_session
 from runlake.storage.warehouse import Warehouse
 from tests.support.awkward import write_awkward_exports
 from tests.support.build import settings, write_exports
@@ -52,7 +51,7 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: many blocks, and no automatic broadcast."""
-    large = {BLOCK_ROWS_SETTING: "9", BLOCK_LINKS_SETTING: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Make small inputs take the paths of large ones: many blocks, salted keys, and no automatic broadcast."""
+    large = {HOT_KEY_ROWS_SETTING: "9", BLOCK_LINKS_SETTING: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, large):
         yield

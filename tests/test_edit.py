@@ -65,11 +65,11 @@ def test_insert_rows_sets_refused_rows_aside_and_adds_nothing_the_second_time(sp
     assert edit.refused_rows(stocked, PIPELINE_RUNS).read().count() == 5
 
 
-def test_merge_replaces_and_inserts_but_refuses_a_null_id(spark, stocked):
-    with pytest.raises(KeyViolation):
-        edit.merge_rows(stocked, PIPELINE_RUNS, given_runs(spark, ("b", "lost"), (None, "z")))
-    edit.merge_rows(stocked, PIPELINE_RUNS, given_runs(spark, ("a", None), ("c", "2"), ("c", "1")), ["message"])
+def test_merge_replaces_and_inserts_and_sets_null_ids_aside(spark, stocked):
+    rows = given_runs(spark, ("a", None), ("c", "2"), ("c", "1"), (None, "z"))
+    edit.merge_rows(stocked, PIPELINE_RUNS, rows, prefer=["message"])
     assert runs(stocked) == [("a", None), ("b", None), ("c", "2")]
+    assert tuples(edit.refused_rows(stocked, PIPELINE_RUNS).read(), "message", "reason") == [("z", "null_id")]
 
 
 def test_assignments_see_the_old_row_and_a_null_condition_changes_nothing(stocked):

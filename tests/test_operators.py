@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from runlake.operators import joins
-from runlake.operators.ordered import BLOCK_ROWS_SETTING, greatest, in_order, latest, total
+from runlake.operators.ordered import greatest, in_order, latest, total
+from runlake.session import HOT_KEY_ROWS_SETTING
 from tests.support.build import settings
 from tests.support.compare import tuples
 
@@ -42,7 +43,7 @@ def test_folds_equal_plain_windows_wherever_the_cuts_fall(spark, group, block_ro
         F.count("*").over(Window.partitionBy(*group)),
         F.collect_list("id").over(window.rowsBetween(-4, -1)),
     )
-    with settings(spark, {BLOCK_ROWS_SETTING: str(block_rows)}):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: str(block_rows)}):
         value = F.col("value")
         folded = in_order(rows, group, ["time", "id"]).before(a=total(value), b=greatest(value), c=latest(value))
         actual = folded.numbered("d").sized("e").recent("f", "id", 4).rows
@@ -50,10 +51,11 @@ def test_folds_equal_plain_windows_wherever_the_cuts_fall(spark, group, block_ro
 
 
 def test_a_hot_group_is_sorted_by_many_tasks(spark):
-    with settings(spark, UNCOALESCED | {BLOCK_ROWS_SETTING: "200"}):
+    with settings(spark, UNCOALESCED | {HOT_KEY_ROWS_SETTING: "200"}):
         assert largest_share(in_order(skewed(spark, 20_000), ["key"], ["time", "id"]).numbered("n").rows) < 0.2
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how, nulls_match):
@@ -67,7 +69,7 @@ def test_a_salted_join_equals_a_plain_one(spark, how, nulls_match):
 
 def test_a_hot_key_is_joined_by_many_tasks(spark):
     rows = skewed(spark, 20_000)
-    with settings(spark, UNCOALESCED):
+    with settings(spark, UNCOALESCED | {HOT_KEY_ROWS_SETTING: "2000"}):
         assert largest_share(rows.join(rows.groupBy("key").count(), "key")) > 0.5
         assert largest_share(joins.look_up(rows, rows.groupBy("key").count(), ["key"], spread_by="id")) < 0.3
 
