@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlake.catalog import all_queries
-from runlake.entities import ENTITIES
+from runlake.entities import ENTITIES, OPERATIONS, PIPELINE_RUNS, TASK_RUNS
 from runlake.plans.ingest.load import OnFault, load_pages, load_report
 from runlake.plans.ingest.refresh import load_sweep, refresh
 from runlake.plans.ingest.sweep import Sweep
@@ -21,10 +21,25 @@ from runlake.sources.exports import Exports
 from runlake.sources.landing import JSON_LINES, PARQUET, read_landed, stream_landed
 from runlake.sources.live import LiveService
 from runlake.sources.pages import open_service
+from runlake.sources.scans import stream_files
 from runlake.sources.service import DEFAULT_PER_PAGE, Service, page_requests, register_sql_fetchers
 from runlake.storage.warehouse import Warehouse
+from runlake.streaming.bursts import FailureBursts
+from runlake.streaming.counters import FetchHealth, OperationThroughput
+from runlake.streaming.job import StreamJob
+from runlake.streaming.runs import FailureAlerts, RunProgress, StuckRuns
 from runlake.streaming.sync import IncrementalSync
 
+# Each live view, and the entity whose row files it follows. The others follow landed pages.
+_MONITORS = {
+    "fetch-health": (FetchHealth, None),
+    "failure-alerts": (FailureAlerts, None),
+    "stuck-runs": (StuckRuns, None),
+    "run-progress": (RunProgress, None),
+    "operation-throughput": (OperationThroughput, OPERATIONS),
+    "failure-bursts": (FailureBursts, TASK_RUNS),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -76,11 +91,27 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 def _sync(spark: SparkSession, options: Namespace) -> None:
     """Load the files that have landed since the last sync, and stop or keep following."""
     job = IncrementalSync(_warehouse(spark, options), loaded_at=options.loaded_at)
-    pages = stream_landed(spark, options.landing, options.format)
-    if options.every:
-        job.follow(pages, options.every).awaitTermination()
+    _run_stream(job, stream_landed(spark, options.landing, options.format), options.every)
+
+
+def _monitor(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring a live view in <warehouse>/monitors up to date and show it, or keep following."""
+    warehouse = _warehouse(spark, options)
+    job_type, entity = _MONITORS[options.name]
+    extra = [lambda: warehouse.read(PIPELINE_RUNS)] if job_type is FailureAlerts else []
+    job = job_type(spark, f"{warehouse.folder}/monitors/{options.name}", *extra)
+    if entity:
+        _run_stream(job, stream_files(spark, options.landing, options.format, entity.schema), options.every)
+    else:
+        _run_stream(job, stream_landed(spark, options.landing, options.format), options.every)
+    return job.read()
+
+
+def _run_stream(job: StreamJob, source: DataFrame, every: str | None) -> None:
+    if every:
+        job.follow(source, every).awaitTermination()
     else:
-        job.catch_up(pages)
+        job.catch_up(source)
 
 
 def _retain(spark: SparkSession, options: Namespace) -> None:
@@ -109,7 +140,14 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on a warehouse or on a folder of exports."""
-    return all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    defaults, parameters = query.__kwdefaults__ or {}, {}
+    for name, text in options.set:
+        if name not in defaults:
+            raise SystemExit(f"{options.name} has no parameter {name}; it has {sorted(defaults)}")
+        kind = type(defaults[name])
+        parameters[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+    return query(spark, options.data, **parameters)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -150,8 +188,10 @@ def _parser() -> ArgumentParser:
     load = command("load", _load, _target_options, _landing_options, _stamp_options, _result_options)
     load.add_argument("--on-fault", choices=[mode.value for mode in OnFault], default=OnFault.REJECT_PAGE.value)
 
-    sync = command("sync", _sync, _target_options, _landing_options, _stamp_options)
-    sync.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '1 minute'")
+    command("sync", _sync, _target_options, _stream_options, _stamp_options)
+
+    monitor = command("monitor", _monitor, _target_options, _stream_options, _result_options)
+    monitor.add_argument("name", choices=list(_MONITORS))
 
     retain = command("retain", _retain, _target_options)
     retain.add_argument("--since", type=datetime.fromisoformat, required=True, help="keep runs completed from then")
@@ -165,6 +205,7 @@ def _parser() -> ArgumentParser:
     names = sorted(all_queries())
     query.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
     query.add_argument("--data", required=True, help="a warehouse, or a folder of <table>.parquet exports")
+    query.add_argument("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE"))
     return parser
 
 
@@ -185,10 +226,15 @@ def _fetch_options(parser: ArgumentParser) -> None:
 
 
 def _landing_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--landing", required=True, help="folder of landed pages")
+    parser.add_argument("--landing", required=True, help="folder in which the input files land")
     parser.add_argument("--format", choices=[JSON_LINES, PARQUET], default=JSON_LINES)
 
 
+def _stream_options(parser: ArgumentParser) -> None:
+    _landing_options(parser)
+    parser.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '1 minute'")
+
+
 def _stamp_options(parser: ArgumentParser) -> None:
     parser.add_argument("--loaded-at", type=datetime.fromisoformat, help="load time (default: now, in UTC)")
 

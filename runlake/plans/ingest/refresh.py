@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from runlake.entities import ENTITIES
 from runlake.functions.text import load_message
-from runlake.functions.times import utc_now
+from runlake.operators.joins import narrow_to
 from runlake.operators.keys import union_all
 from runlake.operators.records import check_pages
 from runlake.plans.ingest.load import REQUEST_ORDER, LoadResult, load_pages
 from runlake.plans.ingest.sweep import Sweep, failed_requests
+from runlake.session import checkpointed
 from runlake.sources.landing import read_landed
 from runlake.sources.service import Service, page_requests
 from runlake.storage.versioned import publish
@@ -40,7 +41,7 @@ def refresh(
     Returns one row per account and entity: the outcome ('loaded', 'rejected' or 'failed'), the records
     processed, how many of their ids were new, and the load's message.
     """
-    landing = f"{warehouse.folder}/landing/refresh-{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    landing = f"{warehouse.landing}/refresh-{uuid.uuid4().hex}"
     Sweep(service, landing).land(page_requests(accounts))
     pages = read_landed(warehouse.spark, landing)
     return _refresh_report(pages, load_pages(warehouse, pages, loaded_at=loaded_at, order=REQUEST_ORDER))
@@ -77,20 +78,16 @@ def _refresh_report(pages: DataFrame, loads: list[LoadResult]) -> DataFrame:
     )
     judged = check_pages(pages, ENTITIES, columns=()).withColumn("outcome", outcome)
     is_loaded = F.col("outcome") == "loaded"
-    listed = judged.select(
-        "account_id",
-        "entity",
-        "outcome",
-        F.when(is_loaded, F.col("record_count")).otherwise(0).cast("long").alias("processed"),
-        F.explode_outer(F.when(is_loaded, F.array_distinct("records.id"))).alias("id"),
-    )
+    processed = F.when(is_loaded, F.col("record_count")).otherwise(0).cast("long").alias("processed")
+    ids = F.explode_outer(F.when(is_loaded, F.array_distinct("records.id"))).alias("id")
+    listed = checkpointed(judged.select("account_id", "entity", "outcome", processed, ids))
     stored = union_all(
         load.ids_before.withColumns({"entity": F.lit(load.entity.name), "was_stored": F.lit(True)})
         for load in loads
     )
     message = F.when(F.col("outcome") != "rejected", load_message(F.col("processed"), F.col("entity")))
     return (
-        listed.join(stored, ["entity", "id"], "left")
+        listed.join(narrow_to(stored, listed, "id"), ["entity", "id"], "left")
         .groupBy("account_id", "entity", "outcome", "processed")
         .agg(F.count_if(F.col("id").isNotNull() & F.col("was_stored").isNull()).alias("new_ids"))
         .withColumn("message", message)

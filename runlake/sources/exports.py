@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlake.entities import ENTITIES, PIPELINE_RUNS, Entity
 from runlake.session import scratch_folder
-from runlake.sources.landing import PARQUET, read_landed, stream_landed
+from runlake.sources.landing import JSON_LINES, PARQUET, read_landed, stream_landed
 from runlake.sources.recorded import RecordedService
 from runlake.sources.scans import read_files, stream_files
+from runlake.storage import files
 from runlake.storage.warehouse import Warehouse
 
 
@@ -20,7 +21,7 @@ class Exports:
 
     They are ``pipeline_runs``, ``task_runs``, ``operations``, ``api_pages`` (landed pages), ``service_replies``
     (a recording of the service) and ``run_imports`` (runs to add by hand); a query needs only those it reads.
-    The folder of a warehouse serves too, for the first three.
+    The folder of a warehouse serves too, for its three tables and the pages in its landing folder.
     """
 
     spark: SparkSession
@@ -28,9 +29,9 @@ class Exports:
 
     def table(self, entity: Entity, *, spread: bool = False) -> DataFrame:
         """An entity's stored rows. ``spread`` makes even a small export occupy all cores."""
-        live = Warehouse(self.spark, str(self.folder)).table(entity)
-        if live.versions.exists():
-            return live.read()
+        stored = self._warehouse().table(entity)
+        if stored.versions.exists():
+            return stored.read()
         spread_by = "id" if spread else None
         return read_files(self.spark, self.location(entity.name), PARQUET, entity.schema, spread_by=spread_by)
 
@@ -41,10 +42,10 @@ class Exports:
         return stream_files(self.spark, self.location(entity.name), PARQUET, entity.schema)
 
     def pages(self) -> DataFrame:
-        return read_landed(self.spark, self.location("api_pages"), PARQUET)
+        return read_landed(self.spark, *self._landing())
 
     def page_stream(self) -> DataFrame:
-        return stream_landed(self.spark, self.location("api_pages"), PARQUET)
+        return stream_landed(self.spark, *self._landing())
 
     def service(self) -> RecordedService:
         return RecordedService.from_parquet(self.spark, self.location("service_replies"))
@@ -59,3 +60,10 @@ class Exports:
 
     def location(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, str(self.folder))
+
+    def _landing(self) -> tuple[str, str]:
+        landing = self._warehouse().landing
+        return (landing, JSON_LINES) if files.list_names(self.spark, landing) else (self.location("api_pages"), PARQUET)

@@ -54,6 +54,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.database = database
+        self.landing = f"{self.folder}/landing"
         self._tables = {
             entity: EntityTable(spark, f"{self.folder}/{entity.name}", entity, database, (origins or {}).get(entity))
             for entity in ENTITIES

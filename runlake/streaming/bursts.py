@@ -14,11 +14,11 @@ from runlake.operators.intervals import with_spell_start
 from runlake.operators.joins import look_up
 from runlake.operators.keys import last_per_key
 from runlake.session import checkpointed
-from runlake.streaming.job import StreamJob
+from runlake.streaming.job import LiveView
 
 
-class FailureBursts(StreamJob):
-    """``bursts``: per connection, the failures that follow one another within ``gap``.
+class FailureBursts(LiveView):
+    """Per connection, the failures that follow one another within ``gap``.
 
     Spark's session windows would either drop late rows or emit every burst in every batch. So the failures
     are kept in a table, and a batch rebuilds only the bursts near its own failures. A late failure can thus
@@ -31,7 +31,7 @@ class FailureBursts(StreamJob):
         failure = "id string, connection_id string, pipeline_id string, completed_at timestamp_ntz"
         burst = "connection_id string, began_at timestamp_ntz, ended_at timestamp_ntz"
         self.failures = self._table("failures", failure, "id")
-        self.bursts = self._table("bursts", f"{burst}, failures bigint, pipelines bigint", "connection_id", "began_at")
+        self.view = self._table("view", f"{burst}, failures bigint, pipelines bigint", "connection_id", "began_at")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         failed = source.where((F.col("status") == FAILED) & all_present("connection_id", "completed_at"))
@@ -39,15 +39,15 @@ class FailureBursts(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         arrived = self.failures.upsert(last_per_key(batch, ["id"], ["completed_at"]))
-        if not self.bursts.exists():
-            self.bursts.replace(self._bundle(self.failures.read()))
+        if not self.view.exists():
+            self.view.replace(self._bundle(self.failures.read()))
             return
         time = F.col("completed_at")
         near = arrived.select("connection_id", (time - self.gap).alias("began_at"), (time + self.gap).alias("ended_at"))
-        outdated = checkpointed(_within(self.bursts.read(), near, "began_at", "ended_at").select(*near.columns))
+        outdated = checkpointed(_within(self.view.read(), near, "began_at", "ended_at").select(*near.columns))
         affected = _within(self.failures.read(), near.union(outdated), "completed_at", "completed_at")
         rebuilt = checkpointed(self._bundle(checkpointed(affected)))
-        self.bursts.upsert(rebuilt, remove=outdated.join(rebuilt, self.bursts.key, "left_anti"))
+        self.view.upsert(rebuilt, remove=outdated.join(rebuilt, self.view.key, "left_anti"))
 
     def _bundle(self, failures: DataFrame) -> DataFrame:
         return (

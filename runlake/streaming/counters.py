@@ -10,11 +10,11 @@ from runlake.functions.measures import all_present, ratio, sum_or_zero, usable_r
 from runlake.functions.times import hour_of
 from runlake.operators.joins import narrow_to
 from runlake.operators.records import open_pages
-from runlake.streaming.job import StreamJob
+from runlake.streaming.job import LiveView
 
 
-class FetchHealth(StreamJob):
-    """``hours``: pages, error pages and records per entity and hour, from a stream of landed pages.
+class FetchHealth(LiveView):
+    """Pages, error pages and records per entity and hour, from a stream of landed pages.
 
     A copy of a page may land at any distance from the first, so every response has to be remembered.
     ``responses`` keeps a short row for each, and a batch recounts only the hours that it touches.
@@ -26,7 +26,7 @@ class FetchHealth(StreamJob):
         response = f"response_id bigint, {hour}, is_error boolean, record_count int"
         figures = "pages bigint, error_pages bigint, error_rate double, records bigint"
         self.responses = self._table("responses", response, "response_id", "entity", "hour_start")
-        self.hours = self._table("hours", f"{hour}, {figures}", "entity", "hour_start")
+        self.view = self._table("view", f"{hour}, {figures}", "entity", "hour_start")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         opened = open_pages(source).withColumn("hour_start", hour_of("fetched_at"))
@@ -36,8 +36,8 @@ class FetchHealth(StreamJob):
         arrived = self.responses.upsert(batch.distinct())
         touched = narrow_to(self.responses.read(), arrived.select("hour_start").distinct(), "hour_start")
         pages, error_pages = F.count("*"), F.count_if("is_error")
-        self.hours.upsert(
-            touched.groupBy(*self.hours.key).agg(
+        self.view.upsert(
+            touched.groupBy(*self.view.key).agg(
                 pages.alias("pages"),
                 error_pages.alias("error_pages"),
                 ratio(error_pages, pages).alias("error_rate"),
@@ -46,8 +46,8 @@ class FetchHealth(StreamJob):
         )
 
 
-class OperationThroughput(StreamJob):
-    """``periods``: operations, failures and rows per integration over an hour that slides by quarters.
+class OperationThroughput(LiveView):
+    """Operations, failures and rows per integration over an hour that slides by quarters.
 
     Spark's state store holds the totals, and each batch upserts those that moved.
     """
@@ -56,7 +56,7 @@ class OperationThroughput(StreamJob):
         super().__init__(spark, folder)
         figures = "operations bigint, failures bigint, rows_affected decimal(38,0)"
         schema = f"integration string, period_start timestamp_ntz, {figures}"
-        self.periods = self._table("periods", schema, "integration", "period_start")
+        self.view = self._table("view", schema, "integration", "period_start")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return (
@@ -71,4 +71,4 @@ class OperationThroughput(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self.periods.upsert(batch)
+        self.view.upsert(batch)

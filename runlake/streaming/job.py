@@ -14,7 +14,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class StreamJob(ABC):
-    """A stream whose checkpoint and tables lie in ``folder``. Make it again on the same folder to resume."""
+    """A stream whose checkpoint lies in ``folder``. Make it again on the same folder to resume."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -36,9 +36,6 @@ class StreamJob(ABC):
         """Keep taking in new files until the returned query is stopped."""
         return self._start(source, processingTime=every)
 
-    def _table(self, name: str, schema: str, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
-
     def _start(self, source: DataFrame, **trigger: bool | str) -> StreamingQuery:
         writer = (
             self.prepare(source)
@@ -55,3 +52,16 @@ class StreamJob(ABC):
             return writer.start()
         finally:
             self.spark.conf.unset(_STATE_STORE)
+
+
+class LiveView(StreamJob):
+    """A stream that keeps its result in the table ``view``. Any other table of its own is working state."""
+
+    view: VersionedTable
+
+    def read(self) -> DataFrame:
+        """The result as of the last batch. Another session may call this while the stream runs."""
+        return self.view.read()
+
+    def _table(self, name: str, schema: str, *key: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)

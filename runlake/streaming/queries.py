@@ -29,7 +29,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, errors and records per entity and hour."""
     job = FetchHealth(spark, scratch_folder(spark, "fetch-health"))
     job.catch_up(Exports(spark, data_dir).page_stream())
-    return job.hours.read()
+    return job.read()
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,32 +37,32 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
     job = FailureAlerts(spark, scratch_folder(spark, "failure-alerts"), lambda: exports.table(PIPELINE_RUNS))
     job.catch_up(exports.page_stream())
-    return job.alerts.read()
+    return job.read()
 
 
 def stream_stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that were last seen queued or running and are overdue."""
     job = StuckRuns(spark, scratch_folder(spark, "stuck-runs"))
     job.catch_up(Exports(spark, data_dir).page_stream())
-    return job.stuck.read()
+    return job.read()
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's status and the counts of its task runs."""
     job = RunProgress(spark, scratch_folder(spark, "run-progress"))
     job.catch_up(Exports(spark, data_dir).page_stream())
-    return job.progress.read()
+    return job.read()
 
 
 def stream_operation_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations, failures and rows moved per integration over a sliding hour."""
     job = OperationThroughput(spark, scratch_folder(spark, "operation-throughput"))
     job.catch_up(Exports(spark, data_dir).table_stream(OPERATIONS))
-    return job.periods.read()
+    return job.read()
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task failures that follow closely on one connection, bundled into incidents."""
     job = FailureBursts(spark, scratch_folder(spark, "failure-bursts"))
     job.catch_up(Exports(spark, data_dir).table_stream(TASK_RUNS))
-    return job.bursts.read()
+    return job.read()

@@ -23,14 +23,14 @@ from runlake.operators.records import (
     type_pages,
 )
 from runlake.session import checkpointed
-from runlake.streaming.job import StreamJob
+from runlake.streaming.job import LiveView
 
 
-class FailureAlerts(StreamJob):
-    """``alerts``: exactly one row for each run that is listed as failed and is not stored as failed.
+class FailureAlerts(LiveView):
+    """Exactly one row for each run that is listed as failed and is not stored as failed.
 
-    ``stored_runs`` is called for each batch, so that it can give the table as it is by then. The alerts
-    table is its own memory of what was raised, and only ever gains rows.
+    ``stored_runs`` is called for each batch, so that it can give the table as it is by then. The view
+    is its own memory of what was raised, and only ever gains rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored_runs: Callable[[], DataFrame]) -> None:
@@ -38,7 +38,7 @@ class FailureAlerts(StreamJob):
         self._stored_runs = stored_runs
         sighting = "pipeline_id string, message string, seen_at timestamp_ntz"
         schema = f"run_id string, was_stored boolean, stored_status string, {sighting}"
-        self.alerts = self._table("alerts", schema, "run_id")
+        self.view = self._table("view", schema, "run_id")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         fields = PIPELINE_RUNS.pick("id", "run_status", "pipeline_id", "message")
@@ -51,16 +51,16 @@ class FailureAlerts(StreamJob):
         stored = self._stored_runs().select(
             F.col("id").alias("run_id"), F.lit(True).alias("was_stored"), F.col("run_status").alias("stored_status")
         )
-        self.alerts.upsert(
-            failed.join(narrow_to(self.alerts.read(), failed, "run_id"), "run_id", "left_anti")
+        self.view.upsert(
+            failed.join(narrow_to(self.view.read(), failed, "run_id"), "run_id", "left_anti")
             .join(narrow_to(stored, failed, "run_id"), "run_id", "left")
             .where(~F.col("stored_status").eqNullSafe(FAILED))
             .withColumns({"was_stored": F.col("was_stored").isNotNull(), "seen_at": F.col("fetched_at")})
         )
 
 
-class StuckRuns(StreamJob):
-    """``stuck``: the runs last seen queued or running that were created more than ``patience`` ago.
+class StuckRuns(LiveView):
+    """The runs last seen queued or running that were created more than ``patience`` ago.
 
     Now is the latest fetch of a run page, not the clock. The state store holds each run's last record, and
     ``open_runs`` those that are unfinished, so a batch never reads the finished runs.
@@ -71,7 +71,7 @@ class StuckRuns(StreamJob):
         self.patience = patience
         run = "id string, pipeline_id string, run_status string, created_at timestamp_ntz, last_seen_at timestamp_ntz"
         self.open_runs = self._table("open_runs", run, "id")
-        self.stuck = self._table("stuck", f"{run}, open_seconds double")
+        self.view = self._table("view", f"{run}, open_seconds double")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         # Every page, even an unusable one, also gives a record without an id. The last of those is the clock.
@@ -90,11 +90,11 @@ class StuckRuns(StreamJob):
         self.open_runs.upsert(runs.where(is_open), remove=runs.where(~is_open))
         now = moment(clock.last_seen_at)
         overdue = self.open_runs.read().where(F.col("created_at") < now - self.patience)
-        self.stuck.replace(overdue.withColumn("open_seconds", seconds_between("created_at", now).cast("double")))
+        self.view.replace(overdue.withColumn("open_seconds", seconds_between("created_at", now).cast("double")))
 
 
-class RunProgress(StreamJob):
-    """``progress``: each run's status and the counts of its task runs, whichever arrives first.
+class RunProgress(LiveView):
+    """Each run's status and the counts of its task runs, whichever arrives first.
 
     ``members`` holds the last record of every run and task run. A batch recounts only the runs that it
     touches, including a run that a task run has just moved away from.
@@ -106,7 +106,7 @@ class RunProgress(StreamJob):
         member = f"entity string, id string, run_id string, status string, {position}"
         counts = "task_runs bigint, succeeded bigint, failed bigint, unfinished bigint"
         self.members = self._table("members", member, "entity", "id")
-        self.progress = self._table("progress", f"run_id string, run_status string, {counts}", "run_id")
+        self.view = self._table("view", f"run_id string, run_status string, {counts}", "run_id")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         entities = [PIPELINE_RUNS, TASK_RUNS]
@@ -123,8 +123,8 @@ class RunProgress(StreamJob):
         current = last_per_key(versions, key, FETCH_ORDER)
         unchanged = narrow_to(known, versions, "run_id").join(arrived, key, "left_anti")
         recounted = self._count(unchanged.unionByName(current))
-        # Progress goes first: once members is written, a replay could no longer tell where a task run was.
-        self.progress.upsert(recounted.join(versions.select("run_id").distinct(), "run_id", "left_semi"))
+        # The view goes first: once members is written, a replay could no longer tell where a task run was.
+        self.view.upsert(recounted.join(versions.select("run_id").distinct(), "run_id", "left_semi"))
         self.members.upsert(current)
 
     @staticmethod

@@ -33,6 +33,9 @@ def test_exports_are_moved_in_loaded_synced_and_compacted(spark, run, awkward_di
     report = run("load", *landed, "--loaded-at", "2025-03-09", output="report")
     assert_matches_sql(report, statement_for(ingest.load_all), awkward_dir)
 
+    failed = run("query", "task_runs_by_status", "--set", "status", "FAILED", output="failed")
+    assert set(tuples(failed, "status")) == {("FAILED",)}
+
     run("sync", *landed)
     run("compact")
     assert "operations/000000001-snapshot" in capsys.readouterr().out
@@ -51,6 +54,9 @@ def test_a_service_is_refreshed_backfilled_queried_and_trimmed(run, tmp_path):
     fetching = (*service, "--accounts", tmp_path / "accounts.txt")
 
     assert ("pipeline_runs", "loaded") in tuples(run("refresh", *fetching, output="a"), "entity", "outcome")
+    assert run("query", "response_status", output="statuses").count() == 3
+    hours = run("monitor", "fetch-health", "--landing", tmp_path / "warehouse" / "landing", output="hours")
+    assert tuples(hours, "entity", "error_pages") == [("operations", 1), ("pipeline_runs", 0), ("task_runs", 1)]
     ranged = run("backfill", *fetching, "--landing", tmp_path / "range", "--pages", 1, 2, output="b")
     assert ("pipeline_runs", 1, 1) in tuples(ranged, "entity", "inserted", "updated")
     run("backfill", *fetching, "--landing", tmp_path / "all")

@@ -19,6 +19,7 @@ from runlake.storage.warehouse import Warehouse
 from runlake.streaming import queries
 from runlake.streaming.bursts import FailureBursts
 from runlake.streaming.counters import FetchHealth, OperationThroughput
+from runlake.streaming.job import LiveView
 from runlake.streaming.runs import FailureAlerts, RunProgress, StuckRuns
 from runlake.streaming.sync import IncrementalSync
 from tests.support.build import at, frame, page, read_export, write_rows
@@ -59,17 +60,11 @@ def sync_job(spark, folder, exports_dir):
 
 CASES = [
     Case(queries.incremental_sync, "api_pages", sync_job, lambda job: overview(job.warehouse.read_all()), "operations"),
-    Case(queries.stream_fetch_health, "api_pages", FetchHealth, lambda job: job.hours.read(), "hours"),
-    Case(queries.stream_stuck_runs, "api_pages", StuckRuns, lambda job: job.stuck.read(), "stuck"),
-    Case(queries.stream_run_progress, "api_pages", RunProgress, lambda job: job.progress.read(), "members"),
-    Case(
-        queries.stream_operation_throughput,
-        "operations",
-        OperationThroughput,
-        lambda job: job.periods.read(),
-        "periods",
-    ),
-    Case(queries.stream_failure_bursts, "task_runs", FailureBursts, lambda job: job.bursts.read(), "bursts"),
+    Case(queries.stream_fetch_health, "api_pages", FetchHealth, LiveView.read, "view"),
+    Case(queries.stream_stuck_runs, "api_pages", StuckRuns, LiveView.read, "view"),
+    Case(queries.stream_run_progress, "api_pages", RunProgress, LiveView.read, "members"),
+    Case(queries.stream_operation_throughput, "operations", OperationThroughput, LiveView.read, "view"),
+    Case(queries.stream_failure_bursts, "task_runs", FailureBursts, LiveView.read, "view"),
 ]
 
 
@@ -134,7 +129,7 @@ def test_a_late_failure_unites_two_bursts(spark, tmp_path):
     feed, job = Feed(spark, tmp_path, "task_runs"), FailureBursts(spark, str(tmp_path / "job"))
     job.catch_up(feed.land(failures(0, 25, 50, 110, 135, 166)))
     job.catch_up(feed.land(failures(80)))
-    assert tuples(job.bursts.read()) == [("c", at(0), at(135), 6, 1), ("c", at(166), at(166), 1, 1)]
+    assert tuples(job.read()) == [("c", at(0), at(135), 6, 1), ("c", at(166), at(166), 1, 1)]
 
 
 def test_a_task_run_counts_once_its_run_arrives_and_leaves_when_it_moves(spark, tmp_path):
@@ -149,7 +144,7 @@ def test_a_task_run_counts_once_its_run_arrives_and_leaves_when_it_moves(spark,
     ]
     for landed, expected in steps:
         job.catch_up(feed.land([landed]))
-        assert tuples(job.progress.read(), "run_id", "unfinished") == expected
+        assert tuples(job.read(), "run_id", "unfinished") == expected
 
 
 def test_an_alert_is_neither_lost_nor_repeated_nor_withdrawn(spark, tmp_path):
@@ -159,10 +154,10 @@ def test_an_alert_is_neither_lost_nor_repeated_nor_withdrawn(spark, tmp_path):
     stored = frame(spark, "pipeline_runs", [{"id": "known", "run_status": "FAILED"}, {"id": "b"}])
     feed, job = Feed(spark, tmp_path, "api_pages"), FailureAlerts(spark, str(tmp_path / "job"), lambda: stored)
     job.catch_up(feed.land(listed(1, "FAILED", "a", "a", "known", None)))
-    with stopped_before_publishing("alerts"):
+    with stopped_before_publishing("view"):
         job.catch_up(feed.land(listed(2, "FAILED", "a", "b")))
     job.catch_up(feed.land(listed(3, "SUCCESS", "a", "c")))
-    assert tuples(job.alerts.read(), "run_id", "was_stored", "message") == [("a", False, "1"), ("b", True, "2")]
+    assert tuples(job.read(), "run_id", "was_stored", "message") == [("a", False, "1"), ("b", True, "2")]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
