@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +17,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+FINDINGS = pa.schema(
+    {
+        "source": pa.string(),
+        "exit": pa.string(),
+        "block": pa.int32(),
+        "label": pa.string(),
+        "nodes": pa.int64(),
+        "hops": pa.int32(),
+    }
+)
 _ROWS_PER_BATCH = 50_000
 
 
@@ -44,6 +55,7 @@ def settle_paths(links: pa.Table) -> pa.Table:
     by_target, starts = _index_by(target, len(ids))
     offset, settled = links["offset"].to_numpy(), np.flatnonzero(waiting == 0)
     while len(settled):
+        # Close all links to the nodes just settled. A node whose last link closes is settled next.
         sizes = starts[settled + 1] - starts[settled]
         closing = by_target[np.repeat(starts[settled + 1] - sizes.cumsum(), sizes) + np.arange(sizes.sum())]
         is_open[closing], dependents = False, node[closing]
@@ -63,12 +75,12 @@ def settle_paths(links: pa.Table) -> pa.Table:
 
 def merge_connected(links: pa.Table) -> pa.Table:
     """Give each id in the block a root: the id of least priority that the block connects it to."""
-    ends = pa.chunked_array([*links["node"].chunks, *links["target"].chunks])
     priorities = np.concatenate([links["node_priority"].to_numpy(), links["target_priority"].to_numpy()])
-    ids = pc.unique(ends.take(np.argsort(priorities)))
+    ids = pc.unique(_both_ends(links).take(np.argsort(priorities)))
     left, right = _positions(links["node"], ids), _positions(links["target"], ids)
     root = np.arange(len(ids))
     while len(left):
+        # Hang each root under its least neighbour, flatten the trees, and keep the links that still join two.
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, above := root[root]):
             root = above
@@ -100,60 +112,61 @@ def group_cycles(links: pa.Table) -> pa.Table:
     return pa.table({"node": pa.array(members, pa.string()), "root": pa.array(roots, pa.string())})
 
 
-def spread_from_entries(links: pa.Table, entries: pa.Table) -> pa.Table:
-    """Search against the links from each source's entries. A link without a node marks its target as an exit.
+def search_downstream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search one area for each source in turn. The rows with a ``source`` are entries, the others its links.
 
-    Returns tallies per source, block and label instead of the nodes themselves, and a row per exit reached.
+    Findings are handed on as they come, so memory holds the area and one source's search, never all pairs.
     """
-    ids = pc.unique(pa.chunked_array([*links["node"].chunks, *links["target"].chunks])).drop_null()
-    node, target = _positions(links["node"], ids), _positions(links["target"], ids)
-    is_link = node >= 0
-    by_target, starts = _index_by(target[is_link], len(ids))
-    dependents, starts = node[is_link][by_target].tolist(), starts.tolist()
-    exits = set(target[~is_link].tolist())
-    # A tally is known by the first row with its block and label. Nodes from other blocks have none.
-    labels = _positions(links["label"], pc.unique(links["label"]))
-    kinds = links["block"].to_numpy().astype(np.int64) * len(links) + labels
-    _, first_rows, kind_of_row = np.unique(kinds, return_index=True, return_inverse=True)
-    tally_of = dict(zip(node[is_link].tolist(), first_rows[kind_of_row[is_link]].tolist()))
-
-    found = {name: [] for name in ("source", "exit", "tally", "nodes", "hops")}
-    entry_points = zip(entries["hops"].to_pylist(), _positions(entries["node"], ids).tolist())
-    sources = zip(entries["source"].to_pylist(), _positions(entries["source"], ids).tolist())
-    for (source, own_position), points in _grouped(sources, entry_points).items():
-        counts, farthest, rows = Counter(), {}, []
-        for hops, level in _levels(points, lambda reached: dependents[starts[reached] : starts[reached + 1]]):
-            others = level - {own_position}
-            tallies = [tally_of[reached] for reached in others if reached in tally_of]
-            counts.update(tallies)
-            farthest.update(dict.fromkeys(tallies, hops))
-            rows += [(source, reached, None, None, hops) for reached in others & exits]
-        rows += [(source, None, tally, count, farthest[tally]) for tally, count in counts.items()]
-        for column, values in zip(found.values(), zip(*rows)):
-            column += values
-
-    tally_rows = pa.array(found["tally"], pa.int64())
-    return pa.table(
-        {
-            "source": pa.array(found["source"], pa.string()),
-            "exit": ids.take(pa.array(found["exit"], pa.int64())),
-            "block": links["block"].take(tally_rows),
-            "label": links["label"].take(tally_rows),
-            "nodes": pa.array(found["nodes"], pa.int64()),
-            "hops": pa.array(found["hops"], pa.int32()),
-        }
+    rows = pa.Table.from_batches(batches)
+    area, entries = _Area(rows.filter(pc.is_null(rows["source"]))), rows.filter(pc.is_valid(rows["source"]))
+    sources = zip(entries["source"].to_pylist(), area.positions(entries["source"]))
+    points = zip(entries["hops"].to_pylist(), area.positions(entries["node"]))
+    findings = (
+        {"source": source} | finding
+        for (source, position), starts in _grouped(sources, points).items()
+        for finding in area.search(position, starts)
     )
-
-
-def _levels(points: list[tuple[int, int]], onward: Callable[[int], list[int]]) -> Iterator[tuple[int, set[int]]]:
-    """Breadth-first search from (distance, node) starting points: each distance with the nodes first met there."""
-    joining = _grouped(*zip(*points))
-    seen, level, hops = set(), set(), 0
-    while level or joining:
-        hops = hops + 1 if level else min(joining)
-        level = set(joining.pop(hops, ())).union(*map(onward, level)) - seen
-        seen |= level
-        yield hops, level
+    while some := list(itertools.islice(findings, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, FINDINGS)
+
+
+class _Area:
+    """Links indexed by their target, with nodes as positions. A link without a node marks its target as an exit."""
+
+    def __init__(self, links: pa.Table) -> None:
+        self._ids = pc.unique(_both_ends(links)).drop_null()
+        exits = links.filter(pc.is_null(links["node"]))["target"]
+        self._exits = dict(zip(self.positions(exits), exits.to_pylist()))
+        links = links.filter(pc.is_valid(links["node"]))
+        node = _positions(links["node"], self._ids)
+        by_target, starts = _index_by(_positions(links["target"], self._ids), len(self._ids))
+        self._dependents, self._starts = node[by_target].tolist(), starts.tolist()
+        self._tally_of = dict(zip(node.tolist(), zip(links["block"].to_numpy().tolist(), links["label"].to_numpy())))
+
+    def positions(self, ids: pa.ChunkedArray) -> list[int]:
+        return _positions(ids, self._ids).tolist()
+
+    def search(self, source: int, starts: list[tuple[int, int]]) -> Iterator[dict]:
+        """Breadth first from (distance, node) starts: each exit reached, then a tally per block and label."""
+        joining, counts, farthest = _grouped(*zip(*starts)), Counter(), {}
+        seen, level, hops = set(), set(), 0
+        while level or joining:
+            hops = hops + 1 if level else min(joining)
+            onward = (self._dependents[self._starts[node] : self._starts[node + 1]] for node in level)
+            level = set(joining.pop(hops, ())).union(*onward) - seen
+            seen |= level
+            for node in level - {source}:
+                if tally := self._tally_of.get(node):
+                    counts[tally] += 1
+                    farthest[tally] = hops
+                if node in self._exits:
+                    yield {"exit": self._exits[node], "hops": hops}
+        for (block, label), count in counts.items():
+            yield {"block": block, "label": label, "nodes": count, "hops": farthest[block, label]}
+
+
+def _both_ends(links: pa.Table) -> pa.ChunkedArray:
+    return pa.chunked_array([*links["node"].chunks, *links["target"].chunks])
 
 
 def _index_by(keys: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarray]:

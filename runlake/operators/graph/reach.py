@@ -3,33 +3,36 @@
 from __future__ import annotations
 
 import itertools
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from runlake.operators.graph.blocks import block_count, block_links, into_blocks, resolve_links
-from runlake.operators.graph.in_block import spread_from_entries
+from runlake.operators.graph.in_block import FINDINGS, search_downstream
 from runlake.operators.keys import last_per_key, union_all
 from runlake.session import checkpointed
 
 # Most searches end within this many steps. Only after that are neighbouring blocks searched as one.
 _STEPS_BEFORE_MERGING = 3
 _MOST_BROADCAST_AREAS = 2_000_000
-_FOUND_SCHEMA = "source string, exit string, block int, label string, nodes bigint, hops int"
 
 
 def downstream_totals(nodes: DataFrame) -> DataFrame:
     """For each node with ``is_source`` that others reach by following links: how many do (``nodes``), their
     distinct non-null ``label`` values (``labels``), and the longest of their shortest ways (``hops``).
 
-    A block is searched from its entries: the outside nodes that its links point to, with their distance from
-    a source. A search returns tallies, and the exits that are entries of other blocks. Only those cross the
+    A block is searched from its entries: the nodes that its links point to and whose distance from a source
+    is known. A search returns tallies, and the exits that are entries of other blocks. Only those cross the
     network, and a block is searched again only when one of its entries is new or nearer.
     """
-    spark = nodes.sparkSession
     (size,) = nodes.agg(F.sum(F.greatest(F.array_size("targets"), F.lit(1)))).first()
-    blocks = block_count(spark, size or 0, 0)
+
+    def area_count(step: int) -> int:
+        """A power of two, so that areas only ever merge: a link inside one never becomes a crossing again."""
+        return 1 << (block_count(nodes.sparkSession, size or 0, step // _STEPS_BEFORE_MERGING) - 1).bit_length()
+
+    blocks = area_count(0)
     placed = checkpointed(into_blocks(nodes, blocks).withColumn("block", F.spark_partition_id()).drop("place"))
     links = checkpointed(resolve_links(placed, "block", "is_source").where(F.col("target").isNotNull()))
     entries = links.where("target_is_source").select(
@@ -40,8 +43,8 @@ def downstream_totals(nodes: DataFrame) -> DataFrame:
     doors = checkpointed(between_blocks.select("target", "target_block", "block").distinct())
 
     for step in itertools.count():
-        areas = block_count(spark, size or 0, step // _STEPS_BEFORE_MERGING)
-        span = math.ceil(blocks / areas)
+        areas = area_count(step)
+        span = blocks // areas
         crossings = doors.where(_area("block", span) != _area("target_block", span))
         found = checkpointed(_search(links, crossings, entries, areas, span))
         tallies.append(found.where(F.col("exit").isNull()).withColumn("step", F.lit(step)))
@@ -78,14 +81,9 @@ def _search(links: DataFrame, crossings: DataFrame, entries: DataFrame, areas: i
         .join(copies, "area")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     )
-    shares = due.join(copies, "area").select(
-        F.col("area").alias("entry_area"), F.pmod(F.hash("source"), "copies").alias("share"), "source", "node", "hops"
-    )
-    return (
-        structure.groupBy("area", "copy")
-        .cogroup(shares.groupBy("entry_area", "share"))
-        .applyInArrow(spread_from_entries, _FOUND_SCHEMA)
-    )
+    shares = due.join(copies, "area").withColumn("copy", F.pmod(F.hash("source"), "copies"))
+    tasks = union_all([structure, shares]).drop("copies", "is_news").groupBy("area", "copy")
+    return tasks.applyInArrow(search_downstream, from_arrow_schema(FINDINGS))
 
 
 def _with_arrivals(entries: DataFrame, exits: DataFrame, crossings: DataFrame) -> DataFrame:

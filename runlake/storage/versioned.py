@@ -5,7 +5,7 @@ new folder, and counts only once an empty marker of the same name exists::
 
     000000001-snapshot/    the whole table
     000000002-changes/     rows upserted or removed since
-    _published/000000001-snapshot, 000000002-changes
+    _published/            the markers
 
 An upsert costs what its rows cost, not what the table costs. Readers lay the changes over the snapshot,
 and once the changes have grown they are folded into a new snapshot. Nothing is ever deleted or modified,
@@ -23,11 +23,12 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from runlake.storage import files
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _MERGED_CHANGES = "snapshot", "changes", "merged-changes"
 _CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
-# Changes are folded into a new snapshot beyond this many sets, or this share of the snapshot's bytes.
-_MOST_CHANGE_SETS = 64
+# Changes are folded into a new snapshot beyond this share of its bytes.
 _MOST_CHANGE_SHARE = 0.25
+# Beyond this many sets, smaller changes are only merged with each other.
+_MOST_CHANGE_SETS = 24
 
 
 class ConcurrentWrite(RuntimeError):
@@ -127,31 +128,37 @@ class VersionedTable:
             self.replace(self.read())
 
     def compact_if_due(self) -> None:
-        """Compact if the changes are many, or large beside the snapshot, or still lie on top of ``origin``."""
+        """Compact if the changes are large beside the snapshot or lie on ``origin``; merge them if they are many."""
         snapshot, changes = self._parts()
-        if (
-            snapshot is None
-            or len(changes) > _MOST_CHANGE_SETS
-            or self._size(changes) > _MOST_CHANGE_SHARE * self._size([snapshot])
-        ):
+        if snapshot is None or self._size(changes) > _MOST_CHANGE_SHARE * self._size([snapshot]):
             self.compact()
+        elif len(changes) > _MOST_CHANGE_SETS:
+            merged = self.spark.sql(self._newest("{changed}", len(changes)), changed=self._scan(changes))
+            self._stage(merged, self._next_version(), _MERGED_CHANGES).publish()
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the current snapshot. Their owner may remove them once no reader needs them."""
-        snapshot, _ = self._parts()
-        return [f"{self.folder}/{name}" for name in self._written() if snapshot and name < snapshot]
+        """Folders that later versions replaced. Their owner may remove them once no reader needs them."""
+        current = self._current()
+        earlier = (name for name in self._written() if name < max(current, default=""))
+        return [f"{self.folder}/{name}" for name in earlier if name not in current]
 
     def _overlay(self, base: str, changed: str, change_sets: int) -> str:
         columns = ", ".join(f"`{column}`" for column in self.schema.fieldNames())
         same_key = " AND ".join(f"stored.`{column}` <=> newer.`{column}`" for column in self.key)
-        key = ", ".join(f"`{column}`" for column in self.key)
-        age = f"row_number() OVER (PARTITION BY {key} ORDER BY _version DESC)" if change_sets > 1 else "1"
         return f"""
             SELECT {columns} FROM {base} AS stored LEFT ANTI JOIN {changed} AS newer ON {same_key}
             UNION ALL
-            SELECT {columns} FROM (SELECT *, {age} AS _age FROM {changed}) WHERE _age = 1 AND NOT _removed
+            SELECT {columns} FROM ({self._newest(changed, change_sets)}) WHERE NOT _removed
         """
 
+    def _newest(self, changed: str, change_sets: int) -> str:
+        """A SELECT for each key's last change."""
+        if change_sets == 1:
+            return f"SELECT * FROM {changed}"
+        key = ", ".join(f"`{column}`" for column in self.key)
+        age = f"row_number() OVER (PARTITION BY {key} ORDER BY _version DESC)"
+        return f"SELECT * EXCEPT (_age) FROM (SELECT *, {age} AS _age FROM {changed}) WHERE _age = 1"
+
     def _stage(self, rows: DataFrame, version: int, kind: str) -> StagedWrite:
         name, based_on = f"{version:09d}-{kind}", self._current()
         # Nested values have no fixed shape, so splitting them into typed columns costs more than it saves.
@@ -173,10 +180,15 @@ class VersionedTable:
         return sum(files.size_in_bytes(self.spark, f"{self.folder}/{name}") for name in names)
 
     def _current(self) -> list[str]:
-        """The published names from the last snapshot on."""
-        published = files.list_names(self.spark, f"{self.folder}/_published")
-        start = max((name for name in published if name.endswith(_SNAPSHOT)), default="")
-        return [name for name in published if name >= start]
+        """The published folders that make up the table: the last snapshot, then the changes that still count."""
+        current: list[str] = []
+        for name in files.list_names(self.spark, f"{self.folder}/_published"):
+            if name.endswith(_SNAPSHOT):
+                current = []
+            elif name.endswith(_MERGED_CHANGES):
+                current = current[:1]
+            current.append(name)
+        return current
 
     def _parts(self) -> tuple[str | None, list[str]]:
         names = self._current()

@@ -128,6 +128,18 @@ def test_a_chain_of_thousands_scattered_over_the_blocks(spark):
     assert_same_rows(components, [(min(ids), len(ids))])
 
 
+def test_blast_radius_along_a_scattered_chain_of_thousands(spark):
+    ids = [f"op-{number}" for number in random.Random(6).sample(range(10**6), 3000)]
+    failed = {ids[place]: len(ids) - place - 1 for place in range(0, len(ids), 50)}
+    rows = [
+        {"id": node, "pipeline_run_id": node, "dependencies": json.dumps([target])}
+        | ({"operation_status": "FAILED"} if node in failed else {})
+        for node, target in zip(ids, ["unknown", *ids])
+    ]
+    expected = [(node, None, behind, behind, behind) for node, behind in failed.items()]
+    assert_same_rows(dependencies.failure_blast_radius(frame(spark, "operations", rows)).collect(), expected)
+
+
 def test_critical_path(exported):
     operations, graph = exported
     run_of = {node: graph.column(node, "pipeline_run_id") for node in graph.links}

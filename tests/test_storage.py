@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runlake.entities import ENTITIES, TASK_RUNS
 from runlake.plans.reports.rollups import export_by_day
 from runlake.plans.tables.edit import insert_all, update_rows
+from runlake.storage import versioned
 from runlake.storage.versioned import ConcurrentWrite, VersionedTable
 from runlake.storage.warehouse import Warehouse
 from tests.support.build import frame
@@ -36,7 +37,7 @@ def named(spark, tmp_path):
 
 
 def published(tmp_path):
-    return [marker.name.split("-")[1] for marker in sorted((tmp_path / "table" / "_published").glob("0*"))]
+    return [marker.name.split("-", 1)[1] for marker in sorted((tmp_path / "table" / "_published").glob("0*"))]
 
 
 def test_small_upserts_behave_like_a_dict_and_leave_the_snapshot_alone(spark, table, tmp_path):
@@ -55,6 +56,16 @@ def test_small_upserts_behave_like_a_dict_and_leave_the_snapshot_alone(spark, ta
     assert len(table.superseded_folders()) == 5
 
 
+def test_many_small_upserts_are_merged_without_rewriting_the_snapshot(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MOST_CHANGE_SETS", 2)
+    for step in range(4):
+        table.upsert(spark.createDataFrame([(-1, step)], SCHEMA), spark.createDataFrame([(step,)], "key bigint"))
+    assert published(tmp_path) == ["snapshot", *["changes"] * 3, "merged-changes", "changes"]
+    assert len(table.superseded_folders()) == 3
+    for rows in (table.read(), spark.sql(table.as_sql())):
+        assert tuples(rows.where("key < 4")) == [(-1, 3)] and rows.count() == 29_997
+
+
 def test_a_large_upsert_is_compacted_at_once(table, tmp_path):
     table.upsert(table.read().withColumn("key", F.col("key") + 15_000))
     assert published(tmp_path) == ["snapshot", "changes", "snapshot"]
