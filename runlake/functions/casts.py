@@ -10,11 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from runlake.entities import Kind
+from runlake.functions.documents import json_text
 
 # An ISO 8601 date with an optional time. The group holds the wall clock, without the zone.
-_ISO_TIMESTAMP = (
-    r"\A(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d:\d\d(?:\.\d+)?))(?:Z|[+-]\d\d:\d\d)?\z"
-)
+_ISO_TIMESTAMP = r"\A(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d:\d\d(?:\.\d+)?))(?:Z|[+-]\d\d:\d\d)?\z"
 # A number as JSON spells it.
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 
@@ -52,5 +51,5 @@ _CASTS = {
     Kind.TIMESTAMP: as_timestamp,
     Kind.NUMBER: as_number,
     Kind.FLOAT: as_float,
-    Kind.JSON: F.to_json,
+    Kind.JSON: json_text,
 }

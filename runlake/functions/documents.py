@@ -19,6 +19,8 @@ _OPENING, _CLOSING = "[", f',"{_MARKER}"]'
 
 # JSON's name for each type that schema_of_variant reports, by its first two letters. The rest are numbers.
 _JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "AR": "array", "OB": "object"}
+# Spark prints a number that came with an exponent as a double: 1e2 as 100.0. Strings are matched to skip them.
+_POINT_ZERO = r'("(?:[^"\\]++|\\.)*+")|\.0(?!\d)'
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_STRINGS = rf"\A\[{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+\]\z"
 _WALK = """struct<
@@ -51,9 +53,14 @@ def value_at(document: Column | str, path: str, data_type: str) -> Column:
     return F.when(is_valid(document), F.try_variant_get(document, "$[0]" + path.removeprefix("$"), data_type))
 
 
+def json_text(value: Column) -> Column:
+    """A VARIANT as compact text with sorted keys and no trailing zeros, so that equal values read the same."""
+    return F.regexp_replace(F.to_json(value), _POINT_ZERO, "$1")
+
+
 def canonical_json(text: Column | str) -> Column:
-    """Compact text with sorted keys, so that equal values have equal text; null for invalid JSON."""
-    return F.to_json(value_at(parse_document(text), "$", "variant"))
+    """The ``json_text`` of JSON that may be spaced or ordered in any way; null for invalid JSON."""
+    return json_text(value_at(parse_document(text), "$", "variant"))
 
 
 def json_type(value: Column) -> Column:

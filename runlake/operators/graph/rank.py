@@ -28,7 +28,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, *, damping: float = 0.85, iter
     saved, unsaved = [flow.withColumn("step", F.lit(0))], []
     for step in range(1, iterations + 1):
         passed_on = F.sum(F.col("flow") * F.col("share")).alias("flow")
-        flow = outgoing.join(flow, "inner").groupBy(F.col("target").alias("node")).agg(passed_on)
+        # A flow is already partitioned by node, so a hash join leaves one shuffle per step and sorts nothing.
+        flow = outgoing.join(flow.hint("shuffle_hash"), "inner").groupBy(F.col("target").alias("node")).agg(passed_on)
         unsaved.append(flow.withColumn("step", F.lit(step)))
         if len(unsaved) == _STEPS_PER_CHECKPOINT or step == iterations:
             saved.append(checkpointed(union_all(unsaved)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlake.entities import ENTITIES, ENTITY_NAMES, Field
+from runlake.entities import ENTITIES, ENTITY_NAMES, Field, Kind, fields_of
 from runlake.functions.documents import json_type
 from runlake.functions.times import seconds_between
 from runlake.operators.ordered import greatest, in_order
@@ -15,12 +15,19 @@ from runlake.operators.records import (
     drop_copies,
     explode_numbered,
     explode_records,
+    has_field,
     open_pages,
     pages_of,
     type_pages,
 )
 from runlake.session import checkpointed
 
+# How to tell from a well-formed value's spelling that its column cannot hold all of it.
+_LOSSES = {
+    Kind.TIMESTAMP: {"offset_dropped": r"[+-](?!00:00)\d\d:\d\d\z", "fraction_cut": r"\.\d{6}0*+[1-9]"},
+    Kind.NUMBER: {"fraction_rounded": r"\.0*+[1-9]\d*+\z"},
+}
+
 
 def key_violations(pages: DataFrame) -> DataFrame:
     """The null and the repeated ids of each batch, a batch being one entity's records of one refresh."""
@@ -43,6 +50,35 @@ def invalid_values(pages: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def lossy_conversions(pages: DataFrame) -> DataFrame:
+    """Per entity and column, the values that typing changes without complaint, with the least of them as example.
+
+    A dropped offset shifts a time by hours, so a column that shows up here may not be comparable across rows.
+    """
+    fields = [field for field in fields_of(ENTITIES) if field.kind in _LOSSES]
+
+    def losses(raw: Column, record: Column) -> Column:
+        found = (
+            F.when(
+                has_field(field, ENTITIES) & record[field.column].isNotNull() & raw[field.key].rlike(pattern),
+                F.struct(F.lit(field.column), F.lit(loss), raw[field.key]),
+            )
+            for field in fields
+            for loss, pattern in _LOSSES[field.kind].items()
+        )
+        return F.array_compact(F.array(*found))
+
+    typed = type_pages(pages_of(pages, *ENTITIES), fields)
+    page_losses = drop_copies(typed, F.flatten(F.zip_with("results", "records", losses)).alias("losses"))
+    return (
+        explode_numbered(page_losses, "losses", "entity")
+        .select("entity", "record.*")
+        .toDF("entity", "column_name", "loss", "raw_value")
+        .groupBy("entity", "column_name", "loss")
+        .agg(F.count("*").alias("records"), F.min("raw_value").alias("example"))
+    )
+
+
 def refresh_gate(pages: DataFrame) -> DataFrame:
     """Whether each refresh is fit for an all-or-nothing load: every entity there, no error, no fault."""
     obstacles = F.col("error_pages") + F.col("rejected_pages") + F.col("missing_entities")

@@ -93,6 +93,21 @@ def fetch_pages(spark: SparkSession, data_dir: str, *, per_page: int = DEFAULT_P
     return extract.page_summaries(fetch(service, service.recorded_requests(per_page)))
 
 
+def fetch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's default page of runs, unchanged: a quick check that its connection works."""
+    return _default_pages(Exports(spark, data_dir), PIPELINE_RUNS)
+
+
+def fetch_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's default page of task runs, unchanged."""
+    return _default_pages(Exports(spark, data_dir), TASK_RUNS)
+
+
+def fetch_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's default page of operations, unchanged."""
+    return _default_pages(Exports(spark, data_dir), OPERATIONS)
+
+
 def fetch_custom_page(spark: SparkSession, data_dir: str, *, page: int = 2, per_page: int = 50) -> DataFrame:
     """The task runs on one chosen page, for each account that lists task runs at that page size."""
     exports = Exports(spark, data_dir)
@@ -162,6 +177,11 @@ def processed_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.processed_count(Exports(spark, data_dir).pages())
 
 
+def _default_pages(exports: Exports, entity: Entity) -> DataFrame:
+    accounts = exports.service().recorded_requests()
+    return extract.page_summaries(read_pages(exports.location("service_replies"), accounts, [entity]))
+
+
 def _loaded_table(exports: Exports, entity: Entity, loaded_at: datetime) -> DataFrame:
     warehouse = exports.working_copy(entity)
     load_pages(warehouse, exports.pages(), [entity], loaded_at=loaded_at)

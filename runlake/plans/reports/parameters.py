@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlake.entities import TASK_RUNS
-from runlake.functions.documents import is_valid, json_leaves, parse_document, value_at
+from runlake.functions.documents import is_valid, json_leaves, json_text, parse_document, value_at
 from runlake.functions.measures import all_present
 from runlake.operators.ordered import in_order, latest
 from runlake.operators.records import explode_numbered
@@ -51,7 +51,7 @@ def parameter_changes(task_runs: DataFrame) -> DataFrame:
     side_by_side = F.map_zip_with(
         _settings("previous.task_parameters"),
         _settings("task_parameters"),
-        lambda _, old, new: F.struct(F.to_json(old).alias("old_value"), F.to_json(new).alias("new_value")),
+        lambda _, old, new: F.struct(json_text(old).alias("old_value"), json_text(new).alias("new_value")),
     )
     old, new = F.col("values.old_value"), F.col("values.new_value")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

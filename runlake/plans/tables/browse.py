@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlake.entities import Entity
+from runlake.functions.documents import json_type, parse_document, value_at
 from runlake.functions.times import moment
 from runlake.operators.keys import union_all
 from runlake.operators.ordered import in_order
@@ -29,6 +30,17 @@ def operations_for_run(operations: DataFrame, run_id: str) -> DataFrame:
     return operations.where(F.col("pipeline_run_id") == run_id)
 
 
+def nested_value(rows: DataFrame, column: str, path: str) -> DataFrame:
+    """For each id, the value at a path such as ``$.options.threads`` in a JSON column, as text, with its type.
+
+    Both are null where the path leads nowhere, which tells that apart from a JSON null.
+    """
+    found = F.col("found")
+    return rows.select("id", value_at(parse_document(column), path, "variant").alias("found")).select(
+        "id", F.when(found.isNotNull(), json_type(found)).alias("json_type"), found.cast("string").alias("value")
+    )
+
+
 def overview(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     """The rows of several tables as one list, with the columns that they have in common."""
     shared = ("account_id", "message", "started_at", "completed_at", "loaded_at")

@@ -27,12 +27,9 @@ def insert_all(
     """
     table, rows = warehouse.table(entity), _conform(rows, entity, loaded_at=moment(loaded_at or utc_now()))
     stored_ids = table.read().select("id")
-    if stored_ids.isEmpty():
-        require_unique_ids(rows)
-        table.stage_replace(rows).publish()
-    else:
-        require_unique_ids(narrow_to(stored_ids, rows, "id").union(rows.select("id")))
-        table.upsert(rows)
+    rivals = stored_ids if stored_ids.isEmpty() else narrow_to(stored_ids, rows, "id")
+    require_unique_ids(rivals.union(rows.select("id")))
+    table.upsert(rows)
 
 
 def insert_rows(

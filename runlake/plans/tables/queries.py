@@ -42,6 +42,11 @@ def operations_for_run(spark: SparkSession, data_dir: str, *, run_id: str = RUN_
     return browse.operations_for_run(Exports(spark, data_dir).table(OPERATIONS), run_id)
 
 
+def variant_path(spark: SparkSession, data_dir: str, *, path: str = "$.options.threads") -> DataFrame:
+    """One nested task parameter of every stored task run, read by its path."""
+    return browse.nested_value(Exports(spark, data_dir).table(TASK_RUNS), "task_parameters", path)
+
+
 def insert_rows(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOAD_TIME) -> DataFrame:
     """Add the hand-supplied runs that keep the key intact, and return the enlarged table."""
     exports = Exports(spark, data_dir)

@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
 
+def full_address(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and whole path, so that it means the same in any session."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.isFile(path)

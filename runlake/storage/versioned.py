@@ -23,8 +23,9 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from runlake.storage import files
 
-_SNAPSHOT, _CHANGES, _MERGED_CHANGES = "snapshot", "changes", "merged-changes"
-_CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_removed", BooleanType())]
+_SNAPSHOT, _EMPTY_SNAPSHOT = "snapshot", "empty-snapshot"
+_CHANGES, _MERGED_CHANGES = "changes", "merged-changes"
+_CHANGE_FIELDS = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
 # Changes are folded into a new snapshot beyond this share of its bytes.
 _MOST_CHANGE_SHARE = 0.25
 # Beyond this many sets, smaller changes are only merged with each other.
@@ -74,6 +75,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._origin is not None or bool(self._current())
 
+    def create(self) -> None:
+        """Publish a first version without rows, unless the table exists."""
+        if not self.exists():
+            self._stage(self._empty(), self._next_version(), _EMPTY_SNAPSHOT).publish()
+
     def read(self) -> DataFrame:
         snapshot, changes = self._parts()
         if snapshot:
@@ -88,10 +94,9 @@ class VersionedTable:
     def as_sql(self) -> str:
         """A SELECT over the current version's folders, for defining a view."""
         snapshot, changes = self._parts()
-        base = f"parquet.`{self.folder}/{snapshot}`"
-        if not changes:
-            return f"SELECT * FROM {base}"
-        return self._overlay(base, f"parquet.`{self.folder}/{{{','.join(changes)}}}`", len(changes))
+        folder = files.full_address(self.spark, self.folder)
+        base, *changed = (f"SELECT * FROM parquet.`{folder}/{name}`" for name in (snapshot, *changes))
+        return self._overlay(f"({base})", f"({' UNION ALL '.join(changed)})", len(changes)) if changes else base
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -113,7 +118,7 @@ class VersionedTable:
     def stage_upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> StagedWrite:
         if not self.key:
             raise ValueError(f"The table in {self.folder} has no key to upsert by.")
-        if not self.exists():
+        if self._origin is None and all(name.endswith(_EMPTY_SNAPSHOT) for name in self._current()):
             return self.stage_replace(rows)
         changes = rows.select(*self.schema.fieldNames(), F.lit(False).alias("_removed"))
         if remove is not None:

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from runlake.entities import ENTITIES, Entity
+from runlake.storage import files
 from runlake.storage.versioned import StagedWrite, VersionedTable
 
 # Kept with each loaded row: the place of its record in fetch order, and how many bad values were nulled.
@@ -101,7 +102,7 @@ class EntityTable:
         if self.versions.exists():
             self._bind_names()
         else:
-            self.versions.replace(self.versions.read())
+            self.versions.create()
 
     def read(self, *, provenance: bool = False) -> DataFrame:
         extra = [FETCH_POSITION, BAD_VALUES] if provenance else []
@@ -127,7 +128,9 @@ class EntityTable:
         views = {self.entity.name: [f"`{column}`" for column in self.entity.columns]}
         if self.entity.json_columns:
             views[f"{self.entity.name}_text"] = self._columns_as_text()
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}`")
+        # A database of views stores nothing, but Spark gives it a folder, by default on the local disk.
+        unused = files.full_address(self._spark, f"{self.versions.folder}/../_database")
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {{unused}}", unused=unused)
         current = self.versions.as_sql()
         for name, columns in views.items():
             view = f"`{self._database}`.`{name}`"

@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from runlake.operators.graph.blocks import BLOCK_LINKS_SETTING
-from runlake.session import HOT_KEY_ROWS_SETTING, build_session
+from runlake.session import build_session
 from runlake.storage.warehouse import Warehouse
 from tests.support.awkward import write_awkward_exports
-from tests.support.build import settings, write_exports
+from tests.support.build import AS_IF_LARGE, settings, write_exports
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -51,7 +51,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: many blocks, salted keys, and no automatic broadcast."""
-    large = {HOT_KEY_ROWS_SETTING: "9", BLOCK_LINKS_SETTING: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

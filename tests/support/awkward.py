@@ -32,6 +32,8 @@ _SETTINGS = [
     '{"a":null,"A":"é\\"","b.e":{},"b":{"e":{}}}',
     '{"a":[[],[[true,"x"]]],"":1.5}',
     "{}",
+    '{"options":{"threads":null}}',
+    '{"options":{"Threads":1,"threads":{"z":"1.0","a":2}}}',
     "[1,2]",
     "null",
     '"text"',

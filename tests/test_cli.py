@@ -38,7 +38,7 @@ def test_exports_are_moved_in_loaded_synced_and_compacted(spark, run, awkward_di
 
     run("sync", *landed)
     run("compact")
-    assert "operations/000000001-snapshot" in capsys.readouterr().out
+    assert "operations/000000001-empty-snapshot" in capsys.readouterr().out
     tables = Warehouse(spark, str(tmp_path / "warehouse")).read_all()
     assert_matches_sql(overview(tables), statement_for(streaming.incremental_sync), awkward_dir)
 

@@ -54,7 +54,12 @@ TYPED_VALUES = {
         '"-2.5e-3"': -0.0025,
         **dict.fromkeys(['"NaN"', '"Infinity"', '"1e999"', '"1d"', '"0x1p3"', "false"]),
     },
-    Kind.JSON: {"null": "null", '"x"': '"x"', '{ "z": [1.50, {}], "a": "\\u00e9" }': '{"a":"é","z":[1.5,{}]}'},
+    Kind.JSON: {
+        "null": "null",
+        '"x"': '"x"',
+        '{ "z": [1.50, {}], "a": "\\u00e9" }': '{"a":"é","z":[1.5,{}]}',
+        '[1e2, 1.05, "\\" 1.0", {"2.0": 2.0e0}]': '[100,1.05,"\\" 1.0",{"2.0":2}]',
+    },
 }
 
 

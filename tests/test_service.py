@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from runlake.entities import PIPELINE_RUNS, TASK_RUNS
+from runlake.entities import ENTITIES, PIPELINE_RUNS, TASK_RUNS
 from runlake.plans.ingest import queries, sweep
 from runlake.plans.ingest.refresh import backfill, refresh
 from runlake.sources.landing import land_pages, read_landed
@@ -150,6 +150,11 @@ def test_a_recording_answers_with_its_last_reply(spark, request, folder):
             pages.append((*asked[:3], bool(cause), len(ids), *ends, mock.ANY if cause else answer["payload"]))
 
     assert_same_rows(queries.fetch_pages(spark, folder).collect(), pages)
+    by_request = {row[:3]: row for row in pages}
+    for entity, query in zip(ENTITIES, (queries.fetch_runs, queries.fetch_task_runs, queries.fetch_operations)):
+        firsts = {(asked[0], entity.name, 1) for asked in answers}
+        expected = [by_request.get(first, (*first, True, 0, None, None, mock.ANY)) for first in firsts]
+        assert_same_rows(query(spark, folder).collect(), expected)
     failed = queries.fetch_error_body(spark, folder).collect()
     assert_same_rows([row[:-2] for row in failed], failures)
     for row in failed:

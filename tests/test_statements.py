@@ -1,27 +1,43 @@
-"""Every query that SQL can state gives what its statement gives."""
+"""Every query that SQL can state gives what its statement gives, on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from runlake.catalog import all_queries
 from runlake.plans.statements import statement_for
-from tests.support.build import settings
+from tests.support.build import AS_IF_LARGE
 from tests.support.compare import assert_matches_sql
 
-STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if statement_for(query)]
-
-
-@pytest.mark.parametrize("query", STATED)
-def test_on_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), statement_for(query), sample_dir)
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query", STATED)
-def test_on_awkward_data_in_another_time_zone(spark, awkward_dir, query):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(query(spark, awkward_dir), statement_for(query), awkward_dir)
-
-
-@pytest.mark.parametrize("query", STATED)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), statement_for(query), empty_dir)
+STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
+SETTINGS = {
+    "sample_dir": {},
+    "awkward_dir": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts the selected comparisons a few at a time, each in its own session. Alone, each mostly waits."""
+
+    def compare(query, folder, settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        assert_matches_sql(query(session, folder), statement_for(query), folder)
+
+    threads, started = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            folder = request.getfixturevalue(tables)
+            started[name, tables] = threads.submit(compare, STATED[name], folder, SETTINGS[tables])
+    yield started
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
