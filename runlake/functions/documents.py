@@ -55,7 +55,12 @@ def value_at(document: Column | str, path: str, data_type: str) -> Column:
 
 def json_text(value: Column) -> Column:
     """A VARIANT as compact text with sorted keys and no trailing zeros, so that equal values read the same."""
-    return F.regexp_replace(F.to_json(value), _POINT_ZERO, "$1")
+
+    def trimmed(text: Column) -> Column:
+        return F.when(text.contains(".0"), F.regexp_replace(text, _POINT_ZERO, "$1")).otherwise(text)
+
+    # As the argument of a lambda, the value is printed once however often ``trimmed`` uses it.
+    return F.transform(F.array(F.to_json(value)), trimmed)[0]
 
 
 def canonical_json(text: Column | str) -> Column:

@@ -65,7 +65,10 @@ def latest(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in order within their groups. Make one with ``in_order``, add columns, then take ``rows``."""
+    """Rows in order within their groups. Make one with ``in_order``, add columns, then take ``rows``.
+
+    ``is_cut`` holds for the groups in which a cut falls, the only ones that can span blocks.
+    """
 
     blocked: DataFrame
     group: tuple[str, ...]

@@ -61,7 +61,9 @@ def lossy_conversions(pages: DataFrame) -> DataFrame:
         found = (
             F.when(
                 has_field(field, ENTITIES) & record[field.column].isNotNull() & raw[field.key].rlike(pattern),
-                F.struct(F.lit(field.column), F.lit(loss), raw[field.key]),
+                F.struct(
+                    F.lit(field.column).alias("column_name"), F.lit(loss).alias("loss"), raw[field.key].alias("sent")
+                ),
             )
             for field in fields
             for loss, pattern in _LOSSES[field.kind].items()
@@ -72,10 +74,8 @@ def lossy_conversions(pages: DataFrame) -> DataFrame:
     page_losses = drop_copies(typed, F.flatten(F.zip_with("results", "records", losses)).alias("losses"))
     return (
         explode_numbered(page_losses, "losses", "entity")
-        .select("entity", "record.*")
-        .toDF("entity", "column_name", "loss", "raw_value")
-        .groupBy("entity", "column_name", "loss")
-        .agg(F.count("*").alias("records"), F.min("raw_value").alias("example"))
+        .groupBy("entity", "record.column_name", "record.loss")
+        .agg(F.count("*").alias("records"), F.min("record.sent").alias("example"))
     )
 
 

@@ -22,6 +22,11 @@ def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.invalid_values(Exports(spark, data_dir).pages())
 
 
+def lossy_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that a load would change without rejecting them: dropped offsets, cut and rounded fractions."""
+    return pages.lossy_conversions(Exports(spark, data_dir).pages())
+
+
 def refresh_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each refresh is sound enough for an all-or-nothing load."""
     return pages.refresh_gate(Exports(spark, data_dir).pages())

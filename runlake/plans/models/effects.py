@@ -3,7 +3,7 @@
 The prediction is the overall mean plus one effect for each grouping that a row falls into. Groupings are
 fitted in turn, from coarse to fine, each on what the earlier ones left unexplained. A group's effect is its
 mean residual, shrunk towards zero by how much of it chance could explain (empirical Bayes), so a rare or
-unseen task falls back on its connection or integration. There is nothing to tune.
+unseen task falls back on a coarser grouping, such as its integration. There is nothing to tune.
 
 The effects grow with the data, so they are tables that Spark joins, not a coefficient vector in memory.
 """

@@ -38,7 +38,7 @@ def unusual_run_scores(runs: DataFrame, task_runs: DataFrame, operations: DataFr
 
     Deviations are in robust standard deviations from the pipeline's median; an unknown value counts as 0.
     The score is their Mahalanobis distance, so it also rises when features that usually move together do
-    not, as in a long run that moved few rows. Ordinary runs score below about 4.
+    not, as in a long run that moved few rows. A typical run scores about 2.
     """
     deviations = checkpointed(_deviations(checkpointed(_features(runs, task_runs, operations))))
     clipped = F.transform("z", lambda z: F.least(F.greatest(z, F.lit(-_CLIP)), F.lit(_CLIP)))
