@@ -50,18 +50,20 @@ def _split_by_colour(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]
     backwards = links.select(F.col("target").alias("node"), F.col("node").alias("target"))
     ahead = _first_reachable(nodes, links.select("node", "target"), seed).toDF("node", "ahead")
     colours = checkpointed(ahead.join(_first_reachable(nodes, backwards, seed).toDF("node", "behind"), "node"))
-    is_member = F.col("ahead") == F.col("behind")
-    undecided = colours.where(~is_member).select("node", F.struct("ahead", "behind").alias("colour"))
+    colours = colours.select("node", F.struct("ahead", "behind").alias("colour"))
     coloured = look_up(
-        links.join(undecided, "node"),
-        undecided.toDF("target", "target_colour"),
+        links.join(colours, "node"),
+        colours.toDF("target", "target_colour"),
         ["target"],
         spread_by="node",
         keys_from=links,
     )
-    kept_target = F.when(F.col("colour") == F.col("target_colour"), F.col("target")).alias("target")
-    members = colours.where(is_member).select("node", F.col("ahead").alias("root"))
-    return members, checkpointed(coloured.select("node", kept_target, "place"))
+    target = F.when(F.col("colour") == F.col("target_colour"), F.col("target"))
+    root = F.when(F.col("colour.ahead") == F.col("colour.behind"), F.col("colour.ahead"))
+    split = checkpointed(coloured.select("node", target.alias("target"), "place", root.alias("root")))
+    # Every node is a group with itself. It is on a cycle only if it has a link within its group.
+    members = split.dropna(subset=["root", "target"]).select("node", "root").distinct()
+    return members, split.where(F.col("root").isNull()).drop("root")
 
 
 def _first_reachable(nodes: DataFrame, links: DataFrame, seed: int) -> DataFrame:

@@ -90,20 +90,18 @@ def lifecycle_violations(tables: Mapping[Entity, DataFrame]) -> DataFrame:
 
 def column_profile(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and longest text of every column, from one scan of each table."""
-    column = ["entity", "column_name"]
-    cells = union_all(_cells(entity, rows) for entity, rows in tables.items())
-    value_columns = [name for name in cells.columns if name not in column]
-    has_value = F.greatest(*(F.col(name).isNotNull() for name in value_columns))
+    columns = [(entity, name) for entity in tables for name in entity.columns]
+    # Every cell is grouped, so it carries its column's number, which is cheaper to hash than two names.
+    cells = union_all(_cells(entity, rows, columns.index((entity, "id"))) for entity, rows in tables.items())
+    has_value = F.greatest(*(F.col(name).isNotNull() for name in cells.columns if name != "number"))
     # One valueless row per column, weighing nothing, keeps the columns of an empty table in the result.
-    every_column = union_all(
-        cells.sparkSession.range(1, numPartitions=1).select(
-            F.lit(entity.name).alias("entity"), F.explode(F.lit(entity.columns)).alias("column_name")
-        )
-        for entity in tables
-    )
+    every_column = cells.sparkSession.range(len(columns), numPartitions=1).toDF("number")
     return (
         union_all([cells.groupBy(*cells.columns).count(), every_column])
-        .groupBy(*column)
+        .groupBy(
+            F.lit([entity.name for entity, _ in columns])[F.col("number")].alias("entity"),
+            F.lit([name for _, name in columns])[F.col("number")].alias("column_name"),
+        )
         .agg(
             sum_or_zero("count").alias("table_rows"),
             sum_or_zero(F.when(~has_value, F.col("count"))).alias("null_values"),
@@ -138,12 +136,12 @@ def _lifecycle_rules(entity: Entity) -> dict[str, Column]:
     return rules
 
 
-def _cells(entity: Entity, rows: DataFrame) -> DataFrame:
+def _cells(entity: Entity, rows: DataFrame, first_number: int) -> DataFrame:
     """One row per cell. Its value is in the column named after its type, so no value has to be printed."""
     types = list(dict.fromkeys(field.dataType.typeName() for field in entity.schema))
     stacked = ", ".join(
-        ", ".join([f"'{f.name}'", *(f"`{f.name}`" if t == f.dataType.typeName() else "NULL" for t in types)])
-        for f in entity.schema
+        ", ".join([str(number), *(f"`{field.name}`" if t == field.dataType.typeName() else "NULL" for t in types)])
+        for number, field in enumerate(entity.schema, first_number)
     )
-    names = ", ".join(f"`{name}`" for name in ("column_name", *types))
-    return rows.selectExpr(f"'{entity.name}' AS entity", f"stack({len(entity.schema)}, {stacked}) AS ({names})")
+    names = ", ".join(f"`{name}`" for name in ("number", *types))
+    return rows.selectExpr(f"stack({len(entity.schema)}, {stacked}) AS ({names})")

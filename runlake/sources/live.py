@@ -101,8 +101,7 @@ class LiveService:
         headers = {"Authorization": f"Bearer {token}", "Content-Type": "application/json"}
         deadline = time.monotonic() + self.timeout_seconds
         try:
-            connection.request("GET", target, headers=headers)
-            response = connection.getresponse()
+            response = _get(connection, target, headers)
             payload = _read_text(response, deadline)
         except (OSError, HTTPException, ValueError) as failure:
             # The next request reconnects. Only the kind of failure is kept: its text may quote a header.
@@ -111,6 +110,19 @@ class LiveService:
         return response.status, response.reason.replace(token, "[token]"), payload
 
 
+def _get(connection: HTTPSConnection, target: str, headers: dict[str, str]) -> HTTPResponse:
+    """A server may hang up on an idle connection. That is no outage, so the request is sent on a new one."""
+    was_reused = connection.sock is not None
+    try:
+        connection.request("GET", target, headers=headers)
+        return connection.getresponse()
+    except ConnectionError:
+        if not was_reused:
+            raise
+        connection.close()
+        return _get(connection, target, headers)
+
+
 def _read_text(response: HTTPResponse, deadline: float) -> str:
     """Read a reply by a deadline. The socket's own limit would let a slow trickle go on for ever."""
     chunks = []

@@ -48,7 +48,10 @@ class _Socket:
         headers = dict(line.split(": ", 1) for line in lines)
         with open(self.log_file, "a") as log:
             print(json.dumps({"method": method, "target": target, "timeout": self.timeout} | headers), file=log)
-        self.answer = _answer(headers["Authorization"].removeprefix(f"Bearer {TOKEN_PREFIX}"), target)
+        account = headers["Authorization"].removeprefix(f"Bearer {TOKEN_PREFIX}")
+        if account == "refused" or (account == "hangs-up" and self.answer):
+            raise ConnectionResetError
+        self.answer = _answer(account, target)
 
     def makefile(self, mode):
         return io.BytesIO(self.answer)

@@ -10,7 +10,7 @@ import pytest
 
 from runlake.operators.graph.blocks import BLOCK_LINKS_SETTING
 from runlake.plans.lineage import dependencies
-from tests.support.build import frame, read_export, settings
+from tests.support.build import AS_IF_LARGE, frame, read_export, settings
 from tests.support.compare import assert_same_rows
 
 
@@ -81,7 +81,8 @@ def tangled(spark):
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def exported(spark, request):
     rows = read_export(request.getfixturevalue(request.param), "operations")
-    return frame(spark, "operations", rows), Graph(rows)
+    with settings(spark, AS_IF_LARGE | {BLOCK_LINKS_SETTING: "8"} if request.param == "awkward_dir" else {}):
+        yield frame(spark, "operations", rows), Graph(rows)
 
 
 def test_depth(tangled):
@@ -92,7 +93,20 @@ def test_depth(tangled):
 
 
 def test_cycles_larger_than_a_block(tangled):
-    operations, graph = tangled
+    assert_cycles_are_found(*tangled)
+
+
+def test_nodes_between_cycles_are_in_no_group_even_when_they_fill_many_blocks(spark):
+    rows = [
+        {"id": f"{name}{number}", "dependencies": json.dumps([f"{target}{number}" for target in targets])}
+        for number in range(20)
+        for name, targets in [("first", ["first", "between"]), ("between", ["last"]), ("last", ["last"])]
+    ]
+    with settings(spark, {BLOCK_LINKS_SETTING: "60"}):
+        assert_cycles_are_found(frame(spark, "operations", rows), Graph(rows))
+
+
+def assert_cycles_are_found(operations, graph):
     groups = {n: [other for other in graph.hops_from(n) if n in graph.hops_from(other)] for n in graph.links}
     expected = [(n, graph.column(n, "pipeline_run_id"), min(group), len(group)) for n, group in groups.items() if group]
     assert_same_rows(dependencies.dependency_cycles(operations).collect(), expected)

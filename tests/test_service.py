@@ -40,8 +40,8 @@ def test_each_request_carries_its_paging_its_token_and_a_time_limit(spark, log):
 
 
 def test_failures_become_bodies_that_hold_no_token_and_stop_no_other_page(spark, log):
-    causes = {"a": None, "denied": "http", "html": "not_json"}
-    causes |= dict.fromkeys(["silent", "tokenless", "bad-token"], "transport")
+    causes = {"a": None, "hangs-up": None, "denied": "http", "html": "not_json"}
+    causes |= dict.fromkeys(["silent", "refused", "tokenless", "bad-token"], "transport")
     pages = fetch(fake_service(log), page_requests(accounts(spark, *causes)))
     rows = pages.collect()
     assert sorted((row.account_id, row.cause) for row in rows) == sorted([*causes.items()] * 3)
