@@ -7,13 +7,15 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlake.session import hot_key_rows, shuffle_partitions
+from runlake.session import broadcast_bytes, hot_key_rows, shuffle_partitions
 
 # At most this many keys are salted, each in at most this many ways. Adaptive execution splits the rest.
 _MOST_SALTS = 1024
 _SAMPLES_PER_HOT_KEY = 100
 # At eight bytes a hash, 32 MB before Spark builds its hash table.
 _MOST_BROADCAST_KEYS = 4_000_000
+# What a row takes in a broadcast hash table, besides its values.
+_BYTES_PER_ENTRY = 48
 
 
 class SaltedRows:
@@ -58,6 +60,28 @@ def look_up(
     return salted.join(lookup, how, nulls_match=nulls_match)
 
 
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    *,
+    row_bytes: Column | int,
+    spread_by: str,
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join ``rows`` to a lookup of any size: by broadcast if it measures small, else by ``look_up``.
+
+    ``row_bytes`` is the size of the values in one row of ``lookup``. Measuring reads it, so checkpoint it
+    first if it is costly to compute.
+    """
+    size = lookup.agg(F.sum(F.lit(row_bytes).cast("long") + _BYTES_PER_ENTRY)).first()[0] or 0
+    if size > broadcast_bytes(rows.sparkSession):
+        return look_up(rows, lookup, key, spread_by=spread_by, how=how, nulls_match=nulls_match)
+    lookup = F.broadcast(lookup)
+    return join_groups(rows, lookup, key, how) if nulls_match else rows.join(lookup, list(key), how)
+
+
 def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping columns, where null is a value like any other."""
     aliases = {column: f"_right_{column}" for column in key}

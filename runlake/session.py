@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 
 HOT_KEY_ROWS_SETTING = "spark.runlake.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
+BROADCAST_BYTES_SETTING = "spark.runlake.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 << 20
 
 # None of these changes a result; the library also runs in a session that lacks them.
 RECOMMENDED_SETTINGS = {
@@ -87,6 +89,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest measured size at which a join's side is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a one-machine session may do without it."""
     context = spark.sparkContext

@@ -1,4 +1,4 @@
-"""Reading files with a declared schema, in a batch or as a stream."""
+"""Reading files, in a batch or as a stream."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def read_files(
     spark: SparkSession,
     location: str,
     file_format: str,
-    schema: StructType | str,
+    schema: StructType | str | None = None,
     *,
     spread_by: str | None = None,
     **options: str,

@@ -10,11 +10,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from runlake.entities import ENTITIES, PIPELINE_RUNS
 from runlake.operators.graph.blocks import BLOCK_LINKS_SETTING
-from runlake.session import HOT_KEY_ROWS_SETTING
+from runlake.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 
 START = datetime(2025, 3, 1)
 # Makes small inputs take the paths of large ones: many blocks, salted keys, and no automatic broadcast.
-AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "9", BLOCK_LINKS_SETTING: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {
+    HOT_KEY_ROWS_SETTING: "9",
+    BLOCK_LINKS_SETTING: "200",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 _REQUEST = {"account_id": pa.string(), "entity": pa.string(), "page": pa.int32(), "per_page": pa.int32()}
 SCHEMAS = {
