@@ -31,6 +31,8 @@ _TERMS = _WORD_TERMS + _SHAPE_TERMS + 3 * _DOUBLINGS
 _PHRASE_WORDS = 4
 _LENGTH_WEIGHT = 0.3
 _BLOCK_ROWS = 128
+# All texts have much in common, so cosines lie close together. A vote halves with each such step down in cosine.
+_HALVING_STEP = 0.015
 # Cosines this close are a tie, whatever order the products were summed in.
 _TIE = 1e-9
 
@@ -74,9 +76,9 @@ def score_quality(documents: DataFrame, model: QualityModel, *, neighbours: int
     """One row per input row: ``doc_id`` and ``score``, from 0 to 1, which depends on ``text`` alone.
 
     Every text, of any length, is compared whole with every voter. The score is the mean label of the nearest
-    ``neighbours`` and any that tie with them, weighted by cosine. A text without words, null included, scores 0.
-    One that no voter resembles, as under a model without labels, scores 0.5. Null ids and repeated rows are
-    ordinary, other columns are ignored, and no rows give no rows. Nothing is shuffled.
+    ``neighbours`` and any that tie with them, weighted by similarity. A text without words, null included,
+    scores 0. One that no voter resembles, as under a model without labels, scores 0.5. Null ids and repeated
+    rows are ordinary, other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -106,7 +108,7 @@ def vote(texts: list[bytes], model: QualityModel, neighbours: int) -> np.ndarray
         cosines = latent[start : start + _BLOCK_ROWS] @ model.voters.T
         cutoffs = np.partition(cosines, -nearest, axis=1)[:, -nearest]
         text, voter = np.nonzero(cosines >= np.maximum(cutoffs - _TIE, _TIE)[:, None])
-        weights = cosines[text, voter]
+        weights = np.exp2((cosines[text, voter] - 1) / _HALVING_STEP)
         cast, in_favour = (np.bincount(text, w, len(cosines)) for w in (weights, weights * model.labels[voter]))
         np.divide(in_favour, cast, out=scores[start : start + _BLOCK_ROWS], where=cast > 0)
     return np.where(terms.any(axis=1), scores, 0.0)
