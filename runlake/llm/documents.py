@@ -26,7 +26,7 @@ def with_findings(documents: DataFrame, findings: DataFrame, how: str, finding_b
     """Join findings by key. The documents' own columns are packed into ``document``, so no name can clash."""
     packed = keyed(documents, F.struct("*").alias("document"))
     row_bytes = F.lit(finding_bytes) + _KEY_BYTES
-    return attach(packed, findings, DOCUMENT_KEY, row_bytes=row_bytes, spread_by="document", how=how, nulls_match=True)
+    return attach(packed, findings, DOCUMENT_KEY, row_bytes=row_bytes, spread_by="doc_id", how=how, nulls_match=True)
 
 
 def only_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:

@@ -21,19 +21,21 @@ _BLANKS = " \t\r\f\v"
 _STANDARD_ERRORS = 6
 
 
-def remove_boilerplate(
-    documents: DataFrame, *, site: Column | str = "source", min_sites: int = 8, sketch_bits: int = 10
-) -> DataFrame:
-    """``documents`` with the same rows and columns, less every line that ``min_sites`` or more sites have.
+def remove_boilerplate(documents: DataFrame, *, spare_copies: bool = False, **spread: Column | str | int) -> DataFrame:
+    """``documents`` with the same rows and columns, and with the texts that ``clean_lines`` gives.
 
-    ``n_chars``, if there is such a column, is counted anew where the text changed. See ``clean_lines``.
+    A document that many sites have copied has no line of its own, so every copy of it would be emptied. With
+    ``spare_copies`` it stays whole instead, for a later search for duplicates to keep one. ``n_chars``, if there is
+    such a column, is counted anew where the text changed.
     """
-    cleaned = clean_lines(documents, site=site, min_sites=min_sites, sketch_bits=sketch_bits)
-    columns = {name: F.col("document")[name] for name in documents.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
-    return cleaned.select(*(column.alias(name) for name, column in columns.items()))
+    is_changed = F.col("n_removed") > 0
+    if spare_copies:
+        is_changed &= F.col("text").rlike(r"\S")
+    columns = {name: F.col("document")[name] for name in documents.columns}
+    for name, value in (("text", F.col("text")), ("n_chars", F.length("text"))):
+        if name in columns:
+            columns[name] = F.when(is_changed, value.cast(documents.schema[name].dataType)).otherwise(columns[name])
+    return clean_lines(documents, **spread).select(*(column.alias(name) for name, column in columns.items()))
 
 
 def clean_lines(
@@ -41,11 +43,13 @@ def clean_lines(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the ``document``.
 
-    Lines end at line feeds, and are compared by a 64-bit hash, without the blanks around them. Blank lines are
-    never boilerplate. Whatever is not removed stays byte for byte, in texts of any length. A null text stays
-    null, and has no lines, like an empty one; a text that is all boilerplate becomes empty. A null site adds
-    to no line's spread, but its documents are cleaned. Null ids are ordinary. Repeated rows are all returned,
-    and count as one site. Other columns are only carried along. No rows give no rows.
+    A line is removed if ``min_sites`` or more sites have it. Lines end at line feeds, and are compared by a 64-bit
+    hash, without the blanks around them. Blank lines are never boilerplate.
+
+    Whatever is not removed stays byte for byte, in texts of any length. A null text stays null, and has no lines,
+    like an empty one; a text that is all boilerplate becomes empty. A null site adds to no line's spread, but its
+    documents are cleaned. Null ids are ordinary. Repeated rows are all returned, and count as one site. Other
+    columns are only carried along. No rows give no rows.
     """
     site_hash = F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
     lines = F.split(F.nullif(F.col("text"), F.lit("")), "\n")

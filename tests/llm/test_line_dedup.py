@@ -46,6 +46,12 @@ def test_removal_keeps_the_columns_and_recounts_the_characters(spark):
     assert remove_boilerplate(documents(spark, [])).count() == 0
 
 
+def test_copied_documents_can_be_spared(spark):
+    rows = documents(spark, [(1, "Home\n\nstory", "a"), (2, "Home\n\nstory", "b"), (3, "Home\nown", "c")])
+    result = remove_boilerplate(rows, spare_copies=True, min_sites=2)
+    assert tuples(result, "doc_id", "text") == [(1, "Home\n\nstory"), (2, "Home\n\nstory"), (3, "own")]
+
+
 def test_the_query_matches_its_statement(spark, sample_dir):
     result = texts_without_boilerplate(spark, sample_dir)
     assert result.where("n_removed > 0").count() > 100
