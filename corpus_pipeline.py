@@ -30,8 +30,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that eight or more sources have. Every row stays, even if nothing is left of its text."""
-    return remove_boilerplate(docs)
+    """Remove the lines that eight or more sources have. Every row stays, and null and empty texts are unchanged.
+
+    A document with no other lines is a copy. It stays whole, so that the next stage can keep one of its group.
+    """
+    return remove_boilerplate(docs, spare_copies=True)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
