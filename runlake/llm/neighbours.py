@@ -106,7 +106,7 @@ class NeighbourGraph:
         invited = invited.select("meeting", F.explode("ends").alias("node"))
         called = look_up(invited, changed, ["meeting"], spread_by="node", how="left_semi").distinct()
         members = look_up(called, self._members(), ["node"], spread_by="meeting", how="inner", keys_from=invited)
-        return members.withColumn("seat", F.xxhash64("node", F.lit(shuffle)))
+        return members.withColumn("seat", F.xxhash64("meeting", "node", F.lit(shuffle)))
 
     def _after_meetings(self, members: DataFrame) -> NeighbourGraph:
         """Sorting by ranges lets the meeting of a hub, or an order of all vectors, spread over many tasks."""
