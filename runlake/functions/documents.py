@@ -3,6 +3,9 @@
 ``try_parse_json`` stops after the first value, so it takes ``{} <html>`` for JSON. Here the text is
 parsed as the first element of an array whose second element is a marker. The marker only comes out
 in that place if the text was exactly one value.
+
+It also reads any number with an exponent as a double, which loses digits and prints 1e2 as 100.0. So such
+numbers are first written out in full. Only those that then have over 38 digits still become doubles.
 """
 
 from __future__ import annotations
@@ -19,7 +22,10 @@ _OPENING, _CLOSING = "[", f',"{_MARKER}"]'
 
 # JSON's name for each type that schema_of_variant reports, by its first two letters. The rest are numbers.
 _JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "AR": "array", "OB": "object"}
-# Spark prints a number that came with an exponent as a double: 1e2 as 100.0. Strings are matched to skip them.
+_MAY_HAVE_EXPONENT = r"[0-9][eE][+-]?[0-9]++\s*+(?:[,}\]]|\z)"
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\w.+-]++|.'
+_WITH_EXPONENT = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([+-]?0*[0-9]{1,2})\z"
+# Spark prints a double with a needless fraction, 1e40 as 1.0E40. Strings are matched to skip them.
 _POINT_ZERO = r'("(?:[^"\\]++|\\.)*+")|\.0(?!\d)'
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_STRINGS = rf"\A\[{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+\]\z"
@@ -29,9 +35,21 @@ _WALK = """struct<
 >"""
 
 
-def parse_document(text: Column | str) -> Column:
+def parse_document(column: str) -> Column:
     """Parse JSON text for ``is_valid`` and ``value_at``. Give it a column of its own to parse only once."""
-    return F.try_parse_json(F.concat(F.lit(_OPENING), text, F.lit(_CLOSING)))
+    return _parse_as_written(F.expr(without_exponents_sql(column)))
+
+
+def without_exponents_sql(text: str) -> str:
+    """SQL for JSON text in which numbers such as ``2.5e1`` are written out, digit for digit, as ``25``."""
+    sign, whole, fraction, exponent = (f"regexp_extract(token, r'{_WITH_EXPONENT}', {group})" for group in range(1, 5))
+    # With a hundred zeros on either side, the point can move by any exponent of two digits.
+    digits = f"concat(repeat('0', 100), {whole}, {fraction}, repeat('0', 100))"
+    padded = f"overlay({digits} PLACING '.' FROM 101 + length({whole}) + int({exponent}) FOR 0)"
+    written_out = rf"concat({sign}, regexp_replace({padded}, r'\A0+(?=[0-9])|\.?0+\z', ''))"
+    tokens = f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
+    rewritten = f"transform({tokens}, token -> if(token RLIKE r'{_WITH_EXPONENT}', {written_out}, token))"
+    return f"if({text} RLIKE r'{_MAY_HAVE_EXPONENT}', array_join({rewritten}, ''), {text})"
 
 
 def is_valid(document: Column | str) -> Column:
@@ -63,9 +81,9 @@ def json_text(value: Column) -> Column:
     return F.transform(F.array(F.to_json(value)), trimmed)[0]
 
 
-def canonical_json(text: Column | str) -> Column:
+def canonical_json(column: str) -> Column:
     """The ``json_text`` of JSON that may be spaced or ordered in any way; null for invalid JSON."""
-    return json_text(value_at(parse_document(text), "$", "variant"))
+    return json_text(value_at(parse_document(column), "$", "variant"))
 
 
 def json_type(value: Column) -> Column:
@@ -79,7 +97,7 @@ def string_elements(text: Column) -> Column:
 
     Nearly always that is a compact list of strings without escapes, which is split without parsing.
     """
-    elements = value_at(parse_document(text), "$", "array<variant>")
+    elements = value_at(_parse_as_written(text), "$", "array<variant>")
     strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
     between_outer_quotes = F.substring(text, 3, F.length(text) - 4)
     return (
@@ -117,13 +135,17 @@ def json_leaves(text: Column | str) -> Column:
         deeper = _walk(F.concat(walk["leaves"], found), F.flatten(F.transform(level, below)))
         return F.when(F.size(level) > 0, deeper).otherwise(walk)
 
-    root = F.array_compact(F.array(value_at(parse_document(text), "$", "variant")))
+    root = F.array_compact(F.array(value_at(_parse_as_written(text), "$", "variant")))
     start = _walk(F.array(), F.transform(root, lambda value: node(F.lit("$"), value)))
     # The text cannot nest deeper than it has opening brackets.
     levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")) + 1)
     return F.aggregate(levels, start, descend, lambda walk: walk["leaves"])
 
 
+def _parse_as_written(text: Column | str) -> Column:
+    return F.try_parse_json(F.concat(F.lit(_OPENING), text, F.lit(_CLOSING)))
+
+
 def _walk(leaves: Column, level: Column) -> Column:
     return F.struct(leaves, level).cast(_WALK)
 

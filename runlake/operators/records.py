@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from runlake.entities import Entity, Field, fields_of
 from runlake.functions.casts import raw_type, typed_value
 from runlake.functions.documents import UNREAD, is_valid, parse_document, value_at
+from runlake.operators.joins import attach
+from runlake.session import checkpointed
 
 # What identifies a response. Rows that agree in these are copies.
 PAGE_COLUMNS = ("response_id", "refresh_id", "account_id", "entity", "page", "per_page", "fetched_at")
@@ -35,6 +37,7 @@ def open_pages(pages: DataFrame, record_type: str = UNREAD) -> DataFrame:
     - ``is_error``: the body is missing, is not JSON, or has an error other than JSON null
     - ``results``: the top-level array of that name, or an empty one, with elements read as
       ``record_type``. The default is the cheapest for a caller that only counts them.
+    - ``has_results``: whether there is such an array
     - ``record_count``
     """
     results = value_at("_document", "$.results", f"array<{record_type}>")
@@ -45,9 +48,10 @@ def open_pages(pages: DataFrame, record_type: str = UNREAD) -> DataFrame:
             {
                 "valid_json": is_valid("_document"),
                 "error": value_at("_document", "$.error", "variant"),
-                "results": F.coalesce(results, F.array()),
+                "results": results,
             }
         )
+        .withColumns({"has_results": F.isnotnull("results"), "results": F.coalesce("results", F.array())})
         .withColumns({"is_error": ~F.col("valid_json") | has_error, "record_count": F.size("results")})
         .drop("_document")
     )
@@ -117,6 +121,16 @@ def drop_copies(pages: DataFrame, *columns: Column | str) -> DataFrame:
     return pages.select(*PAGE_COLUMNS, *columns).dropDuplicates(list(PAGE_COLUMNS))
 
 
+def distinct_bodies(pages: DataFrame) -> DataFrame:
+    """As ``drop_copies`` with the body. Copies are found by their ids, and only their bodies are compared."""
+    repeated = checkpointed(pages.groupBy("response_id").count().where(F.col("count") > 1).drop("count"))
+    single, copies = (
+        attach(pages, repeated, ["response_id"], row_bytes=8, spread_by="response_id", how=how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.select(*PAGE_COLUMNS, "body").union(drop_copies(copies, "body"))
+
+
 def explode_numbered(pages: DataFrame, elements: Column | str, *page_columns: str) -> DataFrame:
     """``posexplode`` into ``pos`` and ``record``, without the filter that Spark infers on the array."""
     exploded = pages.select(*page_columns, F.posexplode_outer(elements).alias("pos", "record"))

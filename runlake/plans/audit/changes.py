@@ -93,5 +93,5 @@ def _differs(field: Field) -> Column:
     differs = ~incoming.eqNullSafe(stored)
     if field.kind is Kind.JSON:
         # Incoming text is canonical already, so stored text is parsed only where the two are not identical.
-        return differs & F.coalesce(canonical_json(stored) != incoming, F.lit(True))
+        return differs & F.coalesce(canonical_json(f"stored.{field.column}") != incoming, F.lit(True))
     return differs

@@ -8,11 +8,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlake.entities import Entity, Field
+from runlake.entities import ENTITIES, Entity, Field
 from runlake.functions.documents import UNREAD
 from runlake.functions.text import load_message
 from runlake.functions.times import moment, utc_now
 from runlake.operators.records import (
+    check_pages,
+    distinct_bodies,
     drop_copies,
     explode_numbered,
     explode_records,
@@ -37,7 +39,7 @@ def project(pages: DataFrame, entity: Entity, loaded_at: datetime | None = None)
 def raw_records(pages: DataFrame) -> DataFrame:
     """Every record as JSON text, before any typing, with its id and its number of top-level keys."""
     page_columns = ("entity", "page", "fetched_at")
-    opened = open_pages(drop_copies(pages, "body"), "variant")
+    opened = open_pages(distinct_bodies(pages), "variant")
     keys = F.map_keys(F.try_variant_get("record", "$", f"map<string, {UNREAD}>"))
     return explode_numbered(opened, "results", "response_id", *page_columns).select(
         "response_id",
@@ -61,10 +63,15 @@ def response_status(pages: DataFrame) -> DataFrame:
 
 
 def processed_count(pages: DataFrame) -> DataFrame:
-    """For each response, its number of records and the sentence that a load of that page reports."""
-    counted = drop_copies(open_pages(pages), F.col("record_count").cast("long").alias("processed"))
+    """For each response of the three entities: its records, how many a load processes, and the load's sentence.
+
+    A load processes all the records of a page, or none if it rejects the page.
+    """
+    records = F.col("record_count").cast("long")
+    processed = F.when(F.col("rejected"), 0).otherwise(records).alias("processed")
+    counted = drop_copies(check_pages(pages, ENTITIES, columns=()), records.alias("records"), processed)
     message = load_message(F.col("processed"), F.col("entity"))
-    return counted.select("response_id", "entity", "processed", message.alias("message"))
+    return counted.select("response_id", "entity", "records", "processed", message.alias("message"))
 
 
 def page_summaries(fetched: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ TYPED_VALUES = {
         "12": "12",
         "1.50": "1.5",
         "0.000000010": "0.00000001",
+        "1e2": "100",
+        "-1.250E+1": "-12.5",
+        "1e-7": "0.0000001",
+        "0e5": "0",
+        '{"a": 2.5e1, "b": "\\" 1e2,", "c": [1e22 ]}': '{"a":25,"b":"\\" 1e2,","c":[10000000000000000000000]}',
         "false": "false",
         '{"b": 1.0, "a": ["é"]}': '{"a":["é"],"b":1}',
         "null": None,
@@ -44,6 +49,7 @@ TYPED_VALUES = {
         '"1.5e2"': Decimal(150),
         '"1e-999999999"': Decimal(0),
         "12345678901234567890123.5": Decimal(12345678901234567890124),
+        "1.2345678901234567890123e22": Decimal(12345678901234567890123),
         "9" * 38: Decimal("9" * 38),
         **dict.fromkeys(["1" + "0" * 38, f'"{"9" * 38}.5"', '"1e999999999"', "true", "[1]"]),
         **dict.fromkeys(['""', '" 7"', '"+7"', '"07"', '"7."', '".5"', '"1,204"']),
@@ -84,6 +90,7 @@ def test_keys_are_case_sensitive_and_a_missing_key_is_not_json_null(spark):
 def test_only_one_whole_json_value_is_valid(spark):
     valid = ["{}", " [1] \n", "null", "7", '"x"', '{"a":{"k":1},"b":{"k":2}}']
     invalid = [None, "", " ", "{", "{} x", "{}{}", "{}]", "1,2", "[1,]", "NaN", "{'a':1}", '{"a":[{"k":1,"k":1}]}']
+    invalid += ["[01e2]", "[1.e2]", "[1e2e3]", "[1e2] 3", '[1e2, "open]']
     opened = open_pages(pages_with_bodies(spark, valid + invalid))
     assert dict(tuples(opened, "body", "valid_json")) == {text: text in valid for text in valid + invalid}
 
@@ -103,6 +110,7 @@ def test_response_status_tells_errors_from_successes(spark):
     expected = {
         '{"error":"x"}': "Error: x",
         '{"error":{"b":1,"a":2},"results":[]}': 'Error: {"a":2,"b":1}',
+        '{"error":5e2}': "Error: 500",
         '{"error":null}': None,
         '{"Error":"x","results":[{"error":"x"}]}': "Success",
         "[]": "Success",
@@ -113,6 +121,12 @@ def test_response_status_tells_errors_from_successes(spark):
     assert tuples(labelled, "response_id", "status") == list(enumerate(expected.values()))
 
 
+def test_the_processed_records_of_all_pages_are_those_of_a_load(spark, awkward_dir):
+    totals = ingest.processed_count(spark, awkward_dir).groupBy("entity").sum("processed", "records")
+    assert tuples(totals, "entity", "sum(processed)") == tuples(ingest.load_all(spark, awkward_dir), "entity", "processed")
+    assert all(processed < records for _, processed, records in totals.collect())
+
+
 def test_a_page_is_judged_by_the_fields_of_its_own_entity(spark):
     records = [{"id": "a", "insertedAt": "soon"}, {"id": 0, "startedAt": None}, {}]
     pages = frame(spark, "api_pages", [page(1, records[:2]), page(2, records, entity="operations")])
