@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,66 +10,69 @@ from pyspark.sql import functions as F
 from runlake.functions.measures import all_present
 from runlake.functions.times import day_of
 
+HALF_LIFE_WEEKS = 3.0
 _WEEK = 7
+# The share of a weekday's weight, at either end, that lies outside its usual range.
+_UNUSUAL = 0.1
 
 
-def forecast_daily_operations(operations: DataFrame, last_known_day: date, weeks: int = 5) -> DataFrame:
+def forecast_daily_operations(
+    operations: DataFrame, last_known_day: date, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """The ``forecast`` and the ``actual`` count for the seven days after ``last_known_day``.
 
-    The forecast is the account's median over the working days, or the weekend days, of the last ``weeks``
-    weeks, so that one backfill does not move it. It is then held within the range of that same weekday's
-    counts, which respects a job that runs once a week. Days before an account's first operation are not used.
+    Every day since an account's first operation counts, with half the weight for each ``half_life_weeks`` of age.
+    The forecast is the weighted median of the working days, or of the weekend days, so that one backfill does not
+    move it. It is then held within the usual range of that same weekday, which respects a job that runs once a week.
     """
-    past = [last_known_day - timedelta(days=back) for back in range(weeks * _WEEK)]
-    ahead = [last_known_day + timedelta(days=step) for step in range(1, _WEEK + 1)]
-    is_needed = F.col("day").between(past[-1], ahead[-1])
+    back = F.datediff(F.lit(last_known_day), day_of("started_at")).alias("back")
     accounts = (
         operations.where(all_present("account_id", "started_at"))
-        .groupBy("account_id", day_of("started_at").alias("day"))
+        .groupBy("account_id", back)
         .count()
         .groupBy("account_id")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.map_from_entries(F.collect_list(F.when(is_needed, F.struct("day", "count")))).alias("counts"),
-        )
-        .where(F.col("first_day") <= last_known_day)
+        .agg(F.max("back").alias("span"), F.sort_array(F.collect_list(F.struct("count", "back"))).alias("counts"))
+        .where(F.col("span") >= 0)
     )
-    calendar = F.array(
-        *(
-            F.struct(
-                F.lit(day).alias("day"),
-                _days_back(day, [d for d in past if _is_weekend(d) == _is_weekend(day)]).alias("same_kind"),
-                _days_back(day, [d for d in past if d.weekday() == day.weekday()]).alias("same_weekday"),
-            )
-            for day in ahead
-        )
-    )
-    days = accounts.select("*", F.inline(calendar)).withColumns(
-        {name: _sorted_counts(name) for name in ("same_kind", "same_weekday")}
-    )
-    typical = F.coalesce(_median("same_kind"), _count_on(F.lit(last_known_day)))
-    forecast = F.least(F.greatest(typical, F.array_min("same_weekday")), F.array_max("same_weekday"))
-    return days.select("account_id", "day", _count_on(F.col("day")).alias("actual"), forecast.alias("forecast"))
+    days = accounts.select("*", F.inline(F.array(*(_day_ahead(last_known_day, step) for step in range(1, _WEEK + 1)))))
+    decay = 0.5 ** (1 / half_life_weeks)
+    low, high = (_weighted_quantile("same_weekday", share, decay) for share in (_UNUSUAL, 1 - _UNUSUAL))
+    typical = F.coalesce(_weighted_quantile("same_kind", 0.5, decay), _count_on(F.lit(0)))
+    forecast = F.least(F.greatest(typical, low), high).cast("double").alias("forecast")
+    return days.select("account_id", "day", _count_on(-F.col("step")).alias("actual"), forecast)
 
 
-def _is_weekend(day: date) -> bool:
-    return day.weekday() >= 5
+def _day_ahead(last_known_day: date, step: int) -> Column:
+    """A day to forecast, and how far back the days like it lie within the last known week."""
+    day = last_known_day + timedelta(days=step)
+    is_weekend = [(last_known_day - timedelta(days=back)).weekday() >= 5 for back in range(_WEEK)]
+    same_weekday = -step % _WEEK
+    same_kind = [back for back in range(_WEEK) if is_weekend[back] == is_weekend[same_weekday]]
+    fields = {"day": day, "step": step, "same_kind": same_kind, "same_weekday": [same_weekday]}
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
-def _days_back(day: date, earlier: Sequence[date]) -> Column:
-    return F.expr(f"array({', '.join(str((day - other).days) for other in earlier)})")
+def _count_on(back: Column) -> Column:
+    return F.zeroifnull(F.get(F.filter("counts", lambda day: day["back"] == back), 0)["count"])
 
 
-def _count_on(day: Column) -> Column:
-    return F.coalesce(F.try_element_at("counts", day), F.lit(0))
+def _weighted_quantile(weekdays: str, share: float, decay: float) -> Column:
+    """The least count that the days of these weekdays stay within, for ``share`` of their weight; null without days.
 
+    Days without operations are not listed, since a stray timestamp can make them very many. The weights of all
+    days follow from the geometric series, and the listed ones are taken off from the highest count down.
+    """
 
-def _sorted_counts(days_back: str) -> Column:
-    days = F.transform(days_back, lambda back: F.date_sub("day", back))
-    return F.sort_array(F.transform(F.filter(days, lambda day: day >= F.col("first_day")), _count_on))
+    def with_weekday(total: Column, back: Column) -> Column:
+        weeks = F.floor((F.col("span") - back) / _WEEK) + 1
+        return total + (1 - F.pow(decay, weeks)) / (1 - decay)
 
+    def take_off(state: Column, day: Column) -> Column:
+        left = state["left"] - F.pow(decay, F.floor(day["back"] / _WEEK))
+        return F.when(state["left"] >= 0, F.struct(left.alias("left"), day["count"].alias("count"))).otherwise(state)
 
-def _median(sorted_values: str) -> Column:
-    size = F.size(sorted_values)
-    lower, upper = (F.get(sorted_values, F.shiftright(index, 1)) for index in (size - 1, size))
-    return (lower + upper) / 2
+    total = F.aggregate(weekdays, F.lit(0.0), with_weekday)
+    listed = F.filter("counts", lambda day: (day["back"] >= 0) & F.array_contains(weekdays, day["back"] % _WEEK))
+    start = F.struct((total * (1 - share)).alias("left"), F.lit(0).cast("long").alias("count"))
+    reached = F.aggregate(F.reverse(listed), start, take_off, lambda end: F.when(end["left"] < 0, end["count"]))
+    return F.when(total > 0, F.zeroifnull(reached))

@@ -36,10 +36,15 @@ def predict_run_duration(spark: SparkSession, data_dir: str, *, train_before: da
 
 
 def forecast_daily_operations(
-    spark: SparkSession, data_dir: str, *, last_known_day: date = LAST_KNOWN_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_known_day: date = LAST_KNOWN_DAY,
+    half_life_weeks: float = forecast.HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """Each account's daily operations a week ahead, beside what really happened."""
-    return forecast.forecast_daily_operations(Exports(spark, data_dir).table(OPERATIONS), last_known_day)
+    operations = Exports(spark, data_dir).table(OPERATIONS)
+    return forecast.forecast_daily_operations(operations, last_known_day, half_life_weeks)
 
 
 def cluster_task_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +52,10 @@ def cluster_task_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cluster_task_profiles(Exports(spark, data_dir).table(TASK_RUNS))
 
 
-def failure_message_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_message_topics(spark: SparkSession, data_dir: str, *, most_topics: int = topics.MOST_TOPICS) -> DataFrame:
     """The topic of each failed task run and operation."""
     exports = Exports(spark, data_dir)
-    return topics.failure_message_topics(exports.table(TASK_RUNS), exports.table(OPERATIONS))
+    return topics.failure_message_topics(exports.table(TASK_RUNS), exports.table(OPERATIONS), most_topics)
 
 
 def unusual_run_scores(spark: SparkSession, data_dir: str) -> DataFrame:

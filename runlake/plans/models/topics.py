@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlake.entities import FAILED, OPERATIONS, TASK_RUNS, Entity
@@ -16,15 +16,16 @@ from runlake.session import checkpointed
 # Quoted names and anything with a digit differ from one failure to the next and say nothing about the cause.
 _PARTICULARS = r"""(?<!\p{L})'[^'\n]*+'|"[^"\n]*+"|(?<![\p{L}\p{N}])\p{L}*+\p{N}[\p{L}\p{N}]*+"""
 _WORD = r"[\p{L}\p{M}]{2,}"
-# Bounds the model, which holds one weight per topic and word.
-_VOCABULARY_SIZE = 1 << 14
+# Words are hashed into this many features. That bounds the model without leaving any word out.
+_FEATURES = 1 << 13
+MOST_TOPICS = 48
 _TRACE_WEIGHT = 0.3
 _SAME_TOPIC_COSINE = 0.5
 _WORDS_SHOWN = 5
 
 
 def failure_message_topics(
-    task_runs: DataFrame, operations: DataFrame, most_topics: int = 48, seed: int = 0
+    task_runs: DataFrame, operations: DataFrame, most_topics: int = MOST_TOPICS, seed: int = 0
 ) -> DataFrame:
     """One row per failed task run or operation: its ``topic`` and the words that characterise the topic.
 
@@ -69,27 +70,25 @@ def _words(text: Column) -> Column:
 
 
 def _assign_topics(wordings: DataFrame, most_topics: int, seed: int) -> DataFrame:
-    counter = CountVectorizer(inputCol="words", outputCol="present", vocabSize=_VOCABULARY_SIZE).fit(wordings)
+    counter = HashingTF(inputCol="words", outputCol="present", numFeatures=_FEATURES, binary=True)
     rarity = IDF(inputCol="present", outputCol="weighted").fit(counter.transform(wordings))
-    vocabulary = list(counter.vocabulary)
 
     points = wordings
     for words, vector in (("headline_words", "headline_vector"), ("words", "text_vector")):
         weighted = rarity.transform(counter.transform(points, {counter.inputCol: words}))
         points = Normalizer(inputCol="weighted", outputCol=vector).transform(weighted).drop("present", "weighted")
     points = VectorAssembler(inputCols=["headline_vector", "text_vector"], outputCol="both").transform(points)
-    damping = Vectors.dense([1.0] * len(vocabulary) + [_TRACE_WEIGHT] * len(vocabulary))
+    damping = Vectors.dense([1.0] * _FEATURES + [_TRACE_WEIGHT] * _FEATURES)
     points = ElementwiseProduct(scalingVec=damping, inputCol="both", outputCol="features").transform(points)
-    points = checkpointed(points.select("wording", "count", "features"))
+    points = checkpointed(points.select(*wordings.columns, "features"))
 
     # Only the row solver copes with fewer distinct points than clusters.
     kmeans = KMeans(k=most_topics, seed=seed, weightCol="count", initSteps=3, solver="row", predictionCol="cluster")
     model = kmeans.fit(points)
-    centres = np.array(model.clusterCenters())
-    topic_of = _merge_similar(centres)
-    labels = [_label(centres[topic_of == topic].mean(axis=0), vocabulary) for topic in range(topic_of.max() + 1)]
-    topic = F.lit(topic_of.tolist())[F.col("cluster")]
-    return model.transform(points).select("wording", topic.alias("topic"), F.lit(labels)[topic].alias("topic_words"))
+    topic = F.lit(_merge_similar(np.array(model.clusterCenters())).tolist())[F.col("cluster")]
+    assigned = checkpointed(model.transform(points).select(*wordings.columns, topic.alias("topic")))
+    # There are at most ``most_topics`` labels.
+    return assigned.join(F.broadcast(_labels(assigned)), "topic").select("wording", "topic", "topic_words")
 
 
 def _merge_similar(centres: np.ndarray) -> np.ndarray:
@@ -101,7 +100,20 @@ def _merge_similar(centres: np.ndarray) -> np.ndarray:
     return np.unique(topic_of, return_inverse=True)[1]
 
 
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    weights = centre.reshape(2, -1).sum(axis=0)
-    strongest = (-weights).argsort(kind="stable")[:_WORDS_SHOWN]
-    return " ".join(vocabulary[index] for index in strongest if weights[index] >= weights.max() / 3)
+def _labels(assigned: DataFrame) -> DataFrame:
+    """Each topic's ``topic_words``: those that most of its failures have, and fewest of any other topic's."""
+    emphasis = F.when(F.array_contains("headline_words", F.col("word")), 1.0).otherwise(_TRACE_WEIGHT)
+    uses = assigned.select("topic", "count", "headline_words", F.explode("words").alias("word"))
+    uses = uses.groupBy("topic", "word").agg(F.sum(F.col("count") * emphasis).alias("uses"))
+    weight = F.round(F.col("uses") ** 2 / F.sum("uses").over(Window.partitionBy("word")), 6)
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))
+    strongest = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return (
+        uses.withColumn("weight", weight)
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= _WORDS_SHOWN)
+        .withColumn("best", F.max("weight").over(Window.partitionBy("topic")))
+        .where(F.col("weight") >= F.col("best") / 3)
+        .groupBy("topic")
+        .agg(F.array_join(strongest, " ").alias("topic_words"))
+    )

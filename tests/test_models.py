@@ -1,6 +1,8 @@
 """The models are accurate on held-out rows, see nothing that they should not, and cope with odd input."""
 
+import itertools
 import random
+import string
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -99,6 +101,15 @@ def test_the_forecast_keeps_a_weekly_job_and_starts_a_new_account_at_its_level(s
     assert [row[2] for row in rows] == [3] * 7 + [0, 0, 0, 1, 0, 0, 0]
 
 
+@pytest.mark.parametrize(("half_life_weeks", "expected"), [(3, 1), (50, 4)])
+def test_the_forecast_weighs_all_earlier_days_by_their_age(spark, half_life_weeks, expected):
+    # Four operations a day for half a year, then one a day for the last six weeks.
+    starts = [datetime(2025, 2, 20) - timedelta(days=back) for back in range(220) for _ in range(1 if back < 42 else 4)]
+    operations = frame(spark, "operations", [{"account_id": "a", "started_at": time} for time in starts])
+    forecasts = forecast.forecast_daily_operations(operations, date(2025, 2, 20), half_life_weeks)
+    assert tuples(forecasts, "forecast") == [(expected,)] * 7
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
 def test_task_clusters_are_tight_and_settled(spark, request, folder):
     rows = queries.cluster_task_profiles(spark, request.getfixturevalue(folder)).toPandas()
@@ -151,6 +162,18 @@ def test_differently_worded_failures_of_one_cause_share_a_topic(spark):
     assert all("memory" in row.topic_words for row in found if row.id.startswith("memory"))
 
 
+def test_common_causes_keep_their_topics_beside_many_rare_words(spark):
+    # These messages and traces are made up for the test.
+    trace = " ".join(f"q{''.join(letters)}" for letters in itertools.product(string.ascii_lowercase, repeat=3))
+    messages = {"memory": "worker ran out of memory", "credentials": "credentials have expired"}
+    rows = [{"id": f"{word}-{n}", "message": message} for word, message in messages.items() for n in range(500)]
+    rows += [{"id": f"crash-{n}", "message": f"crash {'x' * (n + 2)}", "external_message": trace} for n in range(4)]
+    failed = frame(spark, "task_runs", [row | {"status": "FAILED"} for row in rows])
+    found = topics.failure_message_topics(failed, frame(spark, "operations", [])).collect()
+    labelled = {(row.id.split("-")[0], row.topic, row.topic_words) for row in found if not row.id.startswith("crash")}
+    assert len({topic for _, topic, _ in labelled}) == 2 and all(word in label for word, _, label in labelled)
+
+
 def test_planted_oddities_get_the_highest_scores(spark):
     generator, runs, task_runs, operations = random.Random(0), [], [], []
 
