@@ -7,9 +7,10 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlake.operators.graph.blocks import block_links, into_blocks
+from runlake.operators.graph.blocks import block_count, into_blocks
 from runlake.operators.graph.components import name_groups
 from runlake.operators.graph.in_block import group_cycles, per_block
+from runlake.operators.graph.least import least_reachable
 from runlake.operators.graph.paths import longest_paths
 from runlake.operators.joins import look_up
 from runlake.operators.keys import union_all
@@ -19,19 +20,18 @@ from runlake.session import checkpointed
 def cyclic_groups(links: DataFrame) -> DataFrame:
     """One row per ``node`` on a cycle, with the ``group_id`` and ``group_size`` of its strongly connected group.
 
-    Most of a graph leads to no cycle and is trimmed away. While the rest is too large for one block, it is
-    split by colouring, which also yields whole groups, and trimmed again. ``links`` is read more than once.
+    Most of a graph leads to no cycle and is trimmed away. Then two steps take turns, with a trim after each, until
+    nothing is left: the blocks take out the groups that they hold whole, and a colouring takes out groups that
+    span blocks and splits the rest. ``links`` is read more than once.
     """
-    links, found = links.select("node", "target", "place"), []
-    for seed in itertools.count():
+    links = links.select("node", "target", "place")
+    found = [links.select("node", F.col("node").alias("root")).limit(0)]
+    for turn in itertools.count():
         links = checkpointed(_leading_to_cycles(links))
-        if links.count() <= block_links(links.sparkSession):
-            break
-        members, links = _split_by_colour(links, seed)
+        if not (size := links.count()):
+            return name_groups(checkpointed(union_all(found)))
+        members, links = _split_by_colour(links, turn) if turn % 2 else _split_by_block(links, size)
         found.append(members)
-    last_block = into_blocks(links, 1).select("node", "target")
-    found.append(last_block.mapInArrow(per_block(group_cycles), "node string, root string"))
-    return name_groups(checkpointed(union_all(found)))
 
 
 def _leading_to_cycles(links: DataFrame) -> DataFrame:
@@ -40,16 +40,23 @@ def _leading_to_cycles(links: DataFrame) -> DataFrame:
     return look_up(links, blocked, ["target"], spread_by="node", how="left_semi")
 
 
+def _split_by_block(links: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The members of the groups that lead nowhere outside their block, and the links that are left."""
+    blocks = into_blocks(links, block_count(links.sparkSession, size, step=0)).select("node", "target")
+    closed = checkpointed(blocks.mapInArrow(per_block(group_cycles), "node string, root string"))
+    return closed.dropna(), checkpointed(look_up(links, closed, ["node"], spread_by="target", how="left_anti"))
+
+
 def _split_by_colour(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Colour each node by the first node, in a random order, that it reaches and the first that reaches it.
 
     Where the two are the same, the node is in that one's group. All nodes of a group share their colour, so
     links between colours can go. Returns the members found and the links that are left.
     """
-    nodes = links.select("node").distinct()
+    ranked = links.select("node", F.struct(F.xxhash64(F.lit(seed), "node"), "node").alias("value")).distinct()
     backwards = links.select(F.col("target").alias("node"), F.col("node").alias("target"))
-    ahead = _first_reachable(nodes, links.select("node", "target"), seed).toDF("node", "ahead")
-    colours = checkpointed(ahead.join(_first_reachable(nodes, backwards, seed).toDF("node", "behind"), "node"))
+    ahead, behind = (least_reachable(ranked, way).select("node", "value.node") for way in (links, backwards))
+    colours = checkpointed(ahead.toDF("node", "ahead").join(behind.toDF("node", "behind"), "node"))
     colours = colours.select("node", F.struct("ahead", "behind").alias("colour"))
     coloured = look_up(
         links.join(colours, "node"),
@@ -64,20 +71,3 @@ def _split_by_colour(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]
     # Every node is a group with itself. It is on a cycle only if it has a link within its group.
     members = split.dropna(subset=["root", "target"]).select("node", "root").distinct()
     return members, split.where(F.col("root").isNull()).drop("root")
-
-
-def _first_reachable(nodes: DataFrame, links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node of least hash that it reaches, itself included.
-
-    A node asks its targets and also its best find so far, which lets news skip along long cycles.
-    """
-    labels = nodes.select("node", F.struct(F.xxhash64(F.lit(seed), "node").alias("rank"), "node").alias("best"))
-    while True:
-        asked = links.unionByName(labels.select("node", F.col("best.node").alias("target")))
-        offers = look_up(asked, labels.toDF("target", "offer"), ["target"], spread_by="node").drop("target")
-        merged = checkpointed(
-            union_all([labels, offers]).groupBy("node").agg(F.min("best").alias("best"), F.min("offer").alias("offer"))
-        )
-        if merged.where(F.col("offer") < F.col("best")).isEmpty():
-            return merged.select("node", F.col("best.node").alias("first"))
-        labels = merged.select("node", F.least("best", "offer").alias("best"))

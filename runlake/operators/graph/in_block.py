@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
 import sys
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -17,17 +16,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-FINDINGS = pa.schema(
-    {
-        "source": pa.string(),
-        "exit": pa.string(),
-        "block": pa.int32(),
-        "label": pa.string(),
-        "nodes": pa.int64(),
-        "hops": pa.int32(),
-    }
-)
 _ROWS_PER_BATCH = 50_000
+# A node that would wait for more targets than this keeps its own links.
+_MOST_SHORTCUTS = 16
+
+
+class Index:
+    """Finds rows by a key from 0 up to ``key_count``. Rows with a negative key are passed over."""
+
+    def __init__(self, keys: np.ndarray, key_count: int) -> None:
+        self._rows = np.argsort(keys)
+        self._starts = np.searchsorted(keys[self._rows], np.arange(key_count + 1))
+
+    def rows_of(self, key: int) -> np.ndarray:
+        return self._rows[self._starts[key] : self._starts[key + 1]]
+
+    def rows_of_all(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each key in turn, and for each row the place of its key in ``keys``."""
+        ends = self._starts[keys + 1]
+        sizes = ends - self._starts[keys]
+        places = np.repeat(np.arange(len(keys)), sizes)
+        return self._rows[(ends - sizes.cumsum())[places] + np.arange(len(places))], places
 
 
 def per_block(work: Callable[[pa.Table], pa.Table]) -> Callable[[Batches], Batches]:
@@ -46,18 +55,17 @@ def settle_paths(links: pa.Table) -> pa.Table:
     Keeps one row with a null target per settled node, and the links that still wait for their target.
     """
     ids = pc.unique(links["node"])
-    node, target = _positions(links["node"], ids), _positions(links["target"], ids)
+    node, target = positions(links["node"], ids), positions(links["target"], ids)
     is_open = pc.is_valid(links["target"]).to_numpy().copy()
     waiting = np.bincount(node[is_open], minlength=len(ids))
     length = np.full(len(ids), -np.inf)
     np.maximum.at(length, node, links["floor"].to_numpy())
 
-    by_target, starts = _index_by(target, len(ids))
+    by_target = Index(target, len(ids))
     offset, settled = links["offset"].to_numpy(), np.flatnonzero(waiting == 0)
     while len(settled):
         # Close all links to the nodes just settled. A node whose last link closes is settled next.
-        sizes = starts[settled + 1] - starts[settled]
-        closing = by_target[np.repeat(starts[settled + 1] - sizes.cumsum(), sizes) + np.arange(sizes.sum())]
+        closing = by_target.rows_of_all(settled)[0]
         is_open[closing], dependents = False, node[closing]
         np.maximum.at(length, dependents, offset[closing] + length[target[closing]])
         np.subtract.at(waiting, dependents, 1)
@@ -73,11 +81,44 @@ def settle_paths(links: pa.Table) -> pa.Table:
     return pa.table(dict(zip(links.column_names, links.columns)) | changed).filter(keep)
 
 
+def shorten_paths(links: pa.Table) -> pa.Table:
+    """As ``settle_paths``, and let each waiting node wait directly for the nodes outside that its links lead to."""
+    links = settle_paths(links)
+    waiting = links.filter(pc.is_valid(links["target"]))
+    nodes, targets, offsets = (waiting[column].to_pylist() for column in ("node", "target", "offset"))
+    row_of, floors = {node: row for row, node in enumerate(nodes)}, dict(zip(nodes, waiting["floor"].to_pylist()))
+    awaited = {node: _longest(own) for node, own in _grouped(nodes, zip(targets, offsets)).items()}
+    inside = {node: {target for target in own if target in awaited} for node, own in awaited.items()}
+    dependents, ready, shortened = _grouped(targets, nodes), [node for node in inside if not inside[node]], set()
+    for node in ready:
+        passed = [(target, offset) for target, offset in awaited[node].items() if target in shortened]
+        beyond = [(end, offset + more) for target, offset in passed for end, more in awaited[target].items()]
+        direct = _longest([*beyond, *(link for link in awaited[node].items() if link[0] not in shortened)])
+        if len(direct) <= _MOST_SHORTCUTS:
+            floors[node] = max([floors[node], *(offset + floors[target] for target, offset in passed)])
+            awaited[node] = direct
+            shortened.add(node)
+        for dependent in set(dependents.get(node, ())):
+            inside[dependent].remove(node)
+            ready += [] if inside[dependent] else [dependent]
+
+    owners = [node for node, own in awaited.items() for _ in own]
+    changed = {
+        "target": [target for own in awaited.values() for target in own],
+        "offset": [offset for own in awaited.values() for offset in own.values()],
+        "floor": [floors[node] for node in owners],
+        "is_only_row": [len(awaited[node]) == 1 for node in owners],
+    }
+    waiting = waiting.take(np.array([row_of[node] for node in owners], np.int64))
+    waiting = pa.table(dict(zip(waiting.column_names, waiting.columns)) | changed, links.schema)
+    return pa.concat_tables([links.filter(pc.is_null(links["target"])), waiting])
+
+
 def merge_connected(links: pa.Table) -> pa.Table:
     """Give each id in the block a root: the id of least priority that the block connects it to."""
     priorities = np.concatenate([links["node_priority"].to_numpy(), links["target_priority"].to_numpy()])
-    ids = pc.unique(_both_ends(links).take(np.argsort(priorities)))
-    left, right = _positions(links["node"], ids), _positions(links["target"], ids)
+    ids = pc.unique(both_ends(links).take(np.argsort(priorities)))
+    left, right = positions(links["node"], ids), positions(links["target"], ids)
     root = np.arange(len(ids))
     while len(left):
         # Hang each root under its least neighbour, flatten the trees, and keep the links that still join two.
@@ -90,7 +131,10 @@ def merge_connected(links: pa.Table) -> pa.Table:
 
 
 def group_cycles(links: pa.Table) -> pa.Table:
-    """The strongly connected groups that hold a cycle, by Kosaraju's two searches."""
+    """The nodes whose links never lead out of the block, so that it holds all of their strongly connected group.
+
+    Those on a cycle get their group's ``root``, by Kosaraju's two searches.
+    """
     nodes, targets = links["node"].to_pylist(), links["target"].to_pylist()
     forward, backward = _grouped(nodes, targets), _grouped(targets, nodes)
     finished, seen, stack = [], set(), [(node, False) for node in forward]
@@ -107,75 +151,22 @@ def group_cycles(links: pa.Table) -> pa.Table:
         if node not in root:
             root[node] = start
             stack += [(other, start) for other in backward.get(node, ())]
-    members = list({node for node, target in zip(nodes, targets) if root[node] == root[target]})
-    roots = [root[node] for node in members]
-    return pa.table({"node": pa.array(members, pa.string()), "root": pa.array(roots, pa.string())})
-
-
-def search_downstream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search one area for each source in turn. The rows with a ``source`` are entries, the others its links.
-
-    Findings are handed on as they come, so memory holds the area and one source's search, never all pairs.
-    """
-    rows = pa.Table.from_batches(batches)
-    area, entries = _Area(rows.filter(pc.is_null(rows["source"]))), rows.filter(pc.is_valid(rows["source"]))
-    sources = zip(entries["source"].to_pylist(), area.positions(entries["source"]))
-    points = zip(entries["hops"].to_pylist(), area.positions(entries["node"]))
-    findings = (
-        {"source": source} | finding
-        for (source, position), starts in _grouped(sources, points).items()
-        for finding in area.search(position, starts)
-    )
-    while some := list(itertools.islice(findings, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, FINDINGS)
-
-
-class _Area:
-    """Links indexed by their target, with nodes as positions. A link without a node marks its target as an exit."""
-
-    def __init__(self, links: pa.Table) -> None:
-        self._ids = pc.unique(_both_ends(links)).drop_null()
-        exits = links.filter(pc.is_null(links["node"]))["target"]
-        self._exits = dict(zip(self.positions(exits), exits.to_pylist()))
-        links = links.filter(pc.is_valid(links["node"]))
-        node = _positions(links["node"], self._ids)
-        by_target, starts = _index_by(_positions(links["target"], self._ids), len(self._ids))
-        self._dependents, self._starts = node[by_target].tolist(), starts.tolist()
-        self._tally_of = dict(zip(node.tolist(), zip(links["block"].to_numpy().tolist(), links["label"].to_numpy())))
-
-    def positions(self, ids: pa.ChunkedArray) -> list[int]:
-        return _positions(ids, self._ids).tolist()
-
-    def search(self, source: int, starts: list[tuple[int, int]]) -> Iterator[dict]:
-        """Breadth first from (distance, node) starts: each exit reached, then a tally per block and label."""
-        joining, counts, farthest = _grouped(*zip(*starts)), Counter(), {}
-        seen, level, hops = set(), set(), 0
-        while level or joining:
-            hops = hops + 1 if level else min(joining)
-            onward = (self._dependents[self._starts[node] : self._starts[node + 1]] for node in level)
-            level = set(joining.pop(hops, ())).union(*onward) - seen
-            seen |= level
-            for node in level - {source}:
-                if tally := self._tally_of.get(node):
-                    counts[tally] += 1
-                    farthest[tally] = hops
-                if node in self._exits:
-                    yield {"exit": self._exits[node], "hops": hops}
-        for (block, label), count in counts.items():
-            yield {"block": block, "label": label, "nodes": count, "hops": farthest[block, label]}
-
-
-def _both_ends(links: pa.Table) -> pa.ChunkedArray:
+    leaving = [target for target in backward if target not in forward]
+    can_leave = set(leaving)
+    for node in leaving:
+        leaving += (others := set(backward.get(node, ())) - can_leave)
+        can_leave |= others
+    on_cycle = {node for node, target in zip(nodes, targets) if root[node] == root[target]}
+    closed = [node for node in forward if node not in can_leave]
+    roots = [root[node] if node in on_cycle else None for node in closed]
+    return pa.table({"node": pa.array(closed, pa.string()), "root": pa.array(roots, pa.string())})
+
+
+def both_ends(links: pa.Table) -> pa.ChunkedArray:
     return pa.chunked_array([*links["node"].chunks, *links["target"].chunks])
 
 
-def _index_by(keys: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers sorted by key, and where each key's rows start among them. Negative keys are passed over."""
-    rows = np.argsort(keys)
-    return rows, np.searchsorted(keys[rows], np.arange(key_count + 1))
-
-
-def _positions(values: pa.ChunkedArray, ids: pa.Array) -> np.ndarray:
+def positions(values: pa.ChunkedArray, ids: pa.Array) -> np.ndarray:
     """Each value's index in ``ids``, or -1."""
     return pc.index_in(values, ids).fill_null(-1).to_numpy()
 
@@ -185,3 +176,8 @@ def _grouped(keys: Iterable, values: Iterable) -> dict:
     for key, value in zip(keys, values):
         groups[key].append(value)
     return groups
+
+
+def _longest(links: Iterable[tuple[str, float]]) -> dict[str, float]:
+    """Each target with the greatest of its offsets."""
+    return dict(sorted(links))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlake.operators.graph.blocks import block_count, into_blocks
-from runlake.operators.graph.in_block import per_block, settle_paths
+from runlake.operators.graph.in_block import per_block, settle_paths, shorten_paths
 from runlake.operators.joins import look_up
 from runlake.operators.keys import union_all
 from runlake.session import checkpointed
@@ -19,28 +19,57 @@ def longest_paths(links: DataFrame) -> DataFrame:
 
     Weights belong to nodes and are not negative. ``length`` is null if the node's links lead to a cycle.
     ``links`` is read more than once.
+
+    Most nodes settle within their block at once. Where the rest still fills several blocks, each block is reduced
+    to its boundary: its nodes are linked straight to what they wait for outside, and those that nothing waits for
+    are set aside until the end. So a deep run costs a few steps, not one per block.
     """
     node_columns = [column for column in links.columns if column != "target"]
     # A row says: the node's length is at least ``floor``, and at least ``offset`` plus that of the target.
     weight = F.col("weight").cast("double")
     pending = links.withColumns({"floor": weight, "offset": weight, "is_only_row": F.lit(False)})
-    schema, pending_count, parts = pending.schema.toNullable(), links.count(), []
+    schema, pending_count, levels = pending.schema.toNullable(), links.count(), []
     for step in itertools.count():
         blocks = block_count(links.sparkSession, pending_count, step)
-        if step and blocks > 1:
+        is_reducing = step > 0 and blocks > 1
+        if is_reducing:
             # Skipping the nodes that wait for a single other doubles a link's span at every step, so even a
             # chain that is scattered over the blocks takes a logarithmic number of steps.
             pending = checkpointed(pending)
             pending = _skip_over(pending, pending.where("is_only_row"))
-        state = checkpointed(into_blocks(pending, blocks).mapInArrow(per_block(settle_paths), schema))
+        work = per_block(shorten_paths if is_reducing else settle_paths)
+        state = checkpointed(into_blocks(pending, blocks).mapInArrow(work, schema))
         row_count, pending_count = state.agg(F.count("*"), F.count("target")).first()
         settled, pending = state.where(F.col("target").isNull()), state.where(F.col("target").isNotNull())
-        parts.append(settled.select(*node_columns, F.col("floor").alias("length")))
+        lengths, aside = settled.select(*node_columns, F.col("floor").alias("length")), None
         # Whatever waits when nothing settles, or when one task has seen it all, waits on a cycle.
         if pending_count in (0, row_count) or blocks == 1:
             break
+        if is_reducing:
+            pending, aside = _awaited_and_not(pending)
+            aside, pending_count = _skip_over(aside, settled), pending.count()
+        levels.append((lengths, aside))
         pending = _skip_over(pending, settled)
-    return union_all([*parts, pending.select(*node_columns).distinct()])
+
+    lengths = union_all([lengths, pending.select(*node_columns).distinct()])
+    for earlier, aside in reversed(levels):
+        caught_up = [] if aside is None else [checkpointed(_lengths_from(aside, lengths, node_columns))]
+        lengths = union_all([earlier, *caught_up, lengths])
+    return lengths
+
+
+def _awaited_and_not(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
+    awaited = pending.select(F.col("target").alias("node"), F.lit(True).alias("is_awaited")).distinct()
+    marked = checkpointed(look_up(pending, awaited, ["node"], spread_by="target"))
+    return tuple(marked.where(side).select(*pending.columns) for side in ("is_awaited", "is_awaited IS NULL"))
+
+
+def _lengths_from(pending: DataFrame, lengths: DataFrame, node_columns: list[str]) -> DataFrame:
+    """Finish nodes all of whose targets have a row in ``lengths``."""
+    known = look_up(pending, lengths.select(F.col("node").alias("target"), "length"), ["target"], spread_by="node")
+    is_free = F.every(F.col("target").isNull() | F.col("length").isNotNull())
+    longest = F.max(F.greatest("floor", F.col("offset") + F.col("length")))
+    return known.groupBy(*node_columns).agg(F.when(is_free, longest).alias("length"))
 
 
 def _skip_over(pending: DataFrame, sole_rows: DataFrame) -> DataFrame:

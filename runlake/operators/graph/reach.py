@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from runlake.operators.graph.blocks import block_count, block_links, into_blocks, resolve_links
-from runlake.operators.graph.in_block import FINDINGS, search_downstream
+from runlake.operators.graph.search import FINDINGS, search_downstream
+from runlake.operators.joins import attach, look_up
 from runlake.operators.keys import last_per_key, union_all
 from runlake.session import checkpointed
 
 # Most searches end within this many steps. Only after that are neighbouring blocks searched as one.
 _STEPS_BEFORE_MERGING = 3
 _MOST_BROADCAST_AREAS = 2_000_000
+_STARTS_PER_TASK = 4096
 
 
 def downstream_totals(nodes: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def downstream_totals(nodes: DataFrame) -> DataFrame:
 
     blocks = area_count(0)
     placed = checkpointed(into_blocks(nodes, blocks).withColumn("block", F.spark_partition_id()).drop("place"))
-    links = checkpointed(resolve_links(placed, "block", "is_source").where(F.col("target").isNotNull()))
+    links = resolve_links(placed, "block", "is_source").where(F.col("target").isNotNull())
+    links = checkpointed(_with_label_extent(links, placed))
     entries = links.where("target_is_source").select(
         F.col("target").alias("source"), F.col("target").alias("node"), "block", F.lit(0).alias("hops")
     )
@@ -56,27 +59,38 @@ def downstream_totals(nodes: DataFrame) -> DataFrame:
             break
 
     # A later search of a block started from all that an earlier one knew, so its tallies replace the earlier.
+    labels = F.count_distinct("label") + F.sum("local_labels")
     return (
         last_per_key(union_all(tallies), ["source", "block", "label"], ["step"])
         .groupBy(F.col("source").alias("node"))
-        .agg(F.sum("nodes").alias("nodes"), F.count_distinct("label").alias("labels"), F.max("hops").alias("hops"))
+        .agg(F.sum("nodes").alias("nodes"), labels.alias("labels"), F.max("hops").alias("hops"))
     )
 
 
+def _with_label_extent(links: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add ``label_is_local``: whether no other block has the label, so that its own block can count it."""
+    extents = placed.groupBy("label").agg((F.min("block") == F.max("block")).alias("label_is_local"))
+    spanning = checkpointed(extents.where(~F.col("label_is_local")).dropna())
+    marked = attach(links, spanning, ["label"], row_bytes=F.octet_length("label"), spread_by="node")
+    return marked.fillna({"label_is_local": True})
+
+
 def _search(links: DataFrame, crossings: DataFrame, entries: DataFrame, areas: int, span: int) -> DataFrame:
     """Search each area of ``span`` blocks for the sources with news there.
 
-    An area that very many entries lead into is copied, and each copy takes a share of the sources.
+    An area is copied, and each copy takes a share of the sources, if it has too many entries for one task's memory
+    or too many different starts for one task's time.
     """
     entries = entries.withColumn("area", _area("block", span))
     due = entries.join(entries.where("is_news").select("source", "area").distinct(), ["source", "area"])
-    copies_needed = F.ceil(F.count("*") / block_links(links.sparkSession)).cast("int")
-    copies = due.groupBy("area").agg(copies_needed.alias("copies"))
+    starts = F.least(F.approx_count_distinct("source"), F.approx_count_distinct("node"))
+    load = F.greatest(F.count("*") / block_links(links.sparkSession), starts / _STARTS_PER_TASK)
+    copies = due.groupBy("area").agg(F.ceil(load).cast("int").alias("copies"))
     if areas <= _MOST_BROADCAST_AREAS:
         copies = F.broadcast(copies)
     exit_marks = crossings.select("target", F.col("target_block").alias("block")).distinct()
     structure = (
-        union_all([links.select("node", "target", "block", "label"), exit_marks])
+        union_all([links.select("node", "target", "block", "label", "label_is_local"), exit_marks])
         .withColumn("area", _area("block", span))
         .join(copies, "area")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
@@ -89,7 +103,8 @@ def _search(links: DataFrame, crossings: DataFrame, entries: DataFrame, areas: i
 def _with_arrivals(entries: DataFrame, exits: DataFrame, crossings: DataFrame) -> DataFrame:
     """Add the entries that ``exits`` open. One is news if it was unknown, or known only at a greater distance."""
     doors = crossings.select(F.col("target").alias("node"), "block")
-    arrivals = exits.select("source", F.col("exit").alias("node"), "hops").join(doors, "node")
+    arrivals = exits.select("source", F.col("exit").alias("node"), "hops")
+    arrivals = look_up(arrivals, doors, ["node"], spread_by="source", how="inner")
     return (
         union_all([entries.withColumn("is_news", F.lit(False)), arrivals.withColumn("is_news", F.lit(True))])
         .groupBy("source", "node", "block")

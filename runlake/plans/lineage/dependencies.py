@@ -7,16 +7,19 @@ may form cycles.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlake.entities import FAILED
+from runlake.entities import FAILED, SUCCESS
 from runlake.functions.documents import string_elements
 from runlake.functions.measures import all_present, usable_duration
-from runlake.functions.times import seconds_between
+from runlake.functions.times import moment, seconds_between
 from runlake.operators.graph.blocks import resolve_links
 from runlake.operators.graph.components import connected_components
 from runlake.operators.graph.cycles import cyclic_groups
+from runlake.operators.graph.least import least_reachable
 from runlake.operators.graph.paths import longest_paths
 from runlake.operators.graph.rank import page_rank
 from runlake.operators.graph.reach import downstream_totals
@@ -118,20 +121,74 @@ def dependency_cycles(operations: DataFrame) -> DataFrame:
 def asset_rank(operations: DataFrame) -> DataFrame:
     """Rank each account's data assets by how much work rests on them, directly and indirectly."""
     named = operations.where(all_present("account_id", "operation_name"))
-    asset = F.struct("account_id", "operation_name")
-    links = checkpointed(
-        resolve_links(_nodes(named, asset.alias("asset")), "asset")
-        .where(F.col("asset") != F.col("target_asset"))
-        .select(F.col("asset").alias("node"), F.col("target_asset").alias("target"))
-        .distinct()
-    )
-    scores = page_rank(checkpointed(named.select(asset.alias("node")).distinct()), links)
+    links = _asset_links(named)
+    scores = page_rank(checkpointed(named.select(_asset().alias("node")).distinct()), links)
     dependents = links.groupBy(F.col("target").alias("node")).count()
     return scores.join(dependents, "node", "left").select(
         "node.*", F.coalesce("count", F.lit(0)).alias("dependents"), "score"
     )
 
 
+def stale_assets(operations: DataFrame) -> DataFrame:
+    """For each data asset, the latest build among itself and all that it rests on, and how far it is behind that.
+
+    An asset is 'fresh' if that source is itself, which wins a tie. Among others, the least by name does.
+    """
+    named = operations.where(all_present("account_id", "operation_name"))
+    succeeded_at = F.when(F.col("operation_status") == SUCCESS, F.col("completed_at"))
+    assets = checkpointed(named.groupBy(_asset().alias("node")).agg(F.max(succeeded_at).alias("built_at")))
+    built_at = F.col("built_at")
+    age = moment(datetime(1970, 1, 1)) - built_at
+    build = F.when(built_at.isNotNull(), F.struct(age.alias("age"), "node", "built_at"))
+    latest = least_reachable(assets.withColumn("value", build), _asset_links(named))
+    is_fresh = built_at == F.col("value.built_at")
+    source = F.when(is_fresh, build).otherwise(F.col("value"))
+    return assets.join(latest, "node").select(
+        "node.*",
+        "built_at",
+        F.when(built_at.isNull(), "never_built").when(is_fresh, "fresh").otherwise("stale").alias("state"),
+        source["node"]["account_id"].alias("source_account_id"),
+        source["node"]["operation_name"].alias("source_name"),
+        source["built_at"].alias("source_built_at"),
+        seconds_between(built_at, source["built_at"]).cast("double").alias("behind_seconds"),
+    )
+
+
+def upstream_feeds(operations: DataFrame, runs: DataFrame) -> DataFrame:
+    """Which pipeline's operations depend on which other's, how much, and how old the data was at most when used."""
+    pipelines = runs.select(F.col("id").alias("pipeline_run_id"), "pipeline_id").dropna()
+    used = operations.select("id", "pipeline_run_id", "operation_name", "started_at", "completed_at", "dependencies")
+    placed = checkpointed(look_up(used, pipelines, ["pipeline_run_id"], spread_by="id", how="inner"))
+    listed = placed.select("id", "pipeline_id", "pipeline_run_id", "started_at", F.explode(_listed_ids()).alias("target"))
+    upstream = placed.select("id", F.struct("pipeline_id", "operation_name", "completed_at")).toDF("target", "upstream")
+    return (
+        look_up(listed, upstream, ["target"], spread_by="id", how="inner")
+        .where(F.col("pipeline_id") != F.col("upstream.pipeline_id"))
+        .groupBy("pipeline_id", F.col("upstream.pipeline_id").alias("upstream_pipeline_id"))
+        .agg(
+            F.count("*").alias("links"),
+            F.count_distinct("pipeline_run_id").alias("runs"),
+            F.count_distinct("upstream.operation_name").alias("assets"),
+            F.max("started_at").alias("last_used_at"),
+            F.max(seconds_between("upstream.completed_at", "started_at")).cast("double").alias("max_input_age_seconds"),
+        )
+    )
+
+
+def _asset() -> Column:
+    return F.struct("account_id", "operation_name")
+
+
+def _asset_links(named: DataFrame) -> DataFrame:
+    """The distinct links between different assets."""
+    return checkpointed(
+        resolve_links(_nodes(named, _asset().alias("asset")), "asset")
+        .where(F.col("asset") != F.col("target_asset"))
+        .select(F.col("asset").alias("node"), F.col("target_asset").alias("target"))
+        .distinct()
+    )
+
+
 def _listed_ids() -> Column:
     return F.array_distinct(string_elements(F.col("dependencies")))
 

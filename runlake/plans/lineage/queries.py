@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlake.entities import OPERATIONS
+from runlake.entities import OPERATIONS, PIPELINE_RUNS
 from runlake.plans.lineage import dependencies
 from runlake.session import scratch_folder
 from runlake.sources.exports import Exports
@@ -47,5 +47,15 @@ def asset_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.asset_rank(_operations(spark, data_dir))
 
 
+def stale_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data assets, and whether something that they rest on was built after them."""
+    return dependencies.stale_assets(_operations(spark, data_dir))
+
+
+def upstream_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pipelines feed which, to see who is affected before one is paused."""
+    return dependencies.upstream_feeds(_operations(spark, data_dir), Exports(spark, data_dir).table(PIPELINE_RUNS))
+
+
 def _operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Exports(spark, data_dir).table(OPERATIONS, spread=True)

@@ -5,9 +5,12 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 
+from runlake.operators.graph import paths, search
 from runlake.operators.graph.blocks import BLOCK_LINKS_SETTING
 from runlake.plans.lineage import dependencies
 from tests.support.build import AS_IF_LARGE, frame, read_export, settings
@@ -122,7 +125,42 @@ def test_components(tangled):
 
 
 def test_blast_radius(tangled):
-    operations, graph = tangled
+    assert_blast_radius_is_counted(*tangled)
+
+
+def test_blast_radius_of_hundreds_of_failures_around_a_hub(spark):
+    # Some failures share the hub as their only dependent, some also have their own, and some depend on the hub.
+    failures = [(f"failed-{n}", ["hub"] if n % 50 == 0 else [], "FAILED") for n in range(200)]
+    others = [(f"after-{n}", ["hub", f"failed-{2 * n}", f"after-{n // 2}"], None) for n in range(150)]
+    rows = [
+        {"id": node, "dependencies": json.dumps(targets), "operation_status": status, "pipeline_run_id": str(n // 7)}
+        for n, (node, targets, status) in enumerate([*failures, ("hub", [f[0] for f in failures], None), *others])
+    ]
+    assert_blast_radius_is_counted(frame(spark, "operations", rows), Graph(rows))
+
+
+def test_failures_that_feed_one_hub_are_searched_once():
+    pairs = [*(("hub", f"failed-{n}") for n in range(10_000)), *((f"after-{n}", "hub") for n in range(190_000))]
+    links = [{"node": a, "target": b, "block": 0, "label": a[-3:], "label_is_local": True} for a, b in pairs]
+    entries = [{"source": target, "node": target, "hops": 0} for _, target in pairs[:10_000]]
+    area = pa.concat_tables(map(pa.Table.from_pylist, (links, entries)), promote_options="default")
+    with mock.patch.object(search._Area, "search", autospec=True, side_effect=search._Area.search) as searches:
+        found = pa.Table.from_batches(search.search_downstream(area.to_batches())).to_pylist()
+    assert [len(call.args[1]) for call in searches.call_args_list] == [1]
+    assert Counter((row["nodes"], row["local_labels"], row["hops"]) for row in found) == {(190_001, 1101, 2): 10_000}
+
+
+def test_a_deep_run_takes_a_few_steps_however_many_blocks_it_fills(spark):
+    ids = [f"op-{number:05d}" for number in range(8000)]
+    rows = [{"id": node, "dependencies": json.dumps(ids[max(n - 2, 0) : n])} for n, node in enumerate(ids)]
+    counted = mock.patch.object(paths, "into_blocks", wraps=paths.into_blocks)
+    with settings(spark, {BLOCK_LINKS_SETTING: "500"}), counted as steps:
+        depths = dependencies.dependency_depth(frame(spark, "operations", rows)).select("id", "depth").collect()
+    assert_same_rows(depths, [(node, depth) for depth, node in enumerate(ids)])
+    assert steps.call_count <= 3
+
+
+def assert_blast_radius_is_counted(operations, graph):
     expected = []
     for failed in (node for node in graph.links if graph.column(node, "operation_status") == "FAILED"):
         hops = {n: graph.hops_from(n)[failed] for n in graph.links if n != failed and failed in graph.hops_from(n)}
