@@ -1,3 +1,3 @@
 """Fetch, load, audit and analyse pipeline-execution metadata with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

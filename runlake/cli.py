@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlake.catalog import all_queries
-from runlake.entities import ENTITIES, OPERATIONS, PIPELINE_RUNS, TASK_RUNS
+from runlake.entities import ENTITIES, ENTITY_NAMES, OPERATIONS, PIPELINE_RUNS, TASK_RUNS, Entity, entity_named
+from runlake.plans.ingest.gated import load_passed
 from runlake.plans.ingest.load import OnFault, load_pages, load_report
 from runlake.plans.ingest.refresh import load_sweep, refresh
 from runlake.plans.ingest.sweep import Sweep
+from runlake.plans.tables.commands import REPORT_SCHEMA, ROW_FORMATS, delete_where, insert_file, update_where
 from runlake.plans.tables.edit import apply_retention, insert_all
 from runlake.session import build_session
 from runlake.sources.exports import Exports
@@ -22,7 +24,15 @@ from runlake.sources.landing import JSON_LINES, PARQUET, read_landed, stream_lan
 from runlake.sources.live import LiveService
 from runlake.sources.pages import open_service
 from runlake.sources.scans import stream_files
-from runlake.sources.service import DEFAULT_PER_PAGE, Service, page_requests, register_sql_fetchers
+from runlake.sources.service import (
+    DEFAULT_PER_PAGE,
+    FIRST_PAGE,
+    Service,
+    page_requests,
+    register_sql_fetchers,
+    try_connection,
+)
+from runlake.storage.versioned import publish
 from runlake.storage.warehouse import Warehouse
 from runlake.streaming.bursts import FailureBursts
 from runlake.streaming.counters import FetchHealth, OperationThroughput
@@ -30,6 +40,8 @@ from runlake.streaming.job import StreamJob
 from runlake.streaming.runs import FailureAlerts, RunProgress, StuckRuns
 from runlake.streaming.sync import IncrementalSync
 
+logger = logging.getLogger(__name__)
+
 # Each live view, and the entity whose row files it follows. The others follow landed pages.
 _MONITORS = {
     "fetch-health": (FetchHealth, None),
@@ -63,29 +75,66 @@ def _create(spark: SparkSession, options: Namespace) -> None:
             insert_all(warehouse, entity, rows)
 
 
+def _test_connection(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fetch one account's first page of every entity, store nothing, and say whether that works."""
+    return try_connection(spark, _service(spark, options), options.account)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Fetch and load each account's first page of every entity."""
+    """Fetch and load each account's first page of every entity, or of those named."""
     service, accounts = _service(spark, options), _accounts(spark, options)
-    return refresh(_warehouse(spark, options), service, accounts, loaded_at=options.loaded_at)
+    return refresh(_warehouse(spark, options), service, accounts, _entities(options), loaded_at=options.loaded_at)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fetch and load every page, or a range of pages. Run it again with the same landing folder to resume."""
     sweep = Sweep(_service(spark, options), options.landing, retry_failed=options.retry_failed)
-    accounts = _accounts(spark, options)
+    warehouse, (first, last) = _warehouse(spark, options), options.pages or (FIRST_PAGE, None)
+    paging = {"first_page": first, "last_page": last, "per_page": options.per_page}
+    requests = page_requests(_accounts(spark, options), _entities(options), **paging)
     if options.pages:
-        first, last = options.pages
-        sweep.land_missing(page_requests(accounts, first_page=first, last_page=last, per_page=options.per_page))
-    else:
-        sweep.land_listings(accounts, options.per_page)
-    return load_report(load_sweep(_warehouse(spark, options), options.landing, loaded_at=options.loaded_at).loads)
+        sweep.land_missing(requests)
+        return load_report(load_sweep(warehouse, options.landing, loaded_at=options.loaded_at).loads)
+
+    folder = f"{warehouse.folder}/incomplete_listings"
+    incomplete = publish(sweep.land_listings(requests).where(~F.col("complete")), folder)
+    if count := incomplete.count():
+        logger.warning("%d listings are incomplete. See %s, and run again with --retry-failed.", count, folder)
+    report = load_report(load_sweep(warehouse, options.landing, loaded_at=options.loaded_at).loads)
+    counts = incomplete.groupBy("entity").agg(F.count("*").alias("incomplete_listings"))
+    return report.join(counts, "entity", "left").fillna(0)
 
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load all the pages in a landing folder."""
+    """Load the pages in a landing folder."""
     warehouse, pages = _warehouse(spark, options), read_landed(spark, options.landing, options.format)
     on_fault = OnFault(options.on_fault)
-    return load_report(load_pages(warehouse, pages, loaded_at=options.loaded_at, on_fault=on_fault))
+    return load_report(load_pages(warehouse, pages, _entities(options), loaded_at=options.loaded_at, on_fault=on_fault))
+
+
+def _load_passed(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load the refreshes that are sound throughout, and list the others in <warehouse>/held_back_refreshes."""
+    pages = read_landed(spark, options.landing, options.format)
+    return load_report(load_passed(_warehouse(spark, options), pages, loaded_at=options.loaded_at))
+
+
+def _insert(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add the rows of a file. Those that would break the key go to <warehouse>/refused_<table>."""
+    table = (_warehouse(spark, options), entity_named(options.table))
+    report = insert_file(*table, options.file, options.format, loaded_at=options.loaded_at)
+    return spark.createDataFrame([report], REPORT_SCHEMA)
+
+
+def _update(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Change the rows that meet a condition, unless that would break the key."""
+    report = update_where(_warehouse(spark, options), entity_named(options.table), options.where, dict(options.set))
+    return spark.createDataFrame([report], REPORT_SCHEMA)
+
+
+def _delete(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Remove the rows that meet a condition."""
+    report = delete_where(_warehouse(spark, options), entity_named(options.table), options.where)
+    return spark.createDataFrame([report], REPORT_SCHEMA)
 
 
 def _sync(spark: SparkSession, options: Namespace) -> None:
@@ -134,7 +183,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
     warehouse.create_tables()
     if options.service:
-        register_sql_fetchers(spark, _service(spark, options))
+        register_sql_fetchers(spark, _service(spark, options), options.account)
     return spark.sql(options.statement)
 
 
@@ -158,6 +207,10 @@ def _service(spark: SparkSession, options: Namespace) -> Service:
     return open_service(spark, options.service, timeout_seconds=options.timeout, connections=options.connections)
 
 
+def _entities(options: Namespace) -> list[Entity]:
+    return [entity for entity in ENTITIES if not options.entity or entity.name in options.entity]
+
+
 def _accounts(spark: SparkSession, options: Namespace) -> DataFrame:
     lines = spark.read.text(options.accounts).select(F.trim("value").alias("account_id"))
     return lines.where(F.col("account_id") != "")
@@ -177,6 +230,10 @@ def _parser() -> ArgumentParser:
     create = command("create", _create, _target_options)
     create.add_argument("--exports", help="folder of <table>.parquet exports to insert")
 
+    test = command("test-connection", _test_connection, _result_options)
+    _service_options(test, required=True)
+    test.add_argument("--account", required=True)
+
     command("refresh", _refresh, _target_options, _fetch_options, _stamp_options, _result_options)
 
     backfill = command("backfill", _backfill, _target_options, _fetch_options, _stamp_options, _result_options)
@@ -185,9 +242,20 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--per-page", type=int, default=DEFAULT_PER_PAGE)
     backfill.add_argument("--retry-failed", action="store_true", help="repeat requests that have only failed")
 
-    load = command("load", _load, _target_options, _landing_options, _stamp_options, _result_options)
+    load = command("load", _load, _target_options, _landing_options, _entity_options, _stamp_options, _result_options)
     load.add_argument("--on-fault", choices=[mode.value for mode in OnFault], default=OnFault.REJECT_PAGE.value)
 
+    command("load-passed", _load_passed, _target_options, _landing_options, _stamp_options, _result_options)
+
+    insert = command("insert", _insert, _edit_options, _stamp_options)
+    insert.add_argument("file", help="file or folder of rows, with some or all of the table's columns")
+    insert.add_argument("--format", choices=list(ROW_FORMATS), default=PARQUET)
+
+    update = command("update", _update, _edit_options, _condition_options)
+    update.add_argument("--set", nargs=2, action="append", required=True, metavar=("COLUMN", "EXPRESSION"))
+
+    command("delete", _delete, _edit_options, _condition_options)
+
     command("sync", _sync, _target_options, _stream_options, _stamp_options)
 
     monitor = command("monitor", _monitor, _target_options, _stream_options, _result_options)
@@ -200,6 +268,7 @@ def _parser() -> ArgumentParser:
 
     sql = command("sql", _sql, _target_options, _service_options, _result_options)
     sql.add_argument("statement")
+    sql.add_argument("--account", help="the account of fetcher calls that name none")
 
     query = command("query", _query, _result_options)
     names = sorted(all_queries())
@@ -223,6 +292,21 @@ def _service_options(parser: ArgumentParser, required: bool = False) -> None:
 def _fetch_options(parser: ArgumentParser) -> None:
     _service_options(parser, required=True)
     parser.add_argument("--accounts", required=True, help="text file with one account id per line")
+    _entity_options(parser)
+
+
+def _entity_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--entity", action="append", choices=ENTITY_NAMES, help="may be repeated (default: all)")
+
+
+def _edit_options(parser: ArgumentParser) -> None:
+    parser.add_argument("table", choices=ENTITY_NAMES)
+    _target_options(parser)
+    _result_options(parser)
+
+
+def _condition_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--where", required=True, help="Spark SQL condition; rows for which it is null are left alone")
 
 
 def _landing_options(parser: ArgumentParser) -> None:

@@ -179,6 +179,12 @@ ENTITIES = (PIPELINE_RUNS, TASK_RUNS, OPERATIONS)
 ENTITY_NAMES = tuple(entity.name for entity in ENTITIES)
 
 
+def entity_named(name: str) -> Entity:
+    if name not in ENTITY_NAMES:
+        raise ValueError(f"There is no entity {name}; choose from {', '.join(ENTITY_NAMES)}.")
+    return ENTITIES[ENTITY_NAMES.index(name)]
+
+
 def fields_of(entities: Iterable[Entity]) -> list[Field]:
     """The distinct fields of several entities. A column that they share has one kind in all of them."""
     return list(dict.fromkeys(field for entity in entities for field in entity.fields))

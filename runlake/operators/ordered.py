@@ -167,24 +167,24 @@ class OrderedGroups:
         return self.blocked.where(self.is_cut)
 
 
-def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str], *, spread: bool = True) -> OrderedGroups:
     """Prepare windows over ``group``, ascending by ``order`` with nulls first.
 
     ``order`` must tell a group's rows apart. ``rows`` is read more than once, so checkpoint it first if it
-    is costly to compute.
+    is costly to compute. With ``spread``, even a short sequence without groups is cut up to occupy all cores.
     """
     key = [*group, *order]
-    cuts = _choose_cuts(rows, key, group)
+    cuts = _choose_cuts(rows, key, group, spread)
     blocked = _with_block(rows, key, [cut.key for cut in cuts])
     is_cut = key_hash_in(group, {cut.group_hash for cut in cuts}) if group else F.lit(True)
     return OrderedGroups(blocked, tuple(group), tuple(order), is_cut, len(cuts) + 1)
 
 
-def _choose_cuts(rows: DataFrame, key: Sequence[str], group: Sequence[str]) -> list[Row]:
+def _choose_cuts(rows: DataFrame, key: Sequence[str], group: Sequence[str], spread: bool) -> list[Row]:
     """Fewer than ``_MOST_BLOCKS`` evenly spaced keys, in order, each as JSON text with its group's hash."""
     spark, row_count = rows.sparkSession, rows.count()
     # Groups spread over the cores by themselves. A single sequence does only if it is cut.
-    fewest = 1 if group else spark.sparkContext.defaultParallelism
+    fewest = 1 if group or not spread else spark.sparkContext.defaultParallelism
     blocks = min(max(math.ceil(row_count / hot_key_rows(spark)), fewest), row_count, _MOST_BLOCKS)
     if blocks <= 1:
         return []

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from runlake.entities import ENTITIES, Entity
 from runlake.functions.text import LOAD_MESSAGE
 from runlake.functions.times import moment, utc_now
-from runlake.operators.joins import narrow_to
 from runlake.operators.keys import last_per_key, union_all
 from runlake.operators.records import (
     FETCH_ORDER,
@@ -40,9 +39,6 @@ from runlake.storage.warehouse import BAD_VALUES, FETCH_POSITION, EntityTable, W
 
 logger = logging.getLogger(__name__)
 
-# Pages that are fetched side by side have no order in time. In this order, time only tells retries apart.
-REQUEST_ORDER = ("page", "requested_by", "fetched_at", "pos")
-
 
 class OnFault(Enum):
     """What a load does about a record with a null id or a bad value."""
@@ -90,7 +86,6 @@ def load_pages(
     *,
     loaded_at: datetime | None = None,
     on_fault: OnFault = OnFault.REJECT_PAGE,
-    order: Sequence[str] = FETCH_ORDER,
     keep_later_fetches: bool = False,
 ) -> list[LoadResult]:
     """Load the pages of ``entities``, parsing each page once.
@@ -117,7 +112,7 @@ def load_pages(
             if not counts[entity.name].processed:
                 return None
             table = warehouse.table(entity)
-            rows = _winning_rows(usable, entity, order).withColumn("loaded_at", moment(loaded_at))
+            rows = _winning_rows(usable, entity).withColumn("loaded_at", moment(loaded_at))
             return table.stage_upsert(_fetched_later(rows, table) if keep_later_fetches else rows)
 
         staged_writes = side_by_side(warehouse.spark, stage, entities)
@@ -127,11 +122,11 @@ def load_pages(
         ids_before = warehouse.read(entity).select("id")
         if staged:
             staged.publish()
-            changed.append(warehouse.table(entity).versions)
+            changed.append(entity)
         ids_written = staged.rows.select("id") if staged else ids_before.limit(0)
         results.append(LoadResult(entity, counts[entity.name], ids_before, ids_written))
         logger.info("%s; %s", results[-1].message, results[-1].counts)
-    list(side_by_side(warehouse.spark, VersionedTable.compact_if_due, changed))
+    warehouse.compact_if_due(changed)
     return results
 
 
@@ -187,30 +182,26 @@ def _salvage(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
     )
 
 
-def _winning_rows(checked: DataFrame, entity: Entity, order: Sequence[str]) -> DataFrame:
+def _winning_rows(checked: DataFrame, entity: Entity) -> DataFrame:
     """The last record of each id on the accepted pages, with its provenance."""
 
     def with_bad_values(record: Column, pos: Column) -> Column:
         return record.withField(BAD_VALUES, F.size(F.filter("faults", lambda fault: fault["pos"] == pos)))
 
-    pages = pages_of(checked, entity).withColumns(
-        {"requested_by": F.col("account_id"), "records": F.transform("records", with_bad_values)}
-    )
-    records = explode_records(
-        pages, "requested_by", "fetched_at", "page", "response_id", only=~F.col("rejected")
-    ).where(F.col("id").isNotNull())
+    pages = pages_of(checked, entity).withColumn("records", F.transform("records", with_bad_values))
+    records = explode_records(pages, "fetched_at", "page", "response_id", only=~F.col("rejected"))
     columns = [field.column for field in entity.fields]
-    rows = records.select(*columns, BAD_VALUES, *dict.fromkeys([*FETCH_ORDER, *order]))
+    rows = records.where(F.col("id").isNotNull()).select(*columns, BAD_VALUES, *FETCH_ORDER)
     position = F.struct(*FETCH_ORDER).alias(FETCH_POSITION)
-    return last_per_key(rows, ["id"], order).select(*columns, BAD_VALUES, position)
+    return last_per_key(rows, ["id"], FETCH_ORDER).select(*columns, BAD_VALUES, position)
 
 
 def _fetched_later(rows: DataFrame, table: EntityTable) -> DataFrame:
     """The rows whose id is new, or whose record was fetched after the one that is stored."""
     rows = checkpointed(rows)
-    stored = table.read(provenance=True).select("id", F.col(FETCH_POSITION).alias("stored_position")).dropna()
+    stored = table.read(provenance=True, near=rows).select("id", F.col(FETCH_POSITION).alias("stored_position")).dropna()
     is_later = F.col("stored_position").isNull() | (F.col(FETCH_POSITION) > F.col("stored_position"))
-    return rows.join(narrow_to(stored, rows, "id"), "id", "left").where(is_later).drop("stored_position")
+    return rows.join(stored, "id", "left").where(is_later).drop("stored_position")
 
 
 def _report_row(result: LoadResult) -> DataFrame:

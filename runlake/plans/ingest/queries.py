@@ -10,19 +10,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlake.entities import ENTITIES, OPERATIONS, PIPELINE_RUNS, TASK_RUNS, Entity, Field
+from runlake.entities import ENTITIES, OPERATIONS, PIPELINE_RUNS, TASK_RUNS, Entity, Field, entity_named
 from runlake.operators.records import explode_records, pages_of, type_pages
 from runlake.plans.defaults import LOAD_TIME
 from runlake.plans.ingest import extract
+from runlake.plans.ingest.gated import load_passed
 from runlake.plans.ingest.load import OnFault, load_pages, load_report
 from runlake.plans.ingest.refresh import backfill, refresh
-from runlake.plans.ingest.sweep import Sweep, listing_extents
+from runlake.plans.ingest.sweep import Sweep
 from runlake.plans.tables.browse import overview
 from runlake.session import scratch_folder
 from runlake.sources.exports import Exports
-from runlake.sources.landing import read_landed
 from runlake.sources.pages import read_pages
-from runlake.sources.service import DEFAULT_PER_PAGE, fetch, register_sql_fetchers
+from runlake.sources.service import DEFAULT_PER_PAGE, fetch, page_requests, register_sql_fetchers, try_connection
 from runlake.storage.versioned import publish
 from runlake.storage.warehouse import BAD_VALUES
 
@@ -64,6 +64,24 @@ def load_all(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOAD_T
     return load_report(load_pages(exports.working_copy(), exports.pages(), loaded_at=loaded_at))
 
 
+def load_passed_refreshes(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOAD_TIME) -> DataFrame:
+    """Load only the refreshes that are sound throughout, and return an overview of the three tables."""
+    exports = Exports(spark, data_dir)
+    warehouse = exports.working_copy()
+    load_passed(warehouse, exports.pages(), loaded_at=loaded_at)
+    return overview(warehouse.read_all())
+
+
+def refresh_one_entity(
+    spark: SparkSession, data_dir: str, *, entity: str = TASK_RUNS.name, loaded_at: datetime = LOAD_TIME
+) -> DataFrame:
+    """Fetch and load every account's default page of one entity, and return its table."""
+    exports, chosen = Exports(spark, data_dir), entity_named(entity)
+    warehouse, service = exports.working_copy(chosen), exports.service()
+    refresh(warehouse, service, service.recorded_requests(), [chosen], loaded_at=loaded_at)
+    return warehouse.read(chosen)
+
+
 def refresh_from_service(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOAD_TIME) -> DataFrame:
     """Fetch and load every account's default page of each entity, and report per account and entity."""
     exports = Exports(spark, data_dir)
@@ -82,9 +100,15 @@ def backfill_from_service(spark: SparkSession, data_dir: str, *, loaded_at: date
 
 def crawl_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page through every account's listings without knowing their length, and report how far each goes."""
-    service, landing = Exports(spark, data_dir).service(), scratch_folder(spark, "landing")
-    Sweep(service, landing).land_listings(service.recorded_requests())
-    return listing_extents(read_landed(spark, landing))
+    service = Exports(spark, data_dir).service()
+    return Sweep(service, scratch_folder(spark, "landing")).land_listings(page_requests(service.recorded_requests()))
+
+
+def connection_test(spark: SparkSession, data_dir: str, *, account: str = "") -> DataFrame:
+    """Whether each SQL fetcher works without arguments for a default account, by default the least one recorded."""
+    service = Exports(spark, data_dir).service()
+    account = account or service.recording.agg(F.min("account_id")).first()[0]
+    return try_connection(spark, service, account or "").where(F.lit(account is not None))
 
 
 def fetch_pages(spark: SparkSession, data_dir: str, *, per_page: int = DEFAULT_PER_PAGE) -> DataFrame:

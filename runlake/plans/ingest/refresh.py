@@ -7,18 +7,19 @@ report see the same reply.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlake.entities import ENTITIES
+from runlake.entities import ENTITIES, Entity
 from runlake.functions.text import load_message
 from runlake.operators.joins import narrow_to
 from runlake.operators.keys import union_all
 from runlake.operators.records import check_pages
-from runlake.plans.ingest.load import REQUEST_ORDER, LoadResult, load_pages
+from runlake.plans.ingest.load import LoadResult, load_pages
 from runlake.plans.ingest.sweep import Sweep, failed_requests
 from runlake.session import checkpointed
 from runlake.sources.landing import read_landed
@@ -34,17 +35,22 @@ class BackfillResult:
 
 
 def refresh(
-    warehouse: Warehouse, service: Service, accounts: DataFrame, *, loaded_at: datetime | None = None
+    warehouse: Warehouse,
+    service: Service,
+    accounts: DataFrame,
+    entities: Sequence[Entity] = ENTITIES,
+    *,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
-    """Fetch each account's default page of every entity and load it.
+    """Fetch each account's default page of the ``entities`` and load it. Other tables are left alone.
 
     Returns one row per account and entity: the outcome ('loaded', 'rejected' or 'failed'), the records
     processed, how many of their ids were new, and the load's message.
     """
     landing = f"{warehouse.landing}/refresh-{uuid.uuid4().hex}"
-    Sweep(service, landing).land(page_requests(accounts))
+    Sweep(service, landing).land(page_requests(accounts, entities))
     pages = read_landed(warehouse.spark, landing)
-    return _refresh_report(pages, load_pages(warehouse, pages, loaded_at=loaded_at, order=REQUEST_ORDER))
+    return _refresh_report(pages, load_pages(warehouse, pages, entities, loaded_at=loaded_at))
 
 
 def backfill(
@@ -69,7 +75,7 @@ def load_sweep(warehouse: Warehouse, landing: str, *, loaded_at: datetime | None
     """Load what a sweep landed, and list its failures in the warehouse's ``failed_requests`` table."""
     pages = read_landed(warehouse.spark, landing)
     failed = publish(failed_requests(pages), f"{warehouse.folder}/failed_requests")
-    return BackfillResult(load_pages(warehouse, pages, loaded_at=loaded_at, order=REQUEST_ORDER), failed)
+    return BackfillResult(load_pages(warehouse, pages, loaded_at=loaded_at), failed)
 
 
 def _refresh_report(pages: DataFrame, loads: list[LoadResult]) -> DataFrame:

@@ -1,20 +1,15 @@
 -- with: served_pages, records, stored_rows
-WITH ranges AS (
-    SELECT listing.account_id, listing.entity, last_page, coalesce(sum(len(results)), 0) AS found,
-           count(*) FILTER (len(results) > 0) AS filled, max(page) FILTER (len(results) > 0) AS last_filled,
-           min(page) FILTER (len(results) = 0 AND NOT is_error) AS first_empty
-    FROM (SELECT DISTINCT account_id, entities.entity, 4 << doublings AS last_page, if(doublings = 0, 1, last_page // 2 + 1) AS first_page
-          FROM service_replies, entities, range(30) AS steps(doublings)) AS listing
-    LEFT JOIN opened_pages AS reply
-      ON reply.account_id = listing.account_id AND reply.entity = listing.entity
-     AND per_page = 100 AND page BETWEEN first_page AND last_page
-    GROUP BY ALL
-),
-visited AS (
-    SELECT * FROM ranges
-    QUALIFY last_page <= min(last_page) FILTER (found = 0 OR first_empty IS NOT NULL) OVER (PARTITION BY account_id, entity)
+-- Everything that the recording holds, with no rule for when to stop asking.
+WITH pages AS (
+    SELECT account_id, entity, page, coalesce(len(results), 0) AS found,
+           coalesce(NOT is_error AND json_type(json, '$.results') = 'ARRAY', false) AS is_listed
+    FROM (SELECT DISTINCT account_id, entities.entity, 100 AS per_page, number::INTEGER AS page
+          FROM service_replies, entities, range(1, (SELECT max(page) + 2 FROM service_replies)) AS numbers(number))
+    LEFT JOIN opened_pages USING (account_id, entity, per_page, page)
 )
-SELECT account_id, entity, 100 AS per_page, sum(found)::BIGINT AS records, sum(filled)::BIGINT AS filled_pages,
-       max(last_filled) AS last_filled_page, min(first_empty) AS first_empty_page
-FROM visited
+SELECT account_id, entity, 100 AS per_page, sum(found)::BIGINT AS records, count(*) FILTER (found > 0) AS filled_pages,
+       max(page) FILTER (found > 0) AS last_filled_page, min(page) FILTER (is_listed AND found = 0) AS first_empty_page,
+       coalesce(first_empty_page < min(page) FILTER (NOT is_listed), false) AS complete,
+       CASE WHEN NOT complete THEN min(page) FILTER (NOT is_listed) END AS next_page
+FROM pages
 GROUP BY account_id, entity

@@ -3,85 +3,122 @@
 from __future__ import annotations
 
 import math
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlake.functions.times import moment, utc_now
-from runlake.operators.records import drop_copies, open_pages
+from runlake.operators.ordered import in_order
+from runlake.operators.records import open_pages
 from runlake.session import checkpointed
 from runlake.sources.landing import land_pages, read_landed
-from runlake.sources.service import DEFAULT_PER_PAGE, FIRST_PAGE, REQUEST_COLUMNS, Service, fetch, page_requests
+from runlake.sources.service import FIRST_PAGE, REQUEST_COLUMNS, Service, fetch
 from runlake.storage import files
 
 _LISTING = ("account_id", "entity", "per_page")
+_REQUEST_ORDER = ("page", "account_id", "entity", "per_page")
 _FIRST_RANGE_PAGES = 4
+# A listing whose end has not been seen is left after this many ranges in a row without a record.
+_MOST_BARREN_RANGES = 2
+# The most parts into which one list of requests is cut, each of which scans it.
+_MOST_PARTS = 64
 
 
 @dataclass(frozen=True)
 class Sweep:
     """One pass over the service. What has landed in ``folder`` is its only record of progress.
 
-    Pages land in waves of about ``pages_per_wave``, so a stop loses one wave at most. A request that has
-    landed is not made again, unless it failed and ``retry_failed`` is set.
+    Pages land in waves of ``pages_per_wave``, by default the service's own, so a stop loses one wave at most. A
+    request that has landed is not made again, unless it failed and ``retry_failed`` is set.
+
+    Requests are made and numbered by page and then by account. That is then also the fetch order of the landed
+    pages, so every way of loading them picks the same record for an id.
     """
 
     service: Service
     folder: str
     retry_failed: bool = False
-    pages_per_wave: int = 1_000_000
+    pages_per_wave: int | None = None
 
     def land(self, requests: DataFrame, part: str = "") -> None:
-        """Make each request, and add its reply or failure body to the folder, or to a ``part`` of it."""
-        pages = (
-            fetch(self.service, requests)
-            .withColumn("fetched_at", moment(utc_now()))
-            .withColumn("refresh_id", F.xxhash64(F.lit(self.folder), "account_id"))
-            .withColumn("response_id", F.xxhash64("refresh_id", "fetched_at", *REQUEST_COLUMNS))
-        )
-        land_pages(pages, f"{self.folder}/{part}")
+        """Make each distinct request, and add its reply or failure body to the folder, or to a ``part`` of it."""
+        requests = checkpointed(requests.select(*REQUEST_COLUMNS).distinct())
+        numbered = in_order(requests, [], _REQUEST_ORDER, spread=False).numbered("place").rows
+        wave_size = self.pages_per_wave or self.service.pages_per_wave
+        # Counting on from the clock keeps the ids of separate sweeps apart.
+        landed = {
+            "response_id": F.col("place") + time.time_ns(),
+            "refresh_id": F.xxhash64(F.lit(self.folder), "account_id"),
+        }
+        for wave in _waves(numbered, range(1, requests.count() + 1), wave_size):
+            pages = fetch(self.service, wave).withColumns(landed | {"fetched_at": moment(utc_now())})
+            land_pages(pages, f"{self.folder}/{part}")
 
     def land_missing(self, requests: DataFrame, part: str = "") -> None:
         """As ``land``, for the requests that are still to be made."""
         spark, folder = requests.sparkSession, f"{self.folder}/{part}"
-        pending = requests.select(*REQUEST_COLUMNS).distinct()
-        if files.list_names(spark, folder):
+        if files.exists(spark, folder):
             landed = read_landed(spark, folder)
             done = landed.where(F.col("cause").isNull()) if self.retry_failed else landed
-            pending = pending.join(done, list(REQUEST_COLUMNS), "left_anti")
-        pending = checkpointed(pending)
-        waves = max(1, math.ceil(pending.count() / self.pages_per_wave))
-        for wave in range(waves):
-            self.land(pending.where(F.pmod(F.xxhash64(*REQUEST_COLUMNS), waves) == wave), part)
+            requests = requests.join(done.select(*REQUEST_COLUMNS), list(REQUEST_COLUMNS), "left_anti")
+        self.land(requests, part)
 
-    def land_listings(self, accounts: DataFrame, per_page: int = DEFAULT_PER_PAGE) -> None:
-        """Land every page of each account's three listings. The service does not say how many there are.
+    def land_listings(self, listings: DataFrame) -> DataFrame:
+        """Land every page of the listings (``account_id``, ``entity``, ``per_page``); return ``listing_extents``.
 
-        Ranges of pages are fetched for all listings at once, each range doubling the pages asked for. A
-        listing is left once a range holds an empty page, or holds no records at all.
+        The service does not say how many pages there are. So ranges of pages are fetched for all listings at once,
+        each range doubling the pages asked for, and a request that failed for a passing reason is made once more.
+        Only an empty ``results`` array ends a listing. A range without records is probed beyond, and if the next
+        has none either, the listing is left as not ``complete``.
         """
-        listings = page_requests(accounts, per_page=per_page).select(*_LISTING)
+        spark, key = listings.sparkSession, list(_LISTING)
+        listings = listings.select(*key).distinct().withColumn("barren_ranges", F.lit(0))
+        is_lasting = (F.col("cause") == "http") & (F.col("status_code") < 500) & ~F.col("status_code").isin(408, 429)
         first, last = FIRST_PAGE, _FIRST_RANGE_PAGES
         while first == FIRST_PAGE or not listings.isEmpty():
             part = f"pages-{first}-{last}"
-            self.land_missing(listings.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(last)))), part)
-            extents = listing_extents(read_landed(accounts.sparkSession, f"{self.folder}/{part}"))
-            unfinished = extents.where(F.col("first_empty_page").isNull() & (F.col("records") > 0))
-            listings, first, last = checkpointed(unfinished.select(*_LISTING)), last + 1, 2 * last
+            requests = listings.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(last))))
+            self.land_missing(requests, f"{part}/first")
+            failed = failed_requests(read_landed(spark, f"{self.folder}/{part}"))
+            self.land_missing(failed.where(~is_lasting), f"{part}/again")
+
+            barren_ranges = F.when(F.col("records") > 0, 0).otherwise(F.col("barren_ranges") + 1)
+            extents = listing_extents(read_landed(spark, f"{self.folder}/{part}"))
+            unfinished = listings.join(extents.where(F.col("first_empty_page").isNull()), key)
+            unfinished = unfinished.select(*key, barren_ranges.alias("barren_ranges"))
+            listings = checkpointed(unfinished.where(F.col("barren_ranges") < _MOST_BARREN_RANGES))
+            first, last = last + 1, 2 * last
+        return listing_extents(read_landed(spark, self.folder))
 
 
 def listing_extents(landed: DataFrame) -> DataFrame:
-    """Per listing: its records, the pages that hold them, and the first empty page, which marks its end."""
-    has_records = F.col("record_count") > 0
+    """Per listing: its records, the pages that hold them, and the first empty page, which marks its end.
+
+    It is ``complete`` if its end was seen and every page before that came with its results. Otherwise
+    ``next_page`` is the first one that it lacks.
+    """
+    has_records, page = F.col("record_count") > 0, F.col("page")
+    end = F.min(F.when(F.col("is_listed") & ~has_records, page))
+    lacking = F.coalesce(F.min(F.when(~F.col("is_listed"), page)), F.max(page) + 1)
+    complete = F.coalesce(end < lacking, F.lit(False))
     return (
-        drop_copies(open_pages(landed), "is_error", "record_count")
+        open_pages(landed)
+        .groupBy(*REQUEST_COLUMNS)
+        .agg(
+            F.max("record_count").alias("record_count"),
+            F.bool_or(F.col("has_results") & ~F.col("is_error")).alias("is_listed"),
+        )
         .groupBy(*_LISTING)
         .agg(
             F.sum("record_count").alias("records"),
             F.count_if(has_records).alias("filled_pages"),
-            F.max(F.when(has_records, F.col("page"))).alias("last_filled_page"),
-            F.min(F.when(~has_records & ~F.col("is_error"), F.col("page"))).alias("first_empty_page"),
+            F.max(F.when(has_records, page)).alias("last_filled_page"),
+            end.alias("first_empty_page"),
+            complete.alias("complete"),
+            F.when(~complete, lacking).alias("next_page"),
         )
     )
 
@@ -95,3 +132,14 @@ def failed_requests(landed: DataFrame) -> DataFrame:
         .where(F.col("failures") == F.col("attempts"))
         .select(*REQUEST_COLUMNS, "last.*", "attempts")
     )
+
+
+def _waves(numbered: DataFrame, places: range, size: int) -> Iterator[DataFrame]:
+    """The requests at ``places``, in order and at most ``size`` at a time."""
+    if len(places) <= size:
+        yield numbered
+        return
+    numbered, step = checkpointed(numbered), size * math.ceil(len(places) / size / _MOST_PARTS)
+    for start in range(0, len(places), step):
+        part = places[start : start + step]
+        yield from _waves(numbered.where(F.col("place").between(part[0], part[-1])), part, size)

@@ -14,8 +14,8 @@ from importlib.resources import files
 
 def statement_for(query: Callable) -> str | None:
     """The statement for a ready-made query, or None where SQL cannot pin its result down."""
-    file = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not file.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (file := files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     statement = file.read_text(encoding="utf-8")
     header = re.match(r"-- with: (.+)", statement)

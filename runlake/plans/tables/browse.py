@@ -19,7 +19,8 @@ def recent_runs(runs: DataFrame) -> DataFrame:
     """All runs newest first, numbered in ``row_no``. Undated runs lead, so that they get noticed."""
     age = moment(datetime(1970, 1, 1)) - F.col("created_at")
     ordered = in_order(runs.withColumn("_age", age), [], ["_age", "id"]).one_block_per_partition()
-    return ordered.numbered("row_no").rows.select("row_no", *runs.columns)
+    # The partitions are in order, so sorting each one sorts all. The window's own sort goes if row_no is not used.
+    return ordered.numbered("row_no").rows.sortWithinPartitions("_age", "id").select("row_no", *runs.columns)
 
 
 def task_runs_by_status(task_runs: DataFrame, status: str) -> DataFrame:

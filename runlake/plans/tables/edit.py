@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from runlake.entities import CANCELLED, OPERATIONS, PIPELINE_RUNS, TASK_RUNS, UNFINISHED, Entity
 from runlake.functions.times import moment, utc_now
-from runlake.operators.joins import look_up, narrow_to
+from runlake.operators.joins import look_up
 from runlake.operators.keys import last_per_key, require_unique_ids
 from runlake.operators.records import NULL_ID
 from runlake.session import checkpointed, side_by_side
@@ -26,23 +26,23 @@ def insert_all(
     A column that ``rows`` lacks is null, except that ``loaded_at`` defaults to the current time.
     """
     table, rows = warehouse.table(entity), _conform(rows, entity, loaded_at=moment(loaded_at or utc_now()))
-    stored_ids = table.read().select("id")
-    rivals = stored_ids if stored_ids.isEmpty() else narrow_to(stored_ids, rows, "id")
-    require_unique_ids(rivals.union(rows.select("id")))
+    rivals = stored if (stored := table.read()).isEmpty() else table.read(near=rows)
+    require_unique_ids(rivals.select("id").union(rows.select("id")))
     table.upsert(rows)
 
 
 def insert_rows(
     warehouse: Warehouse, entity: Entity, rows: DataFrame, *, loaded_at: datetime | None = None
-) -> None:
+) -> DataFrame:
     """Add the rows that keep the key intact, and put the others in ``refused_rows`` with the reason.
 
     Rows equal in every column count once. If differing rows share an id, nobody can tell which is right, so
-    all of them are refused. A null ``loaded_at`` becomes the load time.
+    all of them are refused. A null ``loaded_at`` becomes the load time. Returns each distinct row's ``id`` and
+    ``reason``, which is null if it was added.
     """
     table, rows = warehouse.table(entity), _conform(rows, entity)
     distinct = rows.distinct()
-    stored = narrow_to(table.read(), rows, "id").select("id", F.lit(True).alias("is_stored"))
+    stored = table.read(near=rows).select("id", F.lit(True).alias("is_stored"))
     reason = (
         F.when(F.col("id").isNull(), NULL_ID)
         .when(F.col("is_stored"), "already_stored")
@@ -56,6 +56,7 @@ def insert_rows(
     refused_rows(warehouse, entity).upsert(judged.where(F.col("reason").isNotNull()))
     accepted = judged.where(F.col("reason").isNull())
     table.upsert(accepted.withColumn("loaded_at", F.coalesce("loaded_at", moment(loaded_at or utc_now()))))
+    return judged.select("id", "reason")
 
 
 def refused_rows(warehouse: Warehouse, entity: Entity) -> VersionedTable:
@@ -125,20 +126,23 @@ def close_abandoned_task_runs(warehouse: Warehouse, untouched_since: datetime, n
 def apply_retention(warehouse: Warehouse, retain_from: datetime) -> None:
     """Remove the runs that completed before a time, together with their task runs and operations.
 
-    Children are published first. If the job stops, the expired runs are still there to tell a rerun what is left.
+    Only the removed ids are written. Children are published first: if the job stops, the expired runs are still
+    there to tell a rerun what is left.
     """
-    is_expired = F.coalesce(F.col("completed_at") < moment(retain_from), F.lit(False))
-    expired = warehouse.read(PIPELINE_RUNS).where(is_expired).select(F.col("id").alias("pipeline_run_id"))
+    expired = warehouse.read(PIPELINE_RUNS).where(F.col("completed_at") < moment(retain_from)).select("id")
+    if expired.isEmpty():
+        return
 
     def stage(entity: Entity) -> StagedWrite:
-        table = warehouse.table(entity)
-        rows = table.read(provenance=True)
-        if entity is PIPELINE_RUNS:
-            return table.stage_replace(rows.where(~is_expired))
-        return table.stage_replace(look_up(rows, expired, ["pipeline_run_id"], spread_by="id", how="left_anti"))
+        rows, removed = warehouse.read(entity), expired
+        if entity is not PIPELINE_RUNS:
+            parent = ["pipeline_run_id"]
+            removed = look_up(rows, expired.toDF(*parent), parent, spread_by="id", how="left_semi")
+        return warehouse.table(entity).stage_upsert(rows.limit(0), remove=removed)
 
     for staged in side_by_side(warehouse.spark, stage, [OPERATIONS, TASK_RUNS, PIPELINE_RUNS]):
         staged.publish()
+    warehouse.compact_if_due()
 
 
 def _conform(rows: DataFrame, entity: Entity, **defaults: Column) -> DataFrame:

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from runlake.entities import ENTITIES, OPERATIONS, PIPELINE_RUNS, SUCCESS, TASK_RUNS
 from runlake.operators.keys import union_all
 from runlake.plans.defaults import ABANDONED_BEFORE, LOAD_TIME, RETAIN_FROM, RUN_ID
-from runlake.plans.tables import browse, edit
+from runlake.plans.tables import browse, commands, edit
 from runlake.session import scratch_folder, side_by_side
 from runlake.sources.exports import Exports
 from runlake.storage.warehouse import Warehouse
 
 
-def create_and_scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the three named tables, move the exported rows in, and read the task runs back by name."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), database=f"runlake_{uuid.uuid4().hex}")
+def create_and_scan_tables(spark: SparkSession, data_dir: str, *, folder: str = "", database: str = "") -> DataFrame:
+    """Create the three named tables, move the exported rows in, and read the task runs back by name.
+
+    Give the ``folder`` and the ``database`` to find the tables again later. By default both get new names.
+    """
+    folder, database = folder or scratch_folder(spark, "warehouse"), database or f"runlake_{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, folder, database)
     warehouse.create_tables()
     tables = Exports(spark, data_dir).tables(spread=True)
     list(side_by_side(spark, lambda entity: edit.insert_all(warehouse, entity, tables[entity]), ENTITIES))
@@ -86,3 +90,20 @@ def delete_rows(spark: SparkSession, data_dir: str, *, retain_from: datetime = R
         )
         for entity, rows in warehouse.read_all().items()
     )
+
+
+def edit_by_command(spark: SparkSession, data_dir: str, *, loaded_at: datetime = LOAD_TIME) -> DataFrame:
+    """Make five edits as the command line does, and return an overview of the three tables.
+
+    They add the hand-supplied runs, note missing commits, give successful operations the id of their run (which
+    the key check refuses, as a rule), swap reversed times, and delete the skipped task runs.
+    """
+    exports = Exports(spark, data_dir)
+    warehouse = exports.working_copy()
+    swapped = {"started_at": "completed_at", "completed_at": "started_at"}
+    commands.insert_file(warehouse, PIPELINE_RUNS, exports.location("run_imports"), loaded_at=loaded_at)
+    commands.update_where(warehouse, PIPELINE_RUNS, "`commit` IS NULL", {"message": "'No commit recorded'"})
+    commands.update_where(warehouse, OPERATIONS, "operation_status = 'SUCCESS'", {"id": "pipeline_run_id"})
+    commands.update_where(warehouse, OPERATIONS, "completed_at < started_at", swapped)
+    commands.delete_where(warehouse, TASK_RUNS, "status = 'SKIPPED'")
+    return browse.overview(warehouse.read_all())

@@ -39,6 +39,10 @@ class Exports:
         return {entity: self.table(entity, spread=spread) for entity in ENTITIES}
 
     def table_stream(self, entity: Entity) -> DataFrame:
+        """An entity's stored rows as a stream, each once."""
+        stored = self._warehouse().table(entity)
+        if stored.versions.exists():
+            return stored.read_stream()
         return stream_files(self.spark, self.location(entity.name), PARQUET, entity.schema)
 
     def pages(self) -> DataFrame:

@@ -6,22 +6,24 @@ import os
 import re
 import time
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
-from http.client import HTTPException, HTTPResponse, HTTPSConnection
+from http.client import HTTPException, HTTPSConnection
 from urllib.parse import quote, urlencode, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlake.sources.https import Host
 from runlake.sources.service import REQUEST_COLUMNS
 
 _OUTCOME_SCHEMA = "status_code int, reason string, payload string"
 _OUTCOME_FIELDS = [("status_code", pa.int32()), ("reason", pa.string()), ("payload", pa.string())]
 _REPLIES_PER_BATCH = 64
-_READ_BYTES = 1 << 16
+_REQUESTS_PER_TASK = 16
 
 Outcome = tuple[int | None, str, str | None]
 
@@ -37,14 +39,17 @@ class LiveService:
 
     ``tokens`` looks a token up inside the task, so tokens are in no plan, option, log or result.
     ``connections`` bounds the requests under way at once: each is one task with one reused connection.
-    Redirects are not followed, so a token reaches no other host.
+    A busy service is asked up to ``attempts`` times, with the pauses that it asks for. Redirects are followed on
+    the same host only, so a token reaches no other. Proxies are taken from the executors' environment.
     """
 
     base_url: str
     tokens: Callable[[str], str | None] = field(default=token_from_environment, repr=False)
     timeout_seconds: float = 30.0
     connections: int = 32
+    attempts: int = 4
     connect: Callable[..., HTTPSConnection] = field(default=HTTPSConnection, repr=False)
+    pause: Callable[[float], None] = field(default=time.sleep, repr=False)
 
     def __post_init__(self) -> None:
         address = urlsplit(self.base_url)
@@ -55,8 +60,12 @@ class LiveService:
         if self.timeout_seconds <= 0:
             raise ValueError("Every request needs a positive time limit.")
 
+    @property
+    def pages_per_wave(self) -> int:
+        return self.connections * _REQUESTS_PER_TASK
+
     def replies(self, requests: DataFrame) -> DataFrame:
-        spread = requests.select(*REQUEST_COLUMNS).repartition(self.connections, *REQUEST_COLUMNS)
+        spread = requests.repartition(self.connections, *REQUEST_COLUMNS)
         return spread.mapInArrow(self._answer_batches, f"{spread.schema.toNullable().toDDL()}, {_OUTCOME_SCHEMA}")
 
     def replies_sql(self, spark: SparkSession, requests: str) -> str:
@@ -64,13 +73,13 @@ class LiveService:
 
         class Send:
             def __init__(self) -> None:
-                self.connection = service._open()
+                self.host = service._open()
 
             def eval(self, account_id: str, entity: str, page: int, per_page: int) -> Iterator[Outcome]:
-                yield service._send(self.connection, account_id, entity, page, per_page)
+                yield service._send(self.host, account_id, entity, page, per_page)
 
             def cleanup(self) -> None:
-                self.connection.close()
+                self.host.close()
 
         name = f"send_request_{uuid.uuid4().hex}"
         # Spark allows only deterministic functions in a LATERAL call. Repeating a GET does no harm.
@@ -80,55 +89,28 @@ class LiveService:
 
     def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hand replies on a few at a time, so that a task never holds many bodies."""
-        with closing(self._open()) as connection:
+        with closing(self._open()) as host:
             for batch in batches:
                 for start in range(0, batch.num_rows, _REPLIES_PER_BATCH):
                     answered = batch.slice(start, _REPLIES_PER_BATCH)
-                    outcomes = [self._send(connection, **request) for request in answered.to_pylist()]
+                    outcomes = [self._send(host, **request) for request in answered.select(REQUEST_COLUMNS).to_pylist()]
                     for (name, kind), values in zip(_OUTCOME_FIELDS, zip(*outcomes)):
                         answered = answered.append_column(name, pa.array(values, kind))
                     yield answered
 
-    def _open(self) -> HTTPSConnection:
-        return self.connect(urlsplit(self.base_url).netloc, timeout=self.timeout_seconds)
+    def _open(self) -> Host:
+        return Host(self.base_url, self.timeout_seconds, self.attempts, self.connect, self.pause)
 
-    def _send(self, connection: HTTPSConnection, account_id: str, entity: str, page: int, per_page: int) -> Outcome:
+    def _send(self, host: Host, account_id: str, entity: str, page: int, per_page: int) -> Outcome:
         token = self.tokens(account_id) if account_id else None
         if not token:
             return None, "the account has no token", None
         paging = urlencode({"page": page, "per_page": per_page})
         target = f"{urlsplit(self.base_url).path.rstrip('/')}/{quote(entity, safe='')}?{paging}"
-        headers = {"Authorization": f"Bearer {token}", "Content-Type": "application/json"}
-        deadline = time.monotonic() + self.timeout_seconds
         try:
-            response = _get(connection, target, headers)
-            payload = _read_text(response, deadline)
-        except (OSError, HTTPException, ValueError) as failure:
-            # The next request reconnects. Only the kind of failure is kept: its text may quote a header.
-            connection.close()
+            reply = host.get(target, {"Authorization": f"Bearer {token}", "Content-Type": "application/json"})
+        except (OSError, HTTPException, ValueError, zlib.error) as failure:
+            # Only the kind of failure is kept: its text may quote a header.
+            host.close()
             return None, type(failure).__name__, None
-        return response.status, response.reason.replace(token, "[token]"), payload
-
-
-def _get(connection: HTTPSConnection, target: str, headers: dict[str, str]) -> HTTPResponse:
-    """A server may hang up on an idle connection. That is no outage, so the request is sent on a new one."""
-    was_reused = connection.sock is not None
-    try:
-        connection.request("GET", target, headers=headers)
-        return connection.getresponse()
-    except ConnectionError:
-        if not was_reused:
-            raise
-        connection.close()
-        return _get(connection, target, headers)
-
-
-def _read_text(response: HTTPResponse, deadline: float) -> str:
-    """Read a reply by a deadline. The socket's own limit would let a slow trickle go on for ever."""
-    chunks = []
-    with closing(response):
-        while chunk := response.read1(_READ_BYTES):
-            if time.monotonic() > deadline:
-                raise TimeoutError
-            chunks.append(chunk)
-    return b"".join(chunks).decode("utf-8-sig", errors="replace")
+        return reply.status, reply.reason.replace(token, "[token]"), reply.text

@@ -20,6 +20,8 @@ RECORDING_SCHEMA = (
 class RecordedService:
     """Answers a request with its last recorded outcome, by a join. An unrecorded request gets no reply."""
 
+    pages_per_wave = 1_000_000
+
     def __init__(self, recording: DataFrame) -> None:
         self.recording = recording
         self._view = f"recorded_replies_{uuid.uuid4().hex}"
@@ -36,7 +38,7 @@ class RecordedService:
     def replies(self, requests: DataFrame) -> DataFrame:
         # Replies are small once compressed but slow to parse, so their partitions must not be coalesced.
         partitions = shuffle_partitions(requests.sparkSession)
-        spread = requests.select(*REQUEST_COLUMNS).repartition(partitions, *REQUEST_COLUMNS)
+        spread = requests.repartition(partitions, *REQUEST_COLUMNS)
         return spread.join(self._answers(), list(REQUEST_COLUMNS), "left")
 
     def replies_sql(self, spark: SparkSession, requests: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlake.entities import ENTITIES, Entity
-from runlake.functions.documents import is_valid_sql
+from runlake.functions.documents import is_valid_sql, without_exponents_sql
 
 REQUEST_COLUMNS = ("account_id", "entity", "page", "per_page")
 
@@ -43,6 +43,10 @@ _BODY = f"""
 class Service(Protocol):
     """Something that answers requests: the live service, or a recording of it."""
 
+    @property
+    def pages_per_wave(self) -> int:
+        """How many requests to make before their replies are landed: as many as it is cheap to repeat."""
+
     def replies(self, requests: DataFrame) -> DataFrame:
         """One row per request: its columns, ``status_code`` (null without a reply), ``reason``, ``payload``."""
 
@@ -82,21 +86,43 @@ def fetch(service: Service, requests: DataFrame) -> DataFrame:
     pages before using them more than once.
     """
     judged = service.replies(requests).withColumn("cause", F.expr(_CAUSE))
-    return judged.select(*REQUEST_COLUMNS, "status_code", "cause", F.expr(_BODY).alias("body"))
+    return judged.select(*requests.columns, "status_code", "cause", F.expr(_BODY).alias("body"))
 
 
-def register_sql_fetchers(spark: SparkSession, service: Service) -> None:
+def register_sql_fetchers(spark: SparkSession, service: Service, default_account: str | None = None) -> None:
     """Define ``get_<entity>(account_id, page => 1, per_page => 100)`` for each entity, replacing earlier ones.
 
     Each is a table function that gives one row: ``page``, ``per_page``, ``failed`` and a VARIANT ``body``.
-    Call it with ``LATERAL`` to take the arguments from the rows of another table.
+    Call it with ``LATERAL`` to take the arguments from the rows of another table. With a ``default_account``,
+    it can be called without any argument.
     """
+    default = "" if default_account is None else f"DEFAULT CAST(X'{default_account.encode().hex()}' AS STRING)"
     for entity in ENTITIES:
         request = f"SELECT account_id, '{entity.name}' AS entity, page, per_page"
+        judged = f"SELECT *, {_CAUSE} AS cause FROM ({service.replies_sql(spark, request)})"
         spark.sql(f"""
             CREATE OR REPLACE TEMPORARY FUNCTION get_{entity.name}(
-                account_id STRING, page INT DEFAULT {FIRST_PAGE}, per_page INT DEFAULT {DEFAULT_PER_PAGE})
+                account_id STRING {default}, page INT DEFAULT {FIRST_PAGE}, per_page INT DEFAULT {DEFAULT_PER_PAGE})
             RETURNS TABLE (page INT, per_page INT, failed BOOLEAN, body VARIANT)
-            RETURN SELECT judged.page, judged.per_page, cause IS NOT NULL, parse_json({_BODY})
-                   FROM (SELECT *, {_CAUSE} AS cause FROM ({service.replies_sql(spark, request)})) AS judged
+            RETURN SELECT reply.page, reply.per_page, cause IS NOT NULL, parse_json({without_exponents_sql("text")})
+                   FROM (SELECT *, {_BODY} AS text FROM ({judged})) AS reply
         """)
+
+
+def try_connection(spark: SparkSession, service: Service, account: str) -> DataFrame:
+    """Make ``account`` the default, call each SQL fetcher without arguments, and say per entity whether that works.
+
+    ``ok`` is false if the request fails or the service answers with an error, which ``error`` then describes.
+    """
+    register_sql_fetchers(spark, service, account)
+    calls = " UNION ALL ".join(f"SELECT '{entity.name}' AS entity, body FROM get_{entity.name}()" for entity in ENTITIES)
+    error = F.concat(F.lit("Error: "), F.try_variant_get("body", "$.error", "string"))
+    ids = F.try_variant_get("body", "$.results", "array<struct<id: string>>")["id"]
+    return spark.sql(calls).select(
+        "entity",
+        F.lit(account).alias("account_id"),
+        error.isNull().alias("ok"),
+        error.alias("error"),
+        F.zeroifnull(F.array_size(ids)).alias("records"),
+        F.get(ids, 0).alias("first_id"),
+    )

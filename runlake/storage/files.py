@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,11 @@ def full_address(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.isFile(path)
@@ -41,6 +49,23 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create or overwrite a small text file. A reader may meanwhile see only part of it."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small file; empty if it is absent or cannot be read just now."""
+    system, path = _resolve(spark, location)
+    try:
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError:
+        return ""
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

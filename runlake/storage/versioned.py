@@ -6,9 +6,10 @@ new folder, and counts only once an empty marker of the same name exists::
     000000001-snapshot/    the whole table
     000000002-changes/     rows upserted or removed since
     _published/            the markers
+    _latest                the last few of them, which spares readers a listing of all history
 
 An upsert costs what its rows cost, not what the table costs. Readers lay the changes over the snapshot,
-and once the changes have grown they are folded into a new snapshot. Nothing is ever deleted or modified,
+and once the changes have grown they are folded into a new snapshot. No data is ever deleted or modified,
 so a DataFrame keeps showing the version it was read from. A table takes one writer at a time.
 """
 
@@ -21,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from runlake.storage import files
+from runlake.operators.joins import join_groups, narrow_to
+from runlake.sources.scans import stream_files
+from runlake.storage import buckets, files
 
 _SNAPSHOT, _EMPTY_SNAPSHOT = "snapshot", "empty-snapshot"
 _CHANGES, _MERGED_CHANGES = "changes", "merged-changes"
@@ -30,6 +33,11 @@ _CHANGE_FIELDS = [StructField("_removed", BooleanType()), StructField("_version"
 _MOST_CHANGE_SHARE = 0.25
 # Beyond this many sets, smaller changes are only merged with each other.
 _MOST_CHANGE_SETS = 24
+_BUCKET_BYTES = 256 << 20
+# Spark's default limit.
+_MOST_BUCKETS = 100_000
+# Nested values have no fixed shape, so splitting them into typed columns costs more than it saves.
+_WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
 
 
 class ConcurrentWrite(RuntimeError):
@@ -48,7 +56,8 @@ class VersionedTable:
     """The table in ``folder``. ``key`` is needed to upsert; null is a key value like any other.
 
     Until its first write the table holds the rows of ``origin``, or none. ``on_publish`` is called whenever a
-    new version has become current.
+    new version has become current. If the key is never null, make the table ``bucketed``: its snapshots are then
+    laid out by key, and reading through changes of any size shuffles only the changes.
     """
 
     def __init__(
@@ -59,6 +68,7 @@ class VersionedTable:
         key: Sequence[str] = (),
         *,
         partition_by: Sequence[str] = (),
+        bucketed: bool = False,
         origin: DataFrame | None = None,
         on_publish: Callable[[], None] = lambda: None,
     ) -> None:
@@ -69,6 +79,7 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self._partition_by = list(partition_by)
+        self._bucketed = bucketed
         self._origin = origin
         self._on_publish = on_publish
 
@@ -78,25 +89,47 @@ class VersionedTable:
     def create(self) -> None:
         """Publish a first version without rows, unless the table exists."""
         if not self.exists():
-            self._stage(self._empty(), self._next_version(), _EMPTY_SNAPSHOT).publish()
+            self._stage(self._empty(), _EMPTY_SNAPSHOT).publish()
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. For a join with ``near`` on the key, rows that cannot match may be left out early."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if near is None else narrow_to(rows, near, self.key[0])
 
-    def read(self) -> DataFrame:
         snapshot, changes = self._parts()
-        if snapshot:
-            base = self._scan([snapshot])
-        else:
+        if not snapshot:
             base = self._empty() if self._origin is None else self._origin
+        elif changes and (by_bucket := self._bucket_table(snapshot)):
+            base = self.spark.table(by_bucket)
+        else:
+            base = self._scan([snapshot])
+        if not changes:
+            return narrowed(base)
+        overlay = self._overlay("{base}", "{changed}", len(changes))
+        return self.spark.sql(overlay, base=narrowed(base), changed=narrowed(self._scan(changes)))
+
+    def read_stream(self) -> DataFrame:
+        """The rows of the current version as a stream, each once. The table must have been written."""
+        snapshot, changes = self._parts()
+        base = stream_files(self.spark, f"{self.folder}/{snapshot}", "parquet", self.schema)
         if not changes:
             return base
-        changed = self._scan(changes)
-        return self.spark.sql(self._overlay("{base}", "{changed}", len(changes)), base=base, changed=changed)
+        newest = self._scan(changes).groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        change_sets, schema = f"{self.folder}/{{{','.join(changes)}}}", StructType([*self.schema, *_CHANGE_FIELDS])
+        changed = stream_files(self.spark, change_sets, "parquet", schema).where(~F.col("_removed"))
+        changed = join_groups(changed, newest, [*self.key, "_version"], "left_semi").select(*base.columns)
+        return join_groups(base, newest.select(*self.key), self.key, "left_anti").union(changed)
 
     def as_sql(self) -> str:
         """A SELECT over the current version's folders, for defining a view."""
         snapshot, changes = self._parts()
         folder = files.full_address(self.spark, self.folder)
         base, *changed = (f"SELECT * FROM parquet.`{folder}/{name}`" for name in (snapshot, *changes))
-        return self._overlay(f"({base})", f"({' UNION ALL '.join(changed)})", len(changes)) if changes else base
+        if not changes:
+            return base
+        stored = self._bucket_table(snapshot) or f"({base})"
+        return self._overlay(stored, f"({' UNION ALL '.join(changed)})", len(changes))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -113,7 +146,7 @@ class VersionedTable:
         return staged.rows
 
     def stage_replace(self, rows: DataFrame) -> StagedWrite:
-        return self._stage(rows.select(*self.schema.fieldNames()), self._next_version(), _SNAPSHOT)
+        return self._stage(rows.select(*self.schema.fieldNames()), _SNAPSHOT)
 
     def stage_upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> StagedWrite:
         if not self.key:
@@ -124,8 +157,7 @@ class VersionedTable:
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        version = self._next_version()
-        return self._stage(changes.withColumn("_version", F.lit(version).cast("long")), version, _CHANGES)
+        return self._stage(changes, _CHANGES)
 
     def compact(self) -> None:
         """Fold pending changes into a new snapshot, so that reading is a plain scan again."""
@@ -139,17 +171,19 @@ class VersionedTable:
             self.compact()
         elif len(changes) > _MOST_CHANGE_SETS:
             merged = self.spark.sql(self._newest("{changed}", len(changes)), changed=self._scan(changes))
-            self._stage(merged, self._next_version(), _MERGED_CHANGES).publish()
+            self._stage(merged, _MERGED_CHANGES).publish()
 
     def superseded_folders(self) -> list[str]:
         """Folders that later versions replaced. Their owner may remove them once no reader needs them."""
         current = self._current()
-        earlier = (name for name in self._written() if name < max(current, default=""))
+        written = (name for name in files.list_names(self.spark, self.folder) if name[0].isdigit())
+        earlier = (name for name in written if name < max(current, default=""))
         return [f"{self.folder}/{name}" for name in earlier if name not in current]
 
     def _overlay(self, base: str, changed: str, change_sets: int) -> str:
         columns = ", ".join(f"`{column}`" for column in self.schema.fieldNames())
-        same_key = " AND ".join(f"stored.`{column}` <=> newer.`{column}`" for column in self.key)
+        equals = "=" if self._bucketed else "<=>"
+        same_key = " AND ".join(f"stored.`{column}` {equals} newer.`{column}`" for column in self.key)
         return f"""
             SELECT {columns} FROM {base} AS stored LEFT ANTI JOIN {changed} AS newer ON {same_key}
             UNION ALL
@@ -164,30 +198,48 @@ class VersionedTable:
         age = f"row_number() OVER (PARTITION BY {key} ORDER BY _version DESC)"
         return f"SELECT * EXCEPT (_age) FROM (SELECT *, {age} AS _age FROM {changed}) WHERE _age = 1"
 
-    def _stage(self, rows: DataFrame, version: int, kind: str) -> StagedWrite:
-        name, based_on = f"{version:09d}-{kind}", self._current()
-        # Nested values have no fixed shape, so splitting them into typed columns costs more than it saves.
-        writer = rows.write.option("spark.sql.variant.inferShreddingSchema", "false")
-        writer.partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
+    def _stage(self, rows: DataFrame, kind: str) -> StagedWrite:
+        based_on = self._current()
+        # The folders of stopped writes are passed over, so that none is ever reused.
+        version = int(based_on[-1].split("-")[0]) + 1 if based_on else 1
+        while files.exists(self.spark, f"{self.folder}/{version:09d}-{kind}"):
+            version += 1
+        name = f"{version:09d}-{kind}"
+        if kind == _CHANGES:
+            rows = rows.withColumn("_version", F.lit(version).cast("long"))
+        if kind == _SNAPSHOT and self._bucketed:
+            count = max(self.spark.sparkContext.defaultParallelism, self._size(based_on) // _BUCKET_BYTES)
+            buckets.write_bucketed(rows, f"{self.folder}/{name}", self.key, min(count, _MOST_BUCKETS), _WRITE_OPTIONS)
+        else:
+            rows.write.options(**_WRITE_OPTIONS).partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
 
         def make_current() -> None:
             if self._current() != based_on:
                 raise ConcurrentWrite(f"Another job changed {self.folder} meanwhile. Run this one again.")
+            # The note goes first, so it can be ahead of the markers but never behind them.
+            files.write_note(self.spark, f"{self.folder}/_latest", " ".join([*based_on, name, "\n"]))
             files.create_marker(self.spark, f"{self.folder}/_published/{name}")
             self._on_publish()
+            if kind == _SNAPSHOT and self._bucketed and based_on:
+                buckets.unregister(self.spark, f"{self.folder}/{based_on[0]}")
 
         written = self._scan([name])
         if kind == _CHANGES:
             written = written.where(~F.col("_removed")).drop("_version", "_removed")
         return StagedWrite(written, make_current)
 
+    def _bucket_table(self, snapshot: str) -> str | None:
+        if not self._bucketed:
+            return None
+        return buckets.register(self.spark, f"{self.folder}/{snapshot}", self.schema, self.key)
+
     def _size(self, names: Sequence[str]) -> int:
         return sum(files.size_in_bytes(self.spark, f"{self.folder}/{name}") for name in names)
 
     def _current(self) -> list[str]:
         """The published folders that make up the table: the last snapshot, then the changes that still count."""
         current: list[str] = []
-        for name in files.list_names(self.spark, f"{self.folder}/_published"):
+        for name in self._recently_published():
             if name.endswith(_SNAPSHOT):
                 current = []
             elif name.endswith(_MERGED_CHANGES):
@@ -199,12 +251,13 @@ class VersionedTable:
         names = self._current()
         return (names[0], names[1:]) if names and names[0].endswith(_SNAPSHOT) else (None, names)
 
-    def _written(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.folder) if name[0].isdigit()]
-
-    def _next_version(self) -> int:
-        """Counts the folders of stopped writes too, so that none is ever reused."""
-        return 1 + max((int(name.split("-")[0]) for name in self._written()), default=0)
+    def _recently_published(self) -> list[str]:
+        """From the note if it is whole, which its line feed shows. Otherwise all markers are listed."""
+        note = files.read_note(self.spark, f"{self.folder}/_latest")
+        if not note.endswith("\n"):
+            return files.list_names(self.spark, f"{self.folder}/_published")
+        *earlier, last = note.split()
+        return [*earlier, last] if files.exists(self.spark, f"{self.folder}/_published/{last}") else earlier
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         """Read folders of one kind."""

@@ -17,6 +17,8 @@ from pyspark.sql.types import (
 )
 
 from runlake.entities import ENTITIES, Entity
+from runlake.functions.documents import parse_document, value_at
+from runlake.session import side_by_side
 from runlake.storage import files
 from runlake.storage.versioned import StagedWrite, VersionedTable
 
@@ -75,6 +77,10 @@ class Warehouse:
     def read_all(self) -> dict[Entity, DataFrame]:
         return {entity: self.read(entity) for entity in ENTITIES}
 
+    def compact_if_due(self, entities: Iterable[Entity] = ENTITIES) -> None:
+        tables = [self.table(entity).versions for entity in entities]
+        list(side_by_side(self.spark, VersionedTable.compact_if_due, tables))
+
     def side_table(self, name: str, schema: StructType | str, key: Sequence[str]) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
@@ -93,9 +99,9 @@ class EntityTable:
         self.entity = entity
         self._spark = spark
         self._database = database
-        stored_origin = None if origin is None else self._to_stored(origin)
+        origin = None if origin is None else self._to_stored(origin)
         self.versions = VersionedTable(
-            spark, folder, self._stored_schema(), ["id"], origin=stored_origin, on_publish=self._bind_names
+            spark, folder, self._stored_schema(), ["id"], bucketed=True, origin=origin, on_publish=self._bind_names
         )
 
     def create(self) -> None:
@@ -104,19 +110,20 @@ class EntityTable:
         else:
             self.versions.create()
 
-    def read(self, *, provenance: bool = False) -> DataFrame:
+    def read(self, *, provenance: bool = False, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or at least those whose id is in ``near``."""
         extra = [FETCH_POSITION, BAD_VALUES] if provenance else []
-        return self.versions.read().selectExpr(*self._columns_as_text(), *extra)
+        return self.versions.read(near).selectExpr(*self._columns_as_text(), *extra)
+
+    def read_stream(self) -> DataFrame:
+        return self.versions.read_stream().selectExpr(*self._columns_as_text())
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Insert or replace whole rows by id, and drop the ids in ``remove``."""
         self.versions.upsert(self._to_stored(rows), remove)
 
-    def stage_upsert(self, rows: DataFrame) -> StagedWrite:
-        return self.versions.stage_upsert(self._to_stored(rows))
-
-    def stage_replace(self, rows: DataFrame) -> StagedWrite:
-        return self.versions.stage_replace(self._to_stored(rows))
+    def stage_upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> StagedWrite:
+        return self.versions.stage_upsert(self._to_stored(rows), remove)
 
     def _bind_names(self) -> None:
         """Point ``<table>`` (nested values as VARIANT) and ``<table>_text`` at the current version.
@@ -145,7 +152,7 @@ class EntityTable:
     def _to_stored(self, rows: DataFrame) -> DataFrame:
         columns = {f.name: F.lit(None).cast(f.dataType) for f in _PROVENANCE if f.name not in rows.columns}
         for column in self.entity.json_columns:
-            columns |= {column: F.try_parse_json(column), f"{column}_text": F.col(column)}
+            columns |= {column: value_at(parse_document(column), "$", "variant"), f"{column}_text": F.col(column)}
         return rows.withColumns(columns)
 
     def _columns_as_text(self) -> list[str]:

@@ -26,12 +26,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +53,9 @@ def warehouse(spark, tmp_path):
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample exports, such as {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -3,6 +3,7 @@
 The host and the tokens are made up.
 """
 
+import gzip
 import io
 import json
 from functools import partial
@@ -14,6 +15,12 @@ from runlake.sources.live import LiveService
 BASE_URL = "https://service.example.invalid/v1/"
 TOKEN_PREFIX = "made-up-token-"
 LISTED_RECORDS = 7
+_MOVED_TO = {
+    "moved": "/v2/",
+    "moved-away": "https://elsewhere.example.invalid/v2/",
+    "moved-to-http": "http://service.example.invalid/v2/",
+    "moved-in-circles": "/v1/",
+}
 
 
 def fake_service(log_file, **options):
@@ -32,26 +39,31 @@ def _token(account_id):
 class _Connection(HTTPConnection):
     def __init__(self, log_file, host, timeout):
         super().__init__(host, timeout=timeout)
-        self.log_file = log_file
+        self.log_file, self.route = log_file, {"connected_to": host, "timeout": timeout}
+
+    def set_tunnel(self, host, port=None, headers=None):
+        super().set_tunnel(host, port, headers)
+        self.route["tunnel"] = [host, port, headers]
 
     def connect(self):
-        self.sock = _Socket(self.log_file, self.timeout)
+        self.sock = _Socket(self.log_file, self.route)
 
 
 class _Socket:
-    def __init__(self, log_file, timeout):
-        self.log_file, self.timeout, self.answer = log_file, timeout, b""
+    def __init__(self, log_file, route):
+        self.log_file, self.route, self.answer, self.targets = log_file, route, b"", []
 
     def sendall(self, data):
         first_line, *lines = data.decode().strip().split("\r\n")
         method, target, _ = first_line.split()
         headers = dict(line.split(": ", 1) for line in lines)
         with open(self.log_file, "a") as log:
-            print(json.dumps({"method": method, "target": target, "timeout": self.timeout} | headers), file=log)
+            print(json.dumps({"method": method, "target": target} | self.route | headers), file=log)
         account = headers["Authorization"].removeprefix(f"Bearer {TOKEN_PREFIX}")
         if account == "refused" or (account == "hangs-up" and self.answer):
             raise ConnectionResetError
-        self.answer = _answer(account, target)
+        self.targets.append(target)
+        self.answer = _answer(account, target, attempt=self.targets.count(target))
 
     def makefile(self, mode):
         return io.BytesIO(self.answer)
@@ -60,7 +72,7 @@ class _Socket:
         pass
 
 
-def _answer(account, target):
+def _answer(account, target, attempt):
     paging = {name: int(value) for name, (value,) in parse_qs(urlsplit(target).query).items()}
     numbers = range(LISTED_RECORDS)[(paging["page"] - 1) * paging["per_page"] :][: paging["per_page"]]
     status, text = "200 OK", json.dumps({"results": [{"id": f"{account}-{n}", "message": "é"} for n in numbers]})
@@ -70,4 +82,11 @@ def _answer(account, target):
         status = f"401 Unknown token {TOKEN_PREFIX}{account}"
     if account == "html":
         text = "<html>Sign in</html>"
-    return f"HTTP/1.1 {status}\r\nContent-Length: {len(text.encode())}\r\n\r\n{text}".encode()
+    content, header = text.encode(), "Server: script"
+    if account == "zipped":
+        content, header = gzip.compress(content), "Content-Encoding: gzip"
+    if account == "down" or (account == "busy" and attempt < 3):
+        status, header = ("429 Slow down", "Retry-After: 7") if attempt == 1 else ("503 Away", header)
+    if account in _MOVED_TO and not target.startswith("/v2/"):
+        status, header = "307 Moved", f"Location: {_MOVED_TO[account]}{target.removeprefix('/v1/')}"
+    return f"HTTP/1.1 {status}\r\n{header}\r\nContent-Length: {len(content)}\r\n\r\n".encode() + content

@@ -5,12 +5,14 @@ from datetime import datetime
 import pytest
 
 from runlake.cli import main
+from runlake.entities import ENTITY_NAMES
 from runlake.plans.ingest import queries as ingest
+from runlake.plans.ingest.gated import held_back_refreshes
 from runlake.plans.statements import statement_for
 from runlake.plans.tables.browse import overview
 from runlake.storage.warehouse import Warehouse
 from runlake.streaming import queries as streaming
-from tests.support.build import reply, write_rows
+from tests.support.build import page, reply, write_rows
 from tests.support.compare import assert_matches_sql, tuples
 
 
@@ -59,8 +61,33 @@ def test_a_service_is_refreshed_backfilled_queried_and_trimmed(run, tmp_path):
     assert tuples(hours, "entity", "error_pages") == [("operations", 1), ("pipeline_runs", 0), ("task_runs", 1)]
     ranged = run("backfill", *fetching, "--landing", tmp_path / "range", "--pages", 1, 2, output="b")
     assert ("pipeline_runs", 1, 1) in tuples(ranged, "entity", "inserted", "updated")
-    run("backfill", *fetching, "--landing", tmp_path / "all")
+    crawled = run("backfill", *fetching, "--landing", tmp_path / "all", output="crawled")
+    assert tuples(crawled, "entity", "incomplete_listings") == [("operations", 1), ("pipeline_runs", 0), ("task_runs", 1)]
+    assert tuples(run("refresh", *fetching, "--entity", "task_runs", output="one"), "entity") == [("task_runs",)]
     run("retain", "--since", datetime(2025, 3, 2))
     assert tuples(run("query", "recent_runs", output="c"), "row_no", "id") == [(1, "3"), (2, "2")]
-    statement = "SELECT count(*), (SELECT failed FROM get_pipeline_runs('acc')) AS failed FROM cli_test.pipeline_runs"
-    assert tuples(run("sql", statement, *service, output="d")) == [(2, False)]
+    statement = "SELECT count(*), (SELECT failed FROM get_pipeline_runs()) AS failed FROM cli_test.pipeline_runs"
+    assert tuples(run("sql", statement, *service, "--account", "acc", output="d")) == [(2, False)]
+
+
+def test_rows_are_inserted_updated_and_deleted_through_the_key_checks(run, tmp_path):
+    (tmp_path / "rows.csv").write_text("id,status,number_of_attempts\na,FAILED,1\nb,FAILED,2\nc,,3\n,FAILED,4\n")
+    failed = ("task_runs", "--where", "status = 'FAILED'")
+    edits = [
+        (("insert", "task_runs", tmp_path / "rows.csv", "--format", "csv"), (3, 1, "1 null_id")),
+        (("update", *failed, "--set", "id", "'c'"), (0, 2, "Null or repeated ids, such as ['c']")),
+        (("update", *failed, "--set", "number_of_attempts", "number_of_attempts * 10"), (2, 0, None)),
+        (("delete", "task_runs", "--where", "status = 'FAILED' AND number_of_attempts > 10"), (1, 0, None)),
+    ]
+    for number, (arguments, report) in enumerate(edits):
+        assert tuples(run(*arguments, output=f"report-{number}"), "affected", "refused", "reason") == [report]
+    stored = run("sql", "SELECT id, number_of_attempts FROM cli_test.task_runs", output="stored")
+    assert tuples(stored) == [("a", 10), ("c", 3)]
+
+
+def test_a_gated_load_lists_the_refreshes_that_it_held_back(spark, run, tmp_path):
+    pages = [page(n, [{"id": n}], entity=name, refresh_id=n // 3) for n, name in enumerate(ENTITY_NAMES * 2)]
+    write_rows(tmp_path / "pages.parquet", "api_pages", [*pages[:5], page(9, [{}], refresh_id=1)])
+    report = run("load-passed", "--landing", tmp_path / "pages.parquet", "--format", "parquet", output="report")
+    assert tuples(report, "processed", "table_rows") == [(1, 1)] * 3
+    assert tuples(held_back_refreshes(Warehouse(spark, str(tmp_path / "warehouse"))).read()) == [(1, 0, 1, 1)]

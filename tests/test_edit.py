@@ -1,5 +1,7 @@
 """Insert, merge, update and delete, and browsing."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,10 @@ def test_recent_runs_arrive_in_order_from_many_partitions(spark, awkward_dir):
     listed = queries.recent_runs(spark, awkward_dir)
     assert listed.rdd.getNumPartitions() > 10
     assert list(map(tuple, listed.collect())) == connect(awkward_dir).sql(statement_for(queries.recent_runs)).fetchall()
+    assert listed.select("id").limit(25).collect() == [(row.id,) for row in listed.take(25)]
+
+
+def test_a_retention_that_expires_nothing_writes_nothing(stocked):
+    before = sorted(Path(stocked.folder).rglob("*"))
+    edit.apply_retention(stocked, at(-10**6))
+    assert sorted(Path(stocked.folder).rglob("*")) == before

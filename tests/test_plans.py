@@ -9,9 +9,11 @@ import pytest
 from runlake.catalog import all_queries
 from runlake.entities import ENTITIES, OPERATIONS
 from runlake.operators.records import accepted_records
+from runlake.plans.ingest.extract import raw_records
 from runlake.plans.ingest.load import load_pages
-from runlake.plans.tables import browse
+from runlake.plans.tables import browse, edit
 from runlake.sources.exports import Exports
+from runlake.storage.warehouse import Warehouse
 from tests.support.build import frame, page, settings
 
 QUERIES = all_queries()
@@ -77,3 +79,19 @@ def test_a_small_load_neither_rewrites_nor_shuffles_the_table(spark, sample_dir)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20kb"}):
         plan = plan_of(browse.operations_for_run(warehouse.read(OPERATIONS), "run"))
     assert "EqualTo(pipeline_run_id,run)" in plan and not nodes(plan, "Exchange")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_reading_through_changes_too_large_to_broadcast_never_shuffles_the_snapshot(spark, sample_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), database="plan_test")
+    edit.insert_all(warehouse, OPERATIONS, Exports(spark, sample_dir).table(OPERATIONS))
+    load_pages(warehouse, frame(spark, "api_pages", [page(1, [{"id": "new"}], entity="operations")]), [OPERATIONS])
+    for rows in (warehouse.read(OPERATIONS), spark.table("plan_test.operations")):
+        plan = plan_of(rows)
+        (exchange,) = nodes(plan, "Exchange")
+        assert "Bucketed: true" in plan and "Input [1]: [id" in exchange
+
+
+def test_only_repeated_pages_have_their_bodies_compared(spark, sample_dir):
+    plan = plan_of(raw_records(spark.read.parquet(f"{sample_dir}/api_pages.parquet")))
+    assert len(nodes(plan, "Exchange")) == 1 and re.search(r"Exchange \(\d+\)[^:]*?LeftSemi", plan)

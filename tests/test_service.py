@@ -7,13 +7,15 @@ import pytest
 
 from runlake.entities import ENTITIES, PIPELINE_RUNS, TASK_RUNS
 from runlake.plans.ingest import queries, sweep
+from runlake.plans.ingest.load import load_pages
 from runlake.plans.ingest.refresh import backfill, refresh
-from runlake.sources.landing import land_pages, read_landed
+from runlake.sources.landing import land_pages, read_landed, stream_landed
 from runlake.sources.live import token_from_environment
 from runlake.sources.pages import open_service
 from runlake.sources.recorded import RecordedService
-from runlake.sources.service import fetch, page_requests, register_sql_fetchers
-from tests.support.build import START, frame, page, read_export, reply
+from runlake.sources.service import fetch, page_requests, register_sql_fetchers, try_connection
+from runlake.streaming.sync import IncrementalSync
+from tests.support.build import START, frame, page, read_export, reply, write_exports
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.fake_https import LISTED_RECORDS, TOKEN_PREFIX, fake_service, logged_requests
 
@@ -51,6 +53,37 @@ def test_failures_become_bodies_that_hold_no_token_and_stop_no_other_page(spark,
     assert TOKEN_PREFIX not in repr(rows)
 
 
+def test_compressed_replies_are_decoded_and_redirects_stay_on_the_host(spark, log):
+    causes = {"zipped": None, "moved": None}
+    causes |= dict.fromkeys(["moved-away", "moved-to-http", "moved-in-circles"], "transport")
+    pages = fetch(fake_service(log), page_requests(accounts(spark, *causes), [TASK_RUNS])).collect()
+    assert {row.account_id: row.cause for row in pages} == causes
+    assert all(len(json.loads(row.body)["results"]) == LISTED_RECORDS for row in pages if not row.cause)
+    followed = {sent["Authorization"] for sent in logged_requests(log) if sent["target"].startswith("/v2/")}
+    assert followed == {f"Bearer {TOKEN_PREFIX}moved"}
+
+
+@pytest.mark.parametrize(("account", "status", "expected_pauses"), [("busy", 200, [7, 2]), ("down", 503, [7, 2, 4])])
+def test_a_busy_service_is_asked_again_after_the_pause_that_it_names(log, account, status, expected_pauses):
+    pauses = []
+    service = fake_service(log, pause=pauses.append)
+    assert service._send(service._open(), account, "task_runs", 1, 100)[0] == status
+    assert pauses == expected_pauses
+
+
+@pytest.mark.parametrize("exempt", ["other.invalid", ".example.invalid"])
+def test_requests_go_through_the_environment_s_proxy_unless_it_exempts_the_host(log, monkeypatch, exempt):
+    # The proxy and its password are made up.
+    monkeypatch.setenv("https_proxy", "http://user:p%40ss@proxy.invalid:3128")
+    monkeypatch.setenv("no_proxy", exempt)
+    service = fake_service(log)
+    assert service._send(service._open(), "a", "task_runs", 1, 100)[0] == 200
+    (sent,) = logged_requests(log)
+    tunnel = ["service.example.invalid", 443, {"Proxy-Authorization": "Basic dXNlcjpwQHNz"}]
+    expected = ("proxy.invalid:3128", tunnel) if exempt == "other.invalid" else ("service.example.invalid", None)
+    assert (sent["connected_to"], sent.get("tunnel")) == expected and "Proxy-Authorization" not in sent
+
+
 @pytest.mark.parametrize("address", ["http://host/v1", "HTTP://host", "https:///v1", "https://user@host/v1"])
 def test_a_live_address_must_be_plain_https(spark, address):
     with pytest.raises(ValueError):
@@ -83,6 +116,48 @@ def test_sql_fetchers_take_default_named_and_lateral_arguments(spark, log, is_li
     assert not is_live or len(logged_requests(log)) == 5
 
 
+def test_a_default_account_lets_the_fetchers_be_called_without_arguments(spark, log):
+    refused = try_connection(spark, fake_service(log), "denied").collect()
+    assert {(row.ok, row.records) for row in refused} == {(False, 0)} and TOKEN_PREFIX not in repr(refused)
+    working = try_connection(spark, fake_service(log), "o'brien")
+    assert tuples(working) == sorted((e.name, "o'brien", True, None, LISTED_RECORDS, "o'brien-0") for e in ENTITIES)
+    assert tuples(spark.sql("SELECT body:results[0].id::string FROM get_operations('b')")) == [("b-0",)]
+
+
+def test_the_connection_test_uses_the_least_recorded_account(spark, tmp_path, empty_dir):
+    replies = [
+        reply(1, payload='{"results":[{"id":1e2},7]}'),
+        reply(2, entity="task_runs", payload='{"error":"","results":[{}]}'),
+        reply(3, account_id="other", entity="operations"),
+    ]
+    result = queries.connection_test(spark, write_exports(tmp_path, service_replies=replies)).drop("error")
+    expected = [("operations", False, 0, None), ("pipeline_runs", True, 2, "100"), ("task_runs", False, 1, None)]
+    assert tuples(result) == [(entity, "acc", *outcome) for entity, *outcome in expected]
+    assert queries.connection_test(spark, empty_dir).count() == 0
+
+
+def test_one_entity_is_refreshed_alone(spark, warehouse, log):
+    refresh(warehouse, fake_service(log), accounts(spark, "a"), [TASK_RUNS])
+    assert [warehouse.table(entity).versions.exists() for entity in ENTITIES] == [False, True, False]
+    assert [sent["target"] for sent in logged_requests(log)] == ["/v1/task_runs?page=1&per_page=100"]
+
+
+def test_every_way_of_loading_a_refresh_picks_the_same_winners(spark, warehouse):
+    replies = [
+        reply(n, [{"id": shared, "message": f"from {n:02d}"} for shared in (n, n + 1)], account_id=f"acc-{n:02d}")
+        for n in range(20)
+    ]
+    service = RecordedService(frame(spark, "service_replies", replies))
+    expected = sorted((str(n), f"from {min(n, 19):02d}") for n in range(21))
+    for load in (
+        lambda: refresh(warehouse, service, service.recorded_requests(), [PIPELINE_RUNS]),
+        lambda: IncrementalSync(warehouse).catch_up(stream_landed(spark, warehouse.landing)),
+        lambda: load_pages(warehouse, read_landed(spark, warehouse.landing)),
+    ):
+        load()
+        assert tuples(warehouse.read(PIPELINE_RUNS), "id", "message") == expected
+
+
 def test_a_refresh_makes_each_request_once(spark, warehouse, log):
     report = refresh(warehouse, fake_service(log), accounts(spark, "a", "denied"))
     outcomes = [("a", "loaded", LISTED_RECORDS, LISTED_RECORDS)] * 3 + [("denied", "failed", 0, 0)] * 3
@@ -105,6 +180,20 @@ def test_a_stopped_backfill_resumes_without_fetching_landed_pages_again(spark, w
     assert tuples(result.failed_requests, "account_id", "cause", "status_code") == [("denied", "http", 401)] * 6
 
 
+def test_a_backfill_on_default_settings_loses_few_pages_to_a_stop(spark, log, tmp_path):
+    def fetch_and_stop_at_page_100(pages, folder):
+        pages = spark.createDataFrame(pages.toArrow(), pages.schema)
+        if pages.where("page = 100").count():
+            raise OSError("stopped")
+        land_pages(pages, folder)
+
+    requests = page_requests(accounts(spark, "a"), [PIPELINE_RUNS], last_page=100_000)
+    with mock.patch.object(sweep, "land_pages", fetch_and_stop_at_page_100), pytest.raises(OSError):
+        sweep.Sweep(fake_service(log), str(tmp_path / "landing")).land_missing(requests)
+    landed = read_landed(spark, str(tmp_path / "landing")).orderBy("fetched_at", "response_id").collect()
+    assert [row.page for row in landed] == list(range(1, 97)) and len(logged_requests(log)) == 128
+
+
 def test_failed_requests_are_repeated_only_on_demand(spark, warehouse, tmp_path):
     outage = RecordedService(frame(spark, "service_replies", [reply(1, status_code=503)]))
     recovered = RecordedService(frame(spark, "service_replies", [reply(1, [{"id": "a"}])]))
@@ -115,12 +204,33 @@ def test_failed_requests_are_repeated_only_on_demand(spark, warehouse, tmp_path)
 
 
 def test_listings_are_followed_to_their_end_and_a_second_pass_fetches_nothing(spark, log, tmp_path):
-    landing = str(tmp_path / "landing")
+    landing, listings = str(tmp_path / "landing"), page_requests(accounts(spark, "a", "denied"), per_page=1)
     for _ in range(2):
-        sweep.Sweep(fake_service(log), landing).land_listings(accounts(spark, "a", "denied"), per_page=1)
-        assert len(logged_requests(log)) == 3 * (8 + 4)
-    extents = sweep.listing_extents(read_landed(spark, landing))
-    assert set(tuples(extents, "account_id", "records", "first_empty_page")) == {("a", 7, 8), ("denied", 0, None)}
+        extents = sweep.Sweep(fake_service(log), landing).land_listings(listings)
+        assert len(logged_requests(log)) == 3 * (8 + 8)
+    found = set(tuples(extents, "account_id", "records", "first_empty_page", "complete", "next_page"))
+    assert found == {("a", 7, 8, True, None), ("denied", 0, None, False, 1)}
+
+
+def test_only_an_empty_results_array_ends_a_listing(spark, tmp_path):
+    faults = {
+        "outage": dict.fromkeys(range(5, 9), {"status_code": 503}),
+        "blank": {2: {"payload": "{}"}},
+        "endless": {13: {"status_code": 500}},
+    }
+    replies = [
+        reply(number, [{"id": number}] if number < 13 else [], account_id=name, page=number, **pages.get(number, {}))
+        for name, pages in faults.items()
+        for number in range(1, 14)
+    ]
+    service = RecordedService(frame(spark, "service_replies", replies))
+    extents = sweep.Sweep(service, str(tmp_path)).land_listings(service.recorded_requests())
+    assert tuples(extents, "account_id", "records", "first_empty_page", "complete", "next_page") == [
+        ("blank", 11, 13, False, 2),
+        ("endless", 12, None, False, 13),
+        ("outage", 8, 13, False, 5),
+    ]
+    assert read_landed(spark, str(tmp_path)).where("status_code = 503").count() == 2 * 4
 
 
 def test_landed_pages_are_one_line_each_and_come_back_unchanged(spark, tmp_path):

@@ -3,6 +3,7 @@
 import random
 import uuid
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from runlake.entities import ENTITIES, TASK_RUNS
 from runlake.plans.reports.rollups import export_by_day
-from runlake.plans.tables.edit import insert_all, update_rows
-from runlake.storage import versioned
+from runlake.plans.tables.edit import delete_rows, insert_all, update_rows
+from runlake.plans.tables.queries import create_and_scan_tables
+from runlake.sources.exports import Exports
+from runlake.storage import files, versioned
 from runlake.storage.versioned import ConcurrentWrite, VersionedTable
 from runlake.storage.warehouse import Warehouse
 from tests.support.build import frame
@@ -72,6 +75,14 @@ def test_a_large_upsert_is_compacted_at_once(table, tmp_path):
     assert table.read().count() == 45_000
 
 
+def test_commits_and_reads_list_no_history_unless_the_note_is_torn(spark, table, tmp_path):
+    with mock.patch.object(files, "list_names", side_effect=AssertionError("listed a folder")):
+        table.upsert(spark.createDataFrame([(-1, 1)], SCHEMA))
+        assert table.read().count() == 30_001
+    (tmp_path / "table" / "_latest").write_text("000000001-snapshot 0000")
+    assert table.read().count() == 30_001
+
+
 def test_a_reader_keeps_the_version_it_started_with(table):
     earlier = table.read()
     table.replace(earlier.where("key < 10"))
@@ -112,6 +123,7 @@ def test_new_tables_are_empty_and_have_their_columns_in_order(spark, named):
 
 def test_nested_values_can_be_queried_by_path_and_come_back_as_given(spark, named):
     texts = ['{"options":{"threads":4}}', '{ "z": 1.0, "options": {"threads": 8} }', "null", "{not json", "", None]
+    texts.append('{"options":{"threads":16}} and then junk')
     rows = [{"id": str(number), "task_parameters": text} for number, text in enumerate(texts)]
     insert_all(named, TASK_RUNS, frame(spark, "task_runs", rows))
     threads = spark.sql(f"SELECT sum(task_parameters:options.threads::int) FROM {named.database}.task_runs")
@@ -132,6 +144,23 @@ def test_names_follow_every_write_and_return_in_a_session_with_an_empty_catalog(
     assert tuples(later.sql(statement)) == [("a", "FAILED")]
 
 
+def test_created_tables_are_found_again_by_their_folder_and_database(spark, awkward_dir, tmp_path):
+    created = create_and_scan_tables(spark, awkward_dir, folder=str(tmp_path), database="kept_for_later").count()
+    assert spark.newSession().table("kept_for_later.task_runs").count() == created > 0
+    assert Warehouse(spark, str(tmp_path)).read(TASK_RUNS).count() == created
+
+
+def test_a_table_with_pending_changes_streams_each_current_row_once(spark, named, sample_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "_MOST_CHANGE_SHARE", 100)
+    insert_all(named, TASK_RUNS, Exports(spark, sample_dir).table(TASK_RUNS))
+    for message in ("first", "second"):
+        update_rows(named, TASK_RUNS, F.col("status") != "SUCCESS", {"message": F.lit(message)})
+    delete_rows(named, TASK_RUNS, F.col("status") == "SKIPPED")
+    writer = Exports(spark, named.folder).table_stream(TASK_RUNS).writeStream.trigger(availableNow=True)
+    writer.start(f"{named.folder}-rows", checkpointLocation=f"{named.folder}-progress").awaitTermination()
+    assert tuples(spark.read.parquet(f"{named.folder}-rows")) == tuples(named.read(TASK_RUNS))
+
+
 def test_sql_cannot_write_past_the_key_checks(spark, named):
     with pytest.raises(AnalysisException):
         spark.sql(f"INSERT INTO {named.database}.pipeline_runs (id) VALUES (NULL)")
