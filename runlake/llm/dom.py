@@ -32,16 +32,21 @@ _ENDS["tr"] = {"td", "th", "tr"}
 # The elements, and the words in classes, ids and roles, by which pages declare what is not their article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
-    "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo share "
-    "sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
-_OTHER_WRITING = {"comment", "comments", "disqus", "related", "replies", "reply"}
+_OTHER_WRITING = {"comment", "comments", "disqus", "related", "replies", "reply", "respond"}
+# The elements and words by which they declare where it is.
+_CONTENT_TAGS = {"article", "main", "section"}
+_CONTENT_WORDS = {"article", "content", "entry", "post", "section", "story"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # A class such as "has-sidebar" or "tag-cookies" describes the article instead of naming a part of the page.
 _DESCRIBING_WORDS = {"category", "has", "is", "no", "tag", "with", "without"}
 _DEEPEST = 100
 _MOST_CELLS = 10_000
 _MENU_LINK_SHARE = 0.7
+_ARTICLE_CHARS = 500
 
 
 class Node(NamedTuple):
@@ -129,6 +134,7 @@ class _Open:
     words: frozenset[str] = frozenset()
     is_hidden: bool = False
     in_article: bool = False
+    in_content: bool = False
     children: list[Node] = field(default_factory=list)
     links: int = 0
     link_chars: int = 0
@@ -149,7 +155,7 @@ class _Builder:
             if tag in ("br", "hr") and not self._skipped:
                 self._end_block()
             return
-        name, words, is_hidden = _describe(attribute_text) if attribute_text else ("", frozenset(), False)
+        name, words, is_hidden = _describe(tag, attribute_text) if attribute_text else ("", frozenset(), False)
         if self._skipped and (tag not in _BLOCKS or self._open[-1].tag != "p"):
             if len(self._skipped) < _DEEPEST and not attribute_text.endswith("/"):
                 self._skipped.append(tag)
@@ -159,7 +165,9 @@ class _Builder:
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._close()
             if len(self._open) < _DEEPEST:
-                self._open.append(_Open(tag, name, words, is_hidden, tag == "article" or self._open[-1].in_article))
+                parent = self._open[-1]
+                in_content = parent.in_content or tag in _CONTENT_TAGS or bool(words & _CONTENT_WORDS)
+                self._open.append(_Open(tag, name, words, is_hidden, parent.in_article or tag == "article", in_content))
         elif tag in _UNREAD or is_hidden or words & _FURNITURE_WORDS:
             if not attribute_text.endswith("/"):
                 self._skipped.append(tag)
@@ -215,10 +223,12 @@ class _Builder:
         return Node(self._count, tag, label, "", prose, has_article, has_headline, children)
 
 
-def _describe(attribute_text: str) -> tuple[str, frozenset[str], bool]:
+def _describe(tag: str, attribute_text: str) -> tuple[str, frozenset[str], bool]:
     """An element's first name without digits, the words in all its names, and whether it is hidden."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    # The id of a heading is made from its text.
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(name, "") for name in naming).split()
     names = [parts for name in names if (parts := [part.lower() for part in _NAME_PART.findall(name)])]
     words = frozenset(part for parts in names if parts[0] not in _DESCRIBING_WORDS for part in parts)
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
@@ -229,7 +239,7 @@ def _is_furniture(element: _Open, node: Node) -> bool:
     if element.is_hidden:
         return True
     # Whatever holds the article with its headline is a frame around it, by any name.
-    if node.has_article and node.has_headline:
+    if node.has_headline and (node.has_article or node.prose >= _ARTICLE_CHARS):
         return False
     if element.tag in _FURNITURE_TAGS or element.words & _OTHER_WRITING:
         return not (element.tag == "form" and (node.has_article or node.has_headline))
@@ -238,5 +248,5 @@ def _is_furniture(element: _Open, node: Node) -> bool:
     if element.in_article or node.has_article:
         return False
     if element.tag == "header" or "header" in element.words:
-        return not element.words & {"article", "entry", "post", "section", "story"}
+        return not element.in_content
     return element.links > 1 and element.link_chars >= _MENU_LINK_SHARE * (element.link_chars + node.prose)

@@ -9,6 +9,7 @@ A page meets only its seed, so the work is linear, and no task holds a host.
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -30,6 +31,8 @@ _SHINGLE_WORDS, _COPY_SHARE = 5, 0.8
 _CONSTANT = (2, 0.6)
 _CONSTANT_AMONG_VARYING = (5, 0.9)
 _RUNNING_TEXT = {"", "p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
+# Siblings with one label are parts of one text, unless the label only arranges the page.
+_LAYOUT_BOX = re.compile(r"t\w+\..*|div\.((box|cell|col|column|container|grid|row|wrap|wrapper|\w)(-.*)?)?")
 
 
 class Wrapper(NamedTuple):
@@ -90,7 +93,8 @@ def content_slot(node: Node, varying: Callable[[Node], int]) -> Node:
         best = max(slots, key=lambda s: (s.has_article and s.has_headline, varying(s) * (4 if s.has_article else 1)))
         others = [slot for slot in slots if slot is not best]
         if best.has_headline:
-            goes_on = not best.has_article and best.tag == "section" and any(s.tag == "section" for s in others)
+            is_part = not best.has_article and not _LAYOUT_BOX.fullmatch(best.label)
+            goes_on = is_part and any(slot.label == best.label for slot in others)
         elif best.has_article:
             goes_on = any(slot.has_article or slot.tag == "h1" for slot in others)
         else:
@@ -209,11 +213,10 @@ def _wrapper(seed: Node, tallies: dict[int, dict]) -> Wrapper:
             fixed = prose
         else:
             slots = {c.label for c in node.children if c.tag in _RUNNING_TEXT and not holds(c, *_CONSTANT)}
-            is_article = node.tag == "article"
-            fixed = sum(
-                template_prose(child, _CONSTANT_AMONG_VARYING if is_article or child.label in slots else needs)
-                for child in node.children
-            )
+            fixed = 0
+            for child in node.children:
+                is_among_varying = node.tag == "article" or child.label in slots or (slots and child.tag == "h1")
+                fixed += template_prose(child, _CONSTANT_AMONG_VARYING if is_among_varying else needs)
         varying[node.number] = prose - fixed
         return fixed
 

@@ -46,11 +46,15 @@ def alone(html):
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>text</article>", "Title\ntext"),
         ("<article><p>a<div class='ad-slot'>buy</div><p>b<span class=sponsored>x</span><form>q</form>", "a\nb"),
         ("<main><article><h1>T</h1>a</article><div id=comments><article>a much longer reply</article></div>", "T\na"),
-        ("<form><div class='page has-sidebar'><h1>T</h1><p>text</div><div class=sideBar2 hidden>x</div></form>", "T\ntext"),
+        ("<form><div class='page has-sidebar'><h1>T</h1><p>text</div><div class=sidebar2>x</div></form>", "T\ntext"),
         ("<div><a href=a>One</a> | <a href=b>Two</a></div><p>see <a href=c>this</a> too", "see this too"),
         ("<article><ul><li><a href=a>One</a><li><a href=b>Two</a></ul></article><aside>more</aside>", "One\nTwo"),
-        ("<div><section><h1>T</h1><p>a long first part</section><section><p>b</section></div>", "T\na long first part\nb"),
+        ("<div><section><h1>T</h1><p>a long part</section><section><p>b</section></div>", "T\na long part\nb"),
         ("<p>a<svg><text>x</text><path/></svg>b<button>c<p style='display: none'>d<p>e<i", "ab\ne"),
+        ("<div class=part><h1>T</h1><p>a long part</div><div class=part><p>b</div>", "T\na long part\nb"),
+        ("<div class=col><h1>T</h1><p>the story</div><div class=col><p>b</div>", "T\nthe story"),
+        ("<main><header><h1>T</h1></header><h2 id=social-life>Social life</h2><p>a</main>", "T\nSocial life\na"),
+        (f"<div class=content-sidebar-wrap><h1>T</h1><p>{'a' * 600}</div>", f"T\n{'a' * 600}"),
         ("<nav>menu</nav><div class=cookie-notice>notice</div><footer>small print</footer>", ""),
     ],
 )
