@@ -44,6 +44,8 @@ the specific language governing permissions and limitations under the License.""
 
 _MOZILLA_NOTICE = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 
+_UNLICENSE_NOTICE = "This is free and unencumbered software released into the public domain."
+
 # SPDX family, the words before "Public License", and version.
 _GNU_LICENSES = (
     ("GPL", "General", "2"),
@@ -65,7 +67,7 @@ _COMMONS_LICENSES = {
 
 
 def standard_templates() -> list[Template]:
-    """Common open licenses under their SPDX names, in full and as one-line notices, and the reservation of rights."""
+    """Common open licenses under their SPDX names, as texts, notices and tags, and the reservation of rights."""
     templates = [
         Template("MIT", _MIT_GRANT, "sublicense"),
         Template("MIT", "Released under the MIT License.", "MIT"),
@@ -75,9 +77,8 @@ def standard_templates() -> list[Template]:
         Template("BSD-2-Clause", _BSD_CONDITIONS, "binary"),
         Template("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}", "binary endorse"),
         Template("MPL-2.0", _MOZILLA_NOTICE, "Mozilla 2"),
-        Template("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
+        Template("Unlicense", _UNLICENSE_NOTICE, "unencumbered"),
         Template("CC0-1.0", "This work is marked with CC0 1.0 Universal.", "CC0"),
-        Template("All-Rights-Reserved", "All rights reserved."),
     ]
     for family, kind, version in _GNU_LICENSES:
         name, required = f"{family}-{float(version)}", f"GNU {kind} {version}"
@@ -87,4 +88,6 @@ def standard_templates() -> list[Template]:
         notice = f"This work is licensed under a Creative Commons {full} 4.0 International License."
         templates.append(Template(f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.", f"CC {short} 4"))
         templates.append(Template(f"CC-{short}-4.0", notice, f"{full} 4"))
-    return templates
+    names = dict.fromkeys(template.license for template in templates)
+    templates += [Template(name, f"SPDX-License-Identifier: {name}", name) for name in names]
+    return [*templates, Template("All-Rights-Reserved", "All rights reserved.")]

@@ -40,7 +40,7 @@ _MATCHES = "array<struct<license string, coverage double, matched_words int, sta
 
 
 class Alignment(NamedTuple):
-    """Words ``first`` up to ``end`` of a text. Bit ``n`` of ``matched`` says that they hold the template's word ``n``."""
+    """Words ``first`` up to ``end`` of a text. Bit ``n`` of ``matched`` is set if they hold template word ``n``."""
 
     score: int
     first: int
@@ -144,7 +144,7 @@ def winnow(hashes: np.ndarray, window: int) -> list[int]:
 
 
 def align(template: Sequence[bytes], words: Sequence[bytes], low: int, high: int) -> Alignment:
-    """The best local alignment (Smith and Waterman) in which template word ``n`` meets words ``n+low`` to ``n+high``."""
+    """The best Smith-Waterman alignment in which template word ``n`` meets words ``n + low`` to ``n + high``."""
     best, above, nothing = (0, 0, 0, 0), {}, (0, 0, 0)
     for row, wanted in enumerate(template):
         cells = {}

@@ -27,7 +27,10 @@ def test_each_template_is_told_from_all_others(template):
 
 def test_spans_count_code_points():
     text = "Ünï 😀 © 2020 “ALL rights\u00a0reserved” – Released under the MIT License."
-    assert found(text) == [("All-Rights-Reserved", "ALL rights\u00a0reserved"), ("MIT", "Released under the MIT License")]
+    assert found(text) == [
+        ("All-Rights-Reserved", "ALL rights\u00a0reserved"),
+        ("MIT", "Released under the MIT License"),
+    ]
 
 
 def test_a_reflowed_and_edited_license_has_partial_coverage():
