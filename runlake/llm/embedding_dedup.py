@@ -110,10 +110,10 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 def _search(nodes: DataFrame, settings: SearchSettings) -> tuple[NeighbourGraph, float]:
     """The graph, and its recall: the mean share of an audited node's links that it lists, as far as they fit."""
-    graph, truth, node_count = NeighbourGraph.unlinked(nodes, settings), _true_links(nodes, settings), nodes.count()
+    graph, truth = NeighbourGraph.unlinked(nodes, settings), _true_links(nodes, settings)
     share = F.least(F.col("links") / F.least("true_links", F.lit(settings.most_neighbours)), F.lit(1.0))
     for _ in range(_MOST_SEARCHES):
-        graph = graph.seeded(node_count).descended()
+        graph = graph.seeded().descended()
         recall = graph.lists.join(F.broadcast(truth), "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
         if recall >= settings.min_recall:
             return graph, recall

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from runlake.llm.batches import map_runs, map_slices
 from runlake.llm.components import join_roots
 from runlake.operators.joins import look_up
-from runlake.session import checkpointed
+from runlake.session import checkpointed, shuffle_partitions
 
 _CODE_BITS = 62
 # The orders sorted in one shuffle, which bounds the disk in use.
@@ -58,16 +58,17 @@ class NeighbourGraph:
     lists: DataFrame
     ties: DataFrame
     settings: SearchSettings
+    node_count: int
     orders_used: int = 0
 
     @classmethod
     def unlinked(cls, nodes: DataFrame, settings: SearchSettings) -> NeighbourGraph:
         lists = nodes.withColumns({"near": F.array().cast(f"array<{_NEIGHBOUR}>"), "links": F.lit(0)})
-        return cls(lists, nodes.select("node", F.col("node").alias("target")).limit(0), settings)
+        return cls(lists, nodes.select("node", F.col("node").alias("target")).limit(0), settings, nodes.count())
 
-    def seeded(self, node_count: int) -> NeighbourGraph:
+    def seeded(self) -> NeighbourGraph:
         """Meet in enough new random orders for a pair at the very threshold to meet 49 times in 50."""
-        depth = max(math.log2(2 * max(node_count, 1) / self.settings.meeting_size), 1)
+        depth = max(math.log2(2 * max(self.node_count, 1) / self.settings.meeting_size), 1)
         meets = min((1 - math.acos(self.settings.threshold) / math.pi) ** depth, 0.9)
         end, graph = self.orders_used + math.ceil(math.log(0.02) / math.log1p(-meets)), self
         for first in range(self.orders_used, end, _ORDERS_AT_ONCE):
@@ -75,7 +76,8 @@ class NeighbourGraph:
             members = graph._members()
             schema = f"{members.schema.toDDL()}, codes array<long>"
             coded = map_slices(members, partial(_with_codes, orders=orders), schema, "vector")
-            graph = graph._after_meetings(coded.select(*members.columns, F.posexplode("codes").alias("meeting", "seat")))
+            seats = F.posexplode("codes").alias("meeting", "seat")
+            graph = graph._after_meetings(coded.select(*members.columns, seats))
         return replace(graph, orders_used=end)
 
     def descended(self) -> NeighbourGraph:
@@ -110,8 +112,10 @@ class NeighbourGraph:
 
     def _after_meetings(self, members: DataFrame) -> NeighbourGraph:
         """Sorting by ranges lets the meeting of a hub, or an order of all vectors, spread over many tasks."""
-        settings = self.settings
-        seated = members.repartitionByRange("meeting", "seat", "node").sortWithinPartitions("meeting", "seat", "node")
+        settings, order = self.settings, ("meeting", "seat", "node")
+        # Partitions smaller than a meeting would cut every meeting short.
+        partitions = min(shuffle_partitions(members.sparkSession), self.node_count // settings.meeting_size + 1)
+        seated = members.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
         work = partial(_hold_meetings, threshold=settings.threshold)
         offers = checkpointed(map_runs(seated, work, _OFFERS, "meeting", settings.meeting_size))
 

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -47,7 +48,9 @@ def test_links_and_groups_against_brute_force(spark):
 
 def test_descent_finds_links_that_the_first_meetings_missed_and_enlarges_lists(spark):
     settings = SearchSettings(neighbours=2, most_neighbours=64, meeting_size=16)
-    seeded = NeighbourGraph.unlinked(nodes_of(spark, clouds(4, [40] * 3, 0.05)), settings).seeded(16)
+    unlinked = NeighbourGraph.unlinked(nodes_of(spark, clouds(4, [40] * 3, 0.05)), settings)
+    # Understating the size leaves the first meetings too few.
+    seeded = replace(unlinked, node_count=1).seeded()
     before, after = (graph.lists.agg(F.avg("links")).first()[0] for graph in (seeded, seeded.descended()))
     assert before < 10 and after == 39
 
@@ -60,7 +63,7 @@ def test_crowds_are_counted_exactly_in_parts(spark, as_if_large):
 
 
 def test_a_search_that_fails_its_audit_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(NeighbourGraph, "seeded", lambda graph, _: graph)
+    monkeypatch.setattr(NeighbourGraph, "seeded", lambda graph: graph)
     monkeypatch.setattr(embedding_dedup, "_MOST_SEARCHES", 1)
     with pytest.raises(RuntimeError, match="Recall is 0.000"):
         embedding_groups(embeddings(spark, [(1, [1.0, 0.0]), (2, [1.0, 0.01])]))
