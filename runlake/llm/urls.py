@@ -138,8 +138,8 @@ def _branch_names(walking: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``name`` of each frequent branch: its own, or a shared one if it is like its best-labelled sibling."""
     branches = walking.groupBy(*_PARENT, "segment").agg(F.sum("paths").alias("paths"), *_label_sums())
     branches = checkpointed(branches.where(F.col("paths") >= settings.min_paths))
-    lead = F.max(F.struct("labels", "segment", "good"))
-    leads = branches.groupBy(*_PARENT).agg(*(lead[name].alias(f"lead_{name}") for name in ("labels", "segment", "good")))
+    lead = F.struct(*(F.col(name).alias(f"lead_{name}") for name in ("labels", "segment", "good")))
+    leads = branches.groupBy(*_PARENT).agg(F.max(lead).alias("lead")).select(*_PARENT, "lead.*")
 
     labels, good, lead_labels, lead_good = map(F.col, ("labels", "good", "lead_labels", "lead_good"))
     pooled = (good + lead_good) / (labels + lead_labels)

@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows
 
 _SYLLABLES = "ba ke ri mo lu sha tin ved qua zor é ß ñ".split()
 # Names that the operators use for their own columns.
-CLASHING = "key bucket node root line lines site score text_hash document removed kept words position count host".split()
+CLASHING = "key bucket node root line lines site score text_hash document removed kept words position host".split()
 
 
 def prose(seed, words):

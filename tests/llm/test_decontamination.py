@@ -59,7 +59,8 @@ def test_containment_of_whole_items_equals_brute_force(spark):
         return 10 * len(wanted & set(stretches(stretch, 3))) >= 7 * len(wanted)
 
     items = [(number, prose(number, 42)) for number in range(3)]
-    rows = [(n, f"{prose(100 + n, n % 7)} {edited(items[n % 3][1], n, n % 8)} {prose(200 + n, n % 5)}") for n in range(32)]
+    quoted = [edited(items[n % 3][1], n, n % 8) for n in range(32)]
+    rows = [(n, f"{prose(100 + n, n % 7)} {quote} {prose(200 + n, n % 5)}") for n, quote in enumerate(quoted)]
     rows.append((40, " ".join(items[0][1].split()[:35])))
     matching = {"window_words": None, "shingle_words": 3, "min_containment": 0.7, "verbatim": False}
     result = find_contamination(documents(spark, rows), benchmark(spark, items), **matching)

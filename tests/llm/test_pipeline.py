@@ -2,6 +2,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from runlake.llm.__main__ import main
 from runlake.llm.corpus import default_tokenizer_file
 from tests.llm.support import documents, prose
 from tests.support.compare import assert_same_rows
@@ -40,3 +41,8 @@ def test_each_stage_takes_an_empty_table_and_rows_of_nulls(spark, corpus_dir, na
     assert result.count() == 0 and (name == "bpe_encoding" or result.dtypes == empty.dtypes)
     nulls = spark.createDataFrame([[None] * len(empty.columns)] * 2, empty.schema.toNullable())
     assert stage(spark, nulls, corpus_dir).count() == {"quality_classifier": 0, "simhash_near_dedup": 1}.get(name, 2)
+
+
+def test_one_operator_runs_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["benchmark_overlap", corpus_dir, str(tmp_path / "overlap")])
+    assert spark.read.parquet(str(tmp_path / "overlap")).where("contaminated").first().doc_id == 202

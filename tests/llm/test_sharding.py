@@ -35,7 +35,8 @@ def test_cuts_equal_those_of_a_full_sort(spark, shards):
     rng = random.Random(shards)
     majors = [-(2**63), 2**63 - 1, *(rng.choice([7, rng.randrange(100), rng.getrandbits(63)]) for _ in range(3000))]
     rows = sorted((major, number, int(rng.paretovariate(1.5) * 100)) for number, major in enumerate(majors))
-    result = by_shard(assign_shards(sized(spark, rng.sample(rows, len(rows))), shards, **placing(), tolerance=0).collect())
+    shuffled = sized(spark, rng.sample(rows, len(rows)))
+    result = by_shard(assign_shards(shuffled, shards, **placing(), tolerance=0).collect())
     assert [row[:3] for placed in result.values() for row in placed] == rows
     below = [0, *accumulate(size for *_, size in rows)]
     for number, cut in enumerate(accumulate(sum(row.size for row in result[n]) for n in range(shards)), 1):
@@ -53,7 +54,8 @@ def test_odd_rows(spark):
     rows = [(None, None, 10), (1, 1, None), (2, 2, 10), (2, 2, 10), (3, 3, -5), (4, 4, 10**12)]
     result = assign_shards(sized(spark, rows), 4, **placing())
     assert result.columns == [*sized(spark, rows).columns, "slot"]
-    assert [[row.major for row in placed] for placed in by_shard(result.collect()).values()] == [[None, 1, 2, 2, 3], [4]]
+    majors = [[row.major for row in placed] for placed in by_shard(result.collect()).values()]
+    assert majors == [[None, 1, 2, 2, 3], [4]]
     weightless = assign_shards(sized(spark, [(1, 1, 0), (2, 2, 0)]), 4, **placing())
     assert tuples(weightless, "shard", "slot") == [(0, 0), (0, 1)]
     assert assign_shards(sized(spark, []), 4, **placing()).count() == 0
