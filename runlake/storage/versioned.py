@@ -125,11 +125,9 @@ class VersionedTable:
         """A SELECT over the current version's folders, for defining a view."""
         snapshot, changes = self._parts()
         folder = files.full_address(self.spark, self.folder)
-        base, *changed = (f"SELECT * FROM parquet.`{folder}/{name}`" for name in (snapshot, *changes))
-        if not changes:
-            return base
-        stored = self._bucket_table(snapshot) or f"({base})"
-        return self._overlay(stored, f"({' UNION ALL '.join(changed)})", len(changes))
+        base = self._bucket_table(snapshot) or f"parquet.`{folder}/{snapshot}`"
+        changed = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}/{name}`" for name in changes)
+        return self._overlay(base, f"({changed})", len(changes)) if changes else f"SELECT * FROM {base}"
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""

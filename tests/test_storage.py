@@ -161,6 +161,12 @@ def test_a_table_with_pending_changes_streams_each_current_row_once(spark, named
     assert tuples(spark.read.parquet(f"{named.folder}-rows")) == tuples(named.read(TASK_RUNS))
 
 
+def test_a_table_that_lost_all_its_rows_keeps_its_name(spark, named):
+    insert_all(named, TASK_RUNS, frame(spark, "task_runs", [{"id": "a"}]))
+    delete_rows(named, TASK_RUNS, F.lit(True))
+    assert spark.table(f"{named.database}.task_runs").isEmpty() and named.read(TASK_RUNS).isEmpty()
+
+
 def test_sql_cannot_write_past_the_key_checks(spark, named):
     with pytest.raises(AnalysisException):
         spark.sql(f"INSERT INTO {named.database}.pipeline_runs (id) VALUES (NULL)")
