@@ -85,7 +85,8 @@ class _Area:
 
     def __init__(self, rows: pa.Table) -> None:
         self._ids = pc.unique(both_ends(rows)).drop_null()
-        links, exits = rows.filter(pc.is_valid(rows["node"])), pc.unique(rows.filter(pc.is_null(rows["node"]))["target"])
+        links = rows.filter(pc.is_valid(rows["node"]))
+        exits = pc.unique(rows.filter(pc.is_null(rows["node"]))["target"])
         self._dependents = positions(links["node"], self._ids).astype(np.int64)
         self._by_target = Index(positions(links["target"], self._ids), len(self._ids))
         self.starts_at_once = 64 * max(_MOST_CELLS // (len(self._ids) + len(links)), 1)
@@ -187,7 +188,8 @@ def _per_start(
 ) -> Iterator[pa.Table]:
     """Count the rows for each start among their bits. Rows with the same bits are merged before they are unpacked."""
     rows = pa.table({"word": words, "bits": bits, "account": accounts, "hops": hops}).filter(accounts >= 0)
-    merged = rows.group_by(["word", "bits", "account"], use_threads=False).aggregate([([], "count_all"), ("hops", "max")])
+    alike = rows.group_by(["word", "bits", "account"], use_threads=False)
+    merged = alike.aggregate([([], "count_all"), ("hops", "max")])
     for first in range(0, max(len(merged), 1), _MOST_ROWS):
         some = merged.slice(first, _MOST_ROWS)
         unpacked = np.unpackbits(some["bits"].to_numpy().view(np.uint8), bitorder="little")

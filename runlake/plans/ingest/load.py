@@ -199,9 +199,9 @@ def _winning_rows(checked: DataFrame, entity: Entity) -> DataFrame:
 def _fetched_later(rows: DataFrame, table: EntityTable) -> DataFrame:
     """The rows whose id is new, or whose record was fetched after the one that is stored."""
     rows = checkpointed(rows)
-    stored = table.read(provenance=True, near=rows).select("id", F.col(FETCH_POSITION).alias("stored_position")).dropna()
+    stored = table.read(provenance=True, near=rows).select("id", F.col(FETCH_POSITION).alias("stored_position"))
     is_later = F.col("stored_position").isNull() | (F.col(FETCH_POSITION) > F.col("stored_position"))
-    return rows.join(stored, "id", "left").where(is_later).drop("stored_position")
+    return rows.join(stored.dropna(), "id", "left").where(is_later).drop("stored_position")
 
 
 def _report_row(result: LoadResult) -> DataFrame:

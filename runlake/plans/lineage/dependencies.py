@@ -159,7 +159,7 @@ def upstream_feeds(operations: DataFrame, runs: DataFrame) -> DataFrame:
     pipelines = runs.select(F.col("id").alias("pipeline_run_id"), "pipeline_id").dropna()
     used = operations.select("id", "pipeline_run_id", "operation_name", "started_at", "completed_at", "dependencies")
     placed = checkpointed(look_up(used, pipelines, ["pipeline_run_id"], spread_by="id", how="inner"))
-    listed = placed.select("id", "pipeline_id", "pipeline_run_id", "started_at", F.explode(_listed_ids()).alias("target"))
+    listed = placed.withColumn("target", F.explode(_listed_ids()))
     upstream = placed.select("id", F.struct("pipeline_id", "operation_name", "completed_at")).toDF("target", "upstream")
     return (
         look_up(listed, upstream, ["target"], spread_by="id", how="inner")

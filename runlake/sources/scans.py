@@ -27,7 +27,11 @@ def read_files(
     Give ``spread_by`` when each row will take much computing. Input that is too small to occupy the cores
     is then shuffled by that column; larger input never is.
     """
-    return _spread_if_small(spark.read.load(location, file_format, schema, **options), location, spread_by)
+    rows = spark.read.load(location, file_format, schema, **options)
+    if spread_by is None:
+        return rows
+    # Spark has just listed the files, so their size needs no second walk.
+    return _spread_if_small(rows, rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes(), spread_by)
 
 
 def stream_files(
@@ -47,11 +51,9 @@ def stream_files(
     source = f"{folder}{separator}{{{name}}}" if files.is_file(spark, location) else location
     # By default it would also skip a file that is a week older than the newest one it has seen.
     rows = spark.readStream.load(source, file_format, schema, maxFileAge="36500d", **options)
-    return _spread_if_small(rows, location, spread_by)
+    return rows if spread_by is None else _spread_if_small(rows, files.size_in_bytes(spark, location), spread_by)
 
 
-def _spread_if_small(rows: DataFrame, location: str, column: str | None) -> DataFrame:
+def _spread_if_small(rows: DataFrame, size_in_bytes: int, column: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if column and files.size_in_bytes(rows.sparkSession, location) < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores, column)
-    return rows
+    return rows.repartition(cores, column) if size_in_bytes < cores * _SMALLEST_SPLIT_BYTES else rows

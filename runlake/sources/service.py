@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlake.entities import ENTITIES, Entity
+from runlake.entities import ENTITIES, ENTITY_NAMES, Entity
 from runlake.functions.documents import is_valid_sql, without_exponents_sql
 
 REQUEST_COLUMNS = ("account_id", "entity", "page", "per_page")
@@ -115,7 +115,7 @@ def try_connection(spark: SparkSession, service: Service, account: str) -> DataF
     ``ok`` is false if the request fails or the service answers with an error, which ``error`` then describes.
     """
     register_sql_fetchers(spark, service, account)
-    calls = " UNION ALL ".join(f"SELECT '{entity.name}' AS entity, body FROM get_{entity.name}()" for entity in ENTITIES)
+    calls = " UNION ALL ".join(f"SELECT '{name}' AS entity, body FROM get_{name}()" for name in ENTITY_NAMES)
     error = F.concat(F.lit("Error: "), F.try_variant_get("body", "$.error", "string"))
     ids = F.try_variant_get("body", "$.results", "array<struct<id: string>>")["id"]
     return spark.sql(calls).select(

@@ -62,7 +62,8 @@ def test_a_service_is_refreshed_backfilled_queried_and_trimmed(run, tmp_path):
     ranged = run("backfill", *fetching, "--landing", tmp_path / "range", "--pages", 1, 2, output="b")
     assert ("pipeline_runs", 1, 1) in tuples(ranged, "entity", "inserted", "updated")
     crawled = run("backfill", *fetching, "--landing", tmp_path / "all", output="crawled")
-    assert tuples(crawled, "entity", "incomplete_listings") == [("operations", 1), ("pipeline_runs", 0), ("task_runs", 1)]
+    incomplete = tuples(crawled, "entity", "incomplete_listings")
+    assert incomplete == [("operations", 1), ("pipeline_runs", 0), ("task_runs", 1)]
     assert tuples(run("refresh", *fetching, "--entity", "task_runs", output="one"), "entity") == [("task_runs",)]
     run("retain", "--since", datetime(2025, 3, 2))
     assert tuples(run("query", "recent_runs", output="c"), "row_no", "id") == [(1, "3"), (2, "2")]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from runlake.operators import joins
 from runlake.operators.ordered import greatest, in_order, latest, total
-from runlake.session import HOT_KEY_ROWS_SETTING
+from runlake.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from tests.support.build import settings
 from tests.support.compare import tuples
 
@@ -79,3 +79,13 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch):
     assert joins.narrow_to(table, keys, "id").count() == 3
     monkeypatch.setattr(joins, "_MOST_BROADCAST_KEYS", 2)
     assert joins.narrow_to(table, keys, "id") is table
+
+
+@pytest.mark.parametrize(("value_bytes", "strategy"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, value_bytes, strategy):
+    rows = skewed(spark, 200)
+    lookup = rows.select("key").distinct().withColumn("note", F.lit("x" * value_bytes))
+    with settings(spark, UNCOALESCED | {BROADCAST_BYTES_SETTING: "5000", HOT_KEY_ROWS_SETTING: "20"}):
+        joined = joins.attach(rows, lookup, ["key"], row_bytes=F.length("note"), spread_by="id")
+        assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+        assert tuples(joined) == tuples(rows.join(lookup, "key", "left"))

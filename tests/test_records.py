@@ -123,7 +123,8 @@ def test_response_status_tells_errors_from_successes(spark):
 
 def test_the_processed_records_of_all_pages_are_those_of_a_load(spark, awkward_dir):
     totals = ingest.processed_count(spark, awkward_dir).groupBy("entity").sum("processed", "records")
-    assert tuples(totals, "entity", "sum(processed)") == tuples(ingest.load_all(spark, awkward_dir), "entity", "processed")
+    report = ingest.load_all(spark, awkward_dir)
+    assert tuples(totals, "entity", "sum(processed)") == tuples(report, "entity", "processed")
     assert all(processed < records for _, processed, records in totals.collect())
 
 
