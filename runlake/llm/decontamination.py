@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlake.llm.documents import DOCUMENT_KEY, keyed, lower_ascii, without_documents
+from runlake.llm.sieve import build_sieve, sift
 from runlake.operators.joins import attach
 from runlake.session import checkpointed
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The sieve has at most this many rows of 64 bits, whatever the size of the benchmark.
-_SIEVE_SLOTS = 1 << 21
-_SIEVE_BITS_PER_SHINGLE = 3
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **matching) -> DataFrame:
@@ -59,7 +57,8 @@ def find_contamination(
     probes = checkpointed(probes.withColumn("need", need))
     widths, longest = probes.agg(F.collect_set("width"), F.max(F.size("shingles"))).first()
 
-    scan = checkpointed(_scan(documents, _sieve(probes), widths or [shingle_words]))
+    sieve = build_sieve(probes.select(F.explode("tokens").alias("shingle")), F.xxhash64(F.split("shingle", " ")))
+    scan = checkpointed(_scan(documents, sieve, widths or [shingle_words]))
     hits = scan.where(F.col("shingle").isNotNull())
     # One shingle of each width can start at a position.
     reach = longest * len(widths) - 1 if widths else 0
@@ -99,25 +98,6 @@ def _item_windows(benchmark: DataFrame, window_words: int | None, shingle_words:
     )
 
 
-def _sieve_slot(hashed: Column) -> Column:
-    return F.pmod(hashed, _SIEVE_SLOTS)
-
-
-def _sieve_bits(hashed: Column) -> Column:
-    bits = F.lit(0)
-    for number in range(_SIEVE_BITS_PER_SHINGLE):
-        place = F.shiftright(hashed, 58 - 6 * number).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return bits
-
-
-def _sieve(probes: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of the benchmark's shingles, as a table of ``slot`` and ``bits``."""
-    hashed = F.xxhash64(F.split("shingle", " "))
-    shingles = probes.select(F.explode("tokens").alias("shingle"))
-    return shingles.groupBy(_sieve_slot(hashed).alias("slot")).agg(F.bit_or(_sieve_bits(hashed)).alias("bits"))
-
-
 def _scan(documents: DataFrame, sieve: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The only pass over the texts: each ``shingle`` that the benchmark may have, with its ``position``.
 
@@ -132,11 +112,8 @@ def _scan(documents: DataFrame, sieve: DataFrame, widths: Sequence[int]) -> Data
         .withColumn("width", F.explode(F.lit(sorted(widths))))
     )
     parts = [F.when(F.col("width") > n, F.col("following")[f"word{n}"]) for n in offsets]
-    hashed = F.col("hashed")
-    sieved = places.withColumn("hashed", F.xxhash64(*parts))
-    sieved = sieved.join(F.broadcast(sieve), _sieve_slot(hashed) == F.col("slot"), "left")
-    fits = F.col("position") + F.col("width") <= F.col("n_words")
-    passes = (F.bitwise_not("bits").bitwiseAND(_sieve_bits(hashed)) == 0) & fits
+    sieved = sift(places.withColumn("hashed", F.xxhash64(*parts)), sieve, F.col("hashed"))
+    passes = F.col("passes") & (F.col("position") + F.col("width") <= F.col("n_words"))
     shingle = F.when(passes, F.concat_ws(" ", *parts)).alias("shingle")
     return sieved.where(passes | (F.col("position") == 0)).select(*DOCUMENT_KEY, "n_words", "position", shingle)
 
