@@ -54,18 +54,17 @@ def clean_lines(
     site_hash = F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
     lines = F.split(F.nullif(F.col("text"), F.lit("")), "\n")
     hashed = checkpointed(keyed(documents, site_hash, F.transform(lines, _line_hash).alias("lines")))
-    sightings = hashed.select(*DOCUMENT_KEY, "site", F.explode(F.array_distinct("lines")).alias("line"))
+    sightings = hashed.select(*DOCUMENT_KEY, "site", F.posexplode("lines").alias("number", "line"))
     sightings = sightings.where(F.col("line").isNotNull())
 
     boilerplate = widespread_lines(sightings, min_sites=min_sites, sketch_bits=sketch_bits).select("line")
     found = attach(sightings, boilerplate, ["line"], row_bytes=8, spread_by="doc_id", how="left_semi")
-    removals = checkpointed(found.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("removed")))
+    removals = checkpointed(found.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("number")).alias("removed")))
 
-    removed, text = F.col("removed"), F.col("document.text")
-    marked = with_findings(documents, removals, "left", F.size(removed) * 8)
+    text = F.col("document.text")
+    marked = with_findings(documents, removals, "left", F.size("removed") * 4)
     marked = marked.withColumn("text", text).withColumn("lines", lines)
-    kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains(removed, _line_hash(line)), F.lit(False)))
-    return marked.withColumn("kept", F.when(removed.isNotNull(), kept)).select(
+    return marked.withColumn("kept", _without_places(F.col("lines"), F.col("removed"))).select(
         "doc_id",
         F.coalesce(F.array_join("kept", "\n"), text).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
@@ -97,6 +96,12 @@ def widespread_lines(sightings: DataFrame, *, min_sites: int, sketch_bits: int)
     return checkpointed(certain.unionByName(counted.where(sites >= min_sites).withColumn("is_exact", F.lit(True))))
 
 
+def _without_places(values: Column, places: Column) -> Column:
+    """The stretches between the sorted ``places``, which takes one pass however many those are."""
+    befores, ends = F.array_prepend(places, -1), F.array_append(places, F.size(values))
+    return F.flatten(F.zip_with(befores, ends, lambda before, end: F.slice(values, before + 2, end - before - 1)))
+
+
 def _line_hash(line: Column) -> Column:
     content = F.btrim(line, F.lit(_BLANKS))
     return F.when(content != "", F.xxhash64(content))

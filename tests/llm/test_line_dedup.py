@@ -23,6 +23,7 @@ def test_lines_go_by_their_sites_not_by_their_count(spark, session_settings):
         ((6, None, "a"), (None, 0, 0)),
         ((7, "", "a"), ("", 0, 0)),
         ((8, f"{long_text}\nHome", "a"), (long_text, 50_001, 1)),
+        *(((9, f"{long_text.upper()}\n{site}", site), (site, 50_001, 50_000)) for site in "abc"),
     ]
     with settings(spark, session_settings):
         result = clean_lines(documents(spark, [row for row, _ in cases]), min_sites=3).drop("document").collect()
