@@ -16,6 +16,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# No character has so high a number, and Python refuses to read one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -147,7 +149,7 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if text and not self._skipped:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             self._link_chars += len(self._pieces[-1].strip()) + 1 if self._in_link else 0
 
     def start(self, tag: str, attribute_text: str) -> None:

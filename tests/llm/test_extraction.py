@@ -55,6 +55,7 @@ def alone(html):
         ("<div class=col><h1>T</h1><p>the story</div><div class=col><p>b</div>", "T\nthe story"),
         ("<main><header><h1>T</h1></header><h2 id=social-life>Social life</h2><p>a</main>", "T\nSocial life\na"),
         (f"<div class=content-sidebar-wrap><h1>T</h1><p>{'a' * 600}</div>", f"T\n{'a' * 600}"),
+        pytest.param(f"<p>&#{'9' * 5000};", "\ufffd", id="overlong character reference"),
         ("<nav>menu</nav><div class=cookie-notice>notice</div><footer>small print</footer>", ""),
     ],
 )
