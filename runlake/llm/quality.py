@@ -7,6 +7,7 @@ does, and its length. A truncated singular value decomposition of the labelled t
 from __future__ import annotations
 
 import string
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlake.llm.batches import map_slices, utf8
+from runlake.llm.batches import Batches, map_slices, utf8
 from runlake.llm.words import Words, gram_hashes
 
 # A byte is a small letter (or beyond ASCII), a capital, a digit, punctuation of prose, or another symbol.
@@ -30,6 +31,7 @@ _DOUBLINGS = 20
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + 3 * _DOUBLINGS
 _PHRASE_WORDS = 4
 _LENGTH_WEIGHT = 0.3
+_ITERATIONS = 6
 _BLOCK_ROWS = 128
 # All texts have much in common, so cosines lie close together. A vote halves with each such step down in cosine.
 _HALVING_STEP = 0.015
@@ -50,9 +52,9 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from at most ``sample_size`` documents that have a ``quality`` of 0 or 1 in ``labels``.
 
-    The sample is chosen by a hash of ``doc_id``. It bounds what is collected (3 KB a document) and the model
-    (8 bytes a document and dimension). Null ids and other labels are left out. Labels that disagree are
-    averaged, and texts with the same terms are one voter, so a group of copies cannot outvote the rest.
+    The sample is chosen by a hash of ``doc_id``. It bounds what the decomposing task holds (10 KB a document)
+    and the model (8 bytes a document and dimension). Null ids and other labels are left out. Labels that disagree
+    are averaged, and texts with the same terms are one voter, so a group of copies cannot outvote the rest.
     """
     order = (F.xxhash64("doc_id"), "doc_id")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
@@ -65,11 +67,12 @@ def fit_quality(
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = map_slices(texts, work, "terms binary, label double").groupBy("terms").agg(F.avg("label").alias("label"))
     # Several texts under one id could exceed the bound.
-    examples = sorted(examples.orderBy(F.xxhash64("terms")).limit(sample_size).collect())
-    terms = np.frombuffer(b"".join(row.terms for row in examples), np.float16).reshape(-1, _TERMS).astype(np.float32)
-    basis = np.linalg.eigh((terms.T @ terms).astype(np.float64))[1][:, -dimensions:]
-    voters = _unit_rows((terms @ basis.astype(np.float32)).astype(np.float64))
-    return QualityModel(np.ascontiguousarray(basis), voters, np.array([row.label for row in examples]))
+    examples = examples.orderBy(F.xxhash64("terms")).limit(sample_size).coalesce(1)
+    schema = ", ".join(f"{part} binary" for part in QualityModel._fields)
+    fitted = examples.mapInArrow(partial(_decompose, dimensions=dimensions), schema).collect()
+    basis, voters, votes = map(np.frombuffer, fitted[0] if fitted else [b""] * 3)
+    basis = basis.reshape(_TERMS, len(basis) // _TERMS)
+    return QualityModel(basis, voters.reshape(len(votes), basis.shape[1]), votes)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, *, neighbours: int = 25) -> DataFrame:
@@ -140,6 +143,19 @@ def term_weights(texts: list[bytes]) -> np.ndarray:
     )
 
 
+def _decompose(examples: Batches, dimensions: int) -> Batches:
+    """The model's arrays as one row, or no row without examples. The basis is found by subspace iteration."""
+    blocks = [(b"".join(some["terms"].to_pylist()), some["label"].to_numpy()) for some in filter(len, examples)]
+    if blocks:
+        terms = np.vstack([np.frombuffer(rows, np.float16).reshape(-1, _TERMS) for rows, _ in blocks], dtype=np.float32)
+        span = np.random.default_rng(0).standard_normal((_TERMS, 2 * dimensions), np.float32)
+        for _ in range(_ITERATIONS):
+            span = np.linalg.qr(terms.T @ (terms @ span))[0]
+        basis = span @ np.linalg.svd(terms @ span, full_matrices=False)[2][:dimensions].T
+        model = (basis, _unit_rows((terms @ basis).astype(np.float64)), np.concatenate([own for _, own in blocks]))
+        yield pa.record_batch([[part.astype(np.float64).tobytes()] for part in model], QualityModel._fields)
+
+
 def _gaps(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """How far back each hash last occurred in the same text, or 0."""
     tagged = np.sort(hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64))
