@@ -99,7 +99,9 @@ def keep_good(documents: DataFrame, model: QualityModel, *, min_score: float, ne
         good = rows.filter(vote(utf8(rows["text"]), QualityModel(*shared.value), neighbours) >= min_score)
         return dict(zip(good.column_names, good.columns))
 
-    return map_slices(documents, work, documents.schema.toDDL())
+    # A name with a dot cannot pass through Python, so the other columns travel under their numbers.
+    renamed = documents.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(documents.columns)))
+    return map_slices(renamed, work, renamed.schema.toDDL()).toDF(*documents.columns)
 
 
 def vote(texts: list[bytes], model: QualityModel, neighbours: int) -> np.ndarray:

@@ -36,7 +36,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, corpus_dir):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_an_empty_table_and_rows_of_nulls(spark, corpus_dir, name, stage):
-    empty = documents(spark, [])
+    empty = documents(spark, []).selectExpr("*", "map('a', current_timestamp()) AS `dotted.name`")
     result = stage(spark, empty, corpus_dir)
     assert result.count() == 0 and (name == "bpe_encoding" or result.dtypes == empty.dtypes)
     nulls = spark.createDataFrame([[None] * len(empty.columns)] * 2, empty.schema.toNullable())
