@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +65,16 @@ def map_runs(
     return rows.mapInArrow(run, schema)
 
 
+def per_worker(spark: SparkSession, helper: object) -> Broadcast:
+    """Send an object whose ``value`` each Python worker unpacks once, and keeps with its caches from task to task."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(helper),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; none for null."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

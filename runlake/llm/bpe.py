@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of a corpus, in which text that documents share is encoded once.
 
 Texts are cut into chunks by their content, and only the chunks' digests are shuffled to find those that recur.
-Each of these is encoded by one of its documents and handed to the others, which mend the joins. Documents that
-share nothing are encoded where they lie. The ids are exactly those of encoding each text in one piece.
+Each of these is encoded by one of its documents and handed to the others, which mend the joins. Documents that a
+sieve shows to share nothing are encoded where they lie. The ids are exactly those of encoding each text whole.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlake.llm.batches import map_slices
+from runlake.llm.batches import map_slices, per_worker
 from runlake.llm.bpe_chunks import Codec, chunks
+from runlake.llm.sieve import build_sieve, sift
 from runlake.operators.joins import attach
 from runlake.session import checkpointed
 
@@ -27,31 +29,28 @@ def encode_texts(
     """One row per input row: ``doc_id``, the ``ids`` of its ``text``, and how many ``shared_chunks`` it has.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library, read where the job is submitted. Its tokenizer must
-    split at spaces, as byte-level and word-level ones do. No special tokens are added, and nothing is truncated or
-    padded. ``with_decoded`` adds ``decoded``, as ``decode_ids`` would, in the same pass. ``chunk_chars``, the mean
-    length of a chunk, changes the work but never the ids.
+    split at spaces and punctuation, as the usual byte-level and word-level ones do. No special tokens are added, and
+    nothing is truncated or padded. ``with_decoded`` adds ``decoded``, as ``decode_ids`` would, in the same pass.
+    ``chunk_chars``, the mean length of a chunk, changes the work but never the ids.
 
     A null text is empty and has no ids. Texts of any length are encoded whole. Null ids and repeated rows are
     ordinary, other columns are ignored, and no rows give no rows.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if not Codec(definition).splits_at_spaces():
-        raise ValueError(f"The tokenizer in {tokenizer_file} does not split texts at spaces.")
-    codec = Codec(definition)
+    shared = _shared_codec(documents.sparkSession, tokenizer_file)
     # Chunks are recognised by digest, so two documents with one key would only be handed each other's chunks in vain.
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
 
     uses = _shared_chunk_uses(texts, chunk_chars)
-    encoded = _encode_once(texts, uses, codec, chunk_chars)
+    encoded = _encode_once(texts, uses, shared, chunk_chars)
     handed = attach(uses, encoded, ["chunk"], row_bytes=F.length("ids") + _DIGEST_BYTES, spread_by="key", how="inner")
     known = handed.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("chunk", "ids"))).alias("known"))
-    keys = checkpointed(uses.select("key").distinct())
-    sharing, alone = (attach(texts, keys, ["key"], row_bytes=8, spread_by="doc_id", how=how) for how in ("semi", "anti"))
+    sifted = sift(texts, build_sieve(uses, F.col("key")), F.col("key"))
+    sharing, alone = sifted.where("passes"), sifted.where("NOT passes")
 
     def work(rows: pa.RecordBatch) -> dict:
-        reused = [dict(entries or ()) for entries in rows["known"].to_pylist()]
-        ids = codec.unpack([codec.encode_reusing(*row, chunk_chars) for row in zip(rows["text"].to_pylist(), reused)])
+        codec, reused = shared.value, [dict(entries or ()) for entries in rows["known"].to_pylist()]
+        ids = codec.unpack(codec.encode_reusing(rows["text"].to_pylist(), reused, chunk_chars))
         columns = {"doc_id": rows["doc_id"], "ids": ids, "shared_chunks": list(map(len, reused))}
         return columns | ({"decoded": codec.decode(ids)} if with_decoded else {})
 
@@ -64,14 +63,18 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     A tokenizer without a decoder gives its tokens joined by spaces. Null, and ids that are no tokens, add nothing.
     """
-    codec = Codec(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = _shared_codec(encoded.sparkSession, tokenizer_file)
 
     def work(rows: pa.RecordBatch) -> dict:
-        return {"doc_id": rows["doc_id"], "decoded": codec.decode(rows["ids"])}
+        return {"doc_id": rows["doc_id"], "decoded": shared.value.decode(rows["ids"])}
 
     return map_slices(encoded.select(F.col("doc_id").cast("long"), "ids"), work, "doc_id long, decoded string", "ids")
 
 
+def _shared_codec(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    return per_worker(spark, Codec(Path(tokenizer_file).read_text(encoding="utf-8")))
+
+
 def _shared_chunk_uses(texts: DataFrame, chunk_chars: int) -> DataFrame:
     """Each ``chunk`` that several documents have, with the ``key`` of each, and that of the ``owner`` among them."""
 
@@ -87,16 +90,17 @@ def _shared_chunk_uses(texts: DataFrame, chunk_chars: int) -> DataFrame:
     return checkpointed(uses.distinct())
 
 
-def _encode_once(texts: DataFrame, uses: DataFrame, codec: Codec, chunk_chars: int) -> DataFrame:
+def _encode_once(texts: DataFrame, uses: DataFrame, shared: Broadcast, chunk_chars: int) -> DataFrame:
     """The packed ``ids`` of each shared ``chunk``, taken from its owner's text."""
 
     def work(rows: pa.RecordBatch) -> dict:
-        encoded = {}
-        for text, owned in zip(rows["text"].to_pylist(), map(set, rows["owned"].to_pylist())):
-            for start, end, digest in chunks(text, chunk_chars):
-                if digest in owned and digest not in encoded:
-                    encoded[digest] = codec.encode(text[start:end])
-        return {"chunk": list(encoded), "ids": list(encoded.values())}
+        wanted = {
+            digest: text[start:end]
+            for text, owned in zip(rows["text"].to_pylist(), map(set, rows["owned"].to_pylist()))
+            for start, end, digest in chunks(text, chunk_chars)
+            if digest in owned
+        }
+        return {"chunk": list(wanted), "ids": shared.value.encode(list(wanted.values()))}
 
     owned = uses.where(F.col("key") == F.col("owner")).groupBy("key").agg(F.collect_list("chunk").alias("owned"))
     row_bytes = F.size("owned") * _DIGEST_BYTES

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import pairwise
 
@@ -13,14 +12,18 @@ import pyarrow.compute as pc
 import xxhash
 from tokenizers import Tokenizer
 
+KnownChunks = Mapping[bytes, bytes]
+
 # Each step doubles the stretch that the rolling hash covers, up to 32 characters. The factors are any odd numbers.
 _ROLLING_STEPS = ((1, 0x85EBCA6B), (2, 0xC2B2AE35), (4, 0x27D4EB2F), (8, 0x165667B1), (16, 0x9E3779B1))
 _WINDOW = 32
-_WORD_START = re.compile(r" (?=\S)")
-_MEMO_BYTES = 96 << 20
+# The first bytes, in UTF-8, of characters that cannot be white space.
+_IS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_MEMO_BYTES = 64 << 20
 _BYTES_PER_MEMO_ENTRY = 130
+_TEXTS_PER_CALL = 128
 _FIRST_MARGIN = 8
-_SPLIT_PROBE = "It's of the 12 345 ,, (a)  b\n c \n\n d\t é ́ 中 文"
+_SPLIT_PROBE = "It's of the 12 345 ,, (a) e.g. it, it.  b\n c \n\n d\t é ́ 中 文"
 
 
 def chunks(text: str, mean_chars: int) -> Iterator[tuple[int, int, bytes]]:
@@ -44,6 +47,7 @@ class Codec:
 
     def __init__(self, definition: str) -> None:
         self._definition, self._memo, self._memo_bytes = definition, {}, 0
+        self._is_checked = False
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -61,32 +65,36 @@ class Codec:
         by_id = {number: token for token, number in self.tokenizer.get_vocab().items()}
         return pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.string())
 
-    def splits_at_spaces(self) -> bool:
-        """Whether no token reaches across the start of a word, which everything here relies on."""
-        whole = self.tokenizer.encode(_SPLIT_PROBE, add_special_tokens=False)
-        same_ids = whole.ids == np.frombuffer(self.encode(_SPLIT_PROBE), self.id_type).tolist()
-        return same_ids and len(set(whole.word_ids)) >= len(_SPLIT_PROBE.split())
-
-    def encode(self, text: str) -> bytes:
-        first, *words = _WORD_START.split(text)
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text. Only words that are not remembered go through the tokenizer."""
+        if not self._is_checked:
+            self._check_splitting()
         if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unknown = list(set(words).difference(self._memo))
-        head, *learned = self._encode_each([first, *(" " + word for word in unknown)])
+            self._forget_latest()
+        words = _divided(texts)
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._memo.get, distinct), object, len(distinct))
+        is_unknown = np.equal(ids, None)
+        unknown = distinct[is_unknown].tolist()
+        learned = self._encode_plainly([word.decode() for word in unknown])
+        ids[is_unknown] = np.fromiter(learned, object, len(learned))
         self._memo.update(zip(unknown, learned))
-        self._memo_bytes += len(unknown) * _BYTES_PER_MEMO_ENTRY + 2 * sum(map(len, learned))
-        return head + b"".join(map(self._memo.__getitem__, words))
-
-    def encode_reusing(self, text: str, known: Mapping[bytes, bytes], mean_chars: int) -> bytes:
-        """The same as ``encode``, taking the ids of the chunks in ``known`` by their digest."""
-        ids, done = bytearray(), 0
-        for start, end, digest in chunks(text, mean_chars) if known else ():
-            if digest in known:
-                self._append(ids, text, done, start, self.encode(text[done:start]))
-                self._append(ids, text, start, end, known[digest])
-                done = end
-        self._append(ids, text, done, len(text), self.encode(text[done:]))
-        return bytes(ids)
+        self._memo_bytes += len(unknown) * _BYTES_PER_MEMO_ENTRY + sum(map(len, unknown + learned))
+        per_word = pa.array(ids, pa.binary()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"").to_pylist()
+
+    def encode_reusing(self, texts: Sequence[str], known: Sequence[KnownChunks], mean_chars: int) -> list[bytes]:
+        """The same as ``encode``, taking the ids of some chunks from what is ``known`` of each text, by digest."""
+        plans = [_stretches(text, own, mean_chars) for text, own in zip(texts, known)]
+        unshared = [text[start:end] for text, plan in zip(texts, plans) for start, end, ids in plan if ids is None]
+        fresh, encoded = iter(self.encode(unshared)), []
+        for text, plan in zip(texts, plans):
+            joined = bytearray()
+            for start, end, ids in plan:
+                self._append(joined, text, start, end, next(fresh) if ids is None else ids)
+            encoded.append(bytes(joined))
+        return encoded
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Null, and an id that is not a token, add nothing."""
@@ -105,20 +113,29 @@ class Codec:
         ids = np.frombuffer(b"".join(packed), self.id_type).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
+    def _check_splitting(self) -> None:
+        """Make sure that no token reaches across the places at which texts are divided into words."""
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([*added, _SPLIT_PROBE])
+        whole, *parts = self._encode_plainly([probe, *(word.decode() for word in _divided([probe])[0].as_py())])
+        if self.tokenizer.pre_tokenizer is None or whole != b"".join(parts):
+            raise ValueError("The tokenizer does not split texts at spaces and punctuation.")
+        self._is_checked = True
+
     def _append(self, ids: bytearray, text: str, cut: int, end: int, following: bytes) -> None:
         """Turn the ids of ``text[:cut]`` into those of ``text[:end]``, given the ids of ``text[cut:end]`` alone.
 
         A stretch across the cut is encoded again. It is widened until, on both sides, it begins and ends with the
         very tokens that are there already, which shows that the cut disturbed nothing beyond it.
         """
-        if cut in (0, end):
+        if cut == 0:
             ids += following
             return
         width, margin = self.id_type.itemsize, _FIRST_MARGIN
         while True:
             start, stop = max(text.rfind(" ", 0, max(cut - margin, 0)), 0), text.find(" ", cut + margin, end)
             stop = end if stop < 0 else stop
-            tail, head, across = map(self.encode, (text[start:cut], text[cut:stop], text[start:stop]))
+            tail, head, across = self._encode_plainly([text[start:cut], text[cut:stop], text[start:stop]])
             left_agrees = start == 0 or (tail and ids.endswith(tail) and across.startswith(tail[:width]))
             right_agrees = stop == end or (head and following.startswith(head) and across.endswith(head[-width:]))
             if left_agrees and right_agrees:
@@ -126,8 +143,42 @@ class Codec:
                 return
             margin *= 2
 
-    def _encode_each(self, pieces: list[str]) -> list[bytes]:
-        encoding = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, self.id_type).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1)) * self.id_type.itemsize
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+    def _forget_latest(self) -> None:
+        """Make room in the memo. Frequent words are met early, so the last to come are the ones to go."""
+        while self._memo_bytes > 0.9 * _MEMO_BYTES:
+            word, ids = self._memo.popitem()
+            self._memo_bytes -= _BYTES_PER_MEMO_ENTRY + len(word) + len(ids)
+
+    def _encode_plainly(self, texts: list[str]) -> list[bytes]:
+        encoded = []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            packed = np.array(encoding.ids, self.id_type).tobytes()
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * self.id_type.itemsize
+            encoded += [packed[start:end] for start, end in pairwise(bounds.tolist())]
+        return encoded
+
+
+def _stretches(text: str, known: KnownChunks, mean_chars: int) -> list[tuple[int, int, bytes | None]]:
+    """All of a text as (start, end, ids): its known chunks, and between them the stretches that have no ids yet."""
+    stretches, done = [], 0
+    for start, end, digest in chunks(text, mean_chars) if known else ():
+        if digest in known:
+            stretches += [(done, start, None), (start, end, known[digest])]
+            done = end
+    return [(start, end, ids) for start, end, ids in (*stretches, (done, len(text), None)) if start < end]
+
+
+def _divided(texts: Sequence[str]) -> pa.ListArray:
+    """The texts' bytes, divided before each space that starts a word and each full stop or comma that ends one."""
+    encoded = [text.encode() for text in texts]
+    data, bounds = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & _IS_VISIBLE.take(data[1:])
+    is_letter = (data[:-1] | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)

@@ -1,13 +1,15 @@
 import hashlib
 import os
+from unittest import mock
 
-import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from runlake.llm import bpe_chunks
 from runlake.llm.bpe import decode_ids, encode_texts
 from runlake.llm.bpe_chunks import Codec, chunks
 from runlake.llm.corpus import default_tokenizer_file
@@ -17,7 +19,7 @@ from tests.support.build import AS_IF_LARGE, settings
 from tests.support.compare import assert_same_rows, tuples
 
 # Made up to strain the joins: contractions, special tokens, marks that compose, and many kinds of white space.
-AWKWARD = [*"aeΣİ'sl1.!~ \n\t\u00a0\u2028\x1f\u0301\u0316\u1100\u1161😀中", " ", "  ", "the", "'ll", "<|endoftext|>"]
+AWKWARD = [*"aeΣİ'sl1.!, \n\t\u00a0\u2028\x1f\u0301\u0316\u1100\u1161😀中", " ", "  ", "the", "'ll", "<|endoftext|>"]
 
 
 def tokenizer_file(name):
@@ -34,21 +36,33 @@ def plain(tokenizer, text):
     return ids, tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def encoded_chunks(codec, text, mean_chars):
+    return {digest: codec.encode([text[start:end]])[0] for start, end, digest in chunks(text, mean_chars)}
+
+
 @hypothesis_settings(max_examples=300, deadline=None)
 @given(st.randoms(use_true_random=True), st.sets(st.sampled_from(AWKWARD), min_size=2))
 def test_mended_chunks_equal_the_whole(codec, rng, alphabet):
     text = "".join(rng.choices([*sorted(alphabet), " "], k=600))
-    known = {digest: codec.encode(text[start:end]) for start, end, digest in chunks(text, 32) if rng.random() < 0.8}
-    ids = codec.unpack([codec.encode_reusing(text, known, 32)])
-    assert (ids[0].as_py(), codec.decode(ids)[0].as_py()) == plain(codec.tokenizer, text)
+    known = {digest: ids for digest, ids in encoded_chunks(codec, text, 32).items() if rng.random() < 0.8}
+    ids = codec.unpack(codec.encode_reusing([text, text], [known, {}], 32))
+    assert list(zip(ids.to_pylist(), codec.decode(ids).to_pylist())) == [plain(codec.tokenizer, text)] * 2
+
+
+def test_known_chunks_are_not_encoded_again(codec):
+    text = prose(1, 5000)
+    known, fresh = encoded_chunks(codec, text, 1024), Codec(codec.tokenizer.to_str())
+    with mock.patch.object(fresh, "_encode_plainly", wraps=fresh._encode_plainly) as tokenized:
+        ids = fresh.unpack(fresh.encode_reusing([text], [known], 1024))
+    assert ids[0].as_py() == plain(codec.tokenizer, text)[0]
+    assert sum(len(piece) for call in tokenized.call_args_list for piece in call.args[0]) < len(text) / 10
 
 
-def test_known_chunks_are_not_encoded_again(codec, monkeypatch):
-    text, encoded = prose(1, 5000), []
-    known = {digest: codec.encode(text[start:end]) for start, end, digest in chunks(text, 1024)}
-    monkeypatch.setattr(codec, "encode", lambda piece: encoded.append(piece) or Codec.encode(codec, piece))
-    ids = np.frombuffer(codec.encode_reusing(text, known, 1024), codec.id_type)
-    assert ids.tolist() == plain(codec.tokenizer, text)[0] and sum(map(len, encoded)) < len(text) / 10
+def test_a_full_memo_changes_no_ids(codec, monkeypatch):
+    monkeypatch.setattr(bpe_chunks, "_MEMO_BYTES", 5000)
+    for text in ("", "a", *(prose(seed, 200) for seed in range(5))):
+        assert codec.unpack(codec.encode([text]))[0].as_py() == plain(codec.tokenizer, text)[0]
+    assert len(codec._memo) < 250
 
 
 def test_a_passage_is_cut_alike_wherever_it_stands():
@@ -88,8 +102,8 @@ def test_a_tokenizer_that_does_not_split_at_spaces_is_refused(spark, tmp_path):
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
     tokenizer.pre_tokenizer = None
     tokenizer.save(str(tmp_path / "unsplit.json"))
-    with pytest.raises(ValueError, match="does not split"):
-        encode_texts(documents(spark, []), str(tmp_path / "unsplit.json"))
+    with pytest.raises(PythonException, match="does not split"):
+        encode_texts(documents(spark, [(1, "text")]), str(tmp_path / "unsplit.json")).collect()
 
 
 def test_the_query_equals_the_library(spark, sample_dir):
