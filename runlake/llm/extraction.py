@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlake.llm.batches import map_slices
@@ -66,12 +66,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def induce_wrappers(pages: DataFrame, *, seed_candidates: int = 8) -> DataFrame:
     """One row per ``host``, with its ``wrappers`` as JSON text. They can be stored, and used on later crawls.
 
-    A host's seeds are taken from ``seed_candidates`` of its pages, chosen by hash. Every page is then counted.
+    A host's seeds are taken from up to ``seed_candidates`` of its pages, chosen by hash. Every page is then counted.
     """
     hosted = _hosted(pages).where(F.col("host") != "")
-    draw = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("url", "html")))
-    drawn = hosted.withColumn("draw", draw).where(F.col("draw") <= seed_candidates)
-    drawn = drawn.groupBy("host").agg(F.to_json(F.collect_set("html")).alias("html"))
+    drawn = _drawn_pages(hosted, seed_candidates).groupBy("host").agg(F.to_json(F.collect_set("html")).alias("html"))
     seeds = checkpointed(map_slices(drawn, _choose_seeds, "host string, wrappers string", "html"))
 
     counts = ("pages", "same", "prose")
@@ -110,6 +108,14 @@ def _hosted(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), "url", url_host("url").alias("host"), html)
 
 
+def _drawn_pages(hosted: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` pages of each host. The lots are drawn without the html, which only the winners then bring."""
+    entered = hosted.withColumn("lot", F.xxhash64("page_id", "url"))
+    winners = checkpointed(entered.groupBy("host", F.pmod("lot", count)).agg(F.min("lot").alias("lot")).select("lot"))
+    drawn = attach(entered, winners, ["lot"], row_bytes=8, spread_by="html", how="left_semi")
+    return drawn.groupBy("host", "lot").agg(F.min("html").alias("html"))
+
+
 def _with_wrappers(pages: DataFrame, wrappers: DataFrame, how: str) -> DataFrame:
     return attach(pages, wrappers, ["host"], row_bytes=F.octet_length("wrappers"), spread_by="page_id", how=how)
 
