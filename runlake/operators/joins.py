@@ -75,13 +75,18 @@ def attach(
     ``row_bytes`` is the size of the values in one row of ``lookup``. Measuring reads it, so checkpoint it
     first if it is costly to compute.
     """
-    size = lookup.agg(F.sum(F.lit(row_bytes).cast("long") + _BYTES_PER_ENTRY)).first()[0] or 0
-    if size > broadcast_bytes(rows.sparkSession):
+    if not fits_broadcast(lookup, row_bytes):
         return look_up(rows, lookup, key, spread_by=spread_by, how=how, nulls_match=nulls_match)
     lookup = F.broadcast(lookup)
     return join_groups(rows, lookup, key, how) if nulls_match else rows.join(lookup, list(key), how)
 
 
+def fits_broadcast(lookup: DataFrame, row_bytes: Column | int) -> bool:
+    """Measure whether a hash table of ``lookup``, with ``row_bytes`` of values a row, may be sent to every executor."""
+    size = lookup.agg(F.sum(F.lit(row_bytes).cast("long") + _BYTES_PER_ENTRY)).first()[0] or 0
+    return size <= broadcast_bytes(lookup.sparkSession)
+
+
 def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping columns, where null is a value like any other."""
     aliases = {column: f"_right_{column}" for column in key}
