@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from runlake.llm.batches import map_slices, per_worker
 from runlake.llm.bpe_chunks import Codec, chunks
-from runlake.llm.sieve import build_sieve, sift
+from runlake.llm.sieve import build_sieve, sift, sifted_join
 from runlake.operators.joins import attach
 from runlake.session import checkpointed
 
@@ -104,5 +104,5 @@ def _encode_once(texts: DataFrame, uses: DataFrame, shared: Broadcast, chunk_cha
 
     owned = uses.where(F.col("key") == F.col("owner")).groupBy("key").agg(F.collect_list("chunk").alias("owned"))
     row_bytes = F.size("owned") * _DIGEST_BYTES
-    owners = attach(texts, checkpointed(owned), ["key"], row_bytes=row_bytes, spread_by="doc_id", how="inner")
+    owners = sifted_join(texts, checkpointed(owned), ["key"], row_bytes=row_bytes, how="inner")
     return checkpointed(map_slices(owners, work, "chunk binary, ids binary").distinct())

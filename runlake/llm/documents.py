@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlake.operators.joins import attach
+from runlake.llm.sieve import sifted_join
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 _KEY_BYTES = 32
@@ -25,8 +25,7 @@ def keyed(documents: DataFrame, *columns: Column | str) -> DataFrame:
 def with_findings(documents: DataFrame, findings: DataFrame, how: str, finding_bytes: Column | int = 0) -> DataFrame:
     """Join findings by key. The documents' own columns are packed into ``document``, so no name can clash."""
     packed = keyed(documents, F.struct("*").alias("document"))
-    row_bytes = F.lit(finding_bytes) + _KEY_BYTES
-    return attach(packed, findings, DOCUMENT_KEY, row_bytes=row_bytes, spread_by="doc_id", how=how, nulls_match=True)
+    return sifted_join(packed, findings, DOCUMENT_KEY, row_bytes=F.lit(finding_bytes) + _KEY_BYTES, how=how)
 
 
 def only_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:

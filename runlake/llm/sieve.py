@@ -6,13 +6,35 @@ million, and ever more beyond that, which costs time but never a match.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlake.operators.joins import fits_broadcast, join_groups
+
 _SLOTS = 1 << 21
 _BITS_PER_HASH = 3
 
 
+def sifted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], *, row_bytes: Column | int, how: str
+) -> DataFrame:
+    """An inner or left join, semi and anti included, of bulky ``rows`` that should stay where they are. Nulls match.
+
+    A lookup that measures small, at ``row_bytes`` a row, is broadcast. A larger one is made into a sieve, and only
+    the rows that pass are shuffled. Where very many of them share a key, adaptive execution splits their partition.
+    """
+    if fits_broadcast(lookup, row_bytes):
+        return join_groups(rows, F.broadcast(lookup), key, how)
+    hashed = F.xxhash64(*key)
+    sifted = sift(rows, build_sieve(lookup, hashed), hashed)
+    joined = join_groups(sifted.where("passes"), lookup, key, how)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(sifted.where("NOT passes"), allowMissingColumns=True)
+    return joined.drop("passes")
+
+
 def build_sieve(rows: DataFrame, hashed: Column) -> DataFrame:
     """A sieve for the rows' 64-bit hashes, as at most ``_SLOTS`` rows of two longs."""
     return rows.groupBy(F.pmod(hashed, _SLOTS).alias("slot")).agg(F.bit_or(_bits(hashed)).alias("bits"))
