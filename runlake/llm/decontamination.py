@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runlake.llm.documents import DOCUMENT_KEY, keyed, lower_ascii, without_documents
 from runlake.llm.sieve import build_sieve, sift
-from runlake.operators.joins import attach
+from runlake.operators.joins import attach, join_groups
 from runlake.session import checkpointed
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -44,10 +44,10 @@ def find_contamination(
 
     Returns ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words inside any match), the sorted ``items`` that
     match, the highest ``containment``, and ``spans``: the runs of hit words, from ``start`` (0 is the first
-    word) up to ``end``. Clean documents are listed too, unless ``list_clean`` is false.
+    word) up to ``end``. There is one row per input row, or without ``list_clean``, one per id and text that match.
 
-    Null and empty texts have no words, and match nothing. Texts of any length are read whole. Rows equal in id
-    and text give one result row. A null ``doc_id`` is ordinary. An item with a null id marks words, but is not
+    Null and empty texts have no words, and match nothing. Texts of any length are read whole. Repeated rows
+    all get the same result. A null ``doc_id`` is ordinary. An item with a null id marks words, but is not
     listed. Items that share a window are all listed. Other columns are ignored. Either table may be empty.
     """
     windows = checkpointed(_item_windows(benchmark, window_words, shingle_words))
@@ -68,10 +68,8 @@ def find_contamination(
     items = windows.select("probe", "item_id")
     id_bytes = F.coalesce(F.octet_length(F.col("item_id").cast("string")), F.lit(0))
     matches = attach(matches, items, ["probe"], row_bytes=id_bytes + 16, spread_by="doc_id", how="inner")
-    if list_clean:
-        everyone = scan.where(F.col("position") == 0).select(*DOCUMENT_KEY, "n_words")
-        matches = matches.unionByName(everyone, allowMissingColumns=True)
-    return _report(matches)
+    report = _report(matches)
+    return _with_clean(report, scan.where("is_first")) if list_clean else report
 
 
 def _words(text: str) -> Column:
@@ -101,7 +99,7 @@ def _item_windows(benchmark: DataFrame, window_words: int | None, shingle_words:
 def _scan(documents: DataFrame, sieve: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The only pass over the texts: each ``shingle`` that the benchmark may have, with its ``position``.
 
-    Every document has a row at position 0, with a null shingle if need be, to carry ``n_words``.
+    Every document has one row that ``is_first``, with a null shingle if need be, to carry ``n_words``.
     """
     words, offsets = F.col("words"), range(max(widths))
     split = keyed(documents, _words("text").alias("words")).withColumn("n_words", F.size(words))
@@ -115,7 +113,9 @@ def _scan(documents: DataFrame, sieve: DataFrame, widths: Sequence[int]) -> Data
     sieved = sift(places.withColumn("hashed", F.xxhash64(*parts)), sieve, F.col("hashed"))
     passes = F.col("passes") & (F.col("position") + F.col("width") <= F.col("n_words"))
     shingle = F.when(passes, F.concat_ws(" ", *parts)).alias("shingle")
-    return sieved.where(passes | (F.col("position") == 0)).select(*DOCUMENT_KEY, "n_words", "position", shingle)
+    is_first = (F.col("position") == 0) & (F.col("width") == min(widths))
+    kept = sieved.where(passes | is_first)
+    return kept.select(*DOCUMENT_KEY, "n_words", "position", shingle, is_first.alias("is_first"))
 
 
 def _prefixes(probes: DataFrame, hits: DataFrame) -> DataFrame:
@@ -193,3 +193,10 @@ def _report(matches: DataFrame) -> DataFrame:
         "containment",
         spans.alias("spans"),
     )
+
+
+def _with_clean(report: DataFrame, everyone: DataFrame) -> DataFrame:
+    """The ``report`` with a row for each row of ``everyone``, whether it matches or not."""
+    everyone = everyone.select(*DOCUMENT_KEY, F.col("n_words").cast("long"))
+    listed = join_groups(everyone, report.drop("n_words"), DOCUMENT_KEY, "left").fillna(0, ["n_hit", "containment"])
+    return listed.withColumns({name: F.coalesce(name, F.array()) for name in ("items", "spans")})

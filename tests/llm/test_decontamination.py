@@ -47,8 +47,9 @@ def test_verbatim_windows_equal_brute_force(spark, session_settings):
     items += [(10, items[2][1]), (11, "Solo"), (12, "two words"), (13, None), (14, "?!"), (None, "no id"), (15, "É")]
     rows = [(number, babble(rng.randint(0, 120))) for number in range(40)]
     rows += [(50, None), (51, ""), (None, "solo"), (None, "two, WORDS solo two"), (52, "no id"), (53, "solos")]
+    rows += [rows[0], rows[1], (50, None), (None, "solo")]
     with settings(spark, session_settings):
-        result = find_contamination(documents(spark, [*rows, rows[0], rows[1]]), benchmark(spark, items))
+        result = find_contamination(documents(spark, rows), benchmark(spark, items))
         expected = [(doc_id, *brute_force(text, items, 10, tuple.__eq__)) for doc_id, text in rows]
         assert_same_rows(result.select("doc_id", "n_words", "n_hit", "items").collect(), expected)
 
