@@ -135,25 +135,32 @@ def _with_template(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _branch_names(walking: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The ``name`` of each frequent branch: its own, or a shared one if it is like its best-labelled sibling."""
+    """The ``name`` of each frequent branch: its own, or one that it shares with the siblings that it is like.
+
+    The best-labelled sibling leads all that cannot be told from it, and the others choose a lead again. So there
+    are as many rounds as the children of one branch have clearly different purities, however many they are.
+    """
     branches = walking.groupBy(*_PARENT, "segment").agg(F.sum("paths").alias("paths"), *_label_sums())
     branches = checkpointed(branches.where(F.col("paths") >= settings.min_paths))
+    names = branches.select(*_PARENT, F.lit(None).cast("string").alias("shared_name"), "segment")
+    shared_name, sharers = F.format_string("{%s,...}", "lead_segment"), F.array("segment", "lead_segment")
+    waiting = branches.where(F.col("labels") >= max(settings.min_labels, 1))
+    while not waiting.isEmpty():
+        compared = checkpointed(_compared_with_lead(waiting, settings.max_z))
+        names = names.union(compared.where("is_alike").select(*_PARENT, shared_name, F.explode(sharers)))
+        waiting = compared.where("NOT is_alike").select(branches.columns)
+    return names.groupBy(*_PARENT, "segment").agg(F.coalesce(F.max("shared_name"), F.col("segment")).alias("name"))
+
+
+def _compared_with_lead(branches: DataFrame, max_z: float) -> DataFrame:
+    """All but the best-labelled of each set of siblings, with its ``lead_segment`` and a z-test's ``is_alike``."""
     lead = F.struct(*(F.col(name).alias(f"lead_{name}") for name in ("labels", "segment", "good")))
     leads = branches.groupBy(*_PARENT).agg(F.max(lead).alias("lead")).select(*_PARENT, "lead.*")
-
     labels, good, lead_labels, lead_good = map(F.col, ("labels", "good", "lead_labels", "lead_good"))
     pooled = (good + lead_good) / (labels + lead_labels)
     error = F.sqrt(pooled * (1 - pooled) * (1 / labels + 1 / lead_labels))
-    is_tested = (labels >= max(settings.min_labels, 1)) & (F.col("segment") != F.col("lead_segment"))
-    is_alike = F.when(is_tested, F.abs(good / labels - lead_good / lead_labels) <= settings.max_z * error)
-    merging = F.when(is_alike, F.array("segment", "lead_segment")).otherwise(F.array("segment"))
-    shared_name = F.when(is_alike, F.format_string("{%s,...}", "lead_segment"))
-    return (
-        _joined(branches, leads, _PARENT, "segment")
-        .select(*_PARENT, shared_name.alias("shared_name"), F.explode(merging).alias("segment"))
-        .groupBy(*_PARENT, "segment")
-        .agg(F.coalesce(F.max("shared_name"), F.col("segment")).alias("name"))
-    )
+    others = _joined(branches, leads, _PARENT, "segment").where(F.col("segment") != F.col("lead_segment"))
+    return others.withColumn("is_alike", F.abs(good / labels - lead_good / lead_labels) <= max_z * error)
 
 
 def _with_purity(shapes: DataFrame, settings: TreeSettings) -> DataFrame:

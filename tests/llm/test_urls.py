@@ -38,6 +38,15 @@ def test_templates_pool_labels_and_judge_unseen_urls(spark, session_settings):
     assert result[2][-1] == pytest.approx((1 + 10 * 55 / 81) / (19 + 10))
 
 
+def test_bad_branches_merge_beside_a_good_one_and_fall_together(spark):
+    # On its own, each of the three has too few labels to outweigh its host's good name.
+    labels = [(f"https://a.test/news/{n}", True) for n in range(200)]
+    labels += [(f"https://a.test/{branch}/{n}", n < 2) for branch in ("ads", "bets", "loans") for n in range(10)]
+    pages = enumerate(f"https://a.test/{branch}/999" for branch in ("news", "ads", "bets", "loans"))
+    result = tuples(judged(spark, pages, labels), "page_id", "template", "verdict")
+    assert result == [(0, "/news/{number}", ALLOW), *((n, "/{loans,...}/{number}", BLOCK) for n in (1, 2, 3))]
+
+
 def test_rules_and_odd_rows(spark):
     long_path = "/x" * 50_000
     cases = [
