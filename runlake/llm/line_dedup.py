@@ -3,19 +3,25 @@
 How often a line occurs says little, since one site may repeat it on every page. What counts is its spread, the
 number of distinct sites that have it. A sketch of fixed size estimates that for every line, and only lines
 whose estimate is too close to call are counted exactly.
+
+The hashes of the boilerplate are then sent to the texts, which are cleaned where they lie. Only if there are too
+many to broadcast, some four million, are they joined to the lines, and the documents that lose any are shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlake.llm.documents import DOCUMENT_KEY, keyed, with_findings
 from runlake.operators.joins import attach
-from runlake.session import checkpointed
+from runlake.session import broadcast_bytes, checkpointed
 
+_HASH_BYTES = 8
 _BLANKS = " \t\r\f\v"
 # An estimate is trusted when it lies this many standard errors from the threshold.
 _STANDARD_ERRORS = 6
@@ -58,11 +64,15 @@ def clean_lines(
     sightings = sightings.where(F.col("line").isNotNull())
 
     boilerplate = widespread_lines(sightings, min_sites=min_sites, sketch_bits=sketch_bits).select("line")
-    found = attach(sightings, boilerplate, ["line"], row_bytes=8, spread_by="doc_id", how="left_semi")
-    removals = checkpointed(found.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("number")).alias("removed")))
-
     text = F.col("document.text")
-    marked = with_findings(documents, removals, "left", F.size("removed") * 4)
+    if boilerplate.count() * _HASH_BYTES <= broadcast_bytes(documents.sparkSession):
+        removed = _places_of(boilerplate, F.transform(lines, _line_hash)).alias("removed")
+        marked = keyed(documents, F.struct("*").alias("document"), removed)
+    else:
+        found = _sightings_of(sightings, boilerplate).groupBy(*DOCUMENT_KEY)
+        removals = checkpointed(found.agg(F.sort_array(F.collect_set("number")).alias("removed")))
+        marked = with_findings(documents, removals, "left", F.size("removed") * 4)
+
     marked = marked.withColumn("text", text).withColumn("lines", lines)
     return marked.withColumn("kept", _without_places(F.col("lines"), F.col("removed"))).select(
         "doc_id",
@@ -87,15 +97,33 @@ def widespread_lines(sightings: DataFrame, *, min_sites: int, sketch_bits: int)
     estimates = checkpointed(estimates.where(sites >= min_sites - doubt))
 
     close_calls = estimates.where(sites <= min_sites + doubt).select("line")
-    counted = (
-        attach(sightings, close_calls, ["line"], row_bytes=8, spread_by="doc_id", how="left_semi")
-        .groupBy("line")
-        .agg(F.count_distinct("site").alias("sites"))
-    )
+    counted = _sightings_of(sightings, close_calls).groupBy("line").agg(F.count_distinct("site").alias("sites"))
     certain = estimates.where(sites > min_sites + doubt).withColumn("is_exact", F.lit(False))
     return checkpointed(certain.unionByName(counted.where(sites >= min_sites).withColumn("is_exact", F.lit(True))))
 
 
+def _sightings_of(sightings: DataFrame, wanted: DataFrame) -> DataFrame:
+    return attach(sightings, wanted, ["line"], row_bytes=_HASH_BYTES, spread_by="doc_id", how="left_semi")
+
+
+def _places_of(wanted: DataFrame, line_hashes: Column) -> Column:
+    """Where each array of ``line_hashes`` has a ``wanted`` line, or null if nowhere. All of ``wanted`` is broadcast."""
+    shared = wanted.sparkSession.sparkContext.broadcast(np.sort(wanted.toArrow()["line"].to_numpy()))
+
+    @F.arrow_udf("array<int>")
+    def places(lists: pa.Array) -> pa.Array:
+        lines = lists.flatten()
+        hashes = lines.fill_null(0).to_numpy()
+        is_listed = np.searchsorted(shared.value, hashes, "left") < np.searchsorted(shared.value, hashes, "right")
+        found = np.flatnonzero(is_listed & lines.is_valid().to_numpy(zero_copy_only=False))
+        firsts = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]
+        offsets = np.searchsorted(found, firsts).astype(np.int32)
+        numbers = (found - np.repeat(firsts[:-1], np.diff(offsets))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, numbers, mask=pa.array(np.diff(offsets) == 0))
+
+    return places(line_hashes)
+
+
 def _without_places(values: Column, places: Column) -> Column:
     """The stretches between the sorted ``places``, which takes one pass however many those are."""
     befores, ends = F.array_prepend(places, -1), F.array_append(places, F.size(values))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from runlake.llm.line_dedup import clean_lines, remove_boilerplate, widespread_lines
 from runlake.llm.queries import texts_without_boilerplate
 from runlake.plans.statements import statement_for
+from runlake.session import BROADCAST_BYTES_SETTING
 from tests.llm.support import assert_matches_statement, documents
 from tests.support.build import AS_IF_LARGE, settings
 from tests.support.compare import assert_same_rows, tuples
@@ -30,6 +31,14 @@ def test_lines_go_by_their_sites_not_by_their_count(spark, session_settings):
     assert_same_rows(result, [(row[0], *outcome) for row, outcome in cases])
 
 
+def test_no_text_moves_while_the_boilerplate_is_small_however_many_documents_have_it(spark):
+    rows = documents(spark, [(number, f"Home\nstory {number}", f"site {number}") for number in range(500)])
+    with settings(spark, AS_IF_LARGE | {BROADCAST_BYTES_SETTING: "8"}):
+        result = remove_boilerplate(rows)
+        assert tuples(result, "doc_id", "text") == [(number, f"story {number}") for number in range(500)]
+    assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     spreads = [1, 10, *range(480, 521), 5000]
     lines = spark.createDataFrame([(spread,) for spread in spreads], "line long")
