@@ -3,18 +3,19 @@
 A fingerprint's eight bytes form a ring. If two fingerprints differ in at most ``t`` bits, there is a byte from
 which every chain of ``n`` consecutive bytes differs in at most ``n * t / 8``. A short chain's budget leaves most
 of its bytes equal, and there are few ways to choose them, so each way is a bucket key. Within a bucket the
-longer chains prune further, and what is left gets the full check. No link is missed.
+longer chains prune further, and what is left gets the full check. A bucket that near copies crowd is divided by
+more bits until its pieces are small, so the work grows with the crowd and not with its square. No link is missed.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlake.llm.batches import map_runs, map_slices, utf8
@@ -26,7 +27,9 @@ from runlake.session import checkpointed
 _SEED = 42
 _SEGMENTS, _SEGMENT_BITS = 8, 8
 _SHINGLES_AT_ONCE = 50_000
-_SAMPLES_PER_PART = 64
+_SAMPLES_PER_BUCKET = 64
+# Fingerprints that vary in no more bits than this are too few to be worth dividing.
+_FEW_BITS = 11
 
 
 def simhash_groups(
@@ -37,7 +40,7 @@ def simhash_groups(
     Fingerprints link at ``max_distance`` or fewer differing bits. Of all that links lead to, ``root`` is the least
     fingerprint and ``component_id`` the least ``doc_id``. Equal fingerprints are searched once. The last two
     arguments change the work, never the result: ``key_bits`` should be about the binary logarithm of the number of
-    documents or more, and a crowded bucket is compared in parts of ``part_size``, two to a task.
+    documents or more, and a crowded bucket is divided until its parts have about ``part_size`` at most.
 
     A null or empty text has fingerprint zero, which links like any other. Texts of any length count whole. A
     null id links like any row but names no group, so a group of only such rows has a null ``component_id``.
@@ -90,8 +93,8 @@ def close_fingerprints(prints: DataFrame, *, max_distance: int, key_bits: int, p
     entries = distinct.select("node", F.inline(F.expr(f"array({', '.join(keys)})")))
     bucket = F.xxhash64("start", "mask", F.col("node").bitwiseAND(F.col("mask")))
     entries = entries.select("node", "start", bucket.alias("bucket"))
-    tiles = _split_crowded(entries, part_size).repartition("bucket").sortWithinPartitions("bucket")
-    return map_runs(tiles, partial(_link_within_buckets, max_distance=max_distance), "node long, target long", "bucket")
+    parts = divide_crowded(entries, max_distance, part_size).repartition("bucket").sortWithinPartitions("bucket")
+    return map_runs(parts, partial(_link_within_buckets, max_distance=max_distance), "node long, target long", "bucket")
 
 
 def chain_keys(max_distance: int, key_bits: int) -> list[tuple[int, int]]:
@@ -111,6 +114,28 @@ def chain_keys(max_distance: int, key_bits: int) -> list[tuple[int, int]]:
     return keys
 
 
+def divide_crowded(entries: DataFrame, max_distance: int, part_size: int) -> DataFrame:
+    """Replace each crowded ``bucket`` of (``node``, ``start``) by smaller ones, in one of which any close pair meets.
+
+    The bits that vary within the bucket are dealt into ``max_distance + 1`` masks, so a close pair agrees on one
+    of them. Each mask gives new buckets, in which fewer bits vary: at the default settings four rounds are the
+    most. Sizes and varying bits come from a sample, which affects balance but no link.
+    """
+    every, finished = max(part_size // _SAMPLES_PER_BUCKET, 1), []
+    varying = F.bit_or("node").bitwiseXOR(F.bit_and("node")).alias("varying")
+    while True:
+        sample = entries.where(F.pmod(F.xxhash64("node"), every) == 0)
+        sizes = sample.groupBy("bucket").agg((F.count("*") * every).alias("size"), varying)
+        crowded = sizes.where((F.col("size") > part_size) & (F.bit_count("varying") > _FEW_BITS))
+        crowded = checkpointed(crowded.select("bucket", _dealt_bits(F.col("varying"), max_distance + 1).alias("masks")))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, finished, entries)
+        marked = attach(entries, crowded, ["bucket"], row_bytes=8 * (max_distance + 4), spread_by="node")
+        finished.append(marked.where(F.col("masks").isNull()).drop("masks"))
+        bucket = F.xxhash64("bucket", "mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket")
+        entries = checkpointed(marked.withColumn("mask", F.explode("masks")).select("node", "start", bucket))
+
+
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     def work(rows: pa.RecordBatch) -> dict:
         nodes = [fingerprint(text, shingle_words) for text in utf8(rows["text"])]
@@ -119,18 +144,16 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return map_slices(keyed(documents, "text"), work, "doc_id long, text_hash long, node long")
 
 
-def _split_crowded(entries: DataFrame, part_size: int) -> DataFrame:
-    """Deal a crowded bucket into parts, and make every two parts a bucket. A sample tells how many it takes."""
-    every = max(part_size // _SAMPLES_PER_PART, 1)
-    sample = entries.where(F.pmod(F.xxhash64("node"), every) == 0)
-    sizes = sample.groupBy("bucket").agg(F.ceil(F.count("*") * every / part_size).cast("int").alias("parts"))
-    crowded = checkpointed(sizes.where(F.col("parts") > 2))
-    part, other = F.pmod(F.hash("node"), F.col("parts")), F.col("other_part")
-    return (
-        attach(entries, crowded, ["bucket"], row_bytes=16, spread_by="node")
-        .withColumn("other_part", F.explode_outer(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), part)))
-        .select("node", "start", F.xxhash64("bucket", F.least(part, other), F.greatest(part, other)).alias("bucket"))
-    )
+def _dealt_bits(bits: Column, hands: int) -> Column:
+    """The set ``bits`` dealt in turn into that many masks."""
+    singles = F.transform(F.lit(list(range(64))), lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), n))
+    present = F.filter(singles, lambda bit: bits.bitwiseAND(bit) != 0)
+
+    def mask(hand: Column) -> Column:
+        own = F.filter(present, lambda _, turn: turn % hands == hand)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(F.lit(list(range(hands))), mask)
 
 
 def _link_within_buckets(rows: pa.RecordBatch, bounds: np.ndarray, max_distance: int) -> dict:

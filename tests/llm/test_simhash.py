@@ -8,7 +8,14 @@ import xxhash
 
 from runlake.llm.components import find_roots
 from runlake.llm.queries import simhash_components
-from runlake.llm.simhash import chain_keys, close_fingerprints, fingerprint, remove_near_duplicates, simhash_groups
+from runlake.llm.simhash import (
+    chain_keys,
+    close_fingerprints,
+    divide_crowded,
+    fingerprint,
+    remove_near_duplicates,
+    simhash_groups,
+)
 from tests.llm.support import documents, edited, least_connected, prose, sample_rows
 from tests.support.compare import assert_same_rows, tuples
 
@@ -54,6 +61,13 @@ def test_links_connect_what_all_pairs_would(spark, max_distance, key_bits, part_
     assert tuples(find_roots(links)) == [pair for pair in zip(prints, roots) if pair[0] != pair[1]]
 
 
+def test_the_work_on_a_crowded_bucket_is_far_from_quadratic(spark):
+    members = 2**17
+    crowd = spark.range(members).selectExpr("id AS node", "0Y AS start", "0L AS bucket")
+    sizes = [row["count"] for row in divide_crowded(crowd, 3, 2048).groupBy("bucket").count().collect()]
+    assert max(sizes) <= 2048 and sum(sizes) == 16 * members
+
+
 def test_roots_of_a_long_chain_and_of_a_hub(spark, as_if_large):
     chain = random.Random(1).sample(range(120), 120)
     pairs = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
