@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 import xxhash
 from tokenizers import Tokenizer
 
+from runlake.llm.memo import Memo
+
 KnownChunks = Mapping[bytes, bytes]
 
 # Each step doubles the stretch that the rolling hash covers, up to 32 characters. The factors are any odd numbers.
@@ -19,8 +21,6 @@ _ROLLING_STEPS = ((1, 0x85EBCA6B), (2, 0xC2B2AE35), (4, 0x27D4EB2F), (8, 0x16566
 _WINDOW = 32
 # The first bytes, in UTF-8, of characters that cannot be white space.
 _IS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_MEMO_BYTES = 64 << 20
-_BYTES_PER_MEMO_ENTRY = 130
 _TEXTS_PER_CALL = 128
 _FIRST_MARGIN = 8
 _SPLIT_PROBE = "It's of the 12 345 ,, (a) e.g. it, it.  b\n c \n\n d\t é ́ 中 文"
@@ -43,10 +43,10 @@ def chunks(text: str, mean_chars: int) -> Iterator[tuple[int, int, bytes]]:
 
 
 class Codec:
-    """A tokenizer that remembers the words it has seen. Ids are packed as bytes, two or four to an id."""
+    """A tokenizer that remembers up to ``memo_words`` words. Ids are packed as bytes, two or four to an id."""
 
-    def __init__(self, definition: str) -> None:
-        self._definition, self._memo, self._memo_bytes = definition, {}, 0
+    def __init__(self, definition: str, memo_words: int = 1 << 19) -> None:
+        self._definition, self._memo_words = definition, memo_words
         self._is_checked = False
 
     @cached_property
@@ -65,23 +65,21 @@ class Codec:
         by_id = {number: token for token, number in self.tokenizer.get_vocab().items()}
         return pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.string())
 
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(self._memo_words)
+
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text. Only words that are not remembered go through the tokenizer."""
         if not self._is_checked:
             self._check_splitting()
-        if self._memo_bytes > _MEMO_BYTES:
-            self._forget_latest()
         words = _divided(texts)
         numbered = words.values.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._memo.get, distinct), object, len(distinct))
-        is_unknown = np.equal(ids, None)
-        unknown = distinct[is_unknown].tolist()
-        learned = self._encode_plainly([word.decode() for word in unknown])
-        ids[is_unknown] = np.fromiter(learned, object, len(learned))
-        self._memo.update(zip(unknown, learned))
-        self._memo_bytes += len(unknown) * _BYTES_PER_MEMO_ENTRY + sum(map(len, unknown + learned))
-        per_word = pa.array(ids, pa.binary()).take(numbered.indices)
+        remembered = self._memo.get(numbered.dictionary)
+        unknown = numbered.dictionary.filter(remembered.is_null())
+        learned = pa.array(self._encode_plainly(unknown.cast(pa.string()).to_pylist()), pa.binary())
+        self._memo.offer(unknown, learned)
+        per_word = pc.replace_with_mask(remembered, remembered.is_null(), learned).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"").to_pylist()
 
     def encode_reusing(self, texts: Sequence[str], known: Sequence[KnownChunks], mean_chars: int) -> list[bytes]:
@@ -143,12 +141,6 @@ class Codec:
                 return
             margin *= 2
 
-    def _forget_latest(self) -> None:
-        """Make room in the memo. Frequent words are met early, so the last to come are the ones to go."""
-        while self._memo_bytes > 0.9 * _MEMO_BYTES:
-            word, ids = self._memo.popitem()
-            self._memo_bytes -= _BYTES_PER_MEMO_ENTRY + len(word) + len(ids)
-
     def _encode_plainly(self, texts: list[str]) -> list[bytes]:
         encoded = []
         for first in range(0, len(texts), _TEXTS_PER_CALL):

@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from runlake.llm import bpe_chunks
 from runlake.llm.bpe import decode_ids, encode_texts
 from runlake.llm.bpe_chunks import Codec, chunks
 from runlake.llm.corpus import default_tokenizer_file
@@ -58,11 +57,11 @@ def test_known_chunks_are_not_encoded_again(codec):
     assert sum(len(piece) for call in tokenized.call_args_list for piece in call.args[0]) < len(text) / 10
 
 
-def test_a_full_memo_changes_no_ids(codec, monkeypatch):
-    monkeypatch.setattr(bpe_chunks, "_MEMO_BYTES", 5000)
+def test_a_full_memo_changes_no_ids(codec):
+    cramped = Codec(codec.tokenizer.to_str(), memo_words=32)
     for text in ("", "a", *(prose(seed, 200) for seed in range(5))):
-        assert codec.unpack(codec.encode([text]))[0].as_py() == plain(codec.tokenizer, text)[0]
-    assert len(codec._memo) < 250
+        assert cramped.unpack(cramped.encode([text]))[0].as_py() == plain(codec.tokenizer, text)[0]
+    assert (cramped._memo._keys != b"").sum() == 32
 
 
 def test_a_passage_is_cut_alike_wherever_it_stands():
