@@ -3,7 +3,7 @@
 Each host gets a seed page per layout, and all its pages are aligned with their seed. Summed over the host, that
 tells for every node of the seed whether it is constant, and so part of the template, or a slot that varies, and
 how much prose the slot holds. The wrapper is the set of constant nodes together with the slot of the article.
-A page meets only its seed, so the work is linear, and no task holds a host.
+A page is aligned only with its seed, and no task holds more of a host than its seeds.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from runlake.llm.batches import map_slices
 from runlake.llm.dom import Node, match_trees, parse
@@ -25,6 +26,8 @@ from runlake.operators.joins import attach
 from runlake.session import checkpointed
 
 _SAME_LAYOUT = 0.5
+# The layouts of a host that one task compares. The others wait for the next draw.
+_LAYOUTS_AT_ONCE = 256
 _SHINGLE_WORDS, _COPY_SHARE = 5, 0.8
 # The pages and the share of pages on which a node must be the same. One paragraph among others that vary can be
 # the same by chance, or because articles quote each other, so it takes more.
@@ -66,11 +69,12 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def induce_wrappers(pages: DataFrame, *, seed_candidates: int = 8) -> DataFrame:
     """One row per ``host``, with its ``wrappers`` as JSON text. They can be stored, and used on later crawls.
 
-    A host's seeds are taken from up to ``seed_candidates`` of its pages, chosen by hash. Every page is then counted.
+    Every layout that two pages of a host share gets a seed, however rare it is: the shortest of up to
+    ``seed_candidates`` of its pages, chosen by hash, since aligning with that costs least. Every page is then counted.
     """
     hosted = _hosted(pages).where(F.col("host") != "")
-    drawn = _drawn_pages(hosted, seed_candidates).groupBy("host").agg(F.to_json(F.collect_set("html")).alias("html"))
-    seeds = checkpointed(map_slices(drawn, _choose_seeds, "host string, wrappers string", "html"))
+    drawn = _seed_pages(hosted, seed_candidates).groupBy("host").agg(F.to_json(F.collect_set("html")).alias("html"))
+    seeds = checkpointed(map_slices(drawn, _parse_seeds, "host string, wrappers string", "html"))
 
     counts = ("pages", "same", "prose")
     schema = "host string, seed int, node int, pages long, same long, prose long"
@@ -108,12 +112,49 @@ def _hosted(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), "url", url_host("url").alias("host"), html)
 
 
-def _drawn_pages(hosted: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` pages of each host. The lots are drawn without the html, which only the winners then bring."""
-    entered = hosted.withColumn("lot", F.xxhash64("page_id", "url"))
-    winners = checkpointed(entered.groupBy("host", F.pmod("lot", count)).agg(F.min("lot").alias("lot")).select("lot"))
-    drawn = attach(entered, winners, ["lot"], row_bytes=8, spread_by="html", how="left_semi")
-    return drawn.groupBy("host", "lot").agg(F.min("html").alias("html"))
+def _seed_pages(hosted: DataFrame, count: int) -> DataFrame:
+    """A page for each layout of a host. The lots are drawn without the html, which only the winners then bring."""
+    entered = hosted.select("host", "html", F.xxhash64("page_id", "url", "html").alias("lot"))
+    layouts = (
+        map_slices(entered, _describe_layouts, "host string, lot long, length long, paths array<long>", "html")
+        .where(F.size("paths") > 0)
+        .groupBy("host", "paths", F.pmod("lot", count))
+        .agg(F.count("*").alias("pages"), F.min("lot").alias("lot"), F.min_by("length", "lot").alias("length"))
+        .groupBy("host", "paths")
+        .agg(F.sum("pages").alias("pages"), F.min(F.struct("length", "lot"))["lot"].alias("lot"))
+    )
+    winners = checkpointed(_winning_lots(checkpointed(layouts)))
+    return attach(entered, winners, ["lot"], row_bytes=8, spread_by="html", how="left_semi")
+
+
+def _winning_lots(layouts: DataFrame) -> DataFrame:
+    """Draw seeds from the layouts that fit none yet, until none is left. A seed that fits only itself is no use."""
+
+    def fits(seed: Column) -> Column:
+        common = F.size(F.array_intersect("paths", seed["paths"]))
+        return common > _SAME_LAYOUT * (F.size("paths") + F.size(seed["paths"]) - common)
+
+    waiting = layouts = checkpointed(_without_loners(layouts))
+    winners, schema = layouts.select("lot").limit(0), "host string, seeds array<struct<lot long, paths array<long>>>"
+    commonest = F.max(F.struct("pages", "lot", "paths")).alias("layout")
+    row_bytes = F.size(F.flatten("seeds.paths")) * 8 + F.size("seeds") * 48
+    while not waiting.isEmpty():
+        drawn = waiting.groupBy("host", F.pmod("lot", _LAYOUTS_AT_ONCE)).agg(commonest)
+        drawn = drawn.groupBy("host").agg(F.sort_array(F.collect_list("layout"), asc=False).alias("layouts"))
+        seeds = checkpointed(map_slices(drawn, _choose_seeds, schema, "layouts"))
+        offered = attach(layouts, seeds, ["host"], row_bytes=row_bytes, spread_by="lot", how="inner")
+        fitted = checkpointed(offered.select("lot", "pages", F.explode(F.filter("seeds", fits)["lot"]).alias("seed")))
+        shared = fitted.groupBy("seed").agg(F.sum("pages").alias("pages")).where(F.col("pages") > 1)
+        winners, waiting = winners.union(shared.select("seed")), checkpointed(waiting.join(fitted, "lot", "left_anti"))
+    return winners
+
+
+def _without_loners(layouts: DataFrame) -> DataFrame:
+    """Leave out the pages that share too few paths with their whole host to be like any one page of it."""
+    uses = layouts.select("host", "lot", "pages", F.explode("paths").alias("path")).groupBy("host", "path")
+    own = uses.agg(F.sum("pages").alias("pages"), F.min("lot").alias("lot")).where(F.col("pages") == 1)
+    counted = layouts.join(own.groupBy("lot").agg(F.count("*").alias("own")), "lot", "left")
+    return counted.where(F.size("paths") - F.zeroifnull("own") > _SAME_LAYOUT * F.size("paths")).drop("own")
 
 
 def _with_wrappers(pages: DataFrame, wrappers: DataFrame, how: str) -> DataFrame:
@@ -153,16 +194,30 @@ def _with_layout(rows: pa.RecordBatch) -> Iterator[tuple[str, Node, list[Wrapper
         yield host, page, own if max(likenesses) > _SAME_LAYOUT else [], likenesses.index(max(likenesses))
 
 
+def _describe_layouts(rows: pa.RecordBatch) -> dict:
+    """Each page's length, and the hashes of its layout's paths. A page without prose has none."""
+    texts = rows["html"].to_pylist()
+    layouts = (_layout(page) if page.prose else () for page in map(parse, texts))
+    paths = [sorted({xxh3_64_intdigest(path.encode()) - 2**63 for path in layout}) for layout in layouts]
+    return {"host": rows["host"], "lot": rows["lot"], "length": list(map(len, texts)), "paths": paths}
+
+
 def _choose_seeds(rows: pa.RecordBatch) -> dict:
-    """The shortest candidate of each layout, since aligning with it costs least."""
+    """Of each host's layouts, those that are like none chosen before them."""
     chosen = []
-    for candidates in map(json.loads, rows["html"].to_pylist()):
-        seeds = []
-        for page in map(parse, sorted(candidates, key=lambda html: (len(html), html))):
-            if page.prose and all(_likeness(_layout(seed), _layout(page)) <= _SAME_LAYOUT for seed in seeds):
-                seeds.append(page)
-        chosen.append(_written([Wrapper(seed) for seed in seeds]))
-    return {"host": rows["host"], "wrappers": chosen}
+    for layouts in rows["layouts"].to_pylist():
+        seeds = {}
+        for layout in layouts:
+            paths = set(layout["paths"])
+            if all(_likeness(seed, paths) <= _SAME_LAYOUT for seed in seeds.values()):
+                seeds[layout["lot"]] = paths
+        chosen.append([{"lot": lot, "paths": list(paths)} for lot, paths in seeds.items()])
+    return {"host": rows["host"], "seeds": chosen}
+
+
+def _parse_seeds(rows: pa.RecordBatch) -> dict:
+    seeds = (sorted(json.loads(pages)) for pages in rows["html"].to_pylist())
+    return {"host": rows["host"], "wrappers": [_written([Wrapper(parse(html)) for html in own]) for own in seeds]}
 
 
 def _tally_nodes(rows: pa.RecordBatch) -> dict:

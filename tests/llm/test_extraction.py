@@ -1,5 +1,6 @@
 """All pages here are made up."""
 
+import json
 import re
 from html import unescape
 
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from runlake.llm import extraction
 from runlake.llm.dom import match_trees, parse
 from runlake.llm.extraction import content_slot, extract_main_text, induce_wrappers
 from runlake.llm.queries import page_texts
@@ -86,6 +88,25 @@ def test_templates_that_only_alignment_can_tell_are_removed(spark, session_setti
     assert result == [(number, text) for number, (_, text) in made.items()]
 
 
+def named_layout(name):
+    return UNDECLARED.replace("<div>", f"<div class=box-{name}>")
+
+
+def test_a_dozen_layouts_of_uneven_size_all_lose_their_template(spark):
+    sizes = dict(zip("abcdefghijkl", (150, 40, 20, 10, 5, 5, 3, 3, 2, 2, 2, 2)))
+    layouts = [named_layout(name) for name, size in sizes.items() for _ in range(size)]
+    made = dict(enumerate(article(number, layout) for number, layout in enumerate(layouts, 1)))
+    rows = [(number, "https://a.test/", html) for number, (html, _) in made.items()]
+    assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == [(n, t) for n, (_, t) in made.items()]
+
+
+def test_drawing_goes_on_until_all_similar_pages_have_a_seed(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(extraction, "_LAYOUTS_AT_ONCE", 2)
+    layouts = [named_layout(name) + extra for name in "abc" for extra in ("", "<ul><li>Extra</ul>")]
+    rows = [(n, "https://a.test/", article(n, layout)[0]) for n, layout in enumerate([*layouts, named_layout("lone")])]
+    assert len(json.loads(induce_wrappers(pages(spark, rows)).first().wrappers)) == 3
+
+
 def test_stored_wrappers_serve_a_later_page(spark):
     wrappers = induce_wrappers(pages(spark, [(n, "https://a.test/", article(n)[0]) for n in range(3)]))
     html, text = article(7)
