@@ -14,10 +14,14 @@ from runlake.llm.batches import map_slices
 from runlake.llm.components import find_roots, with_component_id
 from runlake.llm.neighbours import NeighbourGraph, SearchSettings, unit_vectors
 from runlake.operators.joins import attach, look_up
+from runlake.operators.keys import union_all
 from runlake.session import checkpointed
 
 _MOST_SEARCHES = 8
 _ROUNDING = 1e-12
+# Near zero, an angle is only as exact as the square root of its cosine's rounding.
+_ANGLE_ROUNDING = 1e-5
+_BRIDGES = "node long, root long, other_root long, n_links long"
 
 
 def embedding_groups(embeddings: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -25,8 +29,9 @@ def embedding_groups(embeddings: DataFrame, settings: SearchSettings = SearchSet
 
     Returns one row per input row: ``vec_id``, ``n_links`` (the other rows linked to it directly), ``component_id``
     (the least id that links lead to), ``kept`` (whether that is its own) and ``audited_recall``. No link is below
-    the threshold, but some may be missed. So the search is audited against brute force, and repeated with new
-    hyperplanes until it has the recall asked for. If it never does, it raises an error.
+    the threshold. Those between two vectors with full lists are all counted, but others may be missed. So
+    ``n_links`` is audited against brute force, and the search repeated with new hyperplanes until the vectors with
+    full lists and the others each have the recall asked for. If they never do, it raises an error.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. A shorter vector
     is filled up with zeros. Equal vectors, repeated rows included, are searched once and all link to each other. A
@@ -35,21 +40,7 @@ def embedding_groups(embeddings: DataFrame, settings: SearchSettings = SearchSet
     rows = _usable_vectors(embeddings)
     nodes = rows.where(F.col("node").isNotNull()).groupBy("node")
     nodes = checkpointed(nodes.agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
-    graph, recall = _search(nodes, settings)
-
-    links = graph.entries().where(F.col("cosine") >= settings.threshold)
-    roots = find_roots(graph.ties.union(links.select("node", "other")))
-    # A link is in the list of either end that still has room. Those between two full lists are counted apart.
-    is_full = F.col("links") >= settings.most_neighbours
-    listed = links.where(~is_full).select("node", "other")
-    listed = checkpointed(listed.union(listed.select("other", "node")).distinct())
-    weights = nodes.select(F.col("node").alias("other"), F.col("copies").alias("n_links"))
-    listed = look_up(listed, weights, ["other"], spread_by="node", how="inner").drop("other")
-    crowds = attach(graph.lists.where(is_full), roots, ["node"], row_bytes=16, spread_by="node")
-    crowds = crowds.select("node", "vector", "copies", F.coalesce("root", "node").alias("root"))
-    copies = nodes.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("n_links"))
-    counts = listed.unionByName(copies).unionByName(count_crowd_links(checkpointed(crowds), settings))
-    counts = checkpointed(counts.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+    roots, counts, recall = _search(nodes, settings)
 
     grouped = with_component_id(rows.drop("vector"), roots, "vec_id")
     return attach(grouped, counts, ["node"], row_bytes=16, spread_by="vec_id").select(
@@ -67,10 +58,7 @@ def count_crowd_links(crowds: DataFrame, settings: SearchSettings) -> DataFrame:
     Nodes within half the threshold's angle of a crowd's centre are its core, and all link to each other. So a
     tight crowd of any size needs no comparing. The rest is compared with everyone, a part against a part per task.
     """
-    sums = crowds.select("root", F.posexplode("vector")).groupBy("root", "pos").agg(F.avg("col").alias("mean"))
-    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
-    centres = checkpointed(sums.groupBy("root").agg(centre.alias("centre")))
-    centred = attach(crowds, centres, ["root"], row_bytes=F.size("centre") * 8, spread_by="node")
+    centred = attach(crowds, _centres(crowds), ["root"], row_bytes=F.size("centre") * 8, spread_by="node")
     work = partial(_with_core, least_cosine=math.cos(math.acos(settings.threshold) / 2) + _ROUNDING)
     placed = checkpointed(map_slices(centred, work, f"{crowds.schema.toDDL()}, in_core boolean", "vector"))
 
@@ -97,6 +85,85 @@ def count_crowd_links(crowds: DataFrame, settings: SearchSettings) -> DataFrame:
     return within_core.union(tiles.groupBy("root", "low", "high").applyInArrow(count_tile, "node long, n_links long"))
 
 
+def count_bridges(crowds: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Count exactly the links from each ``node`` of a ``root`` to those of an ``other_root``. Sum ``n_links``.
+
+    Of two crowds, only the nodes within reach of the other's ball are compared, a part against a part per task.
+    """
+    reach, part_size = math.acos(settings.threshold) + _ANGLE_ROUNDING, 2 * settings.meeting_size
+    balls, pair = _balls(crowds), ["root", "other_root"]
+    pairs = checkpointed(_balls_within_reach(balls, reach, part_size))
+    if pairs.isEmpty():
+        return crowds.select("node", "root", F.col("root").alias("other_root"), F.lit(0).alias("n_links")).limit(0)
+    others, ball_bytes = balls.withColumnRenamed("root", "other_root"), F.size("centre") * 8 + 24
+    pairs = checkpointed(attach(pairs, others, ["other_root"], row_bytes=ball_bytes, spread_by="root"))
+    facing = _with_angle(attach(crowds, pairs, ["root"], row_bytes=ball_bytes, spread_by="node", how="inner"))
+    facing = checkpointed(facing.where(F.col("angle") <= F.col("radius") + reach).drop("angle", "radius"))
+
+    sizes = facing.groupBy(*pair).agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    sizes = checkpointed(sizes.join(sizes.toDF("other_root", "root", "other_parts"), pair))
+    tiles = attach(facing, sizes, pair, row_bytes=32, spread_by="node", how="inner")
+    tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+    sides = F.array("root", F.pmod("node", "parts")), F.array("other_root", "other")
+    tiles = tiles.withColumns({"low": F.least(*sides), "high": F.greatest(*sides)})
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        units, copies = unit_vectors(tile["vector"]), tile["copies"].to_numpy()
+        is_low, counts = tile["root"].to_numpy() < tile["other_root"].to_numpy(), np.zeros_like(copies)
+        linked = units[is_low] @ units[~is_low].T >= settings.threshold
+        counts[is_low], counts[~is_low] = linked @ copies[~is_low], copies[is_low] @ linked
+        return tile.select(["node", *pair]).append_column("n_links", pa.array(counts)).filter(counts > 0)
+
+    return checkpointed(tiles.groupBy("low", "high").applyInArrow(count_tile, _BRIDGES))
+
+
+def _centres(crowds: DataFrame) -> DataFrame:
+    sums = crowds.select("root", F.posexplode("vector")).groupBy("root", "pos").agg(F.avg("col").alias("mean"))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    return checkpointed(sums.groupBy("root").agg(centre.alias("centre")))
+
+
+def _balls(crowds: DataFrame) -> DataFrame:
+    """Per ``root``: its ``centre``, and as ``radius`` the widest angle from there to one of its nodes."""
+    centres = _centres(crowds)
+    angles = _with_angle(attach(crowds, centres, ["root"], row_bytes=F.size("centre") * 8, spread_by="node"))
+    return checkpointed(centres.join(angles.groupBy("root").agg(F.max("angle").alias("radius")), "root"))
+
+
+def _balls_within_reach(balls: DataFrame, reach: float, part_size: int) -> DataFrame:
+    """Each ``root`` and ``other_root`` whose balls are at most the angle ``reach`` apart, in both orders."""
+    parts = balls.count() // part_size + 1
+    tiles = balls.withColumn("part", F.pmod(F.xxhash64("root"), parts))
+    tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+
+    def pair_tile(tile: pa.Table) -> pa.Table:
+        roots, radii, own, other = (tile[name].to_numpy() for name in ("root", "radius", "part", "other"))
+        with np.errstate(invalid="ignore"):
+            units = unit_vectors(tile["centre"])
+            is_near = _angles(units @ units.T) <= radii[:, None] + radii + reach
+        left, right = np.nonzero(is_near & (other[:, None] == own) & (roots[:, None] != roots))
+        return pa.table({"root": roots[left], "other_root": roots[right]})
+
+    return tiles.groupBy("low", "high").applyInArrow(pair_tile, "root long, other_root long")
+
+
+def _with_angle(centred: DataFrame) -> DataFrame:
+    """Replace ``centre`` by its ``angle`` to ``vector``."""
+
+    def work(rows: pa.RecordBatch) -> dict:
+        with np.errstate(invalid="ignore"):
+            cosines = (unit_vectors(rows["vector"]) * unit_vectors(rows["centre"])).sum(axis=1)
+        return dict(zip(rows.column_names, rows.columns), angle=_angles(cosines))
+
+    return map_slices(centred, work, f"{centred.drop('centre').schema.toDDL()}, angle double", "vector")
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    """A centre without a direction is opposite to everything, so that its ball is the whole sphere."""
+    return np.arccos(np.nan_to_num(cosines, nan=-1.0).clip(-1, 1))
+
+
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id``, with ``vector`` and its 64-bit hash ``node`` if it has a direction."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -108,33 +175,65 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
 
 
-def _search(nodes: DataFrame, settings: SearchSettings) -> tuple[NeighbourGraph, float]:
-    """The graph, and its recall: the mean share of an audited node's links that it lists, as far as they fit."""
-    graph, truth = NeighbourGraph.unlinked(nodes, settings), _true_links(nodes, settings)
-    share = F.least(F.col("links") / F.least("true_links", F.lit(settings.most_neighbours)), F.lit(1.0))
+def _search(nodes: DataFrame, settings: SearchSettings) -> tuple[DataFrame, DataFrame, float]:
+    """The nodes' roots, their ``n_links``, and the recall of those."""
+    graph = NeighbourGraph.unlinked(nodes, settings)
     for _ in range(_MOST_SEARCHES):
         graph = graph.seeded().descended()
-        recall = graph.lists.join(F.broadcast(truth), "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+        roots, counts = _roots_and_counts(graph)
+        recall = _audit(graph.lists, counts, settings)
         if recall >= settings.min_recall:
-            return graph, recall
+            return roots, counts, recall
     raise RuntimeError(f"Recall is {recall:.3f} after {_MOST_SEARCHES} searches. Allow larger meetings or lists.")
 
 
-def _true_links(nodes: DataFrame, settings: SearchSettings) -> DataFrame:
-    """By brute force against all nodes: ``true_links``, for those of ``audit_size`` nodes that have any."""
-    sample = nodes.select("node", "vector").orderBy("node").limit(settings.audit_size).toArrow()
+def _roots_and_counts(graph: NeighbourGraph) -> tuple[DataFrame, DataFrame]:
+    nodes, settings = graph.lists, graph.settings
+    links = graph.entries().where(F.col("cosine") >= settings.threshold)
+    roots = find_roots(graph.ties.union(links.select("node", "other")))
+    # A link is in the list of either end that still has room. Those between two full lists are counted apart.
+    is_full = F.col("links") >= settings.most_neighbours
+    listed = links.where(~is_full).select("node", "other")
+    listed = checkpointed(listed.union(listed.select("other", "node")).distinct())
+    weights = nodes.select(F.col("node").alias("other"), F.col("copies").alias("n_links"))
+    listed = look_up(listed, weights, ["other"], spread_by="node", how="inner").drop("other")
+    copies = nodes.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("n_links"))
+    counts = listed.unionByName(copies)
+    if not nodes.where(is_full).isEmpty():
+        crowds = attach(nodes.where(is_full), roots, ["node"], row_bytes=16, spread_by="node")
+        crowds = checkpointed(crowds.select("node", "vector", "copies", F.coalesce("root", "node").alias("root")))
+        counts = counts.unionByName(count_crowd_links(crowds, settings))
+        if crowds.agg(F.min("root") < F.max("root")).first()[0]:
+            bridges = count_bridges(crowds, settings)
+            counts = counts.unionByName(bridges.select("node", "n_links"))
+            roots = find_roots(roots.toDF("node", "target").union(bridges.select("root", "other_root")))
+    return roots, checkpointed(counts.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
+def _audit(lists: DataFrame, counts: DataFrame, settings: SearchSettings) -> float:
+    """The mean share of a node's links that ``counts`` has, for full lists or for the others, whichever is lower.
+
+    ``audit_size`` nodes of each kind are compared with all nodes. A node's own copies need no search and do not count.
+    """
+    nodes = lists.select("node", "vector", "copies", (F.col("links") >= settings.most_neighbours).alias("is_full"))
+    kinds = (nodes.where(kind).orderBy("node").limit(settings.audit_size) for kind in ("is_full", "NOT is_full"))
+    chosen = checkpointed(union_all(list(kinds)))
+    sample = chosen.toArrow()
     if not sample.num_rows:
-        return nodes.select("node", F.lit(1).alias("true_links"))
+        return 1.0
     shared = nodes.sparkSession.sparkContext.broadcast((sample["node"].to_numpy(), unit_vectors(sample["vector"])))
 
     def work(rows: pa.RecordBatch) -> dict:
         audited, units = shared.value
         linked = units @ unit_vectors(rows["vector"]).T >= settings.threshold + _ROUNDING
-        counts = (linked & (audited[:, None] != rows["node"].to_numpy())).sum(axis=1)
-        return {"node": audited[counts > 0], "true_links": counts[counts > 0]}
-
-    counts = map_slices(nodes.select("node", "vector"), work, "node long, true_links long", "vector")
-    return checkpointed(counts.groupBy("node").agg(F.sum("true_links").alias("true_links")))
+        links = (linked & (audited[:, None] != rows["node"].to_numpy())) @ rows["copies"].to_numpy()
+        return {"node": audited[links > 0], "true_links": links[links > 0]}
+
+    truth = map_slices(nodes, work, "node long, true_links long", "vector")
+    truth = truth.groupBy("node").agg(F.sum("true_links").alias("true_links"))
+    compared = truth.join(counts, "node", "left").join(F.broadcast(chosen.drop("vector")), "node")
+    share = F.least((F.zeroifnull("n_links") - F.col("copies") + 1) / F.col("true_links"), F.lit(1.0))
+    return min((recall for _, recall in compared.groupBy("is_full").agg(F.avg(share)).collect()), default=1.0)
 
 
 def _with_core(rows: pa.RecordBatch, least_cosine: float) -> dict:

@@ -62,6 +62,43 @@ def test_crowds_are_counted_exactly_in_parts(spark, as_if_large):
     assert tuples(counts) == list(enumerate(all_links(vectors) @ (np.arange(150) % 3 + 1)))
 
 
+def touching_crowds(size):
+    """Two tight crowds, moved together until a few pairs link them."""
+    noise = 0.004 * np.random.default_rng(6).normal(size=(2 * size, 32))
+    for angle in np.arange(0.4, 0.3, -0.0005):
+        centres = np.pad([[1, 0], [math.cos(angle), math.sin(angle)]], ((0, 0), (0, 30)))
+        vectors = centres.repeat(size, axis=0) + noise
+        if all_links(vectors)[:size, size:].sum() >= 3:
+            return vectors
+
+
+def test_crowds_that_touch_through_a_few_pairs_are_one_group(spark):
+    vectors = touching_crowds(300)
+    vectors = np.vstack([vectors, vectors[:300]])
+    settings = SearchSettings(meeting_size=32, most_neighbours=8)
+    result = embedding_groups(embeddings(spark, enumerate(vectors.tolist())), settings)
+    expected = [(number, links, 0, number == 0) for number, links in enumerate(all_links(vectors).sum(axis=1))]
+    assert tuples(result.drop("audited_recall")) == expected
+
+
+def test_bridges_are_counted_exactly_in_parts(spark):
+    # The last two vectors are a crowd whose centre has no direction.
+    vectors = clouds(7, [37], 0.2)
+    vectors, roots = np.vstack([vectors, -vectors[-1]]), np.arange(38) // 6
+    crowds = nodes_of(spark, vectors).withColumns({"copies": F.col("node") % 3 + 1, "root": F.floor(F.col("node") / 6)})
+    counts = embedding_dedup.count_bridges(crowds, SearchSettings(meeting_size=2)).groupBy("node").sum("n_links")
+    expected = (all_links(vectors) & (roots[:, None] != roots)) @ (np.arange(38) % 3 + 1)
+    assert tuples(counts) == [(node, links) for node, links in enumerate(expected) if links]
+
+
+@pytest.mark.parametrize(("in_crowd", "in_pair", "recall"), [(99, 1, 1), (33, 1, 1 / 3), (99, 0, 0)])
+def test_the_audit_counts_all_links_and_judges_full_lists_apart(spark, in_crowd, in_pair, recall):
+    is_crowded = F.col("node") < 100
+    lists = nodes_of(spark, clouds(8, [100, 2], 0.01)).withColumn("links", F.when(is_crowded, 32).otherwise(in_pair))
+    counts = lists.select("node", F.when(is_crowded, in_crowd).otherwise(in_pair).alias("n_links"))
+    assert embedding_dedup._audit(lists, counts, SearchSettings(audit_size=10)) == pytest.approx(recall)
+
+
 def test_a_search_that_fails_its_audit_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(NeighbourGraph, "seeded", lambda graph: graph)
     monkeypatch.setattr(embedding_dedup, "_MOST_SEARCHES", 1)
