@@ -13,10 +13,12 @@ from runlake.llm.extraction import extract_main_text
 from runlake.llm.licenses import scan_licenses
 from runlake.llm.line_dedup import clean_lines
 from runlake.llm.quality import score_quality
-from runlake.llm.sharding import assign_shards
+from runlake.llm.sharding import write_shards
 from runlake.llm.simhash import simhash_groups
 from runlake.llm.urls import ALLOW, BLOCK, Rule, judge_urls, url_path
 from runlake.operators.joins import look_up
+from runlake.session import scratch_folder
+from runlake.sources.scans import read_files
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -100,18 +102,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
-    """Every document's place in shards of equal bytes. Equal texts stay together as far as the balance allows."""
+    """Write the documents to the shared folder in shards of equal bytes, and describe each as it is stored there.
+
+    Equal texts stay together as far as the balance allows.
+    """
     text = F.coalesce("text", F.lit(""))
-    documents = Corpus(spark, folder).documents()
-    measured = documents.select(
-        "doc_id",
-        (F.octet_length(text).cast("long") + _RECORD_BYTES).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"),
-    )
-    placed = assign_shards(measured, shards, key=[F.col("text_hash"), F.col("doc_id")], size=F.col("size"))
+    size = F.octet_length(text).cast("long") + _RECORD_BYTES
+    documents, output = Corpus(spark, folder).documents(), scratch_folder(spark, "shards")
+    write_shards(documents, output, shards, key=[F.xxhash64(text), F.col("doc_id")], size=size)
+    # Without documents there is no file to take the schema from.
+    schema = f"{documents.select('doc_id', 'text').schema.toDDL()}, slot long, shard int"
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return read_files(spark, output, "parquet", schema).select(
+        "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), law, "shard", "slot", grown_shard
+    )
 
 
 def _sha256(text: Column) -> Column:

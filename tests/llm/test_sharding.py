@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runlake.llm.queries import document_shards
 from runlake.llm.sharding import assign_shards, write_shards
-from tests.llm.support import sample_rows, table
+from tests.llm.support import documents, sample_rows, table
 from tests.support.compare import tuples
 
 
@@ -70,6 +70,17 @@ def test_rows_are_exchanged_once_and_written_in_order(spark, tmp_path):
     assert [major for file in files for major in pq.ParquetFile(file).read()["major"].to_pylist()] == list(range(1000))
 
 
+@pytest.mark.parametrize("rows", [[(1, "one"), (2, None), (3, "thr\u00e9e"), (4, "")], []])
+def test_the_query_describes_the_texts_that_it_stored(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = document_shards(spark, str(tmp_path), shards=2)
+    files = result.inputFiles()
+    assert all("/shard=" in file for file in files)
+    assert (tuples(spark.read.parquet(*files), "doc_id", "text") if files else []) == rows
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    assert tuples(result, "doc_id", "size", "text_crc32") == [(n, len(t) + 16, zlib.crc32(t)) for n, t in texts]
+
+
 def test_the_query_balances_the_bytes_of_the_sample(spark, large_sample_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows(large_sample_dir, "documents")}
     result = document_shards(spark, large_sample_dir).collect()
