@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)"
@@ -105,11 +108,9 @@ def match_trees(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 def _match_lists(lefts: Sequence[Node], rights: Sequence[Node]) -> tuple[int, list[tuple[Node, Node]]]:
     if len(lefts) * len(rights) > _MOST_CELLS and min(len(lefts), len(rights)) ** 2 > _MOST_CELLS:
-        # Two very long lists are aligned half against half, which keeps the work in proportion to their length.
-        left_half, right_half = len(lefts) // 2, len(rights) // 2
-        first_score, first_pairs = _match_lists(lefts[:left_half], rights[:right_half])
-        score, pairs = _match_lists(lefts[left_half:], rights[right_half:])
-        return first_score + score, first_pairs + pairs
+        # The same best score, without a table of all cells.
+        matches = [match_trees(lefts[row], rights[column]) for row, column in _LongLists(lefts, rights).aligned()]
+        return sum(score for score, _ in matches), [pair for _, pairs in matches for pair in pairs]
     # A cell holds its score, the pairs that it adds, and the cell that it extends.
     above = [(0, [], None)] * (len(rights) + 1)
     for left in lefts:
@@ -127,6 +128,57 @@ def _match_lists(lefts: Sequence[Node], rights: Sequence[Node]) -> tuple[int, li
     return above[-1][0], pairs
 
 
+class _LongLists:
+    """The best alignment of two lists of siblings in linear space (Hirschberg, 1975).
+
+    Nodes that differ only in texts which the other list lacks score the same against all of it, and are one *kind*.
+    """
+
+    def __init__(self, lefts: Sequence[Node], rights: Sequence[Node]) -> None:
+        texts = [{leaf.text for node in side for leaf in node.leaves()} for side in (lefts, rights)]
+        self._lefts, self._shared, self._kinds, self._labels = lefts, texts[0] & texts[1], {}, {}
+        self._left_kinds, self._right_kinds = (np.array(list(map(self._kind, side))) for side in (lefts, rights))
+        self._right_labels = np.array([self._labels.setdefault(node.label, len(self._labels)) for node in rights])
+        left_of, right_of = dict(zip(self._left_kinds, lefts)), dict(zip(self._right_kinds, rights))
+        self._score = lru_cache(_MOST_CELLS)(lambda left, right: match_trees(left_of[left], right_of[right])[0])
+
+    def aligned(self) -> Iterator[tuple[int, int]]:
+        """The places, left and right, of the nodes to pair."""
+        waiting = [(np.arange(len(self._left_kinds)), np.arange(len(self._right_kinds)))]
+        while waiting:
+            rows, columns = waiting.pop()
+            # No partner scores higher than one of a node's own kind, so like ends need no search.
+            for end, rest in ((0, slice(1, None)), (-1, slice(-1))):
+                while len(rows) and len(columns) and self._left_kinds[rows[end]] == self._right_kinds[columns[end]]:
+                    yield rows[end], columns[end]
+                    rows, columns = rows[rest], columns[rest]
+            if len(rows) == 1 and len(columns):
+                yield rows[0], columns[self._scores(rows[0], columns).argmax()]
+            elif len(rows) and len(columns):
+                upper, lower = np.array_split(rows, 2)
+                cut = (self._totals(upper, columns) + self._totals(lower[::-1], columns[::-1])[::-1]).argmax()
+                waiting += [(upper, columns[:cut]), (lower, columns[cut:])]
+
+    def _kind(self, node: Node) -> int:
+        form = (node.label, node.text if node.text in self._shared else "", *map(self._kind, node.children))
+        return self._kinds.setdefault(form, len(self._kinds))
+
+    def _scores(self, row: int, columns: np.ndarray) -> np.ndarray:
+        left, kind, kinds = self._lefts[row], self._left_kinds[row], self._right_kinds[columns]
+        if left.children:
+            distinct, places = np.unique(kinds, return_inverse=True)
+            return np.array([self._score(kind, other) for other in distinct])[places]
+        same_label = self._right_labels[columns] == self._labels.get(left.label, -1)
+        return same_label + (kinds == kind) * (2 if left.text in self._shared else 0)
+
+    def _totals(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The best score of ``rows`` against each prefix of ``columns``."""
+        totals = np.zeros(len(columns) + 1, np.int64)
+        for row in rows:
+            totals[1:] = np.maximum.accumulate(np.maximum(totals[1:], totals[:-1] + self._scores(row, columns)))
+        return totals
+
+
 @dataclass
 class _Open:
     """An element whose end has not come yet."""
