@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -48,7 +49,8 @@ _CONTENT_WORDS = {"article", "content", "entry", "post", "section", "story"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # A class such as "has-sidebar" or "tag-cookies" describes the article instead of naming a part of the page.
 _DESCRIBING_WORDS = {"category", "has", "is", "no", "tag", "with", "without"}
-_DEEPEST = 100
+# A container with so many levels both above and below it gives way to its children, which bounds the recursion.
+_DEEPEST, _TALLEST = 100, 30
 _MOST_CELLS = 10_000
 _MENU_LINK_SHARE = 0.7
 _ARTICLE_CHARS = 500
@@ -82,6 +84,7 @@ def parse(html: str) -> Node:
     """The visible blocks of a page, less the parts that it declares to be furniture and lists of mere links.
 
     Any string is a page. Tags that are never closed end where a browser would end them, or with their parent.
+    Furniture and hidden elements are left out at any depth.
     """
     builder, done = _Builder(), 0
     for markup in _MARKUP.finditer(html):
@@ -192,12 +195,14 @@ class _Open:
     children: list[Node] = field(default_factory=list)
     links: int = 0
     link_chars: int = 0
+    height: int = 0
 
 
 class _Builder:
     def __init__(self) -> None:
         self._open, self._pieces, self._skipped = [_Open("body")], [], []
         self._link_chars, self._in_link, self._count = 0, False, 0
+        self._open_tags, self._tall = defaultdict(int), set()
 
     def add_text(self, text: str) -> None:
         if text and not self._skipped:
@@ -218,10 +223,10 @@ class _Builder:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._close()
-            if len(self._open) < _DEEPEST:
-                parent = self._open[-1]
-                in_content = parent.in_content or tag in _CONTENT_TAGS or bool(words & _CONTENT_WORDS)
-                self._open.append(_Open(tag, name, words, is_hidden, parent.in_article or tag == "article", in_content))
+            parent = self._open[-1]
+            in_content = parent.in_content or tag in _CONTENT_TAGS or bool(words & _CONTENT_WORDS)
+            self._open.append(_Open(tag, name, words, is_hidden, parent.in_article or tag == "article", in_content))
+            self._open_tags[tag] += 1
         elif tag in _UNREAD or is_hidden or words & _FURNITURE_WORDS:
             if not attribute_text.endswith("/"):
                 self._skipped.append(tag)
@@ -238,7 +243,7 @@ class _Builder:
         elif tag in _BLOCKS:
             self._skipped.clear()
             self._end_block()
-            if any(element.tag == tag for element in reversed(self._open)):
+            if self._open_tags[tag]:
                 while self._close() != tag:
                     pass
 
@@ -259,12 +264,29 @@ class _Builder:
     def _close(self) -> str:
         element, parent = self._open.pop(), self._open[-1]
         self._in_link = self._in_link and not element.links
+        self._open_tags[element.tag] -= 1
         if element.children and not _is_furniture(element, node := self._node(element)):
-            parent.children.append(node)
+            if element.height >= _TALLEST:
+                self._tall.add(node.number)
+            parent.children.append(self._flattened(node, _CONTENT_TAGS) if len(self._open) == _DEEPEST else node)
             parent.links += element.links
             parent.link_chars += element.link_chars
+            parent.height = max(parent.height, element.height + 1)
         return element.tag
 
+    def _flattened(self, node: Node, spared: set[str]) -> Node:
+        """Replace the tall containers below ``node`` by their children, but for the outermost of a ``spared`` tag."""
+        children, waiting = [], list(reversed(node.children))
+        while waiting:
+            child = waiting.pop()
+            if child.number not in self._tall:
+                children.append(child)
+            elif child.tag in spared:
+                children.append(self._flattened(child, spared - {child.tag}))
+            else:
+                waiting += reversed(child.children)
+        return node._replace(children=children)
+
     def _node(self, element: _Open) -> Node:
         tag, children = element.tag, element.children
         self._count += 1

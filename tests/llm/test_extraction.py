@@ -65,6 +65,14 @@ def test_a_page_on_its_own(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize("depth", [90, 99, 100, 150, 5000])
+def test_furniture_and_hidden_blocks_are_dropped_at_any_depth(depth):
+    furniture = "<footer>a</footer><nav>b</nav><form>c</form><div class=comments><div>d</div>e</div><p hidden>f</p>"
+    unclosed = "<div>" * depth
+    assert alone(f"{unclosed}<h1>T</h1><p>text</p>{furniture}<p>more<footer>{unclosed}g") == "T\ntext\nmore"
+    assert alone(f"{unclosed}<article><h1>T</h1>{unclosed}text</article><div>beside it</div>") == "T\ntext"
+
+
 @given(st.lists(st.sampled_from([*"<>&\"'=/ a", "<p>", "</p>", "<div", "<li>", "</ul>", "<!--", "<![", "<svg>", "&#"])))
 def test_any_string_parses_and_matches_itself_whole(pieces):
     tree = parse("".join(pieces))
