@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +43,11 @@ class Rule:
 class TreeSettings:
     """How templates are formed and judged. Each distinct path counts once.
 
-    A segment keeps its name if ``min_paths`` paths pass through it, and is ``*`` otherwise. Segments beyond
-    ``depth`` are one ``**``. Siblings with ``min_labels`` labels each merge unless their shares of good pages lie
-    more than ``max_z`` standard errors apart. A template's purity is its share of good pages after adding
-    ``smoothing`` pages like those of its host, whose share is drawn towards that of all hosts in the same way.
-    Below ``min_purity`` it is rejected.
+    A segment keeps its name if ``min_paths`` paths pass through it, and is ``*`` otherwise. Beyond ``depth`` segments,
+    a branch is followed for as long as ``min_paths`` paths go on in it, and a rarer tail is one ``**``. Siblings with
+    ``min_labels`` labels each merge unless their shares of good pages lie more than ``max_z`` standard errors apart.
+    A template's purity is its share of good pages after adding ``smoothing`` pages like those of its host, whose
+    share is drawn towards that of all hosts in the same way. Below ``min_purity`` it is rejected.
     """
 
     min_paths: int = 5
@@ -81,11 +82,11 @@ def judge_urls(
     Null ids and repeated rows are ordinary, other columns are ignored, and no pages give no rows.
     """
     located = (url_host("url").alias("host"), url_path("url").alias("path"))
-    pages = pages.select("page_id", *located).withColumn("shape", _shape(settings.depth))
+    pages = pages.select("page_id", *located).withColumn("shape", _shape())
     votes = labelled.select(*located, F.col("is_good").cast("double").alias("good"))
     paths = votes.unionByName(pages.select("host", "path"), allowMissingColumns=True)
     paths = paths.groupBy("host", "path").agg(F.avg("good").alias("good"))
-    shapes = paths.groupBy("host", _shape(settings.depth).alias("shape")).agg(
+    shapes = paths.groupBy("host", _shape().alias("shape")).agg(
         F.count("*").alias("paths"), F.count("good").alias("labels"), F.zeroifnull(F.sum("good")).alias("good")
     )
     judged = _joined(pages, _with_purity(_with_template(shapes, settings), settings), ["host", "shape"], "page_id")
@@ -104,27 +105,30 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     return choice
 
 
-def _shape(depth: int) -> Column:
-    """The path's segments, joined by slashes, with numbers, ids and all beyond ``depth`` as wildcards."""
+def _shape() -> Column:
+    """The path's segments, joined by slashes, with numbers and ids as wildcards."""
 
-    def generalised(segment: Column, level: Column) -> Column:
-        choice = F.when(level == depth, "**")
-        for wildcard, pattern in _SHAPES.items():
-            choice = choice.when(segment.rlike(pattern), wildcard)
-        return choice.otherwise(segment)
+    def generalised(segment: Column) -> Column:
+        return F.coalesce(*(F.when(segment.rlike(pattern), wildcard) for wildcard, pattern in _SHAPES.items()), segment)
 
-    segments = F.slice(F.array_remove(F.split("path", "/"), ""), 1, depth + 1)
-    return F.array_join(F.transform(segments, generalised), "/")
+    return F.array_join(F.transform(_segments("path"), generalised), "/")
+
+
+def _segments(path: str) -> Column:
+    return F.array_remove(F.split(path, "/"), "")
 
 
 def _with_template(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Walk all shapes down their hosts' trees together, adding a segment to each ``template`` per level."""
+    """Walk all shapes down their hosts' trees together, moving a segment from ``tail`` to ``template`` per level."""
     segment, finished = F.col("segment"), []
-    walking = shapes.withColumn("template", F.lit(""))
-    for level in range(settings.depth + 2):
-        walking = checkpointed(walking.withColumn("segment", F.split_part("shape", F.lit("/"), F.lit(level + 1))))
-        finished.append(walking.where(segment == ""))
-        walking = walking.where(segment != "")
+    walking = shapes.withColumns({"template": F.lit(""), "tail": _segments("shape")})
+    step = {"segment": F.get("tail", 0), "tail": F.slice("tail", 2, F.size("tail"))}
+    for level in count():
+        if level >= settings.depth:
+            walking = _with_shorter_tails(checkpointed(walking), settings.min_paths)
+        walking = checkpointed(walking.withColumns(step))
+        finished.append(walking.where(segment.isNull()))
+        walking = walking.where(segment.isNotNull())
         if walking.isEmpty():
             break
         walking = _joined(walking, _branch_names(walking, settings), [*_PARENT, "segment"], "shape")
@@ -134,6 +138,23 @@ def _with_template(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return reduce(DataFrame.unionByName, finished).withColumn("template", root_named)
 
 
+def _with_shorter_tails(walking: DataFrame, min_paths: int) -> DataFrame:
+    """Make the tails of a rare branch ``**``, and pass at once along the segments that all tails of a branch share."""
+    goes_on, is_rare = F.size("tail") > 0, F.sum("paths") < min_paths
+    # What the first and the last tail in order start with, all do. The last shared segment is left to walk.
+    agreeing = F.zip_with(F.min("tail"), F.max("tail"), lambda first, last: first.eqNullSafe(last))
+    shared = F.array_position(F.array_append(agreeing, False), False) - 1
+    passed = F.when(is_rare, 0).otherwise(F.greatest(shared - 1, F.lit(0))).cast("int")
+    branches = walking.where(goes_on).groupBy(*_PARENT).agg(is_rare.alias("is_rare"), passed.alias("passed"))
+    passed = F.when(goes_on, F.col("passed")).otherwise(0)
+    onward = F.slice("tail", passed + 1, F.size("tail"))
+    shortened = {
+        "template": F.concat_ws("/", "template", F.slice("tail", 1, passed)),
+        "tail": F.when(goes_on & F.col("is_rare"), F.array(F.lit("**"))).otherwise(onward),
+    }
+    return _joined(walking, branches, _PARENT, "shape").withColumns(shortened).drop("is_rare", "passed")
+
+
 def _branch_names(walking: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``name`` of each frequent branch: its own, or one that it shares with the siblings that it is like.
 

@@ -47,6 +47,21 @@ def test_bad_branches_merge_beside_a_good_one_and_fall_together(spark):
     assert result == [(0, "/news/{number}", ALLOW), *((n, "/{loans,...}/{number}", BLOCK) for n in (1, 2, 3))]
 
 
+def test_branches_that_part_deep_down_are_judged_apart(spark):
+    stems = {"https://a.test": "/x" * 6, "https://b.test": "/y" * 300}
+    labels, cases = [], {}
+    for site, stem in stems.items():
+        labels += [(f"{site}{stem}/{'news' if n < 60 else 'ads'}/{n}", n < 60) for n in range(80)]
+        cases |= {
+            f"{site}{stem}/news/999": (f"{stem}/news/{{number}}", ALLOW),
+            f"{site}{stem}/ads/999": (f"{stem}/ads/{{number}}", BLOCK),
+            f"{site}{stem}/rare/and/long": (f"{stem}/*/**", ALLOW),
+            f"{site}{stem}": (stem, ALLOW),
+        }
+    result = tuples(judged(spark, enumerate(cases), labels))
+    assert [(template, verdict) for *_, verdict, template, _ in result] == list(cases.values())
+
+
 def test_rules_and_odd_rows(spark):
     long_path = "/x" * 50_000
     cases = [
