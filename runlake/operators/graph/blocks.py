@@ -12,6 +12,9 @@ from runlake.operators.joins import look_up
 BLOCK_LINKS_SETTING = "spark.runlake.graph.blockLinks"
 _DEFAULT_BLOCK_LINKS = 1_000_000
 _MERGED_PER_STEP = 8
+# Most graphs are done within a few steps, for which small blocks serve as well as full ones.
+_SMALL_BLOCK_LINKS = 250_000
+_STEPS_IN_SMALL_BLOCKS = 4
 
 
 def resolve_links(nodes: DataFrame, *target_columns: str) -> DataFrame:
@@ -37,10 +40,13 @@ def block_links(spark: SparkSession) -> int:
 def block_count(spark: SparkSession, links: int, step: int) -> int:
     """Enough blocks to keep each within bounds.
 
-    The first step also uses every core. Later steps use ever fewer blocks, so that fewer links are cut.
+    The first step also uses every core. Later steps use ever fewer blocks, so that fewer links are cut, but
+    only a graph that proves deep gets blocks as large as a task may hold.
     """
+    most = block_links(spark)
+    size = min(most, _SMALL_BLOCK_LINKS) if step < _STEPS_IN_SMALL_BLOCKS else most
     for_cores = spark.sparkContext.defaultParallelism // _MERGED_PER_STEP**step
-    return max(math.ceil(links / block_links(spark)), for_cores, 1)
+    return max(math.ceil(links / size), for_cores, 1)
 
 
 def into_blocks(links: DataFrame, blocks: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
@@ -16,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-_ROWS_PER_BATCH = 50_000
+_ROWS_PER_BATCH = 5_000
 # A node that would wait for more targets than this keeps its own links.
 _MOST_SHORTCUTS = 16
 
@@ -33,88 +34,126 @@ class Index:
 
     def rows_of_all(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of each key in turn, and for each row the place of its key in ``keys``."""
-        ends = self._starts[keys + 1]
-        sizes = ends - self._starts[keys]
-        places = np.repeat(np.arange(len(keys)), sizes)
-        return self._rows[(ends - sizes.cumsum())[places] + np.arange(len(places))], places
+        rows, places = _spanned(self._starts[keys], self._starts[keys + 1])
+        return self._rows[rows], places
 
 
-def per_block(work: Callable[[pa.Table], pa.Table]) -> Callable[[Batches], Batches]:
-    """Adapt ``work`` to ``mapInArrow``, taking each partition as one block."""
+def per_block(work: Callable[[pa.Table], Iterator[pa.Table]]) -> Callable[[Batches], Batches]:
+    """Adapt ``work``, which gives its result in parts, to ``mapInArrow``, taking each partition as one block."""
 
     def run(batches: Batches) -> Batches:
         if block := [batch for batch in batches if batch.num_rows]:
-            yield from work(pa.Table.from_batches(block).combine_chunks()).to_batches(_ROWS_PER_BATCH)
+            for part in work(pa.Table.from_batches(block)):
+                yield from part.to_batches(_ROWS_PER_BATCH)
 
     return run
 
 
-def settle_paths(links: pa.Table) -> pa.Table:
+def settle_paths(links: pa.Table) -> Iterator[pa.Table]:
     """Work out each node's length as far as the block allows, leaves first.
 
     Keeps one row with a null target per settled node, and the links that still wait for their target.
     """
-    ids = pc.unique(links["node"])
-    node, target = positions(links["node"], ids), positions(links["target"], ids)
-    is_open = pc.is_valid(links["target"]).to_numpy().copy()
-    waiting = np.bincount(node[is_open], minlength=len(ids))
-    length = np.full(len(ids), -np.inf)
-    np.maximum.at(length, node, links["floor"].to_numpy())
-
-    by_target = Index(target, len(ids))
-    offset, settled = links["offset"].to_numpy(), np.flatnonzero(waiting == 0)
-    while len(settled):
-        # Close all links to the nodes just settled. A node whose last link closes is settled next.
-        closing = by_target.rows_of_all(settled)[0]
-        is_open[closing], dependents = False, node[closing]
-        np.maximum.at(length, dependents, offset[closing] + length[target[closing]])
-        np.subtract.at(waiting, dependents, 1)
-        settled = np.unique(dependents[waiting[dependents] == 0])
-
-    keep = is_open.copy()
-    keep[np.unique(node, return_index=True)[1][waiting == 0]] = True
-    changed = {
-        "target": pc.if_else(is_open, links["target"], None),
-        "floor": length[node],
-        "is_only_row": waiting[node] <= 1,
-    }
-    return pa.table(dict(zip(links.column_names, links.columns)) | changed).filter(keep)
-
-
-def shorten_paths(links: pa.Table) -> pa.Table:
+    return _Paths(links).rows()
+
+
+def shorten_paths(links: pa.Table) -> Iterator[pa.Table]:
     """As ``settle_paths``, and let each waiting node wait directly for the nodes outside that its links lead to."""
-    links = settle_paths(links)
-    waiting = links.filter(pc.is_valid(links["target"]))
-    nodes, targets, offsets = (waiting[column].to_pylist() for column in ("node", "target", "offset"))
-    row_of, floors = {node: row for row, node in enumerate(nodes)}, dict(zip(nodes, waiting["floor"].to_pylist()))
-    awaited = {node: _longest(own) for node, own in _grouped(nodes, zip(targets, offsets)).items()}
-    inside = {node: {target for target in own if target in awaited} for node, own in awaited.items()}
-    dependents, ready, shortened = _grouped(targets, nodes), [node for node in inside if not inside[node]], set()
-    for node in ready:
-        passed = [(target, offset) for target, offset in awaited[node].items() if target in shortened]
-        beyond = [(end, offset + more) for target, offset in passed for end, more in awaited[target].items()]
-        direct = _longest([*beyond, *(link for link in awaited[node].items() if link[0] not in shortened)])
-        if len(direct) <= _MOST_SHORTCUTS:
-            floors[node] = max([floors[node], *(offset + floors[target] for target, offset in passed)])
-            awaited[node] = direct
-            shortened.add(node)
-        for dependent in set(dependents.get(node, ())):
-            inside[dependent].remove(node)
-            ready += [] if inside[dependent] else [dependent]
-
-    owners = [node for node, own in awaited.items() for _ in own]
-    changed = {
-        "target": [target for own in awaited.values() for target in own],
-        "offset": [offset for own in awaited.values() for offset in own.values()],
-        "floor": [floors[node] for node in owners],
-        "is_only_row": [len(awaited[node]) == 1 for node in owners],
-    }
-    waiting = waiting.take(np.array([row_of[node] for node in owners], np.int64))
-    waiting = pa.table(dict(zip(waiting.column_names, waiting.columns)) | changed, links.schema)
-    return pa.concat_tables([links.filter(pc.is_null(links["target"])), waiting])
-
-
-def merge_connected(links: pa.Table) -> pa.Table:
+    paths = _Paths(links)
+    paths.shorten()
+    return paths.rows()
+
+
+class _Paths:
+    """Each node's floor and what it waits for, in flat arrays of numbers, which take a few bytes a link.
+
+    A node's links are a span of ``_targets`` and ``_offsets``: each target once, with the greatest of its offsets.
+    A settled node has the single target -1.
+    """
+
+    def __init__(self, links: pa.Table) -> None:
+        self._links = links
+        self._ids, node, target = numbered(links)
+        self._first_rows = np.unique(node, return_index=True)[1]
+        self._floors, offset = np.full(len(self._first_rows), -np.inf), links["offset"].to_numpy()
+        np.maximum.at(self._floors, node, links["floor"].to_numpy())
+
+        kept = self._settle(node, target, offset)
+        kept = kept[np.lexsort((-offset[kept], target[kept], node[kept]))]
+        kept = kept[np.r_[True, (np.diff(node[kept]) != 0) | (np.diff(target[kept]) != 0)]]
+        self._targets, self._offsets = array("i", target[kept].tobytes()), array("d", offset[kept].tobytes())
+        self._ends = np.bincount(node[kept]).cumsum()
+        self._starts = np.r_[0, self._ends[:-1]]
+
+    def shorten(self) -> None:
+        """Replace links inside the block by where they lead, taking each node after all that it waits for here."""
+        count, targets = len(self._floors), np.array(self._targets)
+        owners = np.repeat(np.arange(count), self._ends - self._starts)
+        dependents, is_shortened = _neighbours(targets, owners, count), bytearray(len(self._ids))
+        # The -1 of a settled node is never met, so only waiting nodes become ready.
+        unmet = np.bincount(owners[targets < count], minlength=count)
+        ready = array("i", np.flatnonzero(unmet == 0))
+        while ready:
+            node = ready.pop()
+            is_shortened[node] = self._shorten_node(node, is_shortened)
+            for dependent in dependents(node):
+                unmet[dependent] -= 1
+                if not unmet[dependent]:
+                    ready.append(dependent)
+
+    def rows(self) -> Iterator[pa.Table]:
+        """The links with their nodes' columns, a few nodes at a time, as shortcuts can outnumber the block's rows."""
+        targets, offsets, first = np.asarray(self._targets), np.asarray(self._offsets), 0
+        for batch in self._links.to_batches(_ROWS_PER_BATCH):
+            nodes = np.arange(*np.searchsorted(self._first_rows, [first, first + len(batch)]))
+            links, places = _spanned(self._starts[nodes], self._ends[nodes])
+            owners = nodes[places]
+            changed = {
+                "target": self._ids.take(pa.array(targets[links], mask=targets[links] < 0)),
+                "offset": offsets[links],
+                "floor": self._floors[owners],
+                "is_only_row": self._ends[owners] - self._starts[owners] == 1,
+            }
+            own = batch.take(self._first_rows[owners] - first)
+            yield pa.table(dict(zip(own.column_names, own.columns)) | changed, batch.schema)
+            first += len(batch)
+
+    def _settle(self, node: np.ndarray, target: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """Raise the floors and set closed links' targets to -1. Returns the open rows and those of settled nodes."""
+        floors, by_target = self._floors, Index(target, len(self._floors))
+        waiting = np.bincount(node[target >= 0], minlength=len(floors))
+        settled = np.flatnonzero(waiting == 0)
+        while len(settled):
+            # Close all links to the nodes just settled. A node whose last link closes is settled next.
+            closing = by_target.rows_of_all(settled)[0]
+            dependents = node[closing]
+            np.maximum.at(floors, dependents, offset[closing] + floors[target[closing]])
+            np.subtract.at(waiting, dependents, 1)
+            target[closing], settled = -1, np.unique(dependents[waiting[dependents] == 0])
+        return np.flatnonzero((target >= 0) | (waiting[node] == 0))
+
+    def _shorten_node(self, node: int, is_shortened: bytearray) -> bool:
+        direct, floor = {}, self._floors[node]
+        for target, offset in self._awaited(node):
+            onward = [(target, 0.0)]
+            if is_shortened[target]:
+                onward, floor = self._awaited(target), max(floor, offset + self._floors[target])
+            for end, more in onward:
+                direct[end] = max(direct.get(end, -np.inf), offset + more)
+            if len(direct) > _MOST_SHORTCUTS:
+                return False
+        self._floors[node], self._starts[node] = floor, len(self._targets)
+        self._targets.extend(direct)
+        self._offsets.extend(direct.values())
+        self._ends[node] = len(self._targets)
+        return True
+
+    def _awaited(self, node: int) -> Iterator[tuple[int, float]]:
+        span = slice(self._starts[node], self._ends[node])
+        return zip(self._targets[span], self._offsets[span])
+
+
+def merge_connected(links: pa.Table) -> Iterator[pa.Table]:
     """Give each id in the block a root: the id of least priority that the block connects it to."""
     priorities = np.concatenate([links["node_priority"].to_numpy(), links["target_priority"].to_numpy()])
     ids = pc.unique(both_ends(links).take(np.argsort(priorities)))
@@ -127,10 +166,10 @@ def merge_connected(links: pa.Table) -> pa.Table:
             root = above
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-    return pa.table({"node": ids, "root": ids.take(root)})
+    yield pa.table({"node": ids, "root": ids.take(root)})
 
 
-def group_cycles(links: pa.Table) -> pa.Table:
+def group_cycles(links: pa.Table) -> Iterator[pa.Table]:
     """The nodes whose links never lead out of the block, so that it holds all of their strongly connected group.
 
     Those on a cycle get their group's ``root``, by Kosaraju's two searches.
@@ -159,13 +198,20 @@ def group_cycles(links: pa.Table) -> pa.Table:
     on_cycle = {node for node, target in zip(nodes, targets) if root[node] == root[target]}
     closed = [node for node in forward if node not in can_leave]
     roots = [root[node] if node in on_cycle else None for node in closed]
-    return pa.table({"node": pa.array(closed, pa.string()), "root": pa.array(roots, pa.string())})
+    yield pa.table({"node": pa.array(closed, pa.string()), "root": pa.array(roots, pa.string())})
 
 
 def both_ends(links: pa.Table) -> pa.ChunkedArray:
     return pa.chunked_array([*links["node"].chunks, *links["target"].chunks])
 
 
+def numbered(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct ids, nodes first and in order of appearance, and each link's ends as their indexes; -1 for null."""
+    chunks = pc.dictionary_encode(both_ends(links)).chunks
+    ends = np.concatenate([chunk.indices.fill_null(-1).to_numpy() for chunk in chunks])
+    return chunks[-1].dictionary, ends[: len(links)], ends[len(links) :]
+
+
 def positions(values: pa.ChunkedArray, ids: pa.Array) -> np.ndarray:
     """Each value's index in ``ids``, or -1."""
     return pc.index_in(values, ids).fill_null(-1).to_numpy()
@@ -178,6 +224,14 @@ def _grouped(keys: Iterable, values: Iterable) -> dict:
     return groups
 
 
-def _longest(links: Iterable[tuple[str, float]]) -> dict[str, float]:
-    """Each target with the greatest of its offsets."""
-    return dict(sorted(links))
+def _neighbours(keys: np.ndarray, values: np.ndarray, key_count: int) -> Callable[[int], list[int]]:
+    """A function from a key to the values in its rows."""
+    index = Index(keys, key_count)
+    return lambda key: values[index.rows_of(key)].tolist()
+
+
+def _spanned(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of each span in turn, and for each number the place of its span."""
+    sizes = ends - starts
+    places = np.repeat(np.arange(len(sizes)), sizes)
+    return (ends - sizes.cumsum())[places] + np.arange(len(places)), places

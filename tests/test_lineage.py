@@ -10,11 +10,12 @@ from unittest import mock
 import pyarrow as pa
 import pytest
 
-from runlake.operators.graph import paths, search
-from runlake.operators.graph.blocks import BLOCK_LINKS_SETTING
+from runlake.operators.graph import in_block, paths, search
+from runlake.operators.graph.blocks import BLOCK_LINKS_SETTING, block_count
 from runlake.plans.lineage import dependencies
 from tests.support.build import AS_IF_LARGE, frame, read_export, settings
 from tests.support.compare import assert_same_rows
+from tests.support.memory import bytes_per_row
 
 
 class Graph:
@@ -160,6 +161,42 @@ def test_a_deep_run_takes_a_few_steps_however_many_blocks_it_fills(spark):
     assert steps.call_count <= 3
 
 
+def path_block(links):
+    """A block from (node, target, offset)."""
+    rows = [{"node": a, "target": b, "floor": 1.0, "offset": offset, "is_only_row": False} for a, b, offset in links]
+    return pa.Table.from_pylist(rows)
+
+
+def test_shortening_a_block_takes_little_memory_per_link():
+    block = path_block((f"op-{n:016d}", f"op-{n - back:016d}", 1.0) for n in range(2, 15_000) for back in (1, 2))
+    assert bytes_per_row(in_block.per_block(in_block.shorten_paths), block) < 150
+
+
+@pytest.mark.parametrize("batch_rows", [1, 4, 100])
+def test_shortening_keeps_the_longest_way_to_each_node_outside_and_leaves_cycles_waiting(batch_rows):
+    wide = [("wide", f"outside-{n}", 1.0) for n in range(17)]
+    waiting = [("near", "far", 2.0), ("next", "near", 1.0), ("next", "far", 3.0), ("near", "far", 5.0)]
+    others = [("leaf", None, 1.0), ("done", "leaf", 2.0), ("near", "done", 4.0), ("loop", "loop", 1.0)]
+    block = path_block([*waiting, *wide, ("after", "wide", 1.0), *others])
+    found = pa.Table.from_batches(in_block.per_block(in_block.shorten_paths)(iter(block.to_batches(batch_rows))))
+    rows = [(a, b, floor, b and offset, is_only) for a, b, floor, offset, is_only in zip(*found.to_pydict().values())]
+    expected = [
+        ("leaf", None, 1.0, None, True),
+        ("done", None, 3.0, None, True),
+        ("near", "far", 7.0, 5.0, True),
+        ("next", "far", 8.0, 6.0, True),
+        ("loop", "loop", 1.0, 1.0, True),
+        ("after", "wide", 1.0, 1.0, True),
+        *((node, target, 1.0, 1.0, False) for node, target, _ in wide),
+    ]
+    assert_same_rows(rows, expected)
+
+
+def test_blocks_stay_small_as_a_graph_grows_unless_it_proves_deep(spark):
+    for links in (10**8, 10**9):
+        assert [links // block_count(spark, links, step) for step in (0, 3, 4)] == [250_000, 250_000, 1_000_000]
+
+
 def assert_blast_radius_is_counted(operations, graph):
     expected = []
     for failed in (node for node in graph.links if graph.column(node, "operation_status") == "FAILED"):
