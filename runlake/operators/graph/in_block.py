@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 from array import array
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -172,33 +171,23 @@ def merge_connected(links: pa.Table) -> Iterator[pa.Table]:
 def group_cycles(links: pa.Table) -> Iterator[pa.Table]:
     """The nodes whose links never lead out of the block, so that it holds all of their strongly connected group.
 
-    Those on a cycle get their group's ``root``, by Kosaraju's two searches.
+    Those on a cycle get their group's ``root``, by Kosaraju's two searches. No target may be null.
     """
-    nodes, targets = links["node"].to_pylist(), links["target"].to_pylist()
-    forward, backward = _grouped(nodes, targets), _grouped(targets, nodes)
-    finished, seen, stack = [], set(), [(node, False) for node in forward]
+    ids, node, target = numbered(links)
+    own = node.max() + 1
+    forward, backward = _neighbours(node, target, len(ids)), _neighbours(target, node, len(ids))
+    # On the stack, a node's complement marks where the search leaves it.
+    finished, seen, stack = array("i"), bytearray(len(ids)), array("i", range(own))
     while stack:
-        node, is_leaving = stack.pop()
-        if is_leaving:
-            finished.append(node)
-        elif node not in seen:
-            seen.add(node)
-            stack += [(node, True), *((target, False) for target in forward.get(node, ()))]
-    root, stack = {}, [(node, node) for node in finished]
-    while stack:
-        node, start = stack.pop()
-        if node not in root:
-            root[node] = start
-            stack += [(other, start) for other in backward.get(node, ())]
-    leaving = [target for target in backward if target not in forward]
-    can_leave = set(leaving)
-    for node in leaving:
-        leaving += (others := set(backward.get(node, ())) - can_leave)
-        can_leave |= others
-    on_cycle = {node for node, target in zip(nodes, targets) if root[node] == root[target]}
-    closed = [node for node in forward if node not in can_leave]
-    roots = [root[node] if node in on_cycle else None for node in closed]
-    yield pa.table({"node": pa.array(closed, pa.string()), "root": pa.array(roots, pa.string())})
+        if (current := stack.pop()) < 0:
+            finished.append(~current)
+        elif not seen[current]:
+            seen[current] = True
+            stack.extend([~current, *forward(current)])
+    root = _first_to_reach(reversed(finished), backward, len(ids))
+    closed = np.flatnonzero(_first_to_reach(range(own, len(ids)), backward, len(ids)) < 0)
+    on_cycle = np.isin(closed, node[root[node] == root[target]])
+    yield pa.table({"node": ids.take(closed), "root": ids.take(pa.array(root[closed], mask=~on_cycle))})
 
 
 def both_ends(links: pa.Table) -> pa.ChunkedArray:
@@ -217,11 +206,16 @@ def positions(values: pa.ChunkedArray, ids: pa.Array) -> np.ndarray:
     return pc.index_in(values, ids).fill_null(-1).to_numpy()
 
 
-def _grouped(keys: Iterable, values: Iterable) -> dict:
-    groups = defaultdict(list)
-    for key, value in zip(keys, values):
-        groups[key].append(value)
-    return groups
+def _first_to_reach(starts: Iterable[int], onward: Callable[[int], list[int]], count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the first of ``starts`` that is it or leads to it, or -1."""
+    first = array("i", [-1]) * count
+    for start in starts:
+        stack = array("i", [start])
+        while stack:
+            if first[node := stack.pop()] < 0:
+                first[node] = start
+                stack.extend(onward(node))
+    return np.asarray(first)
 
 
 def _neighbours(keys: np.ndarray, values: np.ndarray, key_count: int) -> Callable[[int], list[int]]:

@@ -110,6 +110,14 @@ def test_nodes_between_cycles_are_in_no_group_even_when_they_fill_many_blocks(sp
         assert_cycles_are_found(frame(spark, "operations", rows), Graph(rows))
 
 
+def test_grouping_a_block_of_cycles_takes_little_memory_per_link():
+    ids = [f"op-{number:016d}" for number in range(30_000)]
+    ring, work = pa.table({"node": ids, "target": ids[1:] + ids[:1]}), in_block.per_block(in_block.group_cycles)
+    found = pa.Table.from_batches(work(iter(ring.to_batches(1000)))).to_pydict()
+    assert sorted(found["node"]) == ids and len(set(found["root"])) == 1 and found["root"][0] in ids
+    assert bytes_per_row(work, ring) < 200
+
+
 def assert_cycles_are_found(operations, graph):
     groups = {n: [other for other in graph.hops_from(n) if n in graph.hops_from(other)] for n in graph.links}
     expected = [(n, graph.column(n, "pipeline_run_id"), min(group), len(group)) for n, group in groups.items() if group]
