@@ -18,6 +18,8 @@ from runlake.session import checkpointed
 _STEPS_BEFORE_MERGING = 3
 _MOST_BROADCAST_AREAS = 2_000_000
 _STARTS_PER_TASK = 4096
+# An entry takes several times the memory of a link.
+_ENTRIES_PER_TASK = 250_000
 
 
 def downstream_totals(nodes: DataFrame) -> DataFrame:
@@ -84,7 +86,8 @@ def _search(links: DataFrame, crossings: DataFrame, entries: DataFrame, areas: i
     entries = entries.withColumn("area", _area("block", span))
     due = entries.join(entries.where("is_news").select("source", "area").distinct(), ["source", "area"])
     starts = F.least(F.approx_count_distinct("source"), F.approx_count_distinct("node"))
-    load = F.greatest(F.count("*") / block_links(links.sparkSession), starts / _STARTS_PER_TASK)
+    most_entries = min(block_links(links.sparkSession), _ENTRIES_PER_TASK)
+    load = F.greatest(F.count("*") / most_entries, starts / _STARTS_PER_TASK)
     copies = due.groupBy("area").agg(F.ceil(load).cast("int").alias("copies"))
     if areas <= _MOST_BROADCAST_AREAS:
         copies = F.broadcast(copies)

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from runlake.operators.graph.in_block import Batches, Index, both_ends, positions
+from runlake.operators.graph.in_block import Batches, Index, numbered, positions
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -59,9 +59,7 @@ def search_downstream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     Gives per source each ``exit`` reached, and a tally per block and label. Labels that only one block has are not
     named, but counted in ``local_labels``.
     """
-    rows = pa.Table.from_batches(batches).combine_chunks()
-    area = _Area(rows.filter(pc.is_null(rows["source"])))
-    waiting = area.shared_starts(rows.filter(pc.is_valid(rows["source"])))
+    area, waiting = _area_and_starts(batches)
     while waiting:
         some, waiting = waiting[: area.starts_at_once], waiting[area.starts_at_once :]
         findings, seen = area.search([start for start, _ in some])
@@ -77,6 +75,18 @@ def search_downstream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from area.per_source(findings, served, len(some))
 
 
+def _area_and_starts(batches: Batches) -> tuple[_Area, list[tuple[_Start, list[_Source]]]]:
+    """Part links from entries as they arrive, so that the rows are held once, and only until they are indexed."""
+    links, entries = [], []
+    for batch in batches:
+        is_link = pc.is_null(batch["source"])
+        links.append(batch.select(["node", "target", "block", "label", "label_is_local"]).filter(is_link))
+        entries.append(batch.select(["source", "node", "hops"]).filter(pc.invert(is_link)))
+    area = _Area(pa.Table.from_batches(links))
+    links.clear()
+    return area, area.shared_starts(pa.Table.from_batches(entries))
+
+
 class _Area:
     """Links indexed by their target, with nodes as positions. A link without a node marks its target as an exit.
 
@@ -84,23 +94,26 @@ class _Area:
     """
 
     def __init__(self, rows: pa.Table) -> None:
-        self._ids = pc.unique(both_ends(rows)).drop_null()
-        links = rows.filter(pc.is_valid(rows["node"]))
-        exits = pc.unique(rows.filter(pc.is_null(rows["node"]))["target"])
-        self._dependents = positions(links["node"], self._ids).astype(np.int64)
-        self._by_target = Index(positions(links["target"], self._ids), len(self._ids))
+        self._ids, node, target = numbered(rows)
+        links, exits = np.flatnonzero(node >= 0), np.unique(target[node < 0])
+        self._dependents = node[links].astype(np.int64)
+        self._by_target = Index(target[links], len(self._ids))
         self.starts_at_once = 64 * max(_MOST_CELLS // (len(self._ids) + len(links)), 1)
 
-        is_local = links["label_is_local"]
-        named, local = pc.if_else(is_local, None, links["label"]), pc.if_else(is_local, links["label"], None)
-        keys = links["block"].to_numpy().astype(np.int64) << 32 | positions(named, pc.unique(named))
-        _, firsts, tallies = np.unique(keys, return_index=True, return_inverse=True)
-        accounts = [pa.table({"block": links["block"], "label": named}).take(firsts), pa.table({"exit": exits})]
+        # A node's block and label are the same in all of its links. The nodes come first among the ids.
+        own = links[np.unique(self._dependents, return_index=True)[1]]
+        labels = pc.unique(rows["label"]).drop_null()
+        block, label = rows["block"].to_numpy()[own].astype(np.int64), positions(rows["label"], labels)[own]
+        is_local = rows["label_is_local"].take(own).to_numpy()
+        named = np.where(is_local, -1, label)
+        _, firsts, tallies = np.unique(block << 32 | (named + 1), return_index=True, return_inverse=True)
+        names = labels.take(pa.array(named[firsts], mask=named[firsts] < 0))
+        accounts = [pa.table({"block": block[firsts], "label": names}), pa.table({"exit": self._ids.take(exits)})]
         self._accounts = pa.concat_tables(accounts, promote_options="default")
-        self._tally_of, self._exit_of, self._local_label_of = np.full((3, len(self._ids)), -1)
-        self._tally_of[self._dependents] = tallies
-        self._exit_of[positions(exits, self._ids)] = len(firsts) + np.arange(len(exits))
-        self._local_label_of[self._dependents] = positions(local, pc.unique(local).drop_null())
+        self._tally_of, self._exit_of, self._local_label_of = np.full((3, len(self._ids)), -1, np.int32)
+        self._tally_of[: len(own)] = tallies
+        self._exit_of[exits] = len(firsts) + np.arange(len(exits))
+        self._local_label_of[: len(own)] = np.where(is_local, label, -1)
 
     def shared_starts(self, entries: pa.Table) -> list[tuple[_Start, list[_Source]]]:
         """The distinct starts, each with its sources. A source begins at its dependents, not at itself."""

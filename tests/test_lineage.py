@@ -159,6 +159,16 @@ def test_failures_that_feed_one_hub_are_searched_once():
     assert Counter((row["nodes"], row["local_labels"], row["hops"]) for row in found) == {(190_001, 1101, 2): 10_000}
 
 
+def test_searching_an_area_keeps_no_copy_of_its_rows():
+    pairs = [(f"op-{n:016d}", f"op-{n // share:016d}") for n in range(1, 20_000) for share in (2, 3, 5, 7)]
+    links = [{"node": a, "target": b, "block": 0, "label": a[:-2] * 20, "label_is_local": True} for a, b in pairs]
+    entries = [{"source": pairs[0][1], "node": pairs[0][1], "hops": 0}]
+    area = pa.concat_tables(map(pa.Table.from_pylist, (links, entries)), promote_options="default")
+    (found,) = pa.Table.from_batches(search.search_downstream(area.to_batches(1000))).to_pylist()
+    assert (found["nodes"], found["local_labels"]) == (19_999, 200)
+    assert bytes_per_row(search.search_downstream, area) < 150
+
+
 def test_a_deep_run_takes_a_few_steps_however_many_blocks_it_fills(spark):
     ids = [f"op-{number:05d}" for number in range(8000)]
     rows = [{"id": node, "dependencies": json.dumps(ids[max(n - 2, 0) : n])} for n, node in enumerate(ids)]
