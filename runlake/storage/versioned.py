@@ -15,14 +15,16 @@ so a DataFrame keeps showing the version it was read from. A table takes one wri
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
 from runlake.operators.joins import join_groups, narrow_to
+from runlake.operators.keys import union_all
 from runlake.sources.scans import stream_files
 from runlake.storage import buckets, files
 
@@ -33,7 +35,9 @@ _CHANGE_FIELDS = [StructField("_removed", BooleanType()), StructField("_version"
 _MOST_CHANGE_SHARE = 0.25
 # Beyond this many sets, smaller changes are only merged with each other.
 _MOST_CHANGE_SETS = 24
-_BUCKET_BYTES = 256 << 20
+# The values in one bucket, before compression. One task sorts and writes them.
+_BUCKET_BYTES = 128 << 20
+_BYTES_PER_FIELD = 8
 # Spark's default limit.
 _MOST_BUCKETS = 100_000
 # Nested values have no fixed shape, so splitting them into typed columns costs more than it saves.
@@ -99,7 +103,7 @@ class VersionedTable:
 
         snapshot, changes = self._parts()
         if not snapshot:
-            base = self._empty() if self._origin is None else self._origin
+            base = self._unwritten()
         elif changes and (by_bucket := self._bucket_table(snapshot)):
             base = self.spark.table(by_bucket)
         else:
@@ -159,8 +163,11 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Fold pending changes into a new snapshot, so that reading is a plain scan again."""
-        if self._parts()[1]:
-            self.replace(self.read())
+        snapshot, changes = self._parts()
+        if changes:
+            base = self._scan([snapshot]) if snapshot else self._unwritten()
+            # The parts are at least as large as their overlay, and measuring them takes no join.
+            self._stage(self.read(), _SNAPSHOT, sized_by=union_all([base, self._scan(changes)])).publish()
 
     def compact_if_due(self) -> None:
         """Compact if the changes are large beside the snapshot or lie on ``origin``; merge them if they are many."""
@@ -196,7 +203,7 @@ class VersionedTable:
         age = f"row_number() OVER (PARTITION BY {key} ORDER BY _version DESC)"
         return f"SELECT * EXCEPT (_age) FROM (SELECT *, {age} AS _age FROM {changed}) WHERE _age = 1"
 
-    def _stage(self, rows: DataFrame, kind: str) -> StagedWrite:
+    def _stage(self, rows: DataFrame, kind: str, sized_by: DataFrame | None = None) -> StagedWrite:
         based_on = self._current()
         # The folders of stopped writes are passed over, so that none is ever reused.
         version = int(based_on[-1].split("-")[0]) + 1 if based_on else 1
@@ -206,8 +213,8 @@ class VersionedTable:
         if kind == _CHANGES:
             rows = rows.withColumn("_version", F.lit(version).cast("long"))
         if kind == _SNAPSHOT and self._bucketed:
-            count = max(self.spark.sparkContext.defaultParallelism, self._size(based_on) // _BUCKET_BYTES)
-            buckets.write_bucketed(rows, f"{self.folder}/{name}", self.key, min(count, _MOST_BUCKETS), _WRITE_OPTIONS)
+            count = self._bucket_count(rows if sized_by is None else sized_by)
+            buckets.write_bucketed(rows, f"{self.folder}/{name}", self.key, count, _WRITE_OPTIONS)
         else:
             rows.write.options(**_WRITE_OPTIONS).partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
 
@@ -226,6 +233,17 @@ class VersionedTable:
             written = written.where(~F.col("_removed")).drop("_version", "_removed")
         return StagedWrite(written, make_current)
 
+    def _bucket_count(self, rows: DataFrame) -> int:
+        """Enough buckets to use every core and to keep each within bounds.
+
+        The rows are measured, since the table's own files say nothing of an origin or of a first write.
+        """
+        texts = (field.name for field in self.schema if isinstance(field.dataType, StringType | BinaryType))
+        fixed = F.lit(_BYTES_PER_FIELD * len(self.schema)).cast("long")
+        (size,) = rows.agg(F.sum(sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed))).first()
+        count = max(self.spark.sparkContext.defaultParallelism, math.ceil((size or 0) / _BUCKET_BYTES))
+        return min(count, _MOST_BUCKETS)
+
     def _bucket_table(self, snapshot: str) -> str | None:
         if not self._bucketed:
             return None
@@ -263,6 +281,10 @@ class VersionedTable:
         rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in names))
         return rows.select(*schema.fieldNames()) if self._partition_by else rows
 
+    def _unwritten(self) -> DataFrame:
+        """What the table holds before its first snapshot."""
+        return self._empty() if self._origin is None else self._origin
+
     def _empty(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)

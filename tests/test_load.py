@@ -15,10 +15,12 @@ from runlake.plans.ingest.load import (
     rejected_pages,
     rejected_records,
 )
+from runlake.storage import versioned
 from runlake.storage.warehouse import Warehouse
 from tests.support.build import at, frame, page
 from tests.support.compare import tuples
 from tests.support.faults import stopped_before_publishing
+from tests.support.layout import rows_per_file
 
 FAILURE_BODY = '{"error":"HTTP 503","error_code":"API_ERROR","pipeline_runs":[]}'
 
@@ -118,3 +120,13 @@ def test_any_series_of_loads_agrees_with_a_dict(spark, tmp_path_factory, loads):
             if all(record["id"] for record in records):
                 expected |= {record["id"]: record.get("message") for record in records}
     assert runs(warehouse, "message") == sorted(expected.items())
+
+
+def test_a_small_load_into_a_large_working_copy_writes_buckets_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_BUCKET_BYTES", 100_000)
+    size = 300 * spark.sparkContext.defaultParallelism
+    stored = frame(spark, "pipeline_runs", [{"id": str(number), "message": "m" * 1000} for number in range(size)])
+    warehouse = Warehouse(spark, str(tmp_path), origins={PIPELINE_RUNS: stored})
+    load(warehouse, [page(1, [{"id": "0"}, {"id": "new"}])])
+    buckets = rows_per_file(warehouse, PIPELINE_RUNS)
+    assert sum(buckets) == size + 1 and max(buckets) < 150
