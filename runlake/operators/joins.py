@@ -94,16 +94,17 @@ def join_groups(left: DataFrame, right: DataFrame, key: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def narrow_to(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+def narrow_to(table: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
     """Cut a large table down to about the rows that match ``keys``, ahead of a join that would shuffle it.
 
     The keys are counted first. If they are few, their hashes are broadcast and filter the scan; if not,
-    the table is returned whole. Either way the caller's own join decides what matches.
+    the table is returned whole. Either way the caller's own join decides what matches. The key ``columns``
+    must have the same types on both sides.
     """
     if keys.count() > _MOST_BROADCAST_KEYS:
         return table
-    hashes = keys.select(F.xxhash64(column).alias("_key_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(column) == F.col("_key_hash"), "left_semi")
+    hashes = keys.select(F.xxhash64(*columns).alias("_key_hash"))
+    return table.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_key_hash"), "left_semi")
 
 
 def key_hash_in(key: Sequence[str], hashes: Collection[int]) -> Column:

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlake.operators.joins import narrow_to
 from runlake.operators.keys import last_per_key
 from runlake.session import shuffle_partitions
 from runlake.sources.service import REQUEST_COLUMNS
@@ -39,12 +40,16 @@ class RecordedService:
         # Replies are small once compressed but slow to parse, so their partitions must not be coalesced.
         partitions = shuffle_partitions(requests.sparkSession)
         spread = requests.repartition(partitions, *REQUEST_COLUMNS)
-        return spread.join(self._answers(), list(REQUEST_COLUMNS), "left")
+        # A sweep asks many times for a few pages each, so only the payloads asked for may be shuffled.
+        keys = requests.select(*(F.col(c).try_cast(self.recording.schema[c].dataType) for c in REQUEST_COLUMNS))
+        asked_for = narrow_to(self.recording, keys, *REQUEST_COLUMNS)
+        return spread.join(_answers(asked_for), list(REQUEST_COLUMNS), "left")
 
     def replies_sql(self, spark: SparkSession, requests: str) -> str:
-        self._answers().createOrReplaceTempView(self._view)
+        _answers(self.recording).createOrReplaceTempView(self._view)
         return f"SELECT * FROM ({requests}) LEFT JOIN {self._view} USING ({', '.join(REQUEST_COLUMNS)})"
 
-    def _answers(self) -> DataFrame:
-        """Never broadcast: payloads take many times more memory than their files suggest."""
-        return last_per_key(self.recording, REQUEST_COLUMNS, ["reply_id"]).drop("reply_id").hint("merge")
+
+def _answers(recording: DataFrame) -> DataFrame:
+    """Never broadcast: payloads take many times more memory than their files suggest."""
+    return last_per_key(recording, REQUEST_COLUMNS, ["reply_id"]).drop("reply_id").hint("merge")

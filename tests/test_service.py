@@ -4,6 +4,7 @@ import json
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from runlake.entities import ENTITIES, PIPELINE_RUNS, TASK_RUNS
 from runlake.plans.ingest import queries, sweep
@@ -233,6 +234,19 @@ def test_only_an_empty_results_array_ends_a_listing(spark, tmp_path):
     assert read_landed(spark, str(tmp_path)).where("status_code = 503").count() == 2 * 4
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("number_type", ["int", "bigint"])
+def test_a_recording_moves_only_the_payloads_that_are_asked_for(spark, tmp_path, number_type):
+    places = [(name, number) for name in "abc" for number in (1, 2, 2, 3)]
+    replies = [reply(n, account_id=name, page=number, payload=str(n)) for n, (name, number) in enumerate(places)]
+    recording = spark.read.parquet(f"{write_exports(tmp_path, service_replies=replies)}/service_replies.parquet")
+    guarded = F.when(F.col("reply_id").isin(1, 2, 11), F.col("payload")).otherwise(F.raise_error("not asked for"))
+    asked = [(name, "pipeline_runs", number, 100) for name, number in [("a", 2), ("c", 3), ("b", 9)]]
+    schema = f"account_id string, entity string, page {number_type}, per_page {number_type}"
+    answers = RecordedService(recording.withColumn("payload", guarded)).replies(spark.createDataFrame(asked, schema))
+    assert tuples(answers, "account_id", "page", "payload") == [("a", 2, "2"), ("b", 9, None), ("c", 3, "11")]
+
+
 def test_landed_pages_are_one_line_each_and_come_back_unchanged(spark, tmp_path):
     bodies = ['{\n"results": ["é 😀"]}\r\n', "", None]
     rows = [page(n, body=text, fetched_at=START.replace(microsecond=n)) for n, text in enumerate(bodies)]
