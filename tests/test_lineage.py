@@ -272,6 +272,16 @@ def test_critical_path(exported):
         assert row.last_operation_id is None or run_of[row.last_operation_id] == row.pipeline_run_id
 
 
+def test_settling_a_block_passes_the_nodes_own_columns_on_without_copying_the_block():
+    block = path_block((f"op-{n:016d}", f"op-{n // 2:016d}" if n else None, 1.0) for n in range(60_000))
+    runs = pa.array([f"run-{number // 10:0300d}" for number in range(len(block))])
+    block, work = block.append_column("pipeline_run_id", runs), in_block.per_block(in_block.settle_paths)
+    found = pa.Table.from_batches(work(iter(block.to_batches(1000)))).sort_by("node")
+    assert found["pipeline_run_id"].to_pylist() == runs.to_pylist()
+    assert found["floor"].to_pylist() == [number.bit_length() + 1 for number in range(len(block))]
+    assert bytes_per_row(work, block) < 250
+
+
 def test_asset_rank(exported):
     operations, graph = exported
     asset_of = {n: (graph.column(n, "account_id"), graph.column(n, "operation_name")) for n in graph.links}
