@@ -15,6 +15,7 @@ from runlake.plans.tables.browse import overview
 from runlake.sources.exports import Exports
 from runlake.sources.landing import PARQUET, land_pages, stream_landed
 from runlake.sources.scans import stream_files
+from runlake.storage import versioned
 from runlake.storage.warehouse import Warehouse
 from runlake.streaming import queries
 from runlake.streaming.bursts import FailureBursts
@@ -25,6 +26,7 @@ from runlake.streaming.sync import IncrementalSync
 from tests.support.build import at, frame, page, read_export, write_rows
 from tests.support.compare import assert_matches_sql, connect, tuples
 from tests.support.faults import stopped_before_publishing
+from tests.support.layout import rows_per_file
 
 
 class Feed:
@@ -172,3 +174,14 @@ def test_every_newly_failed_run_gets_one_alert_from_one_of_its_records(spark, re
     allowed, alerts = set(sightings.fetchall()), tuples(queries.stream_failure_alerts(spark, folder))
     assert set(alerts) <= allowed
     assert [alert[0] for alert in alerts] == sorted({sighting[0] for sighting in allowed})
+
+
+def test_the_first_batch_of_a_sync_writes_buckets_of_bounded_size(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_BUCKET_BYTES", 100_000)
+    pages = [
+        page(number, [{"id": f"{number}-{pos}", "message": "m" * 1000} for pos in range(300)])
+        for number in range(spark.sparkContext.defaultParallelism)
+    ]
+    IncrementalSync(warehouse).catch_up(Feed(spark, tmp_path, "api_pages").land(pages))
+    buckets = rows_per_file(warehouse, PIPELINE_RUNS)
+    assert sum(buckets) == 300 * len(pages) and max(buckets) < 150
