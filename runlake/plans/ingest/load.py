@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -39,6 +40,9 @@ from runlake.storage.warehouse import BAD_VALUES, FETCH_POSITION, EntityTable, W
 
 logger = logging.getLogger(__name__)
 
+# The page bodies that one task parses, before compression. Their records are cached as one block of about that size.
+_MOST_BODY_BYTES = 128 << 20
+
 
 class OnFault(Enum):
     """What a load does about a record with a null id or a bad value."""
@@ -88,7 +92,7 @@ def load_pages(
     on_fault: OnFault = OnFault.REJECT_PAGE,
     keep_later_fetches: bool = False,
 ) -> list[LoadResult]:
-    """Load the pages of ``entities``, parsing each page once.
+    """Load the landed pages of ``entities``. They are read twice, first for their size, but parsed once.
 
     The tables are published after all checks, one by one in the order given. If one cannot be written, those
     before it stay loaded and those after it stay as they were.
@@ -100,6 +104,7 @@ def load_pages(
     warehouse.create_tables(entities)
     rejected_body = F.when(F.col("rejected"), F.col("body")).alias("body")
     findings = ("is_error", "record_count", "rejected", "faults", "records", rejected_body)
+    pages = _in_bounded_partitions(pages_of(pages, *entities))
     with cached(check_pages(pages, entities).select(*PAGE_COLUMNS, *findings)) as checked:
         usable = _salvage(warehouse, checked) if on_fault is OnFault.SALVAGE else checked
         counts = _count_pages(usable)
@@ -146,6 +151,19 @@ def rejected_records(warehouse: Warehouse) -> VersionedTable:
     return warehouse.side_table("rejected_records", schema, ["response_id", "pos"])
 
 
+def _in_bounded_partitions(pages: DataFrame) -> DataFrame:
+    """Shuffle the pages if a partition holds more text than a task should parse.
+
+    Spark splits files by their size on disk, and bodies compress many times over, so the text itself is measured.
+    """
+    sizes = pages.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("body")).alias("bytes"))
+    largest, total = sizes.agg(F.max("bytes"), F.sum("bytes")).first()
+    if (largest or 0) <= _MOST_BODY_BYTES:
+        return pages
+    # Half full on average, since hashing deals them out unevenly.
+    return pages.repartition(math.ceil(2 * total / _MOST_BODY_BYTES), "response_id")
+
+
 def _count_pages(checked: DataFrame) -> dict[str, PageCounts]:
     totals = (
         drop_copies(checked, "is_error", "rejected", "record_count")

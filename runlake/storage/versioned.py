@@ -19,10 +19,11 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
+from runlake.functions.measures import all_present
 from runlake.operators.joins import join_groups, narrow_to
 from runlake.operators.keys import union_all
 from runlake.sources.scans import stream_files
@@ -164,10 +165,14 @@ class VersionedTable:
     def compact(self) -> None:
         """Fold pending changes into a new snapshot, so that reading is a plain scan again."""
         snapshot, changes = self._parts()
-        if changes:
-            base = self._scan([snapshot]) if snapshot else self._unwritten()
-            # The parts are at least as large as their overlay, and measuring them takes no join.
-            self._stage(self.read(), _SNAPSHOT, sized_by=union_all([base, self._scan(changes)])).publish()
+        if changes and self._bucketed:
+            # Rows meet their changes in the new buckets. A join would first shuffle a table that has no buckets
+            # yet into the session's number of partitions, however large it is.
+            layers = union_all([self._scan([snapshot]) if snapshot else self._unwritten(), self._scan(changes)])
+            count = self._bucket_count(layers)
+            self._stage(self._folded(layers.repartition(count, *self.key), len(changes)), _SNAPSHOT, count).publish()
+        elif changes:
+            self._stage(self.read(), _SNAPSHOT).publish()
 
     def compact_if_due(self) -> None:
         """Compact if the changes are large beside the snapshot or lie on ``origin``; merge them if they are many."""
@@ -203,7 +208,15 @@ class VersionedTable:
         age = f"row_number() OVER (PARTITION BY {key} ORDER BY _version DESC)"
         return f"SELECT * EXCEPT (_age) FROM (SELECT *, {age} AS _age FROM {changed}) WHERE _age = 1"
 
-    def _stage(self, rows: DataFrame, kind: str, sized_by: DataFrame | None = None) -> StagedWrite:
+    def _folded(self, layers: DataFrame, change_sets: int) -> DataFrame:
+        """A bucketed table's overlay, from its changes and its stored rows together. Those have no ``_version``."""
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc_nulls_last("_version"))
+        is_unchanged = (F.rank().over(newest_first) == 1) | ~all_present(*self.key)
+        is_last_change = F.lit(True) if change_sets == 1 else F.row_number().over(newest_first) == 1
+        is_current = F.when(F.col("_version").isNull(), is_unchanged).otherwise(is_last_change & ~F.col("_removed"))
+        return layers.withColumn("_is_current", is_current).where("_is_current").select(*self.schema.fieldNames())
+
+    def _stage(self, rows: DataFrame, kind: str, bucket_count: int | None = None) -> StagedWrite:
         based_on = self._current()
         # The folders of stopped writes are passed over, so that none is ever reused.
         version = int(based_on[-1].split("-")[0]) + 1 if based_on else 1
@@ -213,7 +226,7 @@ class VersionedTable:
         if kind == _CHANGES:
             rows = rows.withColumn("_version", F.lit(version).cast("long"))
         if kind == _SNAPSHOT and self._bucketed:
-            count = self._bucket_count(rows if sized_by is None else sized_by)
+            count = bucket_count or self._bucket_count(rows)
             buckets.write_bucketed(rows, f"{self.folder}/{name}", self.key, count, _WRITE_OPTIONS)
         else:
             rows.write.options(**_WRITE_OPTIONS).partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")

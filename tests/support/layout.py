@@ -1,11 +1,16 @@
-"""How a table lies on disk."""
+"""How rows lie on disk and in tasks."""
 
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 
 def rows_per_file(warehouse, entity):
     """The rows in each file of the last snapshot."""
     snapshot = max(Path(warehouse.table(entity).versions.folder).glob("*-snapshot"))
     return [pq.read_metadata(file).num_rows for file in snapshot.glob("*.parquet")]
+
+
+def rows_per_partition(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]

@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from collections import Counter
 from datetime import date
 from unittest import mock
 
@@ -170,3 +171,18 @@ def test_a_table_that_lost_all_its_rows_keeps_its_name(spark, named):
 def test_sql_cannot_write_past_the_key_checks(spark, named):
     with pytest.raises(AnalysisException):
         spark.sql(f"INSERT INTO {named.database}.pipeline_runs (id) VALUES (NULL)")
+
+
+@pytest.mark.parametrize("change_sets", [1, 3])
+def test_compacting_into_buckets_keeps_what_readers_saw_even_with_null_and_repeated_keys(spark, tmp_path, change_sets):
+    def rows(keys, value):
+        return spark.createDataFrame([(key, value) for key in keys], SCHEMA)
+
+    origin = rows([1, 1, 2, 2, 3, 4, 5, None, None], 0)
+    table = VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], bucketed=True, origin=origin)
+    steps = [([2, 6, 6, None], [3, 9]), ([3, 4, None], [2]), ([4], [5])]
+    for value, (upserted, removed) in enumerate(steps[:change_sets], 1):
+        table.stage_upsert(rows(upserted, value), rows(removed, value)).publish()
+    seen = Counter(table.read().collect())
+    table.compact()
+    assert len(table.superseded_folders()) == change_sets and Counter(table.read().collect()) == seen

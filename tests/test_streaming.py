@@ -4,11 +4,13 @@ import random
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from unittest import mock
 
 import pytest
 
 from runlake.entities import ENTITIES, PIPELINE_RUNS
 from runlake.plans.defaults import LOAD_TIME
+from runlake.plans.ingest import load
 from runlake.plans.ingest.queries import project_runs
 from runlake.plans.statements import statement_for
 from runlake.plans.tables.browse import overview
@@ -23,10 +25,10 @@ from runlake.streaming.counters import FetchHealth, OperationThroughput
 from runlake.streaming.job import LiveView
 from runlake.streaming.runs import FailureAlerts, RunProgress, StuckRuns
 from runlake.streaming.sync import IncrementalSync
-from tests.support.build import at, frame, page, read_export, write_rows
+from tests.support.build import at, frame, page, read_export, settings, write_rows
 from tests.support.compare import assert_matches_sql, connect, tuples
 from tests.support.faults import stopped_before_publishing
-from tests.support.layout import rows_per_file
+from tests.support.layout import rows_per_file, rows_per_partition
 
 
 class Feed:
@@ -185,3 +187,27 @@ def test_the_first_batch_of_a_sync_writes_buckets_of_bounded_size(spark, warehou
     IncrementalSync(warehouse).catch_up(Feed(spark, tmp_path, "api_pages").land(pages))
     buckets = rows_per_file(warehouse, PIPELINE_RUNS)
     assert sum(buckets) == 300 * len(pages) and max(buckets) < 150
+
+
+def test_a_small_file_of_much_text_is_parsed_and_cached_in_bounded_parts(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(load, "_MOST_BODY_BYTES", 100_000, raising=False)
+    count = 100 * spark.sparkContext.defaultParallelism
+    pages = [page(number, [{"id": str(number), "message": "m" * 2000}]) for number in range(count)]
+    with mock.patch.object(load, "cached", wraps=load.cached) as cached:
+        IncrementalSync(warehouse).catch_up(Feed(spark, tmp_path, "api_pages").land(pages))
+    parts = rows_per_partition(cached.call_args.args[0])
+    assert sum(parts) == warehouse.read(PIPELINE_RUNS).count() == count and max(parts) < 50
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_sync_merges_into_a_working_copy_a_bucket_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_BUCKET_BYTES", 100_000)
+    messages = {str(number): "m" * 1000 for number in range(2000)}
+    stored = frame(spark, "pipeline_runs", [{"id": run, "message": message} for run, message in messages.items()])
+    warehouse = Warehouse(spark, str(tmp_path / "copy"), origins={PIPELINE_RUNS: stored})
+    pages = [page(1, [{"id": "7", "message": "changed"}, {"id": "new"}])]
+    watched = mock.patch.object(versioned.buckets, "write_bucketed", wraps=versioned.buckets.write_bucketed)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), watched as write:
+        IncrementalSync(warehouse).catch_up(Feed(spark, tmp_path, "api_pages").land(pages))
+        assert max(rows_per_partition(write.call_args.args[0])) < 150
+    assert dict(tuples(warehouse.read(PIPELINE_RUNS), "id", "message")) == messages | {"7": "changed", "new": None}
